@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.logic import filled
 from dimhistory.functions.times import week_of
+from dimhistory.operators.keyed import lookup
+from dimhistory.operators.sizing import materialize_if_large
 from dimhistory.spec import DimensionSpec
 
 
@@ -17,27 +19,25 @@ def tie_conflicts(log: DataFrame, spec: DimensionSpec) -> DataFrame:
     the rows differ in carried columns alone, and ``retry`` if they are the same image.
     """
     moment = (*spec.key, spec.sequence)
-    images = (
-        log.where(filled(*moment))
-        .groupBy(*moment, *spec.tracked, *spec.carried)
-        .agg(F.count("*").alias("rows"), F.max("id").alias("id"))
-    )
+    keyed = log.where(filled(*moment))
+    # Few rows are tied, so they are found by key and stamp before any text is shuffled.
+    ties = keyed.groupBy(*moment).count().where("count > 1").drop("count")
+    variants = F.count_distinct(F.struct(*spec.tracked))
+    carried = F.struct(*spec.carried)
     kind = (
-        F.when(F.col("variants") > 1, "conflict")
-        .when(F.col("images") > 1, "carried_only")
+        F.when(variants > 1, "conflict")
+        .when(F.min(carried) != F.max(carried), "carried_only")
         .otherwise("retry")
     )
     return (
-        images.groupBy(*moment)
+        lookup(keyed, materialize_if_large(ties), moment, "left_semi")
+        .groupBy(*moment)
         .agg(
-            F.sum("rows").alias("tied_rows"),
-            F.count_distinct(F.struct(*spec.tracked)).alias("variants"),
+            F.count("*").alias("tied_rows"),
+            variants.alias("variants"),
             F.max("id").alias("winner_id"),
-            F.count("*").alias("images"),
+            kind.alias("kind"),
         )
-        .where(F.col("tied_rows") > 1)
-        .withColumn("kind", kind)
-        .drop("images")
     )
 
 

@@ -23,6 +23,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
+    def children(self, name: str) -> list[str]:
+        """The names in a subfolder; none if it does not exist."""
+        entries = self._system.listStatus(self._path(name)) if self.exists(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def size(self) -> int:
         """The bytes in all files below the folder."""
         return self._system.getContentSummary(self._to_path(self.root)).getLength()

@@ -52,6 +52,11 @@ def from_epoch_micros(micros: Column | str) -> Column:
     return instant(EPOCH) + exact_seconds.cast("interval second")
 
 
+def slot_of(moment: Column | str, length: int, origin: datetime = EPOCH) -> Column:
+    """The number of the slot of ``length`` seconds that holds a moment; 0 starts at ``origin``."""
+    return F.floor(seconds_between(instant(origin), moment) / length).cast("bigint")
+
+
 def day_of(moment: Column | str) -> Column:
     return column(moment).cast("date")
 

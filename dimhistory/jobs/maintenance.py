@@ -1,6 +1,6 @@
 """Upkeep of stored logs and dimensions. Rows that a job takes out are committed beside the table."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from dimhistory.sources.change_log import ChangeLog
 from dimhistory.sources.dimension import Dimension
+from dimhistory.sources.side_tables import (
+    ARCHIVE,
+    ERASURE_RECEIPTS,
+    QUARANTINE,
+    REFUSED_RECORDS,
+    ROLLED_BACK,
+    STAGED,
+)
+from dimhistory.sources.store import Store
 from dimhistory.versioning import corrections, retention
 from dimhistory.workspace import materialize, scratch_scope
 
-# Tables in the store of the log or dimension.
-ARCHIVE = "archive"
-ROLLED_BACK = "rolled_back"
-QUARANTINE = "quarantine"
-ERASURE_RECEIPTS = "erasure_receipts"
-
 
 def compact_log(log: ChangeLog, mark: datetime) -> DataFrame:
     """Archive the rows that no load needs any more. Returns the others, marked if ``pending``."""
@@ -73,7 +76,8 @@ def erase(
 
     Ids, intervals and the mark stay as they are. The log goes first, so that no load in between
     can bring erased values back, and the receipts are committed last, with the dimension. Side
-    tables such as archives are treated like the table they belong to.
+    tables that have the key are treated likewise. The files of earlier commits still hold the old
+    values until the folders named by ``Store.unlisted_folders`` are purged.
     """
     (key,) = dimension.spec.key
 
@@ -86,14 +90,19 @@ def erase(
     before = {"log_rows": log.read(), "dimension_rows": dimension.read()}
     with log.store.transaction():
         log.replace(without_erased(log.read()))
-        if log.store.has(ARCHIVE):
-            log.store.replace(ARCHIVE, without_erased(log.store.read(ARCHIVE)))
+        _rewrite(log.store, [ARCHIVE, REFUSED_RECORDS], without_erased)
 
     store = dimension.store
     with store.transaction():
         dimension.replace(with_blanks(dimension.read()))
-        for table, folders in {ARCHIVE: "archive_month", ROLLED_BACK: None, QUARANTINE: None}.items():
-            if store.has(table):
-                store.replace(table, with_blanks(store.read(table)), partition_by=folders)
+        _rewrite(store, [ARCHIVE, ROLLED_BACK, QUARANTINE], with_blanks)
+        _rewrite(store, [STAGED], without_erased)
         receipts = retention.erasure_receipts(requests, key, before)
         return store.read_segments([store.append(ERASURE_RECEIPTS, receipts)], receipts.schema)
+
+
+def _rewrite(store: Store, tables: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
+    """Pass those of the tables that hold anything through ``change``, keeping their layout."""
+    for table in tables:
+        if segments := store.segments(table):
+            store.replace(table, change(store.read(table)), segments[0].partition_by)

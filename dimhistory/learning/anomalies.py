@@ -7,18 +7,16 @@ changed and in the actions around it; faulty writers in odd stamps and fields th
 """
 
 import math
-from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.logic import differs_from, filled
 from dimhistory.functions.text import email_domain, folded, identifies_someone
-from dimhistory.functions.times import MICROS_PER_SECOND, epoch_micros, seconds_between
-from dimhistory.operators.asof import as_of_join
+from dimhistory.functions.times import seconds_between
 from dimhistory.operators.numbering import number_rows
 from dimhistory.operators.sizing import materialize_if_large
-from dimhistory.operators.timeline import Previous, annotate
+from dimhistory.operators.timeline import FirstAfter, LastBefore, annotate
 from dimhistory.sources.store import Store
 from dimhistory.users import SENSITIVE_ACTIONS, TRACKED, USERS
 from dimhistory.versioning.staging import usable_rows
@@ -40,57 +38,64 @@ def _duration_class(length: Column) -> Column:
     return F.coalesce(*classes, F.lit("years"))
 
 
+def _rows_in_context(log: DataFrame, actions: DataFrame) -> DataFrame:
+    """Each usable log row with the row ``before`` it and the sensitive actions on either side."""
+    sensitive = actions.where(F.col("kind").isin(*SENSITIVE_ACTIONS)).select(
+        "user_id", F.col("occurred_at").alias("ts_db"), F.col("action_id").alias("id"), "kind"
+    )
+    events = usable_rows(log, USERS).unionByName(
+        materialize_if_large(sensitive.dropna().distinct()), allowMissingColumns=True
+    )
+    is_action = filled("kind")
+    action = F.when(is_action, F.struct("kind", "ts_db"))
+    return annotate(
+        events,
+        USERS.key,
+        ["ts_db", "kind", "id"],
+        before=LastBefore(F.when(~is_action, F.struct(*_COMPARED, "ts_db"))),
+        action_before=LastBefore(action),
+        action_after=FirstAfter(action),
+    ).where(~is_action)
+
+
 def describe_changes(log: DataFrame, actions: DataFrame) -> DataFrame:
     """The ``SIGNALS`` of each log row that differs from the row of its user before it."""
-    before = Previous(F.struct(*_COMPARED, "ts_db"))
-    steps = annotate(usable_rows(log, USERS), USERS.key, USERS.order, before=before)
+    fields = (F.when(differs_from("before", [name]), name) for name in _COMPARED)
     new_email = (
         F.when(~differs_from("before", ["email"]), "none")
         .when(~identifies_someone(folded("email")), "unusable")
         .when(email_domain("email") == email_domain("before.email"), "same_domain")
         .otherwise("other_domain")
     )
-    changes = steps.where(filled("before") & differs_from("before", _COMPARED)).select(
+
+    def kind_if_near(action: str) -> Column:
+        near = F.abs(seconds_between("ts_db", f"{action}.ts_db")) <= EPISODE_SECONDS
+        return F.when(near, F.col(f"{action}.kind")).otherwise("none").alias(action)
+
+    rows = _rows_in_context(log, actions)
+    return rows.where(filled("before") & differs_from("before", _COMPARED)).select(
         F.col("id").alias("log_id"),
         "user_id",
         "ts_db",
-        F.concat_ws(",", *(F.when(differs_from("before", [name]), name) for name in _COMPARED)).alias("fields"),
+        F.concat_ws(",", *fields).alias("fields"),
         new_email.alias("new_email"),
         _duration_class(seconds_between("before.ts_db", "ts_db")).alias("pause"),
         _duration_class(seconds_between("ts_db", "arrived_at")).alias("delay"),
         F.when(F.hour("ts_db") < 6, "night").otherwise("day").alias("time_of_day"),
+        kind_if_near("action_before"),
+        kind_if_near("action_after"),
     )
-    sensitive = actions.where(F.col("kind").isin(*SENSITIVE_ACTIONS) & filled("occurred_at"))
-    for name, direction in {"action_before": 1, "action_after": -1}.items():
-        changes = _with_nearby_action(materialize_if_large(changes), sensitive, name, direction)
-    return changes
-
-
-def _with_nearby_action(changes: DataFrame, actions: DataFrame, name: str, direction: int) -> DataFrame:
-    """Add the kind of the last action before each change; with time reversed, of the first after."""
-    joined = as_of_join(
-        changes.withColumn("at", direction * epoch_micros("ts_db")),
-        actions.select("user_id", "action_id", "kind", (direction * epoch_micros("occurred_at")).alias("at")),
-        USERS.key,
-        at="at",
-        since="at",
-        tie_break="action_id",
-        name="action",
-    )
-    near = F.col("at") - F.col("action.at") <= EPISODE_SECONDS * MICROS_PER_SECOND
-    return joined.select(*changes.columns, F.when(near, F.col("action.kind")).otherwise("none").alias(name))
 
 
 def learn_surprisals(changes: DataFrame) -> Surprisals:
     """The bits of surprise in each value of each signal. There are fewer than a hundred values."""
     counts = changes.unpivot([], list(SIGNALS), "signal", "value").groupBy("signal", "value").count()
-    seen = defaultdict(dict)
-    for signal, value, count in counts.collect():
-        seen[signal][value] = count
-    return {
-        signal: {value: math.log2(sum(seen[signal].values()) / count) for value, count in seen[signal].items()}
-        for signal in SIGNALS
-    }
+    seen = sorted(counts.collect())
+    total = sum(count for _, _, count in seen) / len(SIGNALS)
+    model = {signal: {} for signal in SIGNALS}
+    for signal, value, count in seen:
+        model[signal][value] = math.log2(total / count)
+    return model
 
 
 def rank_changes(log: DataFrame, actions: DataFrame, store: Store) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.times import day_of, instant, seconds, seconds_between
+from dimhistory.functions.times import day_of, instant, seconds, slot_of
 from dimhistory.workspace import materialize
 
 HOURS_PER_WEEK = 168
@@ -22,8 +22,8 @@ _GROWTH_LIMIT = 2.0
 
 def forecast_arrivals(log: DataFrame, cutoff: datetime, hours: int = HOURS_PER_WEEK) -> DataFrame:
     """For each of the hours from ``cutoff``, a forecast from earlier rows and the actual count."""
-    hour_no = F.floor(seconds_between(instant(cutoff), "arrived_at") / 3600).cast("bigint")
-    counts = materialize(log.groupBy(hour_no.alias("hour_no")).agg(F.count("*").alias("actual_rows")))
+    hour_no = slot_of("arrived_at", 3600, origin=cutoff).alias("hour_no")
+    counts = materialize(log.groupBy(hour_no).agg(F.count("*").alias("actual_rows")))
     in_past = F.col("hour_no") < 0
     first, peak = counts.where(in_past).agg(F.min("hour_no"), F.max("actual_rows")).first()
 

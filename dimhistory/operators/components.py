@@ -1,8 +1,9 @@
 """Connected components of a graph given as a table of edges.
 
-Large graphs are contracted by alternating large-star and small-star steps (Kiveris et al., 2014),
-each an aggregate and a join, which shorten chains geometrically. Edges few enough for one task are
-finished there by union-find.
+A large graph is contracted by alternating large-star and small-star steps (Kiveris et al., 2014),
+each an aggregate and a join, which shorten chains geometrically. Nodes that hang on a single link
+are set aside before each step and attached again afterwards. What is left once it is only a few
+megabytes is finished by union-find in one task.
 """
 
 from collections.abc import Iterator
@@ -22,16 +23,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves are left out.
     """
     one, other = edges.columns
-    links = materialize(
-        edges.where(F.col(one) != F.col(other)).select(
-            F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
-        )
+    links = edges.where(F.col(one) != F.col(other)).select(
+        F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    while not is_small(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-        if _only_stars(links):
-            return links
-    return _union_find(links)
+    return _resolve(materialize(links))
+
+
+def _resolve(links: DataFrame) -> DataFrame:
+    """The components of stored links, each of which points from a node to a smaller one."""
+    if is_small(links):
+        return _union_find(links)
+    ends = links.select(F.explode(F.array("node", "root")).alias("node"))
+    inner_nodes = materialize(ends.groupBy("node").count().where("count > 1").select("node"))
+    core = materialize(lookup(links, inner_nodes, ["node"], "left_semi"))
+    if core.isEmpty():
+        return links
+    if not is_small(core):
+        core = materialize(_small_star(materialize(_large_star(core))))
+    roots = _resolve(core)
+    leaves = lookup(links, inner_nodes, ["node"], "left_anti")
+    attached = lookup(leaves, roots.toDF("root", "final"), ["root"])
+    return materialize(roots.union(attached.select("node", F.coalesce("final", "root"))))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -47,12 +59,6 @@ def _small_star(links: DataFrame) -> DataFrame:
     return least.union(neighbours.select("root", "least")).toDF("node", "root").distinct()
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node has a single link, and that to a node without one."""
-    uses = links.select("node").union(links.select("root").distinct())
-    return uses.groupBy("node").count().where("count > 1").isEmpty()
-
-
 def _union_find(links: DataFrame) -> DataFrame:
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent, schema = {}, None

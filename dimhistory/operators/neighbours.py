@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from dimhistory.functions.logic import any_of
 from dimhistory.operators.slices import HOT_KEY, SLICE
 from dimhistory.operators.timeline import MaxBefore, Timeline, annotate
 from dimhistory.workspace import materialize
@@ -45,9 +46,12 @@ def nearest_lower(
         _sweeper(lows), StructType(fields).toNullable()
     )
     if lows:
-        swept = within_slices = materialize(swept)
+        swept = materialize(swept)
+        looks_further = any_of(F.isnotnull(f"{side}_slice") for side in _SIDES)
+        asking = swept.where(looks_further)
         for side in _SIDES:
-            swept = materialize(_ask_other_slices(swept, within_slices, side))
+            asking = materialize(_ask_other_slices(asking, swept, side))
+        swept = swept.where(~looks_further).unionByName(asking)
     return swept.select(*frame.columns, *_SIDES)
 
 

@@ -22,14 +22,22 @@ def task_rows(spark: SparkSession) -> int:
     return SLICES_WORTH_CUTTING * slice_rows(spark)
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether the whole frame is a few megabytes, judged without running a job.
+def shuffle_partitions(spark: SparkSession) -> int:
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size by which Spark decides on broadcast joins, found without running a job.
 
-    This reads the size estimate by which Spark decides on broadcast joins. It comes from file
-    sizes and takes no credit for filters, so it errs towards large.
+    It comes from file sizes and takes no credit for filters, so it errs towards large.
     """
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= task_rows(frame.sparkSession) * _STORED_ROW_BYTES
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether the whole frame is only a few megabytes."""
+    return estimated_bytes(frame) <= task_rows(frame.sparkSession) * _STORED_ROW_BYTES
 
 
 def materialize_if_large(frame: DataFrame) -> DataFrame:

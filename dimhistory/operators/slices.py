@@ -11,13 +11,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimhistory.operators.search import count_not_above
-from dimhistory.operators.sizing import SLICES_WORTH_CUTTING, is_small, slice_rows
+from dimhistory.operators.sizing import (
+    SLICES_WORTH_CUTTING,
+    is_small,
+    shuffle_partitions,
+    slice_rows,
+    task_rows,
+)
 from dimhistory.workspace import materialize
 
-# Slices grow rather than multiply beyond this number. It bounds everything that is broadcast or
-# collected about hot keys, whatever the size of the table.
+# Slices grow rather than multiply beyond this number. It bounds the sample and everything that is
+# broadcast or collected about hot keys, whatever the size of the table.
 MAX_SLICES = 250_000
-SAMPLES_PER_SLICE = 20
+SLICES_PER_PARTITION = 4
+SAMPLES_PER_SLICE = 40
 
 # Columns added by ``Cuts.assign``: a number for each hot key (null for others) and the slice.
 HOT_KEY = "_hot_key"
@@ -43,13 +50,17 @@ class Cuts:
 
 
 def find_cuts(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Cut points for the keys of a frame that are too large for one task, or None if none is."""
-    if is_small(frame):
-        return None
-    rows = frame.count()
-    rows_per_slice = max(slice_rows(frame.sparkSession), rows // MAX_SLICES + 1)
-    if rows <= SLICES_WORTH_CUTTING * rows_per_slice:
+    """Cut points for the hot keys of a frame, or None if it has none.
+
+    A key is hot if it alone outweighs an average shuffle partition and fills several slices.
+    """
+    spark = frame.sparkSession
+    if is_small(frame) or (rows := frame.count()) <= task_rows(spark):
         return None
+    partitions = shuffle_partitions(spark)
+    slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
+    rows_per_slice = max(slice_rows(spark), rows // slices + 1)
+    cuts_if_hot = max(SLICES_WORTH_CUTTING, rows // partitions // rows_per_slice)
 
     samples_per_slice = min(SAMPLES_PER_SLICE, rows_per_slice)
     points = frame.select(F.struct(*key).alias("_key"), F.struct(*order).alias("_point"))
@@ -59,7 +70,7 @@ def find_cuts(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> Cut
         .where(F.col("_rank") % samples_per_slice == 0)
         .groupBy("_key")
         .agg(F.sort_array(F.collect_list("_point")).alias("_cuts"))
-        .where(F.size("_cuts") >= SLICES_WORTH_CUTTING)
+        .where(F.size("_cuts") >= cuts_if_hot)
         .withColumn(HOT_KEY, F.monotonically_increasing_id())
     )
     most_per_key = table.agg(F.max(F.size("_cuts"))).first()[0]

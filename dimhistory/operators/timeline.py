@@ -84,6 +84,17 @@ class LastBefore(Fold):
         return F.coalesce(own, carried)
 
 
+class FirstAfter(LastBefore):
+    """The first non-null value in the rows after."""
+
+    def within(self, value, rows):
+        # ``lead`` that skips nulls. ``first`` over the rows that follow would take quadratic time.
+        return F.call_function("lead", value, F.lit(1), F.lit(None), F.lit(True)).over(rows)
+
+    def summary(self, value, order):
+        return F.min_by(value, F.when(value.isNotNull(), order))
+
+
 class MaxBefore(Fold):
     """The greatest value in the rows before."""
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimhistory.analysis import facts
 from dimhistory.plans.common import copy_of_dimension, log_dimension_and_mark, new_store
+from dimhistory.sources.side_tables import PLACEHOLDERS
 from dimhistory.sources.tables import read_table, read_tables
 
 
@@ -29,7 +30,7 @@ def infer_missing_users(spark: SparkSession, data_dir: str) -> DataFrame:
     actions, log = read_tables(spark, data_dir, "user_actions", "user_log")
     dimension = copy_of_dimension(spark, data_dir)
     missing = facts.missing_users(actions, log, dimension.read(), dimension.state().mark)
-    return dimension.store.replace("placeholders", missing)
+    return dimension.store.replace(PLACEHOLDERS, missing)
 
 
 def temporal_join_histories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ FROM (SELECT * FROM user_log WHERE ts_db > {FLOOR} QUALIFY {NEWEST_FIRST} = 1)
 
 SCD2_INCREMENTAL_LOAD = f"SELECT * FROM {loaded()}"
 
+SCD2_DATABASE_CYCLE = SCD2_INCREMENTAL_LOAD
+
 SCD2_POLL_LOOP = f"{polling()} {LAST_STATE}"
 
 SCD2_RUN_REPORT = f"""

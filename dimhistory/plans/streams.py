@@ -109,7 +109,7 @@ def stream_action_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda stream: actions.start_version_totals(stream, dimension, store),
         _action_deliveries(spark, data_dir),
     )
-    return actions.version_totals(store).read()
+    return actions.read_version_totals(store)
 
 
 def stream_actions_after_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,9 @@ class ChangeLog:
         """The greatest id ever given out. It does not fall when rows are compacted or erased."""
         return self.store.properties.get("last_id", 0)
 
+    def exists(self) -> bool:
+        return self.store.has(_TABLE)
+
     def read(self) -> DataFrame:
         return self.store.read_segments(self.store.segments(_TABLE), self.schema)
 
@@ -46,6 +49,8 @@ class ChangeLog:
         measures = [figure.alias(name) for name, figure in self._figures().items()]
         figures = rows.agg(*measures).first().asDict()
         with self.store.transaction():
+            if self.exists():
+                raise FileExistsError(f"there already is a log in {self.store.folder.root}")
             self.store.adopt(_TABLE, path, self.schema, **figures)
             self._count_on_from(figures["last_id"])
         return self
@@ -62,7 +67,7 @@ class ChangeLog:
         """Like ``append``, for rows whose ids are already unique and above ``last_id``."""
         checks = null_counts(self.spec.required)
         with self.store.transaction():
-            if not self.store.has(_TABLE):
+            if not self.exists():
                 self.store.create(_TABLE, self.schema)
             segment = self.store.append(_TABLE, rows, **self._figures(), **checks)
             raise_if_broken({rule: segment.figures[rule] for rule in checks})

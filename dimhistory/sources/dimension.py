@@ -10,11 +10,11 @@ from pyspark.sql.types import StructType
 
 from dimhistory.operators.constraints import enforce, null_counts, raise_if_broken
 from dimhistory.operators.keyed import lookup
-from dimhistory.operators.sizing import is_small
+from dimhistory.operators.sizing import estimated_bytes, is_small
 from dimhistory.sources.keyed_table import KeyedTable
 from dimhistory.sources.store import Store
 from dimhistory.spec import FLOOR, VERSION_COLUMNS, DimensionSpec
-from dimhistory.versioning.merge import NEW, SUCCESSOR
+from dimhistory.versioning.merge import CLOSE, NEW, SUCCESSOR
 
 _TABLE = "versions"
 
@@ -84,11 +84,19 @@ class Dimension:
         return self._versions.read()
 
     def versions_of(self, staged: DataFrame) -> DataFrame:
-        """At least the versions of the staged keys. A small dimension is not worth narrowing."""
-        key = self.spec.key
-        return self._versions.read(
-            lambda rows: rows if is_small(rows) else lookup(rows, staged.select(*key), key, "left_semi")
-        )
+        """At least the versions of the staged keys.
+
+        They are picked out only if the batch is a small part of a large dimension. Otherwise that
+        would just be one more join.
+        """
+        keys = staged.select(*self.spec.key)
+
+        def narrow(versions: DataFrame) -> DataFrame:
+            if is_small(versions) or estimated_bytes(staged) * 4 > estimated_bytes(versions):
+                return versions
+            return lookup(versions, keys, self.spec.key, "left_semi")
+
+        return self._versions.read(narrow)
 
     def adopt(self, path: str, schema: str) -> "Dimension":
         """Start from an existing Parquet dimension, which is checked but not copied or changed."""
@@ -118,6 +126,7 @@ class Dimension:
             known = self.store.properties
             figures = self._versions.upsert(
                 changes,
+                may_exist=F.col("action") == CLOSE,
                 newest=F.max(self.spec.sequence).cast("string"),
                 **insert_counts(),
                 **checks,

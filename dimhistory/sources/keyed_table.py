@@ -23,7 +23,7 @@ Narrow = Callable[[DataFrame], DataFrame]
 
 
 class KeyedTable:
-    """The table ``name`` of a store. A null is a key value like any other."""
+    """The table ``name`` of a store, with a ``key`` that holds no null."""
 
     def __init__(self, store: Store, name: str, key: Sequence[str]):
         self.store = store
@@ -34,21 +34,19 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.store.has(self.name)
 
-    def read(self, narrow: Narrow | None = None) -> DataFrame:
+    def read(self, narrow: Narrow = lambda rows: rows) -> DataFrame:
         """The table, or only the rows that ``narrow`` keeps.
 
         Narrowing here comes before replaced rows are sorted out, so the rest is never shuffled.
         """
-        narrow = narrow or (lambda rows: rows)
         with self.store.transaction():
             main = self.store.read(self.name)
             if not self.store.segments(self._upserts):
                 return narrow(main)
             upserts = self.store.read(self._upserts)
-        rows = main.withColumn("_commit", F.lit(0)).unionByName(
-            upserts.where(~F.col("_removed")).drop("_removed")
-        )
-        return self._not_replaced(narrow(rows), upserts).drop("_commit")
+        added = upserts.where("_adds").drop("_adds", "_hides")
+        rows = narrow(main.withColumn("_commit", F.lit(0)).union(added))
+        return self._not_hidden(rows, upserts).drop("_commit")
 
     def clear(self, schema: StructType) -> None:
         """Make the table empty, with the given columns."""
@@ -56,8 +54,17 @@ class KeyedTable:
             self.store.create(self.name, schema)
             self._clear_upserts()
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, **figures: Column) -> Segment:
-        """Remove the keys in ``removed``, then insert or replace ``rows``; once per transaction."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        removed: DataFrame | None = None,
+        may_exist: Column | bool = True,
+        **figures: Column,
+    ) -> Segment:
+        """Remove the keys in ``removed``, then insert or replace ``rows``; once per transaction.
+
+        Reads get cheaper if ``may_exist`` is false for the rows whose keys are known to be free.
+        """
         with self.store.transaction():
             if not self.store.segments(self.name):
                 return self.store.append(self.name, rows, **figures)
@@ -65,24 +72,25 @@ class KeyedTable:
                 self._clear_upserts()
             if len(self.store.segments(self._upserts)) >= MAX_UPSERT_SEGMENTS:
                 self._compact()
-            changes = self._tagged(rows, removed=False)
+            changes = self._tagged(rows, adds=True, hides=may_exist)
             if removed is not None:
-                tombstones = self._tagged(removed.select(*self.key), removed=True)
+                tombstones = self._tagged(removed.select(*self.key), adds=False, hides=True)
                 changes = changes.unionByName(tombstones, allowMissingColumns=True)
             return self.store.append(self._upserts, changes, **figures)
 
     def _clear_upserts(self) -> None:
-        layout = self.store.schema(self.name).add("_commit", "long").add("_removed", "boolean")
-        self.store.create(self._upserts, layout)
+        tags = StructType.fromDDL("_commit bigint, _adds boolean, _hides boolean")
+        self.store.create(self._upserts, StructType([*self.store.schema(self.name), *tags]))
 
-    def _tagged(self, rows: DataFrame, removed: bool) -> DataFrame:
+    def _tagged(self, rows: DataFrame, adds: bool, hides: Column | bool) -> DataFrame:
         commit = F.lit(self.store.version + 1).cast("bigint")
-        return rows.withColumns({"_commit": commit, "_removed": F.lit(removed)})
+        return rows.withColumns({"_commit": commit, "_adds": F.lit(adds), "_hides": F.lit(hides)})
 
-    def _not_replaced(self, rows: DataFrame, upserts: DataFrame) -> DataFrame:
-        later = upserts.select(*(F.col(name).alias(f"_later_{name}") for name in (*self.key, "_commit")))
-        same_key = all_of(F.equal_null(name, f"_later_{name}") for name in self.key)
-        return rows.join(later, same_key & (F.col("_commit") < F.col("_later__commit")), "left_anti")
+    def _not_hidden(self, rows: DataFrame, upserts: DataFrame) -> DataFrame:
+        names = (*self.key, "_commit")
+        later = upserts.where("_hides").select(*names).toDF(*(f"later_{name}" for name in names))
+        same_key = all_of(F.col(name) == F.col(f"later_{name}") for name in self.key)
+        return rows.join(later, same_key & F.expr("_commit < later__commit"), "left_anti")
 
     def _compact(self) -> None:
         if self.store.size(self._upserts) >= REWRITE_SHARE * self.store.size(self.name):
@@ -90,4 +98,4 @@ class KeyedTable:
             self._clear_upserts()
         else:
             upserts = self.store.read(self._upserts)
-            self.store.replace(self._upserts, self._not_replaced(upserts, upserts))
+            self.store.replace(self._upserts, self._not_hidden(upserts, upserts))

@@ -26,7 +26,7 @@ class Segment:
     """A folder of Parquet files, with the figures that were measured while it was written."""
 
     path: str
-    partitioned: bool = False
+    partition_by: str | None = None
     adopted: bool = False
     figures: dict[str, Any] = field(default_factory=dict)
 
@@ -84,8 +84,8 @@ class Store:
         if not segments:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
         # Spark finds partition folders below one root at a time.
-        groups = [[self.location(part)] for part in segments if part.partitioned]
-        groups.append([self.location(part) for part in segments if not part.partitioned])
+        groups = [[self.location(part)] for part in segments if part.partition_by]
+        groups.append([self.location(part) for part in segments if not part.partition_by])
         frames = [self.spark.read.schema(schema).parquet(*paths) for paths in groups if paths]
         return reduce(DataFrame.unionByName, frames).select(*schema.names)
 
@@ -96,6 +96,22 @@ class Store:
         manifests = self.spark.read.schema(f"note struct<{schema}>").json(self.commits_path)
         return manifests.where(F.isnotnull("note")).select("note.*")
 
+    def unlisted_folders(self) -> list[str]:
+        """The segments that later commits replaced or that failed jobs left behind.
+
+        They can be purged once no running reader needs an earlier commit. Segments of the commit
+        that may be under way are not among them.
+        """
+        with self.transaction():
+            listed = {part.path for name in self._draft["tables"] for part in self.segments(name)}
+            return [
+                f"{self.folder.root}/data/{table}/{segment}"
+                for table in self.folder.children("data")
+                for segment in self.folder.children(f"data/{table}")
+                if f"data/{table}/{segment}" not in listed
+                and int(segment.split("-")[0]) <= self.version
+            ]
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Commit the writes of the block together, unless it raises.
@@ -161,7 +177,7 @@ class Store:
             if figures:
                 frame = frame.observe(observation, *(f.alias(n) for n, f in figures.items()))
             frame.write.parquet(f"{self.folder.root}/{path}", partitionBy=partition_by)
-            segment = Segment(path, bool(partition_by), figures=observation.get if figures else {})
+            segment = Segment(path, partition_by, figures=observation.get if figures else {})
             self._add(name, segment)
             return segment
 

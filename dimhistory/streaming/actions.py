@@ -6,16 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dimhistory.analysis.facts import total_amount
 from dimhistory.functions.logic import filled
-from dimhistory.functions.times import seconds
+from dimhistory.functions.times import seconds, slot_of
 from dimhistory.operators.asof import as_of_join
 from dimhistory.operators.keyed import lookup
+from dimhistory.operators.sizing import materialize_if_large
 from dimhistory.sources.keyed_table import KeyedTable
 from dimhistory.sources.store import Store
 from dimhistory.streaming import deliveries
 from dimhistory.streaming.aggregates import first_occurrences
 from dimhistory.users import SENSITIVE_ACTIONS, USERS
 from dimhistory.versioning.validity import attach_versions, takeovers
-from dimhistory.workspace import materialize
+from dimhistory.workspace import materialize, scratch_scope
 
 # A sensitive action is flagged if its account was rewritten at most this long before.
 ALERT_SECONDS = 600
@@ -24,8 +25,13 @@ _TAKEOVERS = "takeovers"
 _SEEN_EVENTS = "seen_events"
 
 
-def version_totals(store: Store) -> KeyedTable:
-    return KeyedTable(store, "version_totals", ["version_id"])
+def _totals(store: Store) -> KeyedTable:
+    """Keyed by a struct around the version id, which is a value even where the id is null."""
+    return KeyedTable(store, "version_totals", ["version"])
+
+
+def read_version_totals(store: Store) -> DataFrame:
+    return _totals(store).read().select("version.*", "*").drop("version")
 
 
 def flagged_actions(store: Store) -> KeyedTable:
@@ -35,22 +41,23 @@ def flagged_actions(store: Store) -> KeyedTable:
 def start_version_totals(
     actions: DataFrame, dimension: DataFrame, store: Store, every: int | None = None
 ) -> StreamingQuery:
-    """Keep ``version_totals``: the actions and money under each user version, each action once.
+    """Keep the table behind ``read_version_totals``: actions and money under each user version.
 
-    Actions without a version are totalled under a null id. The dimension is read at the first
-    start and stored, so that all totals refer to the same versions after a restart.
+    Each action counts once, and those without a version under a null id. The dimension is read at
+    the first start and stored, so that all totals refer to the same versions after a restart.
     """
-    totals = version_totals(store)
+    totals = _totals(store)
     if not store.has(_TAKEOVERS):
-        store.replace(_TAKEOVERS, takeovers(dimension, USERS.key, ["id"]))
+        with scratch_scope(store.spark):
+            store.replace(_TAKEOVERS, takeovers(dimension, USERS.key, ["id"]))
 
     def add(delivery: DataFrame) -> None:
         fresh = materialize(delivery, store.spark)
         users = fresh.select("user_id").distinct()
         changes = lookup(store.read(_TAKEOVERS), users, USERS.key, "left_semi")
-        parts = _total(
+        parts = _add_up(
             attach_versions(fresh, changes, USERS.key, "occurred_at").select(
-                F.col("version.id").alias("version_id"),
+                F.struct(F.col("version.id").alias("version_id")).alias("version"),
                 F.lit(1).alias("actions"),
                 "amount_cents",
                 F.col("occurred_at").alias("first_at"),
@@ -58,17 +65,16 @@ def start_version_totals(
             )
         )
         if totals.exists():
-            parts = materialize(parts)
-            touched = parts.select(F.col("version_id").alias("touched"))
-            same = F.equal_null("version_id", "touched")
-            parts = _total(parts.union(totals.read(lambda held: held.join(touched, same, "left_semi"))))
+            added = materialize(parts)
+            held = totals.read(lambda rows: rows.join(added, "version", "left_semi"))
+            parts = _add_up(added.union(held))
         totals.upsert(parts)
 
     return deliveries.start(first_occurrences(actions.drop("kind")), store, add, every)
 
 
-def _total(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("version_id").agg(
+def _add_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("version").agg(
         F.sum("actions").alias("actions"),
         total_amount(),
         F.min("first_at").alias("first_at"),
@@ -82,38 +88,36 @@ def start_flagging(
     """Keep ``flagged_actions``: sensitive actions made just after their account was rewritten.
 
     A stream-stream join would pair every action of a busy account with every rewrite near it, only
-    to keep the last. Instead both streams are merged, and each delivery repeats an as-of join over
-    the stretch of time that it touches for each user. Either side may come first.
+    to keep the last. Instead both streams are stored in slots of time as long as the alert window.
+    A delivery repeats an as-of join for the slots that it touches, so either side may come first.
     """
-    flagged, window = flagged_actions(store), seconds(ALERT_SECONDS)
-    sensitive = actions.where(F.col("kind").isin(*SENSITIVE_ACTIONS)).withColumnRenamed("occurred_at", "at")
-    rewrites = log.select(F.col("id").alias("log_id"), "user_id", F.col("ts_db").alias("at"), "email")
-    events = sensitive.unionByName(rewrites, allowMissingColumns=True).where(filled("user_id", "at"))
+    is_sensitive = F.col("kind").isin(*SENSITIVE_ACTIONS)
+    rewrites = log.select(F.col("id").alias("log_id"), "user_id", "ts_db", "email")
+    moment = F.coalesce("occurred_at", "ts_db")
+    events = (
+        actions.where(is_sensitive)
+        .unionByName(rewrites, allowMissingColumns=True)
+        .withColumn("slot", slot_of(moment, ALERT_SECONDS))
+        .where(filled("user_id", "slot"))
+    )
+
+    def near(rows: DataFrame, others: DataFrame, step: int) -> DataFrame:
+        """The rows in the slots of the others, or one step from those."""
+        slots = F.explode(F.array("slot", F.col("slot") + step)).alias("slot")
+        wanted = others.select("user_id", slots).distinct()
+        return lookup(rows, wanted, ["user_id", "slot"], "left_semi")
 
     def match(delivery: DataFrame) -> None:
-        store.append(_SEEN_EVENTS, delivery)
-        stretches = delivery.groupBy("user_id").agg(
-            F.min("at").alias("since"), (F.max("at") + window).alias("until")
-        )
-        at, since, is_action = F.col("at"), F.col("since"), filled("action_id")
-        nearby = materialize(
-            lookup(store.read(_SEEN_EVENTS), stretches, USERS.key, "inner")
-            .where(at.between(F.when(is_action, since).otherwise(since - window), F.col("until")))
-            .select(*delivery.columns)
-            .distinct()
-        )
-        joined = as_of_join(
-            nearby.where(is_action).select(*sensitive.columns),
-            nearby.where(~is_action).select(*rewrites.columns),
-            USERS.key,
-            at="at",
-            since="at",
-            tie_break="log_id",
-            name="rewrite",
-        )
-        matches = joined.where(F.col("rewrite.at") >= at - window).withColumnRenamed("at", "occurred_at")
-        flagged.upsert(
-            matches.select(*actions.columns, "rewrite.log_id", F.col("rewrite.at").alias("ts_db"), "rewrite.email")
+        delivered = store.read_segments([store.append(_SEEN_EVENTS, delivery)], delivery.schema)
+        seen = store.read(_SEEN_EVENTS)
+        seen_actions = seen.where(filled("action_id")).select(*actions.columns, "slot")
+        seen_rewrites = seen.where(filled("log_id")).select(*rewrites.columns, "slot")
+        affected = materialize(near(seen_actions, delivered, 1).distinct())
+        causes = materialize_if_large(near(seen_rewrites, affected, -1))
+        joined = as_of_join(affected, causes, USERS.key, "occurred_at", "ts_db", "log_id", "last")
+        in_time = F.col("occurred_at") <= F.col("last.ts_db") + seconds(ALERT_SECONDS)
+        flagged_actions(store).upsert(
+            joined.where(in_time).select(*actions.columns, "last.*").drop("slot")
         )
 
     return deliveries.start(events, store, match, every)

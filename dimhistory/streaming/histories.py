@@ -111,7 +111,7 @@ def start_lossless_history(
             # The outdated versions bring in the values that held just before. Their rows that are
             # among the later ones as well tie with themselves, and count once.
             points = materialize(delivery.union(later_rows).union(outdated.select(*delivery.columns)))
-        history.upsert(log_versions(points, spec), removed=outdated)
+        history.upsert(log_versions(points, spec), removed=outdated, may_exist=False)
         store.append(_SEEN_ROWS, delivery)
 
     needed = dict.fromkeys(("id", *spec.payload_in(log.columns), *spec.tie_break))
@@ -126,26 +126,26 @@ def start_bursts(log: DataFrame, store: Store, every: int | None = None) -> Stre
     """
     runs, shares = _runs(store), KeyedTable(store, "shares", ["user_id", "first_ts", "email"])
     reach = F.col("last_ts") + seconds(BURST_GAP_SECONDS)
+    extent = (F.max("last_ts").alias("last_ts"), F.sum("log_rows").alias("log_rows"))
 
     def fuse(delivery: DataFrame) -> None:
-        pieces, outdated = delivery, None
+        pieces, outdated, outdated_runs = delivery, None, None
         if shares.exists():
             earliest = delivery.groupBy("user_id").agg(F.min("first_ts").alias("since"))
-            outdated = materialize(shares.read(_within(earliest, USERS.key, reach > F.col("since"))))
+            reached = _within(earliest, USERS.key, reach > F.col("since"))
+            outdated = materialize(shares.read(reached))
+            outdated_runs = outdated.select(*runs.key).distinct()
             pieces = delivery.unionByName(outdated)
         fused = materialize(
             label_islands(pieces, USERS.key, "first_ts", reach, ["id"], touching=False)
             .groupBy("user_id", F.col("island").alias("first_ts"), "email")
-            .agg(F.min("id").alias("id"), F.max("last_ts").alias("last_ts"), F.sum("log_rows").alias("log_rows"))
+            .agg(F.min("id").alias("id"), *extent)
         )
-        totals = fused.groupBy(*runs.key).agg(
-            F.max("last_ts").alias("last_ts"),
-            F.sum("log_rows").alias("log_rows"),
-            F.count("email").alias("emails"),
-        )
-        runs.upsert(totals, removed=outdated and outdated.select(*runs.key).distinct())
-        ends = totals.select(*runs.key, "last_ts")
-        shares.upsert(lookup(fused.drop("last_ts"), ends, runs.key), removed=outdated)
+        totals = fused.groupBy(*runs.key).agg(*extent, F.count("email").alias("emails"))
+        runs.upsert(totals, removed=outdated_runs, may_exist=False)
+        # Every share spans its whole run, so that a new row reaches all shares of it or none.
+        spanning = lookup(fused.drop("last_ts"), totals.select(*runs.key, "last_ts"), runs.key)
+        shares.upsert(spanning, removed=outdated, may_exist=False)
 
     rows = usable_rows(log, USERS).select(
         "id",

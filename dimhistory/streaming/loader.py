@@ -7,18 +7,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dimhistory.jobs.loader import create_if_absent, load_pending, run_cycle
+from dimhistory.jobs.loader import create_if_absent, load_pending, load_staged, record
 from dimhistory.sources.change_log import ChangeLog
 from dimhistory.sources.dimension import Dimension
+from dimhistory.sources.side_tables import STAGED
 from dimhistory.streaming import deliveries
 from dimhistory.versioning.staging import newest_above
 
 # The pause between cycles, in seconds.
 POLL_SECONDS = 40
 
-# The table in the dimension's store that holds the rows staged by the last delivery.
-STAGED = "staged"
-
 
 def start_loader(log: DataFrame, dimension: Dimension, every: int | None = None) -> StreamingQuery:
     """Run one cycle per delivery of a streamed log.
@@ -26,15 +24,15 @@ def start_loader(log: DataFrame, dimension: Dimension, every: int | None = None)
     A stream shows each row once, but an unchanged row above the mark must go on outranking older
     rows that arrive later. So the staged rows are stored, and join the next delivery.
     """
-    store = dimension.store
+    store, spec = dimension.store, dimension.spec
     create_if_absent(dimension, log)
 
     def cycle(delivery: DataFrame) -> None:
         if store.has(STAGED):
             earlier = store.read(STAGED)
             delivery = earlier.unionByName(delivery.select(*earlier.columns))
-        staged = newest_above(delivery, dimension.state().mark, dimension.spec)
-        run_cycle(store.replace(STAGED, staged), dimension)
+        staged = store.replace(STAGED, newest_above(delivery, dimension.state().mark, spec))
+        record(load_staged(staged.select(*spec.payload_in(log.columns)), dimension), dimension)
 
     return deliveries.start(log, store, cycle, every)
 
@@ -53,7 +51,8 @@ def follow(log: ChangeLog, dimension: Dimension, every: int = POLL_SECONDS) -> I
             if not stopping.is_set():
                 load_pending(log, dimension)
 
-    commits = log.store.spark.readStream.text(log.store.commits_path)
+    # A pattern, unlike a folder, need not exist yet, so the loader can start before the first append.
+    commits = log.store.spark.readStream.text(f"{log.store.commits_path}/*.json")
     writer = commits.writeStream.foreachBatch(on_commits).option(
         "checkpointLocation", f"{dimension.store.folder.root}/timer"
     )

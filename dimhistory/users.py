@@ -24,7 +24,9 @@ IMAGE_SCHEMA = (
     "user_id string, first_name string, last_name string, birthday date, email string, "
     "created_at timestamp_ntz, updated_at timestamp_ntz"
 )
-LOG_SCHEMA = f"id bigint, {IMAGE_SCHEMA}, ts_db timestamp_ntz, arrived_at timestamp_ntz"
+# A load needs only the bare log. Replays and reports on lateness need the time of arrival too.
+BARE_LOG_SCHEMA = f"id bigint, {IMAGE_SCHEMA}, ts_db timestamp_ntz"
+LOG_SCHEMA = f"{BARE_LOG_SCHEMA}, arrived_at timestamp_ntz"
 DIMENSION_SCHEMA = (
     f"id bigint, {IMAGE_SCHEMA}, ts_db timestamp_ntz, "
     "actual_from timestamp_ntz, actual_to timestamp_ntz, is_actual boolean"

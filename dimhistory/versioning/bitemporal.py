@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.logic import is_true
 from dimhistory.functions.times import epoch_micros
+from dimhistory.operators.keyed import lookup
 from dimhistory.operators.neighbours import nearest_lower
 from dimhistory.operators.sizing import materialize_if_large
 from dimhistory.operators.timeline import Following, MaxBefore, Timeline, annotate
@@ -20,41 +21,36 @@ def bitemporal_history(log: DataFrame, spec: DimensionSpec, arrival: str = "arri
     A belief lasts until the next one about the same row. Of rows that share a stamp, the highest id
     that has arrived stands.
     """
-    rows = usable_rows(log, spec).select(
+    images = usable_rows(log, spec).select(
         F.col("id").alias("log_id"),
         *spec.key,
         *spec.tracked,
         F.col(spec.sequence).alias("valid_from"),
         F.col(arrival).alias("known_from"),
     )
-    image = F.struct(*(name for name in rows.columns if name not in spec.key))
+    rows = images.drop(*spec.tracked)
     arrivals = nearest_lower(
         Timeline(rows, spec.key, ["valid_from", "log_id"]),
         _ever_standing(rows, spec),
         level=epoch_micros("known_from"),
-        value=image,
+        value=F.struct("log_id", "valid_from", "known_from"),
     )
 
-    def belief(about: Column, valid_to: str) -> Column:
-        return F.struct(about.alias("about"), F.col(valid_to).alias("valid_to"), "known_from")
+    def belief(about: str, valid_to: str) -> Column:
+        return F.struct(F.col(about).alias("log_id"), F.col(valid_to).alias("valid_to"))
 
-    own = belief(image, "lower_after.valid_from")
-    shortened = belief(F.col("lower_before"), "valid_from")
+    own = belief("log_id", "lower_after.valid_from")
+    shortened = belief("lower_before.log_id", "valid_from")
     # A predecessor that arrives at the same instant states this belief itself.
     came_earlier = F.col("lower_before.known_from") < F.col("known_from")
     started = F.when(came_earlier, F.array(own, shortened)).otherwise(F.array(own))
-    beliefs = materialize_if_large(
-        arrivals.select(*spec.key, F.inline(started)).select(
-            "about.log_id",
-            *spec.key,
-            *(f"about.{name}" for name in (*spec.tracked, "valid_from")),
-            "valid_to",
-            "known_from",
-        )
-    )
+    beliefs = materialize_if_large(arrivals.select(F.inline(started), "known_from"))
     ended = annotate(beliefs, ["log_id"], ["known_from"], known_to=Following("known_from"))
+    described = lookup(ended, images.drop("known_from"), ["log_id"], "inner").select(
+        "log_id", *spec.key, *spec.tracked, "valid_from", "valid_to", "known_from", "known_to"
+    )
     # A belief of no length only says that a higher id has taken the row's place.
-    return ended.where(~F.equal_null("valid_from", "valid_to"))
+    return described.where(~F.equal_null("valid_from", "valid_to"))
 
 
 def _ever_standing(rows: DataFrame, spec: DimensionSpec) -> DataFrame:

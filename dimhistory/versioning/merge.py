@@ -173,7 +173,8 @@ def plan_inserts(
 
 
 def change_set(closes: DataFrame, inserts: DataFrame) -> DataFrame:
-    return inserts.unionByName(closes.withColumn("action", F.lit(CLOSE)))
+    # Closes are strewn over the whole dimension, and would be stored as one tiny file per task.
+    return inserts.unionByName(closes.withColumn("action", F.lit(CLOSE)).hint("rebalance"))
 
 
 def apply_changes(dimension: DataFrame, changes: DataFrame) -> DataFrame:
