@@ -77,7 +77,8 @@ def reconcile_with_log(log: DataFrame, dimension: DataFrame, mark: datetime) ->
         .when(differs_from("stored", ["birthday"]), "birthday_drift")
         .otherwise("match")
     )
-    both = expected.join(stored.select("user_id", F.struct(*compared).alias("stored")), "user_id", "full")
+    packed = stored.select("user_id", F.struct(*compared).alias("stored"))
+    both = expected.join(packed, "user_id", "full")
     return both.select(
         "user_id",
         F.col("id").alias("log_id"),

@@ -21,7 +21,8 @@ def _placed(dimension: DataFrame) -> DataFrame:
 
 def field_changes(dimension: DataFrame) -> DataFrame:
     """One row per changed field. A change is ``cosmetic`` if it is only in case or outer spaces."""
-    pairs = annotate(_placed(dimension), USERS.key, VERSION_ORDER, before=Previous(F.struct("id", *TRACKED)))
+    before = Previous(F.struct("id", *TRACKED))
+    pairs = annotate(_placed(dimension), USERS.key, VERSION_ORDER, before=before)
     fields = [
         F.struct(
             F.lit(name).alias("field"),
@@ -48,8 +49,8 @@ def field_changes(dimension: DataFrame) -> DataFrame:
 
 
 def domain_moves(dimension: DataFrame) -> DataFrame:
-    """How often users move from one email domain to another, and each move's share of its origin."""
-    versions = _placed(dimension).select("user_id", *VERSION_ORDER, email_domain("email").alias("to_domain"))
+    """How often users move from one email domain to another, also as a share of all who leave."""
+    versions = _placed(dimension).withColumn("to_domain", email_domain("email"))
     moves = (
         annotate(versions, USERS.key, VERSION_ORDER, from_domain=Previous("to_domain"))
         .where(F.col("from_domain") != F.col("to_domain"))
@@ -91,7 +92,8 @@ def current_with_previous(dimension: DataFrame) -> DataFrame:
         f"previous_{name}": F.when(differs_from("before", [name]), F.col(f"before.{name}"))
         for name in TRACKED
     } | {"original_email": F.when(F.isnull("before"), F.col("email"))}
-    carried = timeline.annotate(steps, **{name: LastBefore(event) for name, event in events.items()})
+    earlier = {name: LastBefore(event) for name, event in events.items()}
+    carried = timeline.annotate(steps, **earlier)
     current = carried.where("is_actual").select(
         "user_id",
         F.col("id").alias("version_id"),
@@ -120,7 +122,11 @@ def net_difference(dimension: DataFrame, old: datetime, new: datetime) -> DataFr
             "user_id",
             change.alias("change"),
             *(F.col(f"{side}.id").alias(f"{side}_id") for side in sides),
-            *(F.col(f"{side}.image.{name}").alias(f"{side}_{name}") for name in TRACKED for side in sides),
+            *(
+                F.col(f"{side}.image.{name}").alias(f"{side}_{name}")
+                for name in TRACKED
+                for side in sides
+            ),
         )
         .where(filled("change"))
     )

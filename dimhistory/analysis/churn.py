@@ -13,7 +13,8 @@ from dimhistory.versioning.validity import has_duration
 def daily_movement(dimension: DataFrame) -> DataFrame:
     """Per day, the versions opened and closed, the new users and the stock of open versions."""
     versions = dimension.where(has_duration())
-    debuts = versions.where(filled("user_id")).groupBy("user_id").agg(F.min("actual_from").alias("at"))
+    keyed = versions.where(filled("user_id"))
+    debuts = keyed.groupBy("user_id").agg(F.min("actual_from").alias("at"))
 
     def events(rows: DataFrame, moment: str, event: str) -> DataFrame:
         return rows.select(day_of(moment).alias("day"), F.lit(event).alias("event"))
@@ -47,7 +48,8 @@ def lifetime_stats(dimension: DataFrame) -> DataFrame:
         wanted = F.expr(f"(closed * {tenths} + 9) div 10")
         return F.max(F.when(F.col("position") == wanted, F.col("lifetime"))).cast("double")
 
-    ranked = annotate(versions.where(filled("lifetime")), ["week"], ["lifetime", "id"], position=Position())
+    closed = versions.where(filled("lifetime"))
+    ranked = annotate(closed, ["week"], ["lifetime", "id"], position=Position())
     # One row per calendar week is broadcast.
     quantiles = (
         ranked.join(F.broadcast(weeks), "week")

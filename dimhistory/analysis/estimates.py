@@ -26,7 +26,10 @@ def daily_user_sketches(log: DataFrame) -> DataFrame:
     return (
         log.where(filled("user_id"))
         .groupBy(day_of("arrived_at").alias("day"))
-        .agg(F.count("*").alias("log_rows"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("log_rows"),
+            F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("sketch"),
+        )
     )
 
 
@@ -87,5 +90,6 @@ def hot_values(log: DataFrame, names: Sequence[str], share: float) -> DataFrame:
 
 def screen_pending_users(log: DataFrame, mark: datetime, known: BloomFilter) -> DataFrame:
     """Each user with rows above the mark, and whether the dimension may already know them."""
-    pending = usable_rows(log, USERS, mark).groupBy("user_id").agg(F.count("*").alias("pending_rows"))
+    rows = usable_rows(log, USERS, above=mark)
+    pending = rows.groupBy("user_id").agg(F.count("*").alias("pending_rows"))
     return known.probe(pending, "user_id", "maybe_known")

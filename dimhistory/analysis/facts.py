@@ -48,7 +48,8 @@ def key_actions(actions: DataFrame, dimension: DataFrame) -> DataFrame:
 def activity_by_domain(actions: DataFrame, dimension: DataFrame) -> DataFrame:
     """Actions and money per email domain on two bases: as users were ``then``, and are ``now``."""
     once = materialize_if_large(actions.drop("kind").distinct())
-    then = attach_versions(once, takeovers(dimension, USERS.key, ["email"]), USERS.key, "occurred_at")
+    changes = takeovers(dimension, USERS.key, ["email"])
+    then = attach_versions(once, changes, USERS.key, "occurred_at")
     current = merge.current_versions(dimension.select("id", "user_id", "email", "is_actual"), USERS)
     per_user = once.groupBy("user_id").agg(F.count("*").alias("actions"), total_amount())
     now = per_user.join(current, "user_id", "left")
@@ -88,7 +89,9 @@ def actions_to_restate(
     )
 
 
-def missing_users(actions: DataFrame, log: DataFrame, dimension: DataFrame, mark: datetime) -> DataFrame:
+def missing_users(
+    actions: DataFrame, log: DataFrame, dimension: DataFrame, mark: datetime
+) -> DataFrame:
     """The users whom actions mention but the dimension lacks, with their ``outlook``.
 
     They are ``pending`` if the next cycle brings them, ``missed`` if all their log rows are at or

@@ -15,7 +15,7 @@ from dimhistory.versioning.validity import fuse_versions, has_duration
 
 
 def _shared_addresses(holdings: DataFrame) -> DataFrame:
-    """The addresses that several users ever had, each with the least of them as ``first_holder``."""
+    """The addresses that several users ever had, with the least of them as ``first_holder``."""
     return (
         holdings.groupBy("address")
         .agg(F.min("user_id").alias("first_holder"), F.max("user_id").alias("last_holder"))
@@ -31,13 +31,16 @@ def identity_clusters(images: DataFrame) -> DataFrame:
     them rather than to each other, so a popular address costs one edge per holder.
     """
     holdings = materialize_if_large(
-        images.where(filled("user_id")).select("user_id", folded("email").alias("address")).distinct()
+        images.where(filled("user_id"))
+        .select("user_id", folded("email").alias("address"))
+        .distinct()
     )
     shared = _shared_addresses(holdings.where(identifies_someone("address")))
     edges = lookup(holdings, shared, ["address"], "inner").select("user_id", "first_holder")
     members = connected_components(edges).toDF("user_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    linked = lookup(members, sizes, ["cluster_id"]).unionByName(sizes.withColumn("user_id", F.col("cluster_id")))
+    roots = sizes.withColumn("user_id", F.col("cluster_id"))
+    linked = lookup(members, sizes, ["cluster_id"]).unionByName(roots)
     everyone = holdings.select("user_id").distinct().join(linked, "user_id", "left")
     return everyone.select(
         "user_id",
@@ -53,7 +56,8 @@ def person_history(rows: DataFrame, persons: DataFrame) -> DataFrame:
     """
     images = rows.select("id", "user_id", *TRACKED, F.col("ts_db").alias("actual_from"))
     aliases = persons.where(F.col("user_id") != F.col("person_id"))
-    points = lookup(images, aliases, USERS.key).withColumn("person_id", F.coalesce("person_id", "user_id"))
+    person = F.coalesce("person_id", "user_id")
+    points = lookup(images, aliases, USERS.key).withColumn("person_id", person)
     versions = chain_versions(materialize_if_large(points), ["person_id"], TRACKED, ["id"])
     return versions.select("person_id", "user_id", *TRACKED, *VALIDITY)
 
@@ -63,7 +67,8 @@ def concurrent_holders(dimension: DataFrame) -> DataFrame:
     holdings = dimension.where(filled("user_id") & has_duration()).select(
         "id", "user_id", folded("email").alias("address"), "actual_from", "actual_to"
     )
-    contested = materialize_if_large(lookup(holdings, _shared_addresses(holdings), ["address"], "left_semi"))
+    shared = _shared_addresses(holdings)
+    contested = materialize_if_large(lookup(holdings, shared, ["address"], "left_semi"))
     edges = F.stack(F.lit(2), "valid_from", F.lit(1), "valid_to", F.lit(-1)).alias("at", "step")
     steps = materialize_if_large(
         fuse_versions(contested, ["address", "user_id"])

@@ -31,7 +31,7 @@ def similar_pairs(dimension: DataFrame) -> DataFrame:
         .withColumn("name", F.unhex(F.sha2(F.to_json(F.struct(*_NAME)), 256)))
     )
     names = people.groupBy("name", *_NAME).agg(F.count("*").alias("bearers"))
-    namesakes = names.where(F.col("bearers") > 1).select("name", F.col("name").alias("other"), "bearers")
+    namesakes = names.where("bearers > 1").select("name", F.col("name").alias("other"), "bearers")
     matches = namesakes.unionByName(_one_edit_apart(names))
 
     # The bearers of the other name are dealt into blocks, and each user visits every block.
@@ -48,7 +48,7 @@ def similar_pairs(dimension: DataFrame) -> DataFrame:
     return (
         visitors.repartition("name", "block")
         .join(hosts, ["name", "block"])
-        .where(F.when(F.col("namesake"), F.col("visitor.user_id") < F.col("user_id")).otherwise(_confirmed()))
+        .where(_is_result())
         .select(
             F.least("user_id", "visitor.user_id").alias("user_id_a"),
             F.greatest("user_id", "visitor.user_id").alias("user_id_b"),
@@ -61,12 +61,14 @@ def similar_pairs(dimension: DataFrame) -> DataFrame:
 
 def _one_edit_apart(names: DataFrame) -> DataFrame:
     """Each pair of a ``name`` and an ``other`` that share a pattern, with the other's bearers."""
-    parts = F.stack(
-        F.lit(2), F.lit("first"), "first_name", "last_name", F.lit("last"), "last_name", "first_name"
-    ).alias("part", "varied", "fixed")
-    variants = names.select("name", "bearers", "birthday", parts).select(
-        "name", "bearers", "varied", F.xxhash64("birthday", "part", "fixed").alias("family")
-    )
+
+    def varying(varied: str, fixed: str) -> Column:
+        """A family is the names that agree in all but the varied part."""
+        family = F.xxhash64(F.lit(varied), "birthday", fixed)
+        return F.struct(F.col(varied).alias("varied"), family.alias("family"))
+
+    either = F.array(varying("first_name", "last_name"), varying("last_name", "first_name"))
+    variants = names.select("name", "bearers", F.inline(either))
     # Most names are alone in their family and need no patterns.
     families = variants.groupBy("family").count().where(F.col("count") > 1)
     place, text = F.col("place"), F.col("varied")
@@ -83,7 +85,8 @@ def _one_edit_apart(names: DataFrame) -> DataFrame:
     return sharing.drop("pattern").distinct()
 
 
-def _confirmed() -> Column:
-    """Patterns are matched by hash, so the names of a pair are checked themselves."""
+def _is_result() -> Column:
+    """Namesakes meet twice and count once. Others met by hash, so their names are checked."""
     first, last = (F.levenshtein(name, f"visitor.{name}", threshold=1) for name in _NAME[1:])
-    return first + last == 1
+    in_order = F.col("visitor.user_id") < F.col("user_id")
+    return F.when(F.col("namesake"), in_order).otherwise(first + last == 1)

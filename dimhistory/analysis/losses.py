@@ -37,7 +37,8 @@ def row_fates(log: DataFrame, cycles: DataFrame) -> DataFrame:
     rank = F.when(in_time, F.struct(*USERS.order, *TRACKED))
     # Within a poll the newest row comes first, so it alone can beat all the rows before it.
     falling = {"falling_stamp": instant(FLOOR) - stamp, "falling_id": -F.col("id")}
-    ranked = annotate(seen.withColumns(falling), USERS.key, ["turn", *falling], best=MaxBefore(rank))
+    order = ["turn", *falling]
+    ranked = annotate(seen.withColumns(falling), USERS.key, order, best=MaxBefore(rank))
     fate = (
         F.when(F.isnull("poll"), "unseen")
         .when(~is_true(stamp > instant(FLOOR)), "unusable")
@@ -52,7 +53,9 @@ def row_fates(log: DataFrame, cycles: DataFrame) -> DataFrame:
 def _with_first_poll(rows: DataFrame, cycles: DataFrame) -> DataFrame:
     """Add ``turn``, the number of cycles before a row arrived, and ``poll``, the next or null."""
     cycle = F.struct("polled_at", "poll_id", "mark")
-    text, count = cycles.agg(F.to_json(F.sort_array(F.collect_list(cycle)), _MICROS), F.count("*")).first()
+    # The schedule has one entry per cycle, and travels with the plan as a single constant.
+    as_text = F.to_json(F.sort_array(F.collect_list(cycle)), _MICROS)
+    text, count = cycles.agg(as_text, F.count("*")).first()
     layout = "array<struct<polled_at: timestamp_ntz, poll_id: bigint, mark: timestamp_ntz>>"
     schedule = F.from_json(F.lit(text), layout, _MICROS)
     turns = count_not_above(rows, "turn", schedule["polled_at"], just_before("arrived_at"), count)
@@ -111,7 +114,8 @@ def _with_front(rows: DataFrame, group: str) -> DataFrame:
     waited = (instant(FLOOR) - F.col("arrived_at")).alias("waited")
     leader = MaxBefore(F.struct("ts_db", waited))
     ranked = annotate(rows, [group], ["arrived_at", "ts_db", "id"], leader=leader)
-    return ranked.withColumn("front", F.when(F.col("leader.waited") > waited, F.col("leader.ts_db")))
+    came_earlier = F.col("leader.waited") > waited
+    return ranked.withColumn("front", F.when(came_earlier, F.col("leader.ts_db")))
 
 
 def loss_by_poll_interval(log: DataFrame, intervals: Sequence[int]) -> DataFrame:
@@ -119,7 +123,7 @@ def loss_by_poll_interval(log: DataFrame, intervals: Sequence[int]) -> DataFrame
 
     All intervals are judged in the same pass over each user's rows.
     """
-    rows = usable_rows(log, USERS).select("user_id", "id", *TRACKED, epoch_micros("ts_db").alias("at"))
+    rows = usable_rows(log, USERS).withColumn("at", epoch_micros("ts_db"))
     timeline = Timeline(rows, USERS.key, ["at", "id"])
     rows = timeline.annotate(timeline.sliced(rows), next_at=Following("at"))
 

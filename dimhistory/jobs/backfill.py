@@ -57,14 +57,17 @@ def merge_extract(
         )
 
 
-def splice_late_rows(log: DataFrame, versions: DataFrame, spec: DimensionSpec, store: Store) -> DataFrame:
+def splice_late_rows(
+    log: DataFrame, versions: DataFrame, spec: DimensionSpec, store: Store
+) -> DataFrame:
     """Store and return a history with the skipped changes put in.
 
     Versions that have no place in it are set aside in the same commit.
     """
     mark = high_water_mark(versions, spec)
     with scratch_scope(store.spark), store.transaction():
-        spliced = store.replace(SPLICED_HISTORY, history.splice_late_rows(log, versions, spec, mark))
+        corrected = history.splice_late_rows(log, versions, spec, mark)
+        spliced = store.replace(SPLICED_HISTORY, corrected)
         kept = spliced.select(F.col("version_id").alias("id")).dropna()
         store.replace(LEFT_OUT, versions.join(kept, "id", "left_anti"))
     return spliced

@@ -1,4 +1,4 @@
-"""Upkeep of stored logs and dimensions. Rows that a job takes out are committed beside the table."""
+"""Upkeep of stored logs and dimensions. What a job takes out is committed beside the table."""
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
@@ -53,7 +53,7 @@ def repair(dimension: Dimension) -> DataFrame:
 
 
 def overwrite_carried(log: DataFrame, dimension: Dimension, name: str) -> DataFrame:
-    """Apply the log's corrections of a carried column. Returns the versions, marked if ``corrected``."""
+    """Apply the log's corrections of a carried column. Returns the marked versions."""
     with dimension.store.transaction():
         return dimension.replace(
             corrections.overwrite_carried(log, dimension.read(), name, dimension.spec)

@@ -89,7 +89,8 @@ def describe_changes(log: DataFrame, actions: DataFrame) -> DataFrame:
 
 def learn_surprisals(changes: DataFrame) -> Surprisals:
     """The bits of surprise in each value of each signal. There are fewer than a hundred values."""
-    counts = changes.unpivot([], list(SIGNALS), "signal", "value").groupBy("signal", "value").count()
+    values = changes.unpivot([], list(SIGNALS), "signal", "value")
+    counts = values.groupBy("signal", "value").count()
     seen = sorted(counts.collect())
     total = sum(count for _, _, count in seen) / len(SIGNALS)
     model = {signal: {} for signal in SIGNALS}

@@ -30,7 +30,8 @@ class LogisticModel:
     def fit(cls, examples: DataFrame, features: Sequence[str], label: str) -> "LogisticModel":
         """Learn the boolean ``label``. Unless both outcomes occur there is nothing to learn."""
         # Equal examples are merged first, so the many passes of the fit read few rows.
-        cases = materialize(examples.groupBy(*features, F.col(label).cast("double").alias("label")).count())
+        outcome = F.col(label).cast("double").alias("label")
+        cases = materialize(examples.groupBy(*features, outcome).count())
         if cases.select("label").distinct().count() < 2:
             return cls()
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(cases)
@@ -63,7 +64,8 @@ class Quality:
 def measure_quality(scored: DataFrame, label: str) -> Quality:
     """Rate the column ``score`` against a boolean label, from a histogram of fixed size."""
     outcome = F.col(label)
-    bins = scored.groupBy(F.floor(F.col("score") * _SCORE_BINS)).agg(F.count_if(outcome), F.count_if(~outcome))
+    score_bin = F.floor(F.col("score") * _SCORE_BINS)
+    bins = scored.groupBy(score_bin).agg(F.count_if(outcome), F.count_if(~outcome))
     positives = negatives = ordered_pairs = 0
     for _, hits, misses in sorted(bins.collect()):
         ordered_pairs += hits * (negatives + misses / 2)

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.logic import filled, is_true
+from dimhistory.functions.logic import all_of, filled, is_true
 from dimhistory.functions.text import folded, identifies_someone
 from dimhistory.functions.times import instant
 from dimhistory.learning.classifier import LogisticModel, report_quality
@@ -26,7 +26,7 @@ def _clues() -> dict[str, list[Column]]:
     birthday = F.col("birthday")
 
     def clue(*parts: Column) -> Column:
-        return F.when(F.concat(*(part.cast("string") for part in parts)).isNotNull(), F.xxhash64(*parts))
+        return F.when(all_of(part.isNotNull() for part in parts), F.xxhash64(*parts))
 
     def halves(name: Column) -> list[Column]:
         """A typo or an accent leaves the start or the end of a name as it was."""
@@ -49,7 +49,8 @@ def _clues() -> dict[str, list[Column]]:
 def pair_features(pairs: DataFrame, images: DataFrame) -> DataFrame:
     """Add ``shared_<kind>``, 1 or 0, to each pair of ``user_id_a`` and ``user_id_b``."""
     kinds = _clues()
-    accounts = pairs.select(F.explode(F.array("user_id_a", "user_id_b")).alias("user_id")).distinct()
+    either = F.explode(F.array("user_id_a", "user_id_b"))
+    accounts = pairs.select(either.alias("user_id")).distinct()
     entries = [
         F.struct(F.lit(place).alias("kind"), value.alias("clue"))
         for place, values in enumerate(kinds.values())
@@ -74,7 +75,7 @@ def pair_features(pairs: DataFrame, images: DataFrame) -> DataFrame:
         F.when(a_asks, b).otherwise(a).alias("asked"),
     ).join(clues, "user_id")
     shared = (
-        questions.join(clues.withColumnRenamed("user_id", "asked"), ["asked", "kind", "clue"], "left_semi")
+        questions.join(clues.toDF("asked", "kind", "clue"), ["asked", "kind", "clue"], "left_semi")
         .groupBy("pair_id")
         .agg(F.collect_set("kind").alias("kinds"))
     )
@@ -85,7 +86,9 @@ def pair_features(pairs: DataFrame, images: DataFrame) -> DataFrame:
     return pairs.join(shared, "pair_id", "left").select(*pairs.columns, *features)
 
 
-def score_pairs(pairs: DataFrame, images: DataFrame, test_from: datetime, store: Store) -> DataFrame:
+def score_pairs(
+    pairs: DataFrame, images: DataFrame, test_from: datetime, store: Store
+) -> DataFrame:
     """Learn from the verdicts before ``test_from``, store the model and score every pair with it.
 
     Later verdicts serve only to report the model's quality.
@@ -97,7 +100,8 @@ def score_pairs(pairs: DataFrame, images: DataFrame, test_from: datetime, store:
     )
     described = materialize(pair_features(pairs, images)).withColumn("split", split)
     features = [name for name in described.columns if name.startswith("shared_")]
-    LogisticModel.fit(described.where(F.col("split") == "train"), features, "same_person").save(store)
+    examples = described.where(F.col("split") == "train")
+    LogisticModel.fit(examples, features, "same_person").save(store)
     scored = described.withColumn("score", LogisticModel.load(store).score())
     report_quality(scored.where(F.col("split") == "test"), "same_person", store)
     return scored.select("pair_id", "split", "score")

@@ -44,6 +44,7 @@ def score_users(log: DataFrame, cutoff: datetime, horizon: timedelta, store: Sto
     examples = describe_users(log, cutoff - horizon, horizon)
     LogisticModel.fit(examples, FEATURES, "updated").save(store)
     score = LogisticModel.load(store).score().alias("score")
-    scored = materialize(describe_users(log, cutoff, horizon).select("user_id", "past_rows", "updated", score))
+    users = describe_users(log, cutoff, horizon)
+    scored = materialize(users.select("user_id", "past_rows", "updated", score))
     report_quality(scored, "updated", store)
     return scored

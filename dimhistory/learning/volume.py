@@ -12,8 +12,10 @@ from dimhistory.workspace import materialize
 
 HOURS_PER_WEEK = 168
 
-# An hour counts half as much in the fit for every so many weeks of age.
-HALF_LIFE_WEEKS = 3
+# An hour's weight in the fit halves for every three weeks of age. After ten such steps it is
+# negligible, so one stray ancient row does not call for a century of empty hours.
+HALF_LIFE_HOURS = 3 * HOURS_PER_WEEK
+MEMORY_HOURS = 10 * HALF_LIFE_HOURS
 
 # A trend fitted to a short history can run away, so no forecast exceeds the busiest past hour by
 # more than this factor.
@@ -22,39 +24,42 @@ _GROWTH_LIMIT = 2.0
 
 def forecast_arrivals(log: DataFrame, cutoff: datetime, hours: int = HOURS_PER_WEEK) -> DataFrame:
     """For each of the hours from ``cutoff``, a forecast from earlier rows and the actual count."""
-    hour_no = slot_of("arrived_at", 3600, origin=cutoff).alias("hour_no")
-    counts = materialize(log.groupBy(hour_no).agg(F.count("*").alias("actual_rows")))
-    in_past = F.col("hour_no") < 0
-    first, peak = counts.where(in_past).agg(F.min("hour_no"), F.max("actual_rows")).first()
+    hour_no = F.col("hour_no")
+    slot = slot_of("arrived_at", 3600, origin=cutoff).alias("hour_no")
+    counts = materialize(log.groupBy(slot).agg(F.count("*").alias("actual_rows")))
+    remembered = hour_no.between(-MEMORY_HOURS, -1)
+    first, peak = counts.where(remembered).agg(F.min(hour_no), F.max("actual_rows")).first()
 
     calendar = (
         log.sparkSession.range(first or 0, hours, numPartitions=1)
         .toDF("hour_no")
         .join(counts, "hour_no", "left")
         .fillna({"actual_rows": 0})
-        .withColumn("hour_start", instant(cutoff) + seconds(3600) * F.col("hour_no"))
+        .withColumn("hour_start", instant(cutoff) + seconds(3600) * hour_no)
     )
-    forecast = F.lit(0.0)
-    if peak:
-        forecast = F.least(_fit(calendar.where(in_past)), F.lit(_GROWTH_LIMIT * peak))
-    return calendar.where(~in_past).select("hour_start", "actual_rows", forecast.alias("forecast_rows"))
+    if peak is None:
+        coming = calendar.withColumn("forecast_rows", F.lit(0.0))
+    else:
+        forecast = F.least(F.round("prediction", 3), F.lit(_GROWTH_LIMIT * peak))
+        coming = _fit_and_predict(calendar).withColumn("forecast_rows", forecast)
+    return coming.select("hour_start", "actual_rows", "forecast_rows")
 
 
-def _fit(history: DataFrame) -> Column:
-    """The fitted rate, as an expression over ``hour_no`` and ``hour_start``."""
-    weeks = F.col("hour_no") / HOURS_PER_WEEK
-    hour, weekday = F.hour("hour_start"), F.weekday(day_of("hour_start"))
+def _fit_and_predict(calendar: DataFrame) -> DataFrame:
+    """Learn from the hours with negative numbers, and return the others with a ``prediction``."""
+    hour_no = F.col("hour_no")
+    features = F.concat(
+        F.array(hour_no / HOURS_PER_WEEK),
+        _one_hot(F.hour("hour_start"), 24),
+        _one_hot(F.weekday(day_of("hour_start")), 7),
+    )
+    weight = F.pow(F.lit(2.0), hour_no / HALF_LIFE_HOURS)
+    hours = calendar.withColumns({"features": array_to_vector(features), "weight": weight})
+    regression = GeneralizedLinearRegression(
+        family="poisson", labelCol="actual_rows", weightCol="weight", regParam=0.001, tol=1e-4
+    )
+    return regression.fit(hours.where(hour_no < 0)).transform(hours.where(hour_no >= 0))
 
-    def one_hot(value: Column, size: int) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda n: (n == value).cast("double"))
 
-    features = F.concat(F.array(weeks), one_hot(hour, 24), one_hot(weekday, 7))
-    examples = history.select(
-        array_to_vector(features).alias("features"),
-        F.col("actual_rows").cast("double").alias("label"),
-        F.pow(F.lit(2.0), weeks / HALF_LIFE_WEEKS).alias("weight"),
-    )
-    regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=0.001, tol=1e-4)
-    model = regression.fit(examples)
-    terms = F.zip_with(features, F.lit(model.coefficients.toArray().tolist()), lambda x, w: x * w)
-    return F.round(F.exp(F.aggregate(terms, F.lit(model.intercept), lambda total, t: total + t)), 3)
+def _one_hot(value: Column, size: int) -> Column:
+    return F.array_insert(F.array_repeat(F.lit(0.0), size - 1), value + 1, 1.0)

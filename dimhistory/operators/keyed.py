@@ -18,7 +18,9 @@ def latest_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -
     return frame.groupBy(*key).agg(latest).select(*columns)
 
 
-def lookup(frame: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    frame: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join a frame that may have hot keys to a table with one row per key.
 
     Spark broadcasts ``per_key`` if it is small. Otherwise adaptive execution splits the oversized

@@ -31,7 +31,8 @@ def _winning_limit(frame: DataFrame, ticket: Column, size: int) -> int:
     while shift:
         shift = max(0, shift - _DIGIT_BITS)
         undecided = frame.where(ticket.between(low, high))
-        for prefix, tickets in sorted(undecided.groupBy(F.shiftright(ticket, shift)).count().collect()):
+        histogram = undecided.groupBy(F.shiftright(ticket, shift)).count()
+        for prefix, tickets in sorted(histogram.collect()):
             if tickets >= size:
                 break
             size -= tickets

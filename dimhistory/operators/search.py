@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def count_not_above(frame: DataFrame, name: str, points: Column, value: Column, most: int) -> DataFrame:
+def count_not_above(
+    frame: DataFrame, name: str, points: Column, value: Column, most: int
+) -> DataFrame:
     """Add ``name``: how many of at most ``most`` ascending ``points`` are at or below ``value``.
 
     The search is unrolled into one projection per step, so that it stays in generated code.

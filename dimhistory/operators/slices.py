@@ -41,7 +41,7 @@ class Cuts:
     most_per_key: int
 
     def assign(self, frame: DataFrame) -> DataFrame:
-        """Add ``HOT_KEY`` and ``SLICE``, the number of the key's cut points at or before the row."""
+        """Add ``HOT_KEY``, and as ``SLICE`` the number of the key's cut points up to the row."""
         # Structs are equal where their fields are null, so a null key can be hot too.
         joined = frame.join(F.broadcast(self.table), F.struct(*self.key) == F.col("_key"), "left")
         point = F.struct(*self.order)

@@ -182,6 +182,8 @@ class Timeline:
         )
 
 
-def annotate(frame: DataFrame, key: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
+def annotate(
+    frame: DataFrame, key: Sequence[str], order: Sequence[str], **folds: Fold
+) -> DataFrame:
     """Add one column per fold, in a single pass over the frame's own timeline."""
     return Timeline(frame, key, order).annotate(frame, **folds)

@@ -25,7 +25,8 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     }
 
     def checked(name: str) -> DataFrame:
-        rules = constraints.check_constraints(read_table(spark, data_dir, name), USERS.required, keys[name])
+        table = read_table(spark, data_dir, name)
+        rules = constraints.check_constraints(table, USERS.required, keys[name])
         return rules.select(F.lit(name).alias("table_name"), "*")
 
     return reduce(DataFrame.union, map(checked, keys))
@@ -71,4 +72,5 @@ def log_tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weekly profile of the key and tracked columns, to notice a source going bad."""
-    return log_quality.column_profile(read_table(spark, data_dir, "user_log"), ["user_id", *TRACKED])
+    log = read_table(spark, data_dir, "user_log")
+    return log_quality.column_profile(log, ["user_id", *TRACKED])

@@ -14,7 +14,12 @@ from dimhistory.plans.common_sql import (
     staged,
 )
 
-_KEYS = {"user_inbox": "lower(id)", "user_extract": "lower(user_id)", "user_log": "id", "user_dim": "id"}
+_KEYS = {
+    "user_inbox": "lower(id)",
+    "user_extract": "lower(user_id)",
+    "user_log": "id",
+    "user_dim": "id",
+}
 _RULES = {
     "first_name_null": "count(*) - count(first_name)",
     "last_name_null": "count(*) - count(last_name)",
@@ -49,7 +54,8 @@ FROM user_log WHERE ts_db > {mark()}
 
 DIMENSION_INTEGRITY_AUDIT = f"""
 WITH counted AS (
-    SELECT *, count(*) FILTER (is_actual) OVER per_user AS currents, max(id) OVER per_user AS last_id
+    SELECT *, count(*) FILTER (is_actual) OVER per_user AS currents,
+           max(id) OVER per_user AS last_id
     FROM user_dim WHERE user_id IS NOT NULL WINDOW per_user AS (PARTITION BY user_id)
 ),
 neighbours AS (

@@ -37,10 +37,12 @@ def copy_of_log(spark: SparkSession, data_dir: str) -> ChangeLog:
 
 
 def copy_of_dimension(spark: SparkSession, data_dir: str) -> Dimension:
-    """A dimension that starts out as ``user_dim``, sharing its files and keeping changes to itself."""
+    """Like ``copy_of_log``, for ``user_dim``."""
     return new_dimension(spark).adopt(table_path(data_dir, "user_dim"), DIMENSION_SCHEMA)
 
 
-def log_dimension_and_mark(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, datetime]:
+def log_dimension_and_mark(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, DataFrame, datetime]:
     log, dimension = read_tables(spark, data_dir, "user_log", "user_dim")
     return log, dimension, high_water_mark(dimension, USERS)

@@ -37,7 +37,8 @@ CONFORMED = """
 
 # The log rows that the valid inbox batches become.
 INGESTED = f"""(
-    SELECT (SELECT greatest(max(id), 0) FROM user_log) + row_number() OVER (ORDER BY record_no) AS id,
+    SELECT (SELECT greatest(max(id), 0) FROM user_log)
+               + row_number() OVER (ORDER BY record_no) AS id,
            {CONFORMED}, {CLOCK} AS ts_db, {CLOCK} AS arrived_at
     FROM user_inbox
     WHERE batch_id NOT IN (SELECT batch_id FROM user_inbox WHERE {MISSING_FIELD} OR {BAD_ID})
@@ -140,7 +141,8 @@ def chained(points: str, key: str = "user_id") -> str:
                lead(ts_db) OVER in_time IS NULL AS is_actual
         FROM (
             SELECT * FROM {points}
-            QUALIFY {TRACKED} IS DISTINCT FROM lag({TRACKED}) OVER (PARTITION BY {key} ORDER BY ts_db)
+            QUALIFY {TRACKED}
+                IS DISTINCT FROM lag({TRACKED}) OVER (PARTITION BY {key} ORDER BY ts_db)
         )
         WINDOW in_time AS (PARTITION BY {key} ORDER BY ts_db)
     )"""

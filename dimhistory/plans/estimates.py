@@ -15,13 +15,14 @@ def approx_changing_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily quantiles of the delay from stamp to arrival: how far behind the mark rows still come."""
+    """Daily quantiles of the delay from stamp to arrival: how far behind the mark rows come."""
     return estimates.arrival_lag(read_table(spark, data_dir, "user_log"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """The user ids and emails that hold more than ``share`` of the log and will skew a load."""
-    return estimates.hot_values(read_table(spark, data_dir, "user_log"), ["user_id", "email"], share)
+    log = read_table(spark, data_dir, "user_log")
+    return estimates.hot_values(log, ["user_id", "email"], share)
 
 
 def approx_known_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:

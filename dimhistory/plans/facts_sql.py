@@ -32,7 +32,9 @@ RESTATE_ACTIONS_AFTER_LOAD = f"""
 WITH coming AS (
     SELECT * FROM {staged()} s
     WHERE NOT EXISTS (FROM user_dim d WHERE d.user_id = s.user_id)
-       OR EXISTS (FROM user_dim d WHERE d.user_id = s.user_id AND d.is_actual AND {differs("d", "s")})
+       OR EXISTS (
+           FROM user_dim d WHERE d.user_id = s.user_id AND d.is_actual AND {differs("d", "s")}
+       )
 )
 SELECT a.action_id, a.user_id, a.occurred_at, w.id AS old_version_id, w.email AS old_email,
        c.ts_db AS new_from, c.email AS new_email

@@ -37,7 +37,9 @@ def scd2_splice_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.splice_late_rows(log, dimension, USERS, new_store(spark, "spliced"))
 
 
-def scd2_extract_merge(spark: SparkSession, data_dir: str, taken_at: datetime = DUMPED_AT) -> DataFrame:
+def scd2_extract_merge(
+    spark: SparkSession, data_dir: str, taken_at: datetime = DUMPED_AT
+) -> DataFrame:
     """A copy of the dimension after merging a full dump, with vanished users closed."""
     dimension = copy_of_dimension(spark, data_dir)
     extract = read_table(spark, data_dir, "user_extract")

@@ -28,7 +28,8 @@ def golden_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, "persons")
     with scratch_scope(spark), store.transaction():
         clusters = identity.identity_clusters(rows)
-        persons = store.replace("persons", clusters.select("user_id", F.col("cluster_id").alias("person_id")))
+        person_id = F.col("cluster_id").alias("person_id")
+        persons = store.replace("persons", clusters.select("user_id", person_id))
         return store.replace("person_history", identity.person_history(rows, persons))
 
 

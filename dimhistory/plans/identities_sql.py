@@ -10,7 +10,8 @@ def _clusters(images: str) -> str:
         FROM {images} WHERE user_id IS NOT NULL
     ),
     links AS (
-        SELECT DISTINCT a.user_id, b.user_id AS other FROM holdings a JOIN holdings b USING (address)
+        SELECT DISTINCT a.user_id, b.user_id AS other
+        FROM holdings a JOIN holdings b USING (address)
         WHERE contains(address, '@') AND NOT ends_with(address, '.invalid')
     ),
     reached AS (

@@ -37,6 +37,6 @@ def learn_log_volume(
 
 
 def learn_suspicious_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All account changes ranked by how unusual they are, to surface takeovers and faulty writers."""
+    """All account changes ranked by how unusual they are, to find takeovers and faulty writers."""
     log, actions = read_tables(spark, data_dir, "user_log", "user_actions")
     return anomalies.rank_changes(log, actions, new_store(spark, "model"))

@@ -21,7 +21,9 @@ def users_as_of(
     """Every user as they were at each of the moments."""
     versions = versions_at(read_table(spark, data_dir, "user_dim"), USERS.key, moments)
     version_id = F.col("id").alias("version_id")
-    return versions.select("as_of", "user_id", version_id, "first_name", "last_name", "birthday", "email")
+    return versions.select(
+        "as_of", "user_id", version_id, "first_name", "last_name", "birthday", "email"
+    )
 
 
 def dimension_diff(

@@ -1,9 +1,11 @@
 """The streaming jobs run over stored tables, stopped after each delivery and resumed."""
 
+from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dimhistory.functions.times import instant
 from dimhistory.jobs.ingest import user_log
@@ -31,6 +33,12 @@ def _inbox_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return halves(read_table(spark, data_dir, "user_inbox"), "batch_id")
 
 
+def _replay_log(
+    spark: SparkSession, data_dir: str, start_job: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    replay(start_job, _log_deliveries(spark, data_dir))
+
+
 def scd2_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension that the streaming loader builds when each poll's arrivals are one delivery."""
     log, polls = read_tables(spark, data_dir, "user_log", "polls")
@@ -48,8 +56,9 @@ def scd2_live_run(spark: SparkSession, data_dir: str) -> DataFrame:
     The loader is stopped when the inbox is empty, and loads what is pending before it ends.
     """
     log, dimension = copy_of_log(spark, data_dir), copy_of_dimension(spark, data_dir)
+    deliveries = _inbox_deliveries(spark, data_dir)
     with follow(user_log(spark, log.store.folder.root), dimension):
-        replay(lambda inbox: start_ingest(inbox, log, lambda: CLOCK), _inbox_deliveries(spark, data_dir))
+        replay(lambda inbox: start_ingest(inbox, log, clock=lambda: CLOCK), deliveries)
     return dimension.read()
 
 
@@ -63,42 +72,42 @@ def stream_ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's newest image, kept current from the stream."""
     store = new_store(spark, "current")
-    replay(lambda log: aggregates.start_newest_images(log, store, USERS), _log_deliveries(spark, data_dir))
+    _replay_log(spark, data_dir, lambda log: aggregates.start_newest_images(log, store, USERS))
     return aggregates.newest_images(store, USERS).read()
 
 
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log passed on as a stream without the repeats that retried inserts leave."""
     store = new_store(spark, "clean")
-    replay(lambda log: aggregates.start_dropping_retries(log, store, USERS), _log_deliveries(spark, data_dir))
+    _replay_log(spark, data_dir, lambda log: aggregates.start_dropping_retries(log, store, USERS))
     return store.read(aggregates.CLEAN_LOG)
 
 
 def stream_log_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic on the log in sliding windows of writer time."""
     store = new_store(spark, "volume")
-    replay(lambda log: aggregates.start_window_totals(log, store), _log_deliveries(spark, data_dir))
+    _replay_log(spark, data_dir, lambda log: aggregates.start_window_totals(log, store))
     return aggregates.window_totals(store).read()
 
 
 def stream_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of full images as insert and update events with before and after values."""
     store = new_store(spark, "feed")
-    replay(lambda log: histories.start_change_feed(log, store, USERS), _log_deliveries(spark, data_dir))
+    _replay_log(spark, data_dir, lambda log: histories.start_change_feed(log, store, USERS))
     return store.read(histories.CHANGE_FEED)
 
 
 def stream_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lossless history kept from the stream, in which late rows rewrite earlier versions."""
     store = new_store(spark, "history")
-    replay(lambda log: histories.start_lossless_history(log, store, USERS), _log_deliveries(spark, data_dir))
+    _replay_log(spark, data_dir, lambda log: histories.start_lossless_history(log, store, USERS))
     return histories.lossless_history(store).read().withColumnRenamed("id", "log_id")
 
 
 def stream_change_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts in which users were rewritten faster than a poll could follow."""
     store = new_store(spark, "bursts")
-    replay(lambda log: histories.start_bursts(log, store), _log_deliveries(spark, data_dir))
+    _replay_log(spark, data_dir, lambda log: histories.start_bursts(log, store))
     return histories.read_bursts(store)
 
 

@@ -55,10 +55,12 @@ def dimension_archive(
 def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of copies of log and dimension after the erasure requests were honoured."""
     log, dimension = copy_of_log(spark, data_dir), copy_of_dimension(spark, data_dir)
-    maintenance.erase(read_table(spark, data_dir, "erasure_requests"), log, dimension, ERASED_VALUES)
+    requests = read_table(spark, data_dir, "erasure_requests")
+    maintenance.erase(requests, log, dimension, ERASED_VALUES)
 
     def rows_of(name: str, table: DataFrame) -> DataFrame:
-        return table.select(F.lit(name).alias("table_name"), "id", "user_id", *ERASED_VALUES, "ts_db")
+        table_name = F.lit(name).alias("table_name")
+        return table.select(table_name, "id", "user_id", *ERASED_VALUES, "ts_db")
 
     return rows_of("user_log", log.read()).union(rows_of("user_dim", dimension.read()))
 

@@ -146,7 +146,8 @@ class Store:
     def create(self, name: str, schema: StructType) -> None:
         """Make a table empty, with the given columns."""
         with self.transaction():
-            self._draft["tables"][name] = {"schema": schema.toNullable().jsonValue(), "segments": []}
+            layout = schema.toNullable().jsonValue()
+            self._draft["tables"][name] = {"schema": layout, "segments": []}
 
     def adopt(self, name: str, path: str, schema: StructType, **figures: Any) -> None:
         """Start a table from existing Parquet data without copying it.
@@ -155,7 +156,8 @@ class Store:
         """
         with self.transaction():
             self.create(name, schema)
-            self._add(name, Segment(Folder(self.spark, path).address(), adopted=True, figures=figures))
+            address = Folder(self.spark, path).address()
+            self._add(name, Segment(address, adopted=True, figures=figures))
 
     def append(
         self, name: str, frame: DataFrame, partition_by: str | None = None, **figures: Column

@@ -79,6 +79,6 @@ def start_window_totals(log: DataFrame, store: Store, every: int | None = None)
         incremental_filter(log, FLOOR, USERS)
         .groupBy(F.window("ts_db", "1 hour", "15 minutes"))
         .agg(*(total.alias(name) for name, total in totals.items()))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *totals)
+        .selectExpr("window.start AS window_start", "window.end AS window_end", *totals)
     )
     return deliveries.start(windows, store, window_totals(store).upsert, every)

@@ -40,7 +40,7 @@ def commit_once(store: Store, handle: Handler, delivery: DataFrame, number: int)
 
 
 def start(stream: DataFrame, store: Store, handle: Handler, every: int | None) -> StreamingQuery:
-    """Run ``handle`` on each delivery. The checkpoint lives in the store, so the two stay a pair."""
+    """Run ``handle`` on each delivery. The checkpoint lives in the store, so they stay a pair."""
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.folder.root}/checkpoint")

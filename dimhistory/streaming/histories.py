@@ -71,7 +71,8 @@ def start_change_feed(
         if newest.exists():
             keys = delivery.select(*spec.key).distinct()
             held = newest.read(lambda stored: stored.join(keys, list(spec.key), "left_semi"))
-            rows = materialize_if_large(rows.unionByName(held.withColumn("delivered", F.lit(False))))
+            leaders = held.withColumn("delivered", F.lit(False))
+            rows = materialize_if_large(rows.unionByName(leaders))
         ranked = annotate(rows, spec.key, ["delivered", arrival, "id"], old=MaxBefore(rank))
         is_first = F.isnull("old")
         is_event = is_first | ((rank > F.col("old")) & differs_from("old", spec.tracked))
@@ -110,7 +111,8 @@ def start_lossless_history(
             later_rows = _within(earliest, spec.key, stamp >= since)(store.read(_SEEN_ROWS))
             # The outdated versions bring in the values that held just before. Their rows that are
             # among the later ones as well tie with themselves, and count once.
-            points = materialize(delivery.union(later_rows).union(outdated.select(*delivery.columns)))
+            opening_rows = outdated.select(*delivery.columns)
+            points = materialize(delivery.union(later_rows).union(opening_rows))
         history.upsert(log_versions(points, spec), removed=outdated, may_exist=False)
         store.append(_SEEN_ROWS, delivery)
 

@@ -38,7 +38,9 @@ def start_loader(log: DataFrame, dimension: Dimension, every: int | None = None)
 
 
 @contextmanager
-def follow(log: ChangeLog, dimension: Dimension, every: int = POLL_SECONDS) -> Iterator[StreamingQuery]:
+def follow(
+    log: ChangeLog, dimension: Dimension, every: int = POLL_SECONDS
+) -> Iterator[StreamingQuery]:
     """Run cycles on a timer while another job appends to a stored log, until the block ends.
 
     The stream watches the log's commits, so a tick without an append costs one folder listing.
@@ -51,7 +53,7 @@ def follow(log: ChangeLog, dimension: Dimension, every: int = POLL_SECONDS) -> I
             if not stopping.is_set():
                 load_pending(log, dimension)
 
-    # A pattern, unlike a folder, need not exist yet, so the loader can start before the first append.
+    # Unlike a folder, a pattern need not exist, so the loader can start before the first append.
     commits = log.store.spark.readStream.text(f"{log.store.commits_path}/*.json")
     writer = commits.writeStream.foreachBatch(on_commits).option(
         "checkpointLocation", f"{dimension.store.folder.root}/timer"

@@ -13,7 +13,9 @@ from dimhistory.spec import DimensionSpec
 from dimhistory.versioning.staging import usable_rows
 
 
-def bitemporal_history(log: DataFrame, spec: DimensionSpec, arrival: str = "arrived_at") -> DataFrame:
+def bitemporal_history(
+    log: DataFrame, spec: DimensionSpec, arrival: str = "arrived_at"
+) -> DataFrame:
     """One row per log row and period of belief in which its validity had one end.
 
     A row is believed valid from its stamp until the next stamp of its key that has arrived. So a

@@ -67,7 +67,9 @@ def removed_by_repair(dimension: DataFrame, repaired: DataFrame, spec: Dimension
     return lookup(removed, winners, instant_key).select(*dimension.columns, reason.alias("reason"))
 
 
-def overwrite_carried(log: DataFrame, dimension: DataFrame, name: str, spec: DimensionSpec) -> DataFrame:
+def overwrite_carried(
+    log: DataFrame, dimension: DataFrame, name: str, spec: DimensionSpec
+) -> DataFrame:
     """Write the newest non-null value of a carried column into all versions of its key.
 
     The loader ignores such corrections, because they open no version. A value is not applied if

@@ -40,5 +40,6 @@ def plan_extract_merge(
     standing = current.select(*key, values).distinct()
     arriving = dumped.select("*", values).join(standing, [*key, "_dumped"], "left_anti")
     stamped = arriving.withColumn(spec.sequence, instant(taken_at))
-    versions = materialize(merge.open_versions(stamped.select(*spec.payload_in(dimension.columns)), spec))
+    images = stamped.select(*spec.payload_in(dimension.columns))
+    versions = materialize(merge.open_versions(images, spec))
     return merge.change_set(closes, merge.plan_inserts(versions, dimension, spec, last_id))

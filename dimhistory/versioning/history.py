@@ -43,8 +43,9 @@ def chain_versions(
     versions = timeline.annotate(winners, _before=Previous(F.struct(*tracked))).where(
         opens if pinned is None else opens | pinned
     )
-    chained = timeline.annotate(versions.drop("_next", "_before"), actual_to=Following("actual_from"))
-    return timeline.unsliced(chained).withColumn("is_actual", F.isnull("actual_to"))
+    chained = timeline.annotate(versions, actual_to=Following("actual_from"))
+    flagged = chained.withColumn("is_actual", F.isnull("actual_to"))
+    return timeline.unsliced(flagged).drop("_next", "_before")
 
 
 def log_versions(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -92,7 +93,11 @@ def splice_late_rows(
     """
     no_id = F.lit(None).cast("bigint")
     stored = dimension.where(filled(*spec.key, "actual_from")).select(
-        *spec.key, F.col("id").alias("version_id"), no_id.alias("log_id"), *spec.tracked, "actual_from"
+        *spec.key,
+        F.col("id").alias("version_id"),
+        no_id.alias("log_id"),
+        *spec.tracked,
+        "actual_from",
     )
     logged = (
         usable_rows(log, spec)

@@ -205,7 +205,9 @@ def run_batch(log: DataFrame, dimension: DataFrame, spec: DimensionSpec) -> Data
     return apply_changes(dimension, materialize(plan_cycle(log, dimension, spec)))
 
 
-def _plan_once(dimension: DataFrame, staged: DataFrame, spec: DimensionSpec, last_id: int) -> DataFrame:
+def _plan_once(
+    dimension: DataFrame, staged: DataFrame, spec: DimensionSpec, last_id: int
+) -> DataFrame:
     """``plan_merge`` with the staged rows computed only once."""
     staged = materialize(staged)
     return plan_merge(dimension, staged, spec, last_id, staged.count())

@@ -29,7 +29,9 @@ def split_log(
     return needed.withColumn("pending", pending), older.join(last_loaded, "id", "left_anti")
 
 
-def mark_archive_month(dimension: DataFrame, closed_before: datetime, spec: DimensionSpec) -> DataFrame:
+def mark_archive_month(
+    dimension: DataFrame, closed_before: datetime, spec: DimensionSpec
+) -> DataFrame:
     """Add ``archive_month``, the month in which a version ended, or null if it must stay live.
 
     A version can go if it was closed before ``closed_before`` and its key has a newer current one.
@@ -73,5 +75,6 @@ def erasure_receipts(requests: DataFrame, key: str, tables: Mapping[str, DataFra
     receipts = requests.select("*", subject)
     for name, table in tables.items():
         erased = mark_erased(table.select(key), requests, key).where("erased")
-        receipts = lookup(receipts, erased.groupBy(subject).agg(F.count("*").alias(name)), ["_subject"])
+        counts = erased.groupBy(subject).agg(F.count("*").alias(name))
+        receipts = lookup(receipts, counts, ["_subject"])
     return receipts.drop("_subject").fillna(0, list(tables))

@@ -86,7 +86,7 @@ def takeovers(dimension: DataFrame, key: Sequence[str], columns: Sequence[str])
 
 
 def attach_versions(facts: DataFrame, changes: DataFrame, key: Sequence[str], at: str) -> DataFrame:
-    """Add ``version``: the winner at the fact's instant ``at``, given the table of ``takeovers``."""
+    """Add ``version``: the winner at each fact's instant ``at``, given the ``takeovers``."""
     facts, changes = materialize_if_large(facts), materialize_if_large(changes)
     joined = as_of_join(facts, changes, key, at, "since", "precedence", "_takeover")
     return joined.select(*facts.columns, "_takeover.version")

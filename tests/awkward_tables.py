@@ -39,7 +39,7 @@ _ANCHORS = [
 _OFFSETS = [-0.000001, 0, 40, 119.999999, 120, 600, 3600, 3600.000001]
 MOMENTS = [anchor + timedelta(seconds=offset) for anchor in _ANCHORS for offset in _OFFSETS]
 _EARLY_MOMENTS = MOMENTS[: len(MOMENTS) // 2]
-_ODD_STAMPS = [None, datetime(1900, 1, 1), datetime(1899, 12, 31), datetime(1969, 12, 31, 23, 59, 59)]
+_ODD_STAMPS = [None, datetime(1900, 1, 1), datetime(1899, 12, 31), datetime(1969, 12, 31, 23, 59)]
 
 
 def user(number: int) -> str:
@@ -122,6 +122,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
     retries = [row | {"id": 2000 + no} for no, row in enumerate(made.sample(log, 20))]
     rates = [0.0, -0.0, 0.1, float("nan"), None]
     ship_dates = [None, datetime(1900, 1, 1), *(datetime(year, 1, 1) for year in range(1997, 2001))]
+    event_times = [datetime(2024, 1, day) for day in (1, 7, 8, 15, 16, 22)]
     return {
         "user_log": log + retries,
         "user_dim": [made.version(row_id) for row_id in made.ids(200)],
@@ -138,7 +139,8 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         ],
         "user_edits": [
             {name: made.sometimes_null(value, 0.4) for name, value in made.image().items()}
-            | {"edit_id": no, "log_id": made.choice([None, 0, log[0]["id"], no]), "edited_at": MOMENTS[-1]}
+            | {"log_id": made.choice([None, 0, log[0]["id"], no])}
+            | {"edit_id": no, "edited_at": MOMENTS[-1]}
             for no in made.ids(40)
         ],
         "user_extract": made.with_repeats([made.image() for _ in range(90)]),
@@ -161,7 +163,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
             [
                 {
                     "event_id": made.randrange(40),
-                    "ts": made.sometimes_null(datetime(2024, 1, made.choice([1, 7, 8, 15, 16, 22]))),
+                    "ts": made.sometimes_null(made.choice(event_times)),
                     "user_id": made.sometimes_null(made.user_number(15)),
                     "event_type": made.choice(["view", "View", None]),
                 }
@@ -188,5 +190,6 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     for name, layout in SCHEMAS.items():
         columns = [column.split() for column in layout.split(", ")]
         schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

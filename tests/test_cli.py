@@ -59,12 +59,12 @@ def test_json_lines_are_ingested_edited_and_erased(run, log, tmp_path, capsys):
     run("ingest-json --source {here}/lines --log {here}/log")
     run("apply-edits --source {data}/user_edits.parquet --log {here}/log")
     run(f"load {STORES}")
-    (folder,) = {path.rpartition("/")[0] for path in log.read().where("id = 1").inputFiles()[:1]}
+    folders = {path.removeprefix("file://").rpartition("/")[0] for path in log.read().inputFiles()}
     run(f"erase --source {{data}}/erasure_requests.parquet {STORES}")
     run("unlisted --store {here}/log")
 
     assert log.read().isEmpty()
-    assert folder.removeprefix("file://") in capsys.readouterr().out.splitlines()
+    assert folders and folders <= set(capsys.readouterr().out.splitlines())
 
 
 def test_a_schedule_of_polls_is_run(run, dimension, awkward_tables):
@@ -85,6 +85,12 @@ def test_column_roles_are_settings(spark, run, awkward_tables, tmp_path):
     assert bag(loaded.select("user_id")) == bag(users.select("user_id").distinct())
 
 
+def test_a_query_is_written_to_a_folder(spark, run, awkward_tables, tmp_path):
+    run("query --name reports.users_as_of --source {data} --target {here}/users")
+    written = spark.read.parquet(f"{tmp_path}/users")
+    assert_matches_sql(written, awkward_tables, reports_sql.USERS_AS_OF)
+
+
 def test_landed_files_are_loaded_once(spark, run, dimension, tmp_path):
     log_of(spark, [image(None, "A", 1)]).write.parquet(f"{tmp_path}/landing")
     for _ in range(2):
@@ -100,7 +106,8 @@ def test_the_live_loader_stops_cleanly_on_a_signal(spark, run, log, dimension):
         while not done.wait(1):
             os.kill(os.getpid(), signal.SIGTERM)
 
-    handler, asker = signal.signal(signal.SIGTERM, signal.SIG_IGN), threading.Thread(target=ask_to_stop)
+    handler = signal.signal(signal.SIGTERM, signal.SIG_IGN)
+    asker = threading.Thread(target=ask_to_stop)
     asker.start()
     try:
         run(f"load-live {STORES}")

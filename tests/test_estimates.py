@@ -23,7 +23,9 @@ def test_distinct_users_are_within_five_percent(spark, data_dir):
         """
         SELECT ['week', 'day', 'all'][grouping(week, day)], coalesce(week, min(day)),
                count(*), count(DISTINCT user_id)
-        FROM (SELECT *, arrived_at::DATE AS day, date_trunc('week', day)::DATE AS week FROM user_log)
+        FROM (
+            SELECT *, arrived_at::DATE AS day, date_trunc('week', day)::DATE AS week FROM user_log
+        )
         WHERE user_id IS NOT NULL GROUP BY GROUPING SETS (day, week, ()) HAVING count(*) > 0
         """,
     )

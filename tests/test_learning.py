@@ -82,10 +82,12 @@ def test_past_rows_and_outcomes_are_cut_exactly(spark, store):
 def test_the_forecast_beats_repeating_last_week_without_seeing_this_one(spark, large_tables):
     log = read_table(spark, large_tables, "user_log")
     hours = sorted(predictions.learn_log_volume(spark, large_tables).collect())
-    week_before = sorted(volume.forecast_arrivals(log, FORECAST_FROM - timedelta(weeks=1)).collect())
-    assert [row.hour_start for row in hours] == [FORECAST_FROM + timedelta(hours=n) for n in range(168)]
+    earlier = volume.forecast_arrivals(log, FORECAST_FROM - timedelta(weeks=1))
+    repeated = [row.actual_rows for row in sorted(earlier.collect())]
+    offsets = [row.hour_start - FORECAST_FROM for row in hours]
+    assert offsets == [timedelta(hours=no) for no in range(168)]
     error = sum(abs(row.forecast_rows - row.actual_rows) for row in hours)
-    assert error < sum(abs(old.actual_rows - row.actual_rows) for old, row in zip(week_before, hours))
+    assert error < sum(abs(guess - row.actual_rows) for guess, row in zip(repeated, hours))
 
     past = log.where(F.col("arrived_at") < instant(FORECAST_FROM))
     assert sum(row.actual_rows for row in hours) == log.count() - past.count()
@@ -110,9 +112,9 @@ def test_a_takeover_and_a_faulty_writer_outrank_ordinary_changes(either_spark, s
     faulty = image(1, "A", noon + 9 * day, created_at=None, arrived_at=minute(9 * day))
     around = [(1, "password_reset", 175), (2, "payment", 185), (2, "payment", 185)]
     acts = [(no, user(0), kind, 0, minute(9 * day + at)) for no, kind, at in around]
-    ranked = anomalies.rank_changes(
-        log_of(either_spark, [*rows, takeover, faulty]), frame(either_spark, acts, ACTIONS_SCHEMA), store
-    ).orderBy("rank").collect()
+    log = log_of(either_spark, [*rows, takeover, faulty])
+    actions = frame(either_spark, acts, ACTIONS_SCHEMA)
+    ranked = anomalies.rank_changes(log, actions, store).orderBy("rank").collect()
 
     assert [row.rank for row in ranked] == list(range(1, 61))
     assert [row.user_id for row in ranked[:2]] == [user(0), user(1)]

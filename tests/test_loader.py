@@ -139,7 +139,8 @@ def test_repeated_version_ids_are_refused(spark, dimension):
 def test_a_stopped_run_goes_on_from_the_stored_dimension(spark, dimension):
     log = log_of(spark, [image(1, "A", 1), image(1, "B", 2), image(1, "C", 3)])
     polls = [Poll(minute(at), at) for at in (3, 1, 2)]
-    assert len(run_polls(log, dimension, polls, should_stop=lambda: dimension.state().rows > 0)) == 1
+    finished = run_polls(log, dimension, polls, should_stop=lambda: dimension.state().rows > 0)
+    assert len(finished) == 1
     assert len(run_polls(log, reopened(dimension), polls)) == 2
     assert run_polls(log, reopened(dimension), polls) == []
     assert outline(dimension.read()) == [(1, "A", 1, 2), (1, "B", 2, 3), (1, "C", 3, None)]

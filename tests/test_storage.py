@@ -119,12 +119,15 @@ def test_a_daily_log_never_opens_earlier_days(spark, tmp_path):
 
 def test_csv_keeps_every_value_also_for_other_readers(spark, tmp_path):
     in_clock_change = datetime(2026, 3, 8, 2, 30, 0, 1)
-    rows = [(no, text, date(1, 1, 1), in_clock_change, None, text) for no, text in enumerate(ODD_TEXTS)]
+    rows = [
+        (no, text, date(1, 1, 1), in_clock_change, None, text) for no, text in enumerate(ODD_TEXTS)
+    ]
     schema = "id bigint, name string, day date, stamp timestamp_ntz, flag boolean, last string"
     exported = csv_files.export_csv(frame(spark, rows, schema), f"{tmp_path}/csv")
     assert bag(exported) == bag(rows)
     dialect = """header = true, quote = '"', escape = '"', allow_quoted_nulls = false"""
-    assert bag(duckdb.sql(f"FROM read_csv('{tmp_path}/csv/*.csv', {dialect})").fetchall()) == bag(rows)
+    elsewhere = duckdb.sql(f"FROM read_csv('{tmp_path}/csv/*.csv', {dialect})")
+    assert bag(elsewhere.fetchall()) == bag(rows)
 
 
 def test_csv_export_fails_if_rows_go_missing(spark, tmp_path, monkeypatch):

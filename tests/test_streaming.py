@@ -102,17 +102,18 @@ LOG_JOBS = {
 
 
 @pytest.mark.parametrize("job", LOG_JOBS)
-def test_scattered_deliveries_and_crashes_change_nothing(log, store, awkward_tables, monkeypatch, job):
+def test_scattered_deliveries_and_crashes_do_no_harm(log, store, awkward_tables, monkeypatch, job):
     start, read, sql = LOG_JOBS[job]
     replay(crashing(lambda stream: start(stream, store), monkeypatch), scattered(log))
     assert_matches_sql(read(store), awkward_tables, sql)
 
 
-def test_the_change_feed_can_be_cut_anywhere_in_arrival_order(log, store, awkward_tables, monkeypatch):
+def test_the_change_feed_can_be_cut_anywhere(log, store, awkward_tables, monkeypatch):
     turn = F.struct("arrived_at", "id")
     early, late = (F.expr(f"(TIMESTAMP_NTZ '{MOMENTS[at]}', 600L)") for at in (20, 45))
     parts = [log.where(turn < early), log.where(turn.between(early, late)), log.where(turn > late)]
-    replay(crashing(lambda rows: histories.start_change_feed(rows, store, USERS), monkeypatch), parts)
+    job = crashing(lambda rows: histories.start_change_feed(rows, store, USERS), monkeypatch)
+    replay(job, parts)
     feed = store.read(histories.CHANGE_FEED)
     assert_matches_sql(feed, awkward_tables, streams_sql.STREAM_CHANGE_FEED)
 
@@ -124,7 +125,7 @@ def test_an_action_counts_once_whenever_its_copy_comes(spark, action_parts, stor
     assert_matches_sql(totals, awkward_tables, streams_sql.STREAM_ACTION_ENRICHMENT)
 
 
-def test_an_action_and_its_rewrite_may_come_in_either_order(log, action_parts, store, awkward_tables):
+def test_an_action_or_its_rewrite_may_come_first(log, action_parts, store, awkward_tables):
     replay(lambda *both: actions.start_flagging(*both, store), action_parts, scattered(log))
     flagged = actions.flagged_actions(store).read()
     assert_matches_sql(flagged, awkward_tables, streams_sql.STREAM_ACTIONS_AFTER_CHANGE)
@@ -148,7 +149,8 @@ def test_streamed_batches_equal_those_appended_at_once(spark, small_tables):
 
 def test_stamps_rise_even_if_the_clock_is_set_back(spark, monkeypatch):
     records = [image(1, "A", 0) | {"record_no": no, "batch_id": no} for no in (1, 2)]
-    times, log = iter([datetime(2026, 11, 1, 1, 59), datetime(2026, 11, 1, 1, 0)] * 2), new_log(spark)
+    log = new_log(spark)
+    times = iter([datetime(2026, 11, 1, 1, 59), datetime(2026, 11, 1, 1, 0)] * 2)
     job = crashing(lambda stream: start_ingest(stream, log, lambda: next(times)), monkeypatch)
     replay(job, [frame(spark, [record], INBOX_SCHEMA) for record in records])
     first, second = log.read().orderBy("id").collect()
@@ -165,7 +167,7 @@ def test_the_live_loader_follows_appends_and_drains_on_stop(spark):
         for turn, name in enumerate("AB"):
             append(name, turn + 1)
             deadline = time.monotonic() + 120
-            while not any(p.batchId == turn and "addBatch" in p.durationMs for p in query.recentProgress):
+            while sum("addBatch" in tick.durationMs for tick in query.recentProgress) <= turn:
                 assert not query.awaitTermination(1) and time.monotonic() < deadline
         append("C", 3)
     assert not query.isActive

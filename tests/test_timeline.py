@@ -59,7 +59,8 @@ def test_folds_equal_brute_force(either_spark):
     expected = []
     for row, before, after in around(rows):
         earlier, later = ([value for _, _, value in side] for side in (before, after))
-        known, coming = ([value for value in side if value is not None] for side in (earlier, later))
+        known = [value for value in earlier if value is not None]
+        coming = [value for value in later if value is not None]
         nearest = [next(iter(side), None) for side in (earlier, later, known, coming)]
         total = sum(at for _, at, _ in [row, *before])
         expected.append((*row, *nearest, max(known, default=None), total, len(before) + 1))
@@ -121,10 +122,13 @@ def test_as_of_join_takes_the_last_state_and_keeps_every_event(either_spark):
     assert bag(joined.select("key", "at", "state.no")) == bag(expected * 10)
 
 
-@pytest.mark.parametrize("touching, islands", [(True, [1, 1, 1, 1, 13]), (False, [1, 1, 1, 10, 13])])
+@pytest.mark.parametrize(
+    "touching, islands", [(True, [1, 1, 1, 1, 13]), (False, [1, 1, 1, 10, 13])]
+)
 def test_islands_chain_through_long_intervals(spark, touching, islands):
     rows = [("a", 1, 10), ("a", 2, 3), ("a", 5, 6), ("a", 10, 12), ("a", 13, 14)]
-    labelled = label_islands(frame(spark, rows, SCHEMA), ["key"], "at", F.col("value"), [], touching)
+    intervals = frame(spark, rows, SCHEMA)
+    labelled = label_islands(intervals, ["key"], "at", F.col("value"), [], touching)
     assert [row.island for row in labelled.orderBy("at").collect()] == islands
 
 
@@ -135,7 +139,8 @@ def test_explode_range_covers_long_and_empty_ranges(spark):
 
 
 def test_binary_search_stays_cheap_to_plan_at_full_depth(spark):
-    points = spark.range(1).select(F.sequence(F.col("id"), F.lit(499_998), F.lit(2)).alias("points"))
+    evens = F.sequence(F.col("id"), F.lit(499_998), F.lit(2))
+    points = spark.range(1).select(evens.alias("points"))
     probes = points.withColumn("probe", F.explode(F.lit([-1, 0, 1, 2, 333_333, 499_998, 10**7])))
     counted = count_not_above(probes, "found", F.col("points"), F.col("probe"), 250_000)
     found = sorted(row.found for row in counted.select("found").collect())

@@ -34,7 +34,9 @@ JOBS = {
     "merge a dump": lambda dimension, _, dump: backfill.merge_extract(
         dump, dimension, DUMPED_AT, DUMP_PREFERENCE
     ),
-    "overwrite": lambda dimension, log, _: maintenance.overwrite_carried(log, dimension, "birthday"),
+    "overwrite": lambda dimension, log, _: maintenance.overwrite_carried(
+        log, dimension, "birthday"
+    ),
     "roll back": lambda dimension, *_: maintenance.roll_back(dimension, MOMENTS[20]),
     "repair": lambda dimension, *_: maintenance.repair(dimension),
     "archive": lambda dimension, *_: maintenance.archive_versions(dimension, MOMENTS[20]),
@@ -80,7 +82,8 @@ def test_compaction_loses_no_row_and_leaves_the_next_cycle_as_it_was(log, dimens
         maintenance.compact_log(log, mark)
     archived = bag(log.store.read(side_tables.ARCHIVE))
     assert archived and bag(log.read()) + archived == bag(before)
-    assert bag(stage_batch(log.read_above(mark), mark, USERS)) == bag(stage_batch(before, mark, USERS))
+    staged = stage_batch(log.read_above(mark), mark, USERS)
+    assert bag(staged) == bag(stage_batch(before, mark, USERS))
 
 
 def test_the_loader_redoes_what_was_rolled_back_under_fresh_ids(spark):
@@ -144,7 +147,8 @@ def test_erasure_reaches_side_tables_and_gives_receipts(spark, awkward_tables, l
     state = dimension.state()
     held = [table.read().where(f"user_id = '{user(2)}'").count() for table in (log, dimension)]
 
-    receipts = {row[0]: row[3:] for row in maintenance.erase(requests, log, dimension, ERASED_VALUES).collect()}
+    written = maintenance.erase(requests, log, dimension, ERASED_VALUES)
+    receipts = {row.request_id: (row.log_rows, row.dimension_rows) for row in written.collect()}
     assert receipts[0] == receipts[1] != (0, 0)
     assert (receipts[2], receipts[3], receipts[4]) == (tuple(held), (0, 0), (0, 0))
     assert dimension.state() == state
@@ -152,4 +156,5 @@ def test_erasure_reaches_side_tables_and_gives_receipts(spark, awkward_tables, l
     run_cycle(log.read(), dimension)
     assert log.read().union(log.store.read(side_tables.ARCHIVE)).where(theirs).isEmpty()
     versions = dimension.read().union(dimension.store.read(side_tables.ROLLED_BACK))
-    assert set(bag(versions.where(theirs).select(*ERASED_VALUES))) == {tuple(ERASED_VALUES.values())}
+    remaining = versions.where(theirs).select(*ERASED_VALUES).distinct()
+    assert [row.asDict() for row in remaining.collect()] == [ERASED_VALUES]
