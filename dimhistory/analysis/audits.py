@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.logic import differs_from, filled
 from dimhistory.functions.times import end_or_forever, instant
+from dimhistory.operators.folds import Previous
 from dimhistory.operators.keyed import latest_per_key, lookup
-from dimhistory.operators.timeline import Previous, annotate
+from dimhistory.operators.timeline import annotate
 from dimhistory.users import TRACKED, USERS
 from dimhistory.versioning.merge import current_versions
 from dimhistory.versioning.staging import mark_of, usable_rows

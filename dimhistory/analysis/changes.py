@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from dimhistory.functions.logic import differs_from, filled
 from dimhistory.functions.text import email_domain, folded
 from dimhistory.functions.times import instant
+from dimhistory.operators.folds import LastBefore, Position, Previous
 from dimhistory.operators.keyed import latest_per_key, lookup
-from dimhistory.operators.timeline import LastBefore, Position, Previous, Timeline, annotate
+from dimhistory.operators.timeline import Timeline, annotate
 from dimhistory.users import TRACKED, USERS
 from dimhistory.versioning.validity import VERSION_ORDER, covers
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimhistory.functions.logic import filled
-from dimhistory.functions.times import day_of, seconds_between, week_of
-from dimhistory.operators.timeline import Position, annotate
+from dimhistory.functions.times import MICROS_PER_SECOND, day_of, micros_between, week_of
+from dimhistory.operators.folds import Position
+from dimhistory.operators.timeline import annotate
 from dimhistory.users import TRACKED
 from dimhistory.versioning.validity import has_duration
 
@@ -35,18 +36,21 @@ def lifetime_stats(dimension: DataFrame) -> DataFrame:
     """Mean and exact quantiles of how long closed versions lasted, by the week they opened in."""
     versions = dimension.where(has_duration()).select(
         week_of("actual_from").alias("week"),
-        seconds_between("actual_from", "actual_to").alias("lifetime"),
+        micros_between("actual_from", "actual_to").alias("lifetime"),
         "id",
     )
+    # Summed as decimals, which neither overflow nor depend on the order of the rows.
+    total = F.sum(F.col("lifetime").cast("decimal(20, 0)"))
+    total_seconds = total.cast("double") / MICROS_PER_SECOND
     weeks = versions.groupBy("week").agg(
         F.count_if(F.isnull("lifetime")).alias("still_open"),
         F.count("lifetime").alias("closed"),
-        F.try_divide(F.sum("lifetime").cast("double"), F.count("lifetime")).alias("mean_seconds"),
+        F.try_divide(total_seconds, F.count("lifetime")).alias("mean_seconds"),
     )
 
     def at_tenths(tenths: int) -> Column:
         wanted = F.expr(f"(closed * {tenths} + 9) div 10")
-        return F.max(F.when(F.col("position") == wanted, F.col("lifetime"))).cast("double")
+        return F.max(F.when(F.col("position") == wanted, F.col("lifetime"))) / MICROS_PER_SECOND
 
     closed = versions.where(filled("lifetime"))
     ranked = annotate(closed, ["week"], ["lifetime", "id"], position=Position())

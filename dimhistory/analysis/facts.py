@@ -9,10 +9,11 @@ from dimhistory.functions.logic import filled
 from dimhistory.functions.text import email_domain
 from dimhistory.functions.times import end_or_forever, instant, just_before
 from dimhistory.operators.asof import as_of_join
+from dimhistory.operators.folds import Position
 from dimhistory.operators.intervals import explode_range
 from dimhistory.operators.keyed import lookup
 from dimhistory.operators.sizing import materialize_if_large
-from dimhistory.operators.timeline import Position, Timeline
+from dimhistory.operators.timeline import Timeline
 from dimhistory.users import USERS
 from dimhistory.versioning import merge
 from dimhistory.versioning.history import chain_versions

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from dimhistory.functions.logic import filled
 from dimhistory.functions.text import folded, identifies_someone
 from dimhistory.operators.components import connected_components
+from dimhistory.operators.folds import RunningSum
 from dimhistory.operators.keyed import lookup
 from dimhistory.operators.sizing import materialize_if_large
-from dimhistory.operators.timeline import RunningSum, annotate
+from dimhistory.operators.timeline import annotate
 from dimhistory.users import TRACKED, USERS
 from dimhistory.versioning.history import VALIDITY, chain_versions
 from dimhistory.versioning.validity import fuse_versions, has_duration

@@ -13,9 +13,11 @@ from dimhistory.functions.times import (
     instant,
     just_before,
     micros_between,
+    time_left,
 )
+from dimhistory.operators.folds import Following, LastBefore, MaxBefore
 from dimhistory.operators.search import count_not_above
-from dimhistory.operators.timeline import Following, LastBefore, MaxBefore, Timeline, annotate
+from dimhistory.operators.timeline import Timeline, annotate
 from dimhistory.spec import FLOOR
 from dimhistory.users import TRACKED, USERS
 from dimhistory.versioning.staging import incremental_filter, usable_rows
@@ -36,7 +38,7 @@ def row_fates(log: DataFrame, cycles: DataFrame) -> DataFrame:
     in_time = is_true(stamp > F.col("poll.mark"))
     rank = F.when(in_time, F.struct(*USERS.order, *TRACKED))
     # Within a poll the newest row comes first, so it alone can beat all the rows before it.
-    falling = {"falling_stamp": instant(FLOOR) - stamp, "falling_id": -F.col("id")}
+    falling = {"falling_stamp": time_left(stamp), "falling_id": -F.col("id")}
     order = ["turn", *falling]
     ranked = annotate(seen.withColumns(falling), USERS.key, order, best=MaxBefore(rank))
     fate = (
@@ -111,7 +113,7 @@ def _with_front(rows: DataFrame, group: str) -> DataFrame:
     It is exact wherever it reaches the row's own stamp. Rows that arrive together are taken in
     ascending order, so they can hide only a front that is below it anyway.
     """
-    waited = (instant(FLOOR) - F.col("arrived_at")).alias("waited")
+    waited = time_left("arrived_at").alias("waited")
     leader = MaxBefore(F.struct("ts_db", waited))
     ranked = annotate(rows, [group], ["arrived_at", "ts_db", "id"], leader=leader)
     came_earlier = F.col("leader.waited") > waited

@@ -16,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dimhistory import users
 from dimhistory.intake.synthetic import updates_for
-from dimhistory.jobs import ingest, loader, maintenance
+from dimhistory.jobs import backfill, ingest, loader, maintenance
 from dimhistory.session import build_session
+from dimhistory.sources.change_log import ChangeLog
 from dimhistory.sources.csv_files import export_csv
 from dimhistory.sources.database import Database, DatabaseDimension, DatabaseLog
 from dimhistory.sources.dimension import Dimension
@@ -40,6 +41,7 @@ _OPTIONS = {
     "target": {"help": "a new folder to write"},
     "polls": {"help": "a Parquet schedule with one poll_id and polled_at per cycle"},
     "clock": {"type": datetime.fromisoformat, "help": "the time to stamp; by default, now"},
+    "moment": {"type": datetime.fromisoformat, "help": "a time such as 2026-05-11T00:00"},
     "every": {"type": int, "help": "run every so many seconds until stopped"},
     "users": {"type": int, "default": 1000, "help": "how many users to invent"},
     "seed": {"type": int, "default": 42},
@@ -57,6 +59,10 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _log(spark: SparkSession, given: Namespace) -> ChangeLog:
+    return ingest.user_log(spark, given.log)
+
+
 def _dimension(spark: SparkSession, given: Namespace) -> Dimension:
     return Dimension(spark, given.dimension, users.USERS)
 
@@ -87,7 +93,7 @@ def _run_stream(query: StreamingQuery) -> None:
 
 def adopt_log(spark: SparkSession, given: Namespace) -> None:
     """Start a stored log from an existing Parquet log, without copying it."""
-    ingest.user_log(spark, given.log).adopt(given.source)
+    _log(spark, given).adopt(given.source)
 
 
 def adopt_dimension(spark: SparkSession, given: Namespace) -> None:
@@ -97,7 +103,7 @@ def adopt_dimension(spark: SparkSession, given: Namespace) -> None:
 
 def ingest_records(spark: SparkSession, given: Namespace) -> None:
     """Append batches of person records to a log; with --dimension, then run a cycle."""
-    records, log = _read(spark, given.source, users.INBOX_SCHEMA), ingest.user_log(spark, given.log)
+    records, log = _read(spark, given.source, users.INBOX_SCHEMA), _log(spark, given)
     if given.dimension:
         ingest.ingest_and_load(records, log, _dimension(spark, given), given.clock)
     else:
@@ -108,24 +114,24 @@ def ingest_json(spark: SparkSession, given: Namespace) -> None:
     """Append the person records in JSON line files to a log."""
     line_no = F.monotonically_increasing_id().alias("line_no")
     lines = spark.read.text(given.source).select(line_no, F.col("value").alias("body"))
-    ingest.ingest_lines(lines, ingest.user_log(spark, given.log), given.clock)
+    ingest.ingest_lines(lines, _log(spark, given), given.clock)
 
 
 def ingest_stream(spark: SparkSession, given: Namespace) -> None:
     """Append the batches of person records that land in a folder to a log, each once."""
     records = read_landing(spark, given.source, users.INBOX_SCHEMA)
-    _run_stream(start_ingest(records, ingest.user_log(spark, given.log), every=given.every))
+    _run_stream(start_ingest(records, _log(spark, given), every=given.every))
 
 
 def apply_edits(spark: SparkSession, given: Namespace) -> None:
     """Append the images that edit requests ask for to a log."""
     edits = _read(spark, given.source, users.EDITS_SCHEMA)
-    ingest.apply_edits(edits, ingest.user_log(spark, given.log))
+    ingest.apply_edits(edits, _log(spark, given))
 
 
 def generate(spark: SparkSession, given: Namespace) -> None:
     """Append invented users to a log, and a tenth as many updates of its rows."""
-    log = ingest.user_log(spark, given.log)
+    log = _log(spark, given)
     ingest.add_invented_users(log, given.users, given.seed, given.clock)
     # A seed of its own for each call, or the same rows would be updated every time.
     seed = given.seed + log.last_id
@@ -134,7 +140,7 @@ def generate(spark: SparkSession, given: Namespace) -> None:
 
 def load(spark: SparkSession, given: Namespace) -> None:
     """Run one cycle over a stored log."""
-    loader.load_pending(ingest.user_log(spark, given.log), _dimension(spark, given))
+    loader.load_pending(_log(spark, given), _dimension(spark, given))
 
 
 def load_files(spark: SparkSession, given: Namespace) -> None:
@@ -162,7 +168,7 @@ def load_stream(spark: SparkSession, given: Namespace) -> None:
 
 def load_live(spark: SparkSession, given: Namespace) -> None:
     """Run cycles on a timer while another job appends to a stored log, until stopped."""
-    log = ingest.user_log(spark, given.log)
+    log = _log(spark, given)
     with follow(log, _dimension(spark, given), given.every or POLL_SECONDS) as query:
         _wait_for_end_or_stop(query)
 
@@ -178,10 +184,41 @@ def load_database(spark: SparkSession, given: Namespace) -> None:
             loader.load_database(log, target)
 
 
+def catch_up(spark: SparkSession, given: Namespace) -> None:
+    """Merge every pending change of a stored log, not only the newest of each user."""
+    dimension = _dimension(spark, given)
+    backfill.catch_up(_log(spark, given).read_above(dimension.state().mark), dimension)
+
+
+def rebuild(spark: SparkSession, given: Namespace) -> None:
+    """Replace a dimension by the full history of a stored log."""
+    backfill.rebuild(_log(spark, given).read(), _dimension(spark, given))
+
+
+def compact_log(spark: SparkSession, given: Namespace) -> None:
+    """Archive the log rows that the dimension no longer needs, and merge the log's segments."""
+    maintenance.compact_log(_log(spark, given), _dimension(spark, given).state().mark)
+
+
+def roll_back(spark: SparkSession, given: Namespace) -> None:
+    """Undo the loads after a moment."""
+    maintenance.roll_back(_dimension(spark, given), given.moment)
+
+
+def repair(spark: SparkSession, given: Namespace) -> None:
+    """Mend a hand-edited dimension."""
+    maintenance.repair(_dimension(spark, given))
+
+
+def archive(spark: SparkSession, given: Namespace) -> None:
+    """Move the versions that were closed before a moment into a monthly archive."""
+    maintenance.archive_versions(_dimension(spark, given), given.moment)
+
+
 def erase(spark: SparkSession, given: Namespace) -> None:
     """Honour erasure requests in a log and a dimension."""
     requests = _read(spark, given.source, users.ERASURES_SCHEMA)
-    log = ingest.user_log(spark, given.log)
+    log = _log(spark, given)
     maintenance.erase(requests, log, _dimension(spark, given), users.ERASED_VALUES)
 
 
@@ -221,6 +258,12 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[list[str], list
     load_stream: (["source", "dimension"], ["every"]),
     load_live: (["log", "dimension"], ["every"]),
     load_database: (["url"], ["user", "log_table", "dimension_table", "every"]),
+    catch_up: (["log", "dimension"], []),
+    rebuild: (["log", "dimension"], []),
+    compact_log: (["log", "dimension"], []),
+    roll_back: (["dimension", "moment"], []),
+    repair: (["dimension"], []),
+    archive: (["dimension", "moment"], []),
     erase: (["source", "log", "dimension"], []),
     export: (["dimension", "target"], []),
     unlisted: (["store"], []),

@@ -20,9 +20,13 @@ def seconds(count: int) -> Column:
     return F.expr(f"INTERVAL '{count:d}' SECOND")
 
 
+def _microsecond() -> Column:
+    return F.expr("INTERVAL 1 MICROSECOND")
+
+
 def just_before(moment: Column | str) -> Column:
     """The last instant before a moment."""
-    return column(moment) - F.expr("INTERVAL 1 MICROSECOND")
+    return column(moment) - _microsecond()
 
 
 def end_of_time() -> Column:
@@ -34,13 +38,13 @@ def end_or_forever(end: Column | str) -> Column:
     return F.coalesce(end, end_of_time())
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """``end - start`` as an exact decimal number of seconds."""
-    return (column(end) - column(start)).cast("decimal(20, 6)")
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    return F.call_function("div", column(end) - column(start), _microsecond())
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
-    return (seconds_between(start, end) * MICROS_PER_SECOND).cast("bigint")
+def time_left(moment: Column | str) -> Column:
+    """An interval that falls as the moment rises, for sorting time against other columns."""
+    return instant(EPOCH) - column(moment)
 
 
 def epoch_micros(moment: Column | str) -> Column:
@@ -54,7 +58,8 @@ def from_epoch_micros(micros: Column | str) -> Column:
 
 def slot_of(moment: Column | str, length: int, origin: datetime = EPOCH) -> Column:
     """The number of the slot of ``length`` seconds that holds a moment; 0 starts at ``origin``."""
-    return F.floor(seconds_between(instant(origin), moment) / length).cast("bigint")
+    micros, size = micros_between(instant(origin), moment), F.lit(length * MICROS_PER_SECOND)
+    return F.call_function("div", micros - F.pmod(micros, size), size)
 
 
 def day_of(moment: Column | str) -> Column:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.sources.dimension import Dimension, Inserted
+from dimhistory.sources.dimension import Dimension
 from dimhistory.sources.keyed_table import KeyedTable
 from dimhistory.sources.store import Store
 from dimhistory.spec import DimensionSpec
@@ -37,24 +37,29 @@ def rebuild(log: DataFrame, dimension: Dimension) -> int:
     return unusable
 
 
-def catch_up(log: DataFrame, dimension: Dimension) -> Inserted:
-    """Merge every pending change, where a cycle would take only the newest of each key."""
+def catch_up(log: DataFrame, dimension: Dimension) -> int:
+    """Merge every pending change, where a cycle would take only the newest of each key.
+
+    Returns the number of versions added.
+    """
     with scratch_scope(log.sparkSession), dimension.store.transaction():
-        state = dimension.state()
-        return dimension.apply(
-            history.plan_catch_up(log, dimension.read(), dimension.spec, state.mark, state.last_id)
-        )
+        versions, state = dimension.read(), dimension.state()
+        changes = history.plan_catch_up(log, versions, dimension.spec, state.mark, state.last_id)
+        return dimension.apply(changes).total
 
 
 def merge_extract(
     extract: DataFrame, dimension: Dimension, taken_at: datetime, preference: Sequence[str]
-) -> Inserted:
-    """Bring a dimension in line with a full dump. Merging the same dump again changes nothing."""
+) -> int:
+    """Bring a dimension in line with a full dump, and return the number of versions added.
+
+    Merging the same dump again changes nothing.
+    """
+    spec = dimension.spec
     with scratch_scope(extract.sparkSession), dimension.store.transaction():
         versions, last_id = dimension.read(), dimension.state().last_id
-        return dimension.apply(
-            plan_extract_merge(extract, versions, dimension.spec, taken_at, preference, last_id)
-        )
+        changes = plan_extract_merge(extract, versions, spec, taken_at, preference, last_id)
+        return dimension.apply(changes).total
 
 
 def splice_late_rows(

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.logic import differs_from, filled
 from dimhistory.functions.text import email_domain, folded, identifies_someone
-from dimhistory.functions.times import seconds_between
+from dimhistory.functions.times import seconds
+from dimhistory.operators.folds import FirstAfter, LastBefore
 from dimhistory.operators.numbering import number_rows
 from dimhistory.operators.sizing import materialize_if_large
-from dimhistory.operators.timeline import FirstAfter, LastBefore, annotate
+from dimhistory.operators.timeline import annotate
 from dimhistory.sources.store import Store
 from dimhistory.users import SENSITIVE_ACTIONS, TRACKED, USERS
 from dimhistory.versioning.staging import usable_rows
@@ -34,7 +35,7 @@ Surprisals = dict[str, dict[str, float]]
 
 
 def _duration_class(length: Column) -> Column:
-    classes = (F.when(length < limit, name) for name, limit in _DURATIONS.items())
+    classes = (F.when(length < seconds(limit), name) for name, limit in _DURATIONS.items())
     return F.coalesce(*classes, F.lit("years"))
 
 
@@ -60,6 +61,7 @@ def _rows_in_context(log: DataFrame, actions: DataFrame) -> DataFrame:
 
 def describe_changes(log: DataFrame, actions: DataFrame) -> DataFrame:
     """The ``SIGNALS`` of each log row that differs from the row of its user before it."""
+    stamp = F.col("ts_db")
     fields = (F.when(differs_from("before", [name]), name) for name in _COMPARED)
     new_email = (
         F.when(~differs_from("before", ["email"]), "none")
@@ -69,7 +71,7 @@ def describe_changes(log: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
     def kind_if_near(action: str) -> Column:
-        near = F.abs(seconds_between("ts_db", f"{action}.ts_db")) <= EPISODE_SECONDS
+        near = F.abs(stamp - F.col(f"{action}.ts_db")) <= seconds(EPISODE_SECONDS)
         return F.when(near, F.col(f"{action}.kind")).otherwise("none").alias(action)
 
     rows = _rows_in_context(log, actions)
@@ -79,8 +81,8 @@ def describe_changes(log: DataFrame, actions: DataFrame) -> DataFrame:
         "ts_db",
         F.concat_ws(",", *fields).alias("fields"),
         new_email.alias("new_email"),
-        _duration_class(seconds_between("before.ts_db", "ts_db")).alias("pause"),
-        _duration_class(seconds_between("ts_db", "arrived_at")).alias("delay"),
+        _duration_class(stamp - F.col("before.ts_db")).alias("pause"),
+        _duration_class(F.col("arrived_at") - stamp).alias("delay"),
         F.when(F.hour("ts_db") < 6, "night").otherwise("day").alias("time_of_day"),
         kind_if_near("action_before"),
         kind_if_near("action_after"),

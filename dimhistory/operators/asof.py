@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.logic import filled
-from dimhistory.operators.timeline import LastBefore, annotate
+from dimhistory.operators.folds import LastBefore
+from dimhistory.operators.timeline import annotate
 
 
 def as_of_join(

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.logic import is_true
-from dimhistory.operators.timeline import LastBefore, MaxBefore, Timeline
+from dimhistory.operators.folds import LastBefore, MaxBefore
+from dimhistory.operators.timeline import Timeline
 
 _NUMBERS_PER_RUN = 1024
 

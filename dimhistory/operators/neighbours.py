@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dimhistory.functions.logic import any_of
+from dimhistory.operators.folds import MaxBefore
 from dimhistory.operators.slices import HOT_KEY, SLICE
-from dimhistory.operators.timeline import MaxBefore, Timeline, annotate
+from dimhistory.operators.timeline import Timeline, annotate
 from dimhistory.workspace import materialize
 
 # The columns that hold the answers, and the direction in which each looks.
@@ -42,7 +43,7 @@ def nearest_lower(
     for side in _SIDES:
         fields.append(StructField(side, rows.schema["_value"].dataType))
         fields.append(StructField(f"{side}_slice", IntegerType()))
-    swept = rows.sortWithinPartitions(*timeline.group, *timeline.order).mapInArrow(
+    swept = rows.sortWithinPartitions(*timeline.group, *timeline.order.sort_keys()).mapInArrow(
         _sweeper(lows), StructType(fields).toNullable()
     )
     if lows:

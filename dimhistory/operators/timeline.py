@@ -6,149 +6,40 @@ before its first or the sum so far, is aggregated to one row per slice and broad
 hot keys a timeline is a plain window.
 """
 
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimhistory.functions.logic import column
+from dimhistory.operators.folds import Fold, Order
 from dimhistory.operators.slices import HOT_KEY, SLICE, find_cuts
 from dimhistory.workspace import materialize
 
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-class Fold(ABC):
-    """A window function whose answer can be put together from the answers of slices."""
-
-    def __init__(self, value: Column | str):
-        self.value = column(value)
-
-    @abstractmethod
-    def within(self, value: Column, rows: WindowSpec) -> Column:
-        """The answer from the rows of one slice alone."""
-
-    @abstractmethod
-    def summary(self, value: Column, order: Column) -> Column:
-        """The aggregate by which a slice is known to the others."""
-
-    def across(self, summary: Column, slices: WindowSpec) -> Column:
-        """What a slice takes over from the summaries of the others."""
-        return self.within(summary, slices)
-
-    @abstractmethod
-    def combine(self, own: Column, carried: Column, rows: WindowSpec) -> Column:
-        """The whole answer. ``carried`` is null where there is nothing to take over."""
-
-
-class Previous(Fold):
-    """The value in the row before."""
-
-    def within(self, value, rows):
-        return F.lag(value).over(rows)
-
-    def summary(self, value, order):
-        return F.max_by(value, order)
-
-    def combine(self, own, carried, rows):
-        return F.when(self.within(F.lit(True), rows), own).otherwise(carried)
-
-
-class Following(Previous):
-    """The value in the row after."""
-
-    def within(self, value, rows):
-        return F.lead(value).over(rows)
-
-    def summary(self, value, order):
-        return F.min_by(value, order)
-
-
-class LastBefore(Fold):
-    """The last non-null value in the rows before."""
-
-    def within(self, value, rows):
-        return F.last(value, ignorenulls=True).over(_before(rows))
-
-    def summary(self, value, order):
-        return F.max_by(value, F.when(value.isNotNull(), order))
-
-    def combine(self, own, carried, rows):
-        return F.coalesce(own, carried)
-
-
-class FirstAfter(LastBefore):
-    """The first non-null value in the rows after."""
-
-    def within(self, value, rows):
-        # ``lead`` that skips nulls. ``first`` over the rows that follow would take quadratic time.
-        return F.call_function("lead", value, F.lit(1), F.lit(None), F.lit(True)).over(rows)
-
-    def summary(self, value, order):
-        return F.min_by(value, F.when(value.isNotNull(), order))
-
-
-class MaxBefore(Fold):
-    """The greatest value in the rows before."""
-
-    def within(self, value, rows):
-        return F.max(value).over(_before(rows))
-
-    def summary(self, value, order):
-        return F.max(value)
-
-    def combine(self, own, carried, rows):
-        return F.greatest(own, carried)
-
-
-class RunningSum(Fold):
-    """The sum of a non-null value up to and including the row."""
-
-    def within(self, value, rows):
-        return F.sum(value).over(_so_far(rows))
-
-    def summary(self, value, order):
-        return F.sum(value)
-
-    def across(self, summary, slices):
-        return F.sum(summary).over(_before(slices))
-
-    def combine(self, own, carried, rows):
-        return own + F.coalesce(carried, F.lit(0))
-
-
-class Position(RunningSum):
-    """The row's place among the rows of its key, from 1."""
-
-    def __init__(self):
-        super().__init__(F.lit(1))
-
-
 class Timeline:
-    """The rows of each key in ascending order, nulls first.
+    """The rows of each key sorted by ``order``, with nulls lowest.
 
     ``order`` should tell the rows of a key apart. Unless it is small, ``frame`` is counted and
     sampled right away, so it should be cheap to read. The timeline then serves any frame with the
     same key and order columns, in particular filtered or annotated forms of ``frame``.
     """
 
-    def __init__(self, frame: DataFrame, key: Sequence[str], order: Sequence[str]):
-        self.key = tuple(key)
-        self.order = tuple(order)
+    def __init__(
+        self, frame: DataFrame, key: Sequence[str], order: Sequence[str], descending: bool = False
+    ):
+        self.order = Order(tuple(order), descending)
         self.cuts = find_cuts(frame, key, order)
-        self.group = (*key, HOT_KEY, SLICE) if self.cuts else self.key
-        self.window = Window.partitionBy(*self.group).orderBy(*order)
+        self.group = (*key, HOT_KEY, SLICE) if self.cuts else tuple(key)
+        self.window = Window.partitionBy(*self.group).orderBy(*self.order.sort_keys())
 
     def sliced(self, frame: DataFrame) -> DataFrame:
         """Add the slice columns. Steps between this and ``unsliced`` share one shuffle."""
-        return self.cuts.assign(frame) if self.cuts and SLICE not in frame.columns else frame
+        if not self.cuts or SLICE in frame.columns:
+            return frame
+        sliced = self.cuts.assign(frame)
+        if self.order.descending:
+            return sliced.withColumn(SLICE, self.cuts.most_per_key - F.col(SLICE))
+        return sliced
 
     def unsliced(self, frame: DataFrame) -> DataFrame:
         return frame.drop(HOT_KEY, SLICE) if self.cuts else frame
@@ -171,13 +62,12 @@ class Timeline:
 
     def _carried(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """One row per slice of a hot key, so about ``MAX_SLICES`` at most."""
-        order = F.struct(*self.order)
         slices = Window.partitionBy(HOT_KEY).orderBy(SLICE)
         across = [fold.across(F.col(name), slices).alias(name) for name, fold in folds.items()]
         return materialize(
             sliced.where(F.isnotnull(HOT_KEY))
             .groupBy(HOT_KEY, SLICE)
-            .agg(*(fold.summary(fold.value, order).alias(name) for name, fold in folds.items()))
+            .agg(*(fold.summary(self.order).alias(name) for name, fold in folds.items()))
             .select(HOT_KEY, SLICE, F.struct(*across).alias("_carried"))
         )
 
@@ -185,5 +75,5 @@ class Timeline:
 def annotate(
     frame: DataFrame, key: Sequence[str], order: Sequence[str], **folds: Fold
 ) -> DataFrame:
-    """Add one column per fold, in a single pass over the frame's own timeline."""
+    """Add one column per fold, in a single ascending pass over the frame's own timeline."""
     return Timeline(frame, key, order).annotate(frame, **folds)

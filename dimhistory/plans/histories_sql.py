@@ -27,10 +27,9 @@ SELECT d.* REPLACE (
 )
 FROM user_dim d LEFT JOIN closes c ON c.id = d.id
 UNION ALL
-SELECT (SELECT coalesce(max(id), 0) FROM user_dim)
-           + row_number() OVER (ORDER BY is_new, user_id, ts_db),
+SELECT (SELECT coalesce(max(id), 0) FROM user_dim) + row_number() OVER (ORDER BY user_id, ts_db),
        {PAYLOAD}, actual_from, actual_to, is_actual
-FROM (SELECT *, NOT EXISTS (FROM user_dim d WHERE d.user_id = v.user_id) AS is_new FROM versions v)
+FROM versions
 """
 
 SCD2_MERGE_ALL_CHANGES = f"""

@@ -14,7 +14,7 @@ from dimhistory.operators.sizing import estimated_bytes, is_small
 from dimhistory.sources.keyed_table import KeyedTable
 from dimhistory.sources.store import Store
 from dimhistory.spec import FLOOR, VERSION_COLUMNS, DimensionSpec
-from dimhistory.versioning.merge import CLOSE, NEW, SUCCESSOR
+from dimhistory.versioning.merge import CLOSE, NEW
 
 _TABLE = "versions"
 
@@ -30,16 +30,16 @@ class DimensionState:
 
 @dataclass(frozen=True)
 class Inserted:
-    """The numbers of versions that a change set added."""
+    """How many versions a change set added, and how many of them were marked as new."""
 
+    total: int = 0
     new: int = 0
-    successors: int = 0
 
 
 def insert_counts() -> dict[str, Column]:
     """The aggregates that give the fields of ``Inserted`` for a change set."""
     action = F.col("action")
-    return {"new": F.count_if(action == NEW), "successors": F.count_if(action == SUCCESSOR)}
+    return {"total": F.count_if(action != CLOSE), "new": F.count_if(action == NEW)}
 
 
 class LoadTarget(Protocol):
@@ -132,14 +132,14 @@ class Dimension:
                 **checks,
             ).figures
             raise_if_broken({rule: figures[rule] for rule in checks})
-            state, added = self.state(), figures["new"] + figures["successors"]
+            state, inserted = self.state(), Inserted(figures["total"], figures["new"])
             stamps = filter(None, (known.get("newest"), figures["newest"]))
             self.store.set_properties(
                 newest=max(stamps, key=datetime.fromisoformat, default=None),
-                last_id=state.last_id + added,
-                rows=state.rows + added,
+                last_id=state.last_id + inserted.total,
+                rows=state.rows + inserted.total,
             )
-        return Inserted(figures["new"], figures["successors"])
+        return inserted
 
     def _check_and_measure(self) -> None:
         sequence = self.spec.sequence

@@ -19,6 +19,10 @@ from dimhistory.sources.store import Segment, Store
 MAX_UPSERT_SEGMENTS = 16
 REWRITE_SHARE = 0.2
 
+# The keys that upserts hide are measured as they are written, and broadcast up to this size.
+BROADCAST_BYTES = 32 * 2**20
+_ENTRY_BYTES = 32
+
 Narrow = Callable[[DataFrame], DataFrame]
 
 
@@ -44,9 +48,9 @@ class KeyedTable:
             if not self.store.segments(self._upserts):
                 return narrow(main)
             upserts = self.store.read(self._upserts)
-        added = upserts.where("_adds").drop("_adds", "_hides")
-        rows = narrow(main.withColumn("_commit", F.lit(0)).union(added))
-        return self._not_hidden(rows, upserts).drop("_commit")
+            added = upserts.where("_adds").drop("_adds", "_hides")
+            rows = narrow(main.withColumn("_commit", F.lit(0)).union(added))
+            return self._not_hidden(rows, upserts).drop("_commit")
 
     def clear(self, schema: StructType) -> None:
         """Make the table empty, with the given columns."""
@@ -76,7 +80,12 @@ class KeyedTable:
             if removed is not None:
                 tombstones = self._tagged(removed.select(*self.key), adds=False, hides=True)
                 changes = changes.unionByName(tombstones, allowMissingColumns=True)
-            return self.store.append(self._upserts, changes, **figures)
+            return self._append_upserts(changes, **figures)
+
+    def _append_upserts(self, changes: DataFrame, **figures: Column) -> Segment:
+        entry = F.octet_length(F.struct(*self.key).cast("string")) + _ENTRY_BYTES
+        hidden_bytes = F.coalesce(F.sum(F.when(F.col("_hides"), entry)), F.lit(0))
+        return self.store.append(self._upserts, changes, hidden_bytes=hidden_bytes, **figures)
 
     def _clear_upserts(self) -> None:
         tags = StructType.fromDDL("_commit bigint, _adds boolean, _hides boolean")
@@ -89,6 +98,9 @@ class KeyedTable:
     def _not_hidden(self, rows: DataFrame, upserts: DataFrame) -> DataFrame:
         names = (*self.key, "_commit")
         later = upserts.where("_hides").select(*names).toDF(*(f"later_{name}" for name in names))
+        segments = self.store.segments(self._upserts)
+        if sum(part.figures["hidden_bytes"] for part in segments) <= BROADCAST_BYTES:
+            later = F.broadcast(later)
         same_key = all_of(F.col(name) == F.col(f"later_{name}") for name in self.key)
         return rows.join(later, same_key & F.expr("_commit < later__commit"), "left_anti")
 
@@ -98,4 +110,6 @@ class KeyedTable:
             self._clear_upserts()
         else:
             upserts = self.store.read(self._upserts)
-            self.store.replace(self._upserts, self._not_hidden(upserts, upserts))
+            merged = self._not_hidden(upserts, upserts)
+            self._clear_upserts()
+            self._append_upserts(merged)

@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dimhistory.functions.logic import differs_from
 from dimhistory.functions.times import end_or_forever, seconds
+from dimhistory.operators.folds import MaxBefore
 from dimhistory.operators.intervals import label_islands
 from dimhistory.operators.keyed import latest_per_key, lookup
 from dimhistory.operators.sizing import materialize_if_large
-from dimhistory.operators.timeline import MaxBefore, annotate
+from dimhistory.operators.timeline import annotate
 from dimhistory.sources.keyed_table import KeyedTable, Narrow
 from dimhistory.sources.store import Store
 from dimhistory.spec import DimensionSpec

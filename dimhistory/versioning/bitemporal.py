@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.logic import is_true
-from dimhistory.functions.times import epoch_micros
+from dimhistory.functions.times import epoch_micros, time_left
+from dimhistory.operators.folds import Following, MaxBefore
 from dimhistory.operators.keyed import lookup
 from dimhistory.operators.neighbours import nearest_lower
 from dimhistory.operators.sizing import materialize_if_large
-from dimhistory.operators.timeline import Following, MaxBefore, Timeline, annotate
+from dimhistory.operators.timeline import Timeline, annotate
 from dimhistory.spec import DimensionSpec
 from dimhistory.versioning.staging import usable_rows
 
@@ -30,21 +31,15 @@ def bitemporal_history(
         F.col(spec.sequence).alias("valid_from"),
         F.col(arrival).alias("known_from"),
     )
-    rows = images.drop(*spec.tracked)
-    arrivals = nearest_lower(
-        Timeline(rows, spec.key, ["valid_from", "log_id"]),
-        _ever_standing(rows, spec),
-        level=epoch_micros("known_from"),
-        value=F.struct("log_id", "valid_from", "known_from"),
-    )
+    arrivals = _with_known_neighbours(images.drop(*spec.tracked), spec)
 
     def belief(about: str, valid_to: str) -> Column:
         return F.struct(F.col(about).alias("log_id"), F.col(valid_to).alias("valid_to"))
 
-    own = belief("log_id", "lower_after.valid_from")
-    shortened = belief("lower_before.log_id", "valid_from")
+    own = belief("log_id", "successor.valid_from")
+    shortened = belief("predecessor.log_id", "valid_from")
     # A predecessor that arrives at the same instant states this belief itself.
-    came_earlier = F.col("lower_before.known_from") < F.col("known_from")
+    came_earlier = F.col("predecessor.known_from") < F.col("known_from")
     started = F.when(came_earlier, F.array(own, shortened)).otherwise(F.array(own))
     beliefs = materialize_if_large(arrivals.select(F.inline(started), "known_from"))
     ended = annotate(beliefs, ["log_id"], ["known_from"], known_to=Following("known_from"))
@@ -55,13 +50,20 @@ def bitemporal_history(
     return described.where(~F.equal_null("valid_from", "valid_to"))
 
 
-def _ever_standing(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """The rows that arrived before every row with the same key and stamp and a higher id."""
-    claim = F.struct("valid_from", (-epoch_micros("known_from")).alias("earliness"))
-    ranked = annotate(
-        rows.withColumn("falling_id", -F.col("log_id")),
-        spec.key,
-        ["valid_from", "falling_id"],
-        rival=MaxBefore(claim),
+def _with_known_neighbours(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The rows that ever stand, with the ``predecessor`` and ``successor`` known at their arrival.
+
+    A row never stands if one with the same stamp and a higher id has arrived by then. The timeline
+    runs backwards, so that such a rival comes first.
+    """
+    timeline = Timeline(rows, spec.key, ["valid_from", "log_id"], descending=True)
+    claim = F.struct(time_left("valid_from"), time_left("known_from"))
+    rivalled = timeline.annotate(timeline.sliced(rows), rival=MaxBefore(claim))
+    neighboured = nearest_lower(
+        timeline,
+        rivalled.where(~is_true(F.col("rival") >= claim)).drop("rival"),
+        level=epoch_micros("known_from"),
+        value=F.struct("log_id", "valid_from", "known_from"),
     )
-    return ranked.where(~is_true(F.col("rival") >= claim)).select(*rows.columns)
+    names = {"lower_before": "successor", "lower_after": "predecessor"}
+    return neighboured.withColumnsRenamed(names)

@@ -11,7 +11,6 @@ from dimhistory.functions.times import instant
 from dimhistory.operators.keyed import latest_per_key, lookup
 from dimhistory.spec import DimensionSpec
 from dimhistory.versioning import merge
-from dimhistory.workspace import materialize
 
 
 def plan_extract_merge(
@@ -41,5 +40,5 @@ def plan_extract_merge(
     arriving = dumped.select("*", values).join(standing, [*key, "_dumped"], "left_anti")
     stamped = arriving.withColumn(spec.sequence, instant(taken_at))
     images = stamped.select(*spec.payload_in(dimension.columns))
-    versions = materialize(merge.open_versions(images, spec))
-    return merge.change_set(closes, merge.plan_inserts(versions, dimension, spec, last_id))
+    versions = merge.open_versions(images, spec)
+    return merge.change_set(closes, merge.number_inserts(versions, spec, last_id))

@@ -1,6 +1,6 @@
 """Histories in which every real change is a version, wherever the cycles fell.
 
-A *point* is an image of a key at the instant ``actual_from``. Three steps turn points into
+A *point* is an image of a key at the non-null instant ``actual_from``. Three steps turn points into
 versions: keep one per instant, drop those that change nothing, and end each where the next starts.
 """
 
@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.logic import differs_from, filled
-from dimhistory.functions.times import instant
+from dimhistory.functions.times import instant, time_left
+from dimhistory.operators.folds import Following, MaxBefore
 from dimhistory.operators.keyed import lookup
 from dimhistory.operators.numbering import number_rows
-from dimhistory.operators.timeline import Following, Previous, Timeline
+from dimhistory.operators.timeline import Timeline
 from dimhistory.spec import DimensionSpec
 from dimhistory.versioning import merge
 from dimhistory.versioning.staging import usable_rows
@@ -28,24 +29,26 @@ def chain_versions(
     key: Sequence[str],
     tracked: Sequence[str],
     tie_break: Sequence[str],
-    pinned: Column | None = None,
+    pinned: Column | bool = False,
 ) -> DataFrame:
     """The points that open a version, with ``actual_to`` and ``is_actual``.
 
     Of the points of one instant the greatest by ``tie_break`` wins. A winner that is ``pinned``
     opens a version even if it changes nothing. The three steps share one shuffle and one sort.
     """
-    timeline = Timeline(points, key, ["actual_from", *tie_break])
-    winners = timeline.annotate(timeline.sliced(points), _next=Following("actual_from")).where(
-        ~F.equal_null("_next", "actual_from")
+    points = points.withColumn("_time_left", time_left("actual_from"))
+    # Time runs forwards but the greatest of a tie comes first. So the greatest point before a
+    # winner is the previous winner, and that before a loser is the winner of its own instant.
+    timeline = Timeline(points, key, ["_time_left", *tie_break], descending=True)
+    claim = F.struct(*dict.fromkeys(("actual_from", *tie_break, *tracked)))
+    wins = differs_from("_before", ["actual_from"])
+    changes = differs_from("_before", tracked)
+    versions = timeline.annotate(timeline.sliced(points), _before=MaxBefore(claim)).where(
+        F.isnull("_before") | (wins & (changes | pinned))
     )
-    opens = F.isnull("_before") | differs_from("_before", tracked)
-    versions = timeline.annotate(winners, _before=Previous(F.struct(*tracked))).where(
-        opens if pinned is None else opens | pinned
-    )
-    chained = timeline.annotate(versions, actual_to=Following("actual_from"))
+    chained = timeline.annotate(versions.drop("_before"), actual_to=Following("actual_from"))
     flagged = chained.withColumn("is_actual", F.isnull("actual_to"))
-    return timeline.unsliced(flagged).drop("_next", "_before")
+    return timeline.unsliced(flagged).drop("_time_left")
 
 
 def log_versions(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -66,21 +69,23 @@ def plan_catch_up(
 ) -> DataFrame:
     """A change set with every pending change of each key, not only the newest.
 
-    The key's current version leads its pending rows as a point without an instant, so that the
-    first of them is compared with it.
+    The key's current version leads its pending rows as a point at the mark, so that the first of
+    them is compared with it.
     """
     compared = dimension.select("id", *spec.key, *spec.tracked, "is_actual")
-    leaders = merge.current_versions(compared, spec).select(*spec.key, *spec.tracked)
+    leaders = merge.current_versions(compared, spec).select(
+        *spec.key, *spec.tracked, instant(mark).alias(spec.sequence)
+    )
     points = usable_rows(log, spec, above=mark).unionByName(leaders, allowMissingColumns=True)
     versions = materialize(
         log_versions(points, spec)
-        .where(F.isnotnull("actual_from"))
+        .where(F.col("actual_from") > instant(mark))
         .select(*spec.payload_in(log.columns), *VALIDITY)
     )
     first_changes = versions.groupBy(*spec.key).agg(F.min("actual_from").alias("_changed_at"))
     outdated = lookup(dimension.where("is_actual"), first_changes, spec.key, "inner")
     closes = merge.close_versions(outdated, F.col("_changed_at")).drop("_changed_at")
-    return merge.change_set(closes, merge.plan_inserts(versions, dimension, spec, last_id))
+    return merge.change_set(closes, merge.number_inserts(versions, spec, last_id))
 
 
 def splice_late_rows(

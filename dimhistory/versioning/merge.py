@@ -17,7 +17,8 @@ from dimhistory.spec import DimensionSpec
 from dimhistory.versioning.staging import mark_of, stage_batch
 from dimhistory.workspace import materialize
 
-CLOSE, SUCCESSOR, NEW = "close", "successor", "new"
+# A cycle tells successors from the versions of new keys. Other loads just insert.
+CLOSE, SUCCESSOR, NEW, INSERT = "close", "successor", "new", "insert"
 
 
 def current_versions(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -163,13 +164,9 @@ def plan_merge(
     return change_set(closes, assign_surrogate_keys(inserts, spec, last_id, staged_rows))
 
 
-def plan_inserts(
-    versions: DataFrame, dimension: DataFrame, spec: DimensionSpec, last_id: int
-) -> DataFrame:
-    """Give actions and ids to versions that are to be inserted, held in a stored table."""
-    known = dimension.select(*spec.key).distinct().withColumn("action", F.lit(SUCCESSOR))
-    inserts = lookup(versions, known, spec.key).fillna({"action": NEW})
-    return assign_surrogate_keys(inserts, spec, last_id, versions.count())
+def number_inserts(versions: DataFrame, spec: DimensionSpec, last_id: int) -> DataFrame:
+    """Turn versions into the plain inserts of a change set."""
+    return assign_surrogate_keys(versions.withColumn("action", F.lit(INSERT)), spec, last_id)
 
 
 def change_set(closes: DataFrame, inserts: DataFrame) -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from dimhistory.functions.logic import filled, is_true
 from dimhistory.functions.times import end_of_time, end_or_forever, epoch_micros, instant
 from dimhistory.operators.asof import as_of_join
+from dimhistory.operators.folds import Following, MaxBefore
 from dimhistory.operators.intervals import label_islands
 from dimhistory.operators.keyed import latest_per_key
 from dimhistory.operators.neighbours import nearest_lower
 from dimhistory.operators.sizing import materialize_if_large
-from dimhistory.operators.timeline import Following, MaxBefore, Timeline
+from dimhistory.operators.timeline import Timeline
 
 # The order of a key's versions.
 VERSION_ORDER = ("actual_from", "id")

@@ -67,6 +67,20 @@ def test_json_lines_are_ingested_edited_and_erased(run, log, tmp_path, capsys):
     assert folders and folders <= set(capsys.readouterr().out.splitlines())
 
 
+def test_upkeep_commands_bring_a_history_back_to_where_it_was(spark, run, log, dimension):
+    log.append_numbered(log_of(spark, [image(1, name, at) for at, name in enumerate("ABC", 1)]))
+    run(f"rebuild {STORES}")
+    run("roll-back --dimension {here}/dimension --moment 2025-06-01T00:01")
+    run(f"catch-up {STORES}")
+    run("repair --dimension {here}/dimension")
+    assert outline(dimension.read()) == [(1, "A", 1, 2), (1, "B", 2, 3), (1, "C", 3, None)]
+
+    run("archive --dimension {here}/dimension --moment 2025-07-01")
+    run(f"compact-log {STORES}")
+    assert outline(dimension.read()) == [(1, "C", 3, None)]
+    assert log.read().count() == 1
+
+
 def test_a_schedule_of_polls_is_run(run, dimension, awkward_tables):
     run(
         "load-files --source {data}/user_log.parquet --dimension {here}/dimension "

@@ -3,6 +3,7 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -164,6 +165,23 @@ def test_a_write_that_breaks_off_is_never_seen_and_can_be_repeated(spark, dimens
     assert outline(dimension.read()) == [(1, "A", 1, 2), (1, "B", 2, None), (2, "A", 2, None)]
 
 
+def test_tasks_that_die_while_writing_leave_ids_and_counts_exact(either_spark, tmp_path):
+    def die_once_after_the_last_row(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost executor, made up for the test")
+
+    class FlakyDimension(Dimension):
+        def apply(self, changes):
+            return super().apply(changes.mapInArrow(die_once_after_the_last_row, changes.schema))
+
+    dimension = FlakyDimension(either_spark, str(tmp_path), USERS)
+    rows = [image(no, "A", 1) for no in range(40)] + [image(no, "B", 2) for no in range(30, 60)]
+    run_polls(log_of(either_spark, rows), dimension, [Poll(minute(1), 1), Poll(minute(2), 2)])
+    assert astuple(dimension.state()) == (minute(2), 70, 70)
+    assert sorted(row.id for row in dimension.read().collect()) == list(range(1, 71))
+
+
 @pytest.mark.parametrize(
     "roles",
     [{"key": ()}, {"tracked": ()}, {"carried": ("k",)}, {"key": ("id",)}, {"required": ("x",)}],

@@ -7,10 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimhistory.operators.asof import as_of_join
-from dimhistory.operators.intervals import explode_range, label_islands
-from dimhistory.operators.neighbours import nearest_lower
-from dimhistory.operators.search import count_not_above
-from dimhistory.operators.timeline import (
+from dimhistory.operators.folds import (
     FirstAfter,
     Following,
     LastBefore,
@@ -18,9 +15,11 @@ from dimhistory.operators.timeline import (
     Position,
     Previous,
     RunningSum,
-    Timeline,
-    annotate,
 )
+from dimhistory.operators.intervals import explode_range, label_islands
+from dimhistory.operators.neighbours import nearest_lower
+from dimhistory.operators.search import count_not_above
+from dimhistory.operators.timeline import Timeline, annotate
 from tests.support import bag, final_plan, frame, session_with
 
 SCHEMA = "key string, at bigint, value bigint"
@@ -41,13 +40,13 @@ def around(rows):
         yield row, own[:place][::-1], own[place + 1 :]
 
 
-def test_folds_equal_brute_force(either_spark):
+@pytest.mark.parametrize("descending", [False, True])
+def test_folds_equal_brute_force(either_spark, descending):
     # Most values are null, so whole slices have nothing to hand on.
     rows = skewed_rows(lambda made, _: made.randrange(99) if made.random() < 0.06 else None)
-    result = annotate(
-        frame(either_spark, rows, SCHEMA),
-        ["key"],
-        ["at"],
+    table = frame(either_spark, rows, SCHEMA)
+    result = Timeline(table, ["key"], ["at"], descending).annotate(
+        table,
         previous=Previous("value"),
         following=Following("value"),
         last=LastBefore("value"),
@@ -57,7 +56,7 @@ def test_folds_equal_brute_force(either_spark):
         position=Position(),
     )
     expected = []
-    for row, before, after in around(rows):
+    for row, before, after in around(rows[::-1] if descending else rows):
         earlier, later = ([value for _, _, value in side] for side in (before, after))
         known = [value for value in earlier if value is not None]
         coming = [value for value in later if value is not None]
