@@ -1,12 +1,13 @@
 """Type 2 history dimensions from change logs, on Apache Spark."""
 
-from dimhistory.jobs.loader import CycleReport, Poll, load_pending, run_cycle, run_polls
+from dimhistory.jobs.loader import CycleReport, load_pending, run_cycle, run_polls
 from dimhistory.operators.constraints import ConstraintError
 from dimhistory.session import build_session
 from dimhistory.sources.change_log import ChangeLog
 from dimhistory.sources.dimension import Dimension
 from dimhistory.spec import DimensionSpec
 from dimhistory.users import USERS
+from dimhistory.versioning.schedule import Poll
 
 __all__ = [
     "USERS",

@@ -67,9 +67,10 @@ def reversions(dimension: DataFrame) -> DataFrame:
     """The versions that bring back the values of an earlier one, with something else in between."""
     versions = _placed(dimension)
     numbered = annotate(versions, USERS.key, VERSION_ORDER, position=Position())
-    per_image = Timeline(versions, ["user_id", *TRACKED], VERSION_ORDER)
+    by_image = Timeline(versions, USERS.key, [*TRACKED, *VERSION_ORDER])
     return (
-        per_image.annotate(numbered, earlier=Previous(F.struct("id", "position")))
+        by_image.annotate(numbered, earlier=Previous(F.struct("id", "position", *TRACKED)))
+        .where(~differs_from("earlier", TRACKED))
         .select(
             "id",
             "user_id",

@@ -92,4 +92,4 @@ def screen_pending_users(log: DataFrame, mark: datetime, known: BloomFilter) ->
     """Each user with rows above the mark, and whether the dimension may already know them."""
     rows = usable_rows(log, USERS, above=mark)
     pending = rows.groupBy("user_id").agg(F.count("*").alias("pending_rows"))
-    return known.probe(pending, "user_id", "maybe_known")
+    return known.probe(pending, "maybe_known")

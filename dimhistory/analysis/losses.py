@@ -10,58 +10,16 @@ from dimhistory.functions.times import (
     MICROS_PER_SECOND,
     day_of,
     epoch_micros,
-    instant,
-    just_before,
     micros_between,
     time_left,
 )
 from dimhistory.operators.folds import Following, LastBefore, MaxBefore
-from dimhistory.operators.search import count_not_above
 from dimhistory.operators.timeline import Timeline, annotate
 from dimhistory.spec import FLOOR
 from dimhistory.users import TRACKED, USERS
 from dimhistory.versioning.staging import incremental_filter, usable_rows
 
 _MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
-_MICROS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
-
-def row_fates(log: DataFrame, cycles: DataFrame) -> DataFrame:
-    """For every log row, the first poll that saw it and its ``fate`` there.
-
-    ``cycles`` has the ``poll_id``, ``polled_at`` and ``mark`` of each cycle since the dimension was
-    empty. Given the marks no replay is needed: a row above its mark was staged if it outranks all
-    rows of its user seen by then, and loaded if it differs from the row staged before it.
-    """
-    seen = _with_first_poll(log.select("id", "user_id", *TRACKED, "ts_db", "arrived_at"), cycles)
-    stamp = F.col("ts_db")
-    in_time = is_true(stamp > F.col("poll.mark"))
-    rank = F.when(in_time, F.struct(*USERS.order, *TRACKED))
-    # Within a poll the newest row comes first, so it alone can beat all the rows before it.
-    falling = {"falling_stamp": time_left(stamp), "falling_id": -F.col("id")}
-    order = ["turn", *falling]
-    ranked = annotate(seen.withColumns(falling), USERS.key, order, best=MaxBefore(rank))
-    fate = (
-        F.when(F.isnull("poll"), "unseen")
-        .when(~is_true(stamp > instant(FLOOR)), "unusable")
-        .when(~in_time, "late")
-        .when(rank < F.col("best"), "superseded")
-        .when(F.isnull("user_id") | F.isnull("best") | differs_from("best", TRACKED), "loaded")
-        .otherwise("unchanged")
-    )
-    return ranked.select("id", "poll.poll_id", fate.alias("fate"))
-
-
-def _with_first_poll(rows: DataFrame, cycles: DataFrame) -> DataFrame:
-    """Add ``turn``, the number of cycles before a row arrived, and ``poll``, the next or null."""
-    cycle = F.struct("polled_at", "poll_id", "mark")
-    # The schedule has one entry per cycle, and travels with the plan as a single constant.
-    as_text = F.to_json(F.sort_array(F.collect_list(cycle)), _MICROS)
-    text, count = cycles.agg(as_text, F.count("*")).first()
-    layout = "array<struct<polled_at: timestamp_ntz, poll_id: bigint, mark: timestamp_ntz>>"
-    schedule = F.from_json(F.lit(text), layout, _MICROS)
-    turns = count_not_above(rows, "turn", schedule["polled_at"], just_before("arrived_at"), count)
-    return turns.withColumn("poll", F.get(schedule, "turn"))
 
 
 def late_rows_by_day(log: DataFrame) -> DataFrame:

@@ -63,6 +63,14 @@ def _log(spark: SparkSession, given: Namespace) -> ChangeLog:
     return ingest.user_log(spark, given.log)
 
 
+def _existing_log(spark: SparkSession, given: Namespace) -> ChangeLog:
+    """A mistyped folder must not pass for an empty log."""
+    log = _log(spark, given)
+    if not log.exists():
+        raise SystemExit(f"there is no log in {given.log}")
+    return log
+
+
 def _dimension(spark: SparkSession, given: Namespace) -> Dimension:
     return Dimension(spark, given.dimension, users.USERS)
 
@@ -126,7 +134,7 @@ def ingest_stream(spark: SparkSession, given: Namespace) -> None:
 def apply_edits(spark: SparkSession, given: Namespace) -> None:
     """Append the images that edit requests ask for to a log."""
     edits = _read(spark, given.source, users.EDITS_SCHEMA)
-    ingest.apply_edits(edits, _log(spark, given))
+    ingest.apply_edits(edits, _existing_log(spark, given))
 
 
 def generate(spark: SparkSession, given: Namespace) -> None:
@@ -140,7 +148,7 @@ def generate(spark: SparkSession, given: Namespace) -> None:
 
 def load(spark: SparkSession, given: Namespace) -> None:
     """Run one cycle over a stored log."""
-    loader.load_pending(_log(spark, given), _dimension(spark, given))
+    loader.load_pending(_existing_log(spark, given), _dimension(spark, given))
 
 
 def load_files(spark: SparkSession, given: Namespace) -> None:
@@ -187,17 +195,17 @@ def load_database(spark: SparkSession, given: Namespace) -> None:
 def catch_up(spark: SparkSession, given: Namespace) -> None:
     """Merge every pending change of a stored log, not only the newest of each user."""
     dimension = _dimension(spark, given)
-    backfill.catch_up(_log(spark, given).read_above(dimension.state().mark), dimension)
+    backfill.catch_up(_existing_log(spark, given).read_above(dimension.state().mark), dimension)
 
 
 def rebuild(spark: SparkSession, given: Namespace) -> None:
     """Replace a dimension by the full history of a stored log."""
-    backfill.rebuild(_log(spark, given).read(), _dimension(spark, given))
+    backfill.rebuild(_existing_log(spark, given).read(), _dimension(spark, given))
 
 
 def compact_log(spark: SparkSession, given: Namespace) -> None:
     """Archive the log rows that the dimension no longer needs, and merge the log's segments."""
-    maintenance.compact_log(_log(spark, given), _dimension(spark, given).state().mark)
+    maintenance.compact_log(_existing_log(spark, given), _dimension(spark, given).state().mark)
 
 
 def roll_back(spark: SparkSession, given: Namespace) -> None:
@@ -218,7 +226,7 @@ def archive(spark: SparkSession, given: Namespace) -> None:
 def erase(spark: SparkSession, given: Namespace) -> None:
     """Honour erasure requests in a log and a dimension."""
     requests = _read(spark, given.source, users.ERASURES_SCHEMA)
-    log = _log(spark, given)
+    log = _existing_log(spark, given)
     maintenance.erase(requests, log, _dimension(spark, given), users.ERASED_VALUES)
 
 

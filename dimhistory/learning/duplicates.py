@@ -14,7 +14,7 @@ from dimhistory.functions.logic import all_of, filled, is_true
 from dimhistory.functions.text import folded, identifies_someone
 from dimhistory.functions.times import instant
 from dimhistory.learning.classifier import LogisticModel, report_quality
-from dimhistory.operators.keyed import lookup
+from dimhistory.operators.keyed import lookup, lookup_few
 from dimhistory.sources.store import Store
 from dimhistory.users import TRACKED
 from dimhistory.workspace import materialize
@@ -46,44 +46,49 @@ def _clues() -> dict[str, list[Column]]:
     }
 
 
-def pair_features(pairs: DataFrame, images: DataFrame) -> DataFrame:
-    """Add ``shared_<kind>``, 1 or 0, to each pair of ``user_id_a`` and ``user_id_b``."""
-    kinds = _clues()
-    either = F.explode(F.array("user_id_a", "user_id_b"))
-    accounts = pairs.select(either.alias("user_id")).distinct()
+def account_clues(accounts: DataFrame, images: DataFrame) -> DataFrame:
+    """The distinct ``kind`` and ``clue`` of all images of the given accounts."""
     entries = [
-        F.struct(F.lit(place).alias("kind"), value.alias("clue"))
-        for place, values in enumerate(kinds.values())
+        F.struct(F.lit(kind).alias("kind"), value.alias("clue"))
+        for kind, values in _clues().items()
         for value in values
     ]
-    clues = materialize(
-        lookup(images, accounts, ["user_id"], "left_semi")
+    return (
+        lookup_few(images, accounts, ["user_id"], "left_semi")
         .select("user_id", "birthday", *(folded(name).alias(name) for name in TRACKED))
         .select("user_id", F.inline(F.array(*entries)))
         .where(filled("clue"))
         .distinct()
     )
 
-    # The account with fewer clues asks, so a shared account is not expanded for each of its pairs.
-    sizes = clues.groupBy("user_id").count()
-    sized = lookup(pairs, sizes.toDF("user_id_a", "clues_a"), ["user_id_a"], "inner")
-    sized = lookup(sized, sizes.toDF("user_id_b", "clues_b"), ["user_id_b"], "inner")
-    a, b, a_asks = F.col("user_id_a"), F.col("user_id_b"), F.col("clues_a") <= F.col("clues_b")
-    questions = sized.select(
-        "pair_id",
-        F.when(a_asks, a).otherwise(b).alias("user_id"),
-        F.when(a_asks, b).otherwise(a).alias("asked"),
-    ).join(clues, "user_id")
+
+def pair_features(pairs: DataFrame, images: DataFrame) -> DataFrame:
+    """Add ``shared_<kind>``, 1 or 0, to each pair of ``user_id_a`` and ``user_id_b``."""
+    paired = pairs.withColumn("pair", F.sort_array(F.array("user_id_a", "user_id_b")))
+    members = paired.select("pair", F.explode("pair").alias("user_id"))
+    clues = materialize(account_clues(members.select("user_id").distinct(), images))
+
+    # Each pair is described once, however often it was sent. Its account with fewer clues asks, so
+    # that a shared account is not expanded for each of its pairs.
+    askers = (
+        lookup(members, clues.groupBy("user_id").count(), ["user_id"], "inner")
+        .groupBy("pair")
+        .agg(F.min_by("user_id", "count").alias("user_id"))
+    )
+    one, other = F.col("pair")[0], F.col("pair")[1]
+    asked = F.when(F.col("user_id") == one, other).otherwise(one)
     shared = (
-        questions.join(clues.toDF("asked", "kind", "clue"), ["asked", "kind", "clue"], "left_semi")
-        .groupBy("pair_id")
+        askers.join(clues, "user_id")
+        .withColumn("user_id", asked)
+        .join(clues, clues.columns, "left_semi")
+        .groupBy("pair")
         .agg(F.collect_set("kind").alias("kinds"))
     )
     features = [
-        is_true(F.array_contains("kinds", place)).cast("int").alias(f"shared_{kind}")
-        for place, kind in enumerate(kinds)
+        is_true(F.array_contains("kinds", kind)).cast("int").alias(f"shared_{kind}")
+        for kind in _clues()
     ]
-    return pairs.join(shared, "pair_id", "left").select(*pairs.columns, *features)
+    return lookup(paired, shared, ["pair"]).select(*pairs.columns, *features)
 
 
 def score_pairs(

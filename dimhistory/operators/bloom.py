@@ -5,50 +5,62 @@ aggregate and probed by an equi-join, and never has to fit on one machine. A blo
 with its number, which is 2.5 bytes per key for about 0.15% false positives.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.logic import all_of, is_true
+from dimhistory.functions.logic import all_of, filled, is_true
 
 KEYS_PER_BLOCK = 16
 
+# 80 MB of blocks, or 32 million keys. A larger filter is probed through a shuffle.
+MAX_BROADCAST_BLOCKS = 2_000_000
+
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 
 
 @dataclass(frozen=True)
 class BloomFilter:
+    key: tuple[str, ...]
     blocks: DataFrame
     block_count: int
 
     @classmethod
-    def build(cls, frame: DataFrame, key: str) -> "BloomFilter":
-        """Summarize the non-null values of the column ``key``."""
-        keys = frame.select(key).where(F.isnotnull(key))
-        sketch = F.hll_sketch_agg(F.xxhash64(key))
+    def build(cls, frame: DataFrame, key: Sequence[str]) -> "BloomFilter":
+        """Summarize the keys of a frame that hold no null."""
+        keys = frame.select(*key).where(filled(*key))
+        sketch = F.hll_sketch_agg(F.xxhash64(*key))
         block_count = keys.agg(F.hll_sketch_estimate(sketch)).first()[0] // KEYS_PER_BLOCK + 1
         blocks = keys.groupBy(_block(key, block_count).alias("block")).agg(
             *(F.bit_or(bits).alias(word) for word, bits in _bits(key).items())
         )
-        return cls(blocks, block_count)
+        return cls(tuple(key), blocks, block_count)
+
+    @property
+    def can_be_broadcast(self) -> bool:
+        return self.block_count <= MAX_BROADCAST_BLOCKS
 
-    def probe(self, frame: DataFrame, key: str, name: str) -> DataFrame:
+    def probe(self, frame: DataFrame, name: str) -> DataFrame:
         """Add the boolean column ``name``, which is false only for keys that were never added."""
-        probes = frame.withColumn("block", _block(key, self.block_count))
-        present = all_of(F.col(word).bitwiseAND(bits) == bits for word, bits in _bits(key).items())
-        return probes.join(self.blocks, "block", "left").select(
+        blocks = F.broadcast(self.blocks) if self.can_be_broadcast else self.blocks
+        probes = frame.withColumn("block", _block(self.key, self.block_count))
+        present = all_of(
+            F.col(word).bitwiseAND(bits) == bits for word, bits in _bits(self.key).items()
+        )
+        return probes.join(blocks, "block", "left").select(
             *frame.columns, is_true(present).alias(name)
         )
 
 
-def _block(key: str, block_count: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit("block"), key), F.lit(block_count))
+def _block(key: Sequence[str], block_count: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit("block"), *key), F.lit(block_count))
 
 
-def _bits(key: str) -> dict[str, Column]:
+def _bits(key: Sequence[str]) -> dict[str, Column]:
     """The two bits of a key in each word, each chosen by six bits of one hash."""
-    digest, one = F.xxhash64(F.lit("bits"), key), F.lit(1).cast("bigint")
+    digest, one = F.xxhash64(F.lit("bits"), *key), F.lit(1).cast("bigint")
 
     def bit(number: int) -> Column:
         place = F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int")

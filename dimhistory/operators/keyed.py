@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimhistory.operators.bloom import BloomFilter
+from dimhistory.operators.sizing import is_small, is_small_part
+
 
 def latest_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The greatest row by ``order`` of each key. Nulls sort lowest, and null keys are one group.
@@ -34,3 +37,18 @@ def lookup(
     )
     own = frame.columns
     return joined.select(*own, *(name for name in joined.columns if name not in ("_route", *own)))
+
+
+def lookup_few(
+    frame: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or semi ``lookup`` of keys that may be a small part of a large stored table.
+
+    If they are too many to broadcast, the whole table would be shuffled only to drop most of it.
+    A Bloom filter of them is far smaller, so it is broadcast to thin the table out first.
+    """
+    if not is_small(per_key) and is_small_part(per_key, frame):
+        wanted = BloomFilter.build(per_key, key)
+        if wanted.can_be_broadcast:
+            frame = wanted.probe(frame, "_wanted").where("_wanted").drop("_wanted")
+    return lookup(frame, per_key, key, how)

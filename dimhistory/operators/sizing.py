@@ -11,6 +11,7 @@ DEFAULT_SLICE_ROWS = 50_000
 SLICES_WORTH_CUTTING = 2
 
 _STORED_ROW_BYTES = 64
+_SMALL_PART = 8
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -40,6 +41,11 @@ def is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= task_rows(frame.sparkSession) * _STORED_ROW_BYTES
 
 
+def is_small_part(part: DataFrame, whole: DataFrame) -> bool:
+    """Whether ``whole`` is large, and so much larger that an extra step to thin it out pays."""
+    return not is_small(whole) and estimated_bytes(part) * _SMALL_PART <= estimated_bytes(whole)
+
+
 def materialize_if_large(frame: DataFrame) -> DataFrame:
     """Store a derived frame that is about to be read several times, unless it is small."""
     return frame if is_small(frame) else materialize(frame)

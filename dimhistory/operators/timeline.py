@@ -44,11 +44,19 @@ class Timeline:
     def unsliced(self, frame: DataFrame) -> DataFrame:
         return frame.drop(HOT_KEY, SLICE) if self.cuts else frame
 
+    def arranged(self, sliced: DataFrame) -> DataFrame:
+        """Shuffle and sort as the window would, but before its inputs make the rows wider.
+
+        Spark leaves both steps out if the rows are in that arrangement already.
+        """
+        grouped = sliced.repartition(*self.group)
+        return grouped.sortWithinPartitions(*self.group, *self.order.sort_keys())
+
     def annotate(self, frame: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold."""
         rows = self.window
         if not self.cuts:
-            return frame.withColumns(
+            return self.arranged(frame).withColumns(
                 {name: fold.within(fold.value, rows) for name, fold in folds.items()}
             )
         sliced = self.sliced(frame)
@@ -57,8 +65,8 @@ class Timeline:
             for name, fold in folds.items()
         }
         carried = F.broadcast(self._carried(sliced, folds))
-        annotated = sliced.join(carried, [HOT_KEY, SLICE], "left").withColumns(answers)
-        return annotated.select(*dict.fromkeys([*frame.columns, *folds]))
+        joined = self.arranged(sliced).join(carried, [HOT_KEY, SLICE], "left")
+        return joined.withColumns(answers).select(*dict.fromkeys([*frame.columns, *folds]))
 
     def _carried(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """One row per slice of a hot key, so about ``MAX_SLICES`` at most."""

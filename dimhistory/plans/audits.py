@@ -6,13 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.analysis import audits, log_quality, losses
-from dimhistory.jobs.loader import cycle_reports
+from dimhistory.analysis import audits, fates, log_quality, losses
 from dimhistory.operators import constraints
 from dimhistory.plans.common import log_dimension_and_mark
-from dimhistory.plans.loads import polled_dimension
 from dimhistory.sources.tables import read_table, read_tables
 from dimhistory.users import TRACKED, USERS
+from dimhistory.versioning.schedule import schedule_of
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +48,8 @@ def dimension_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_row_fates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every log row, whether the polling loader stored it, and if not, why not."""
-    cycles = cycle_reports(polled_dimension(spark, data_dir))
-    return losses.row_fates(read_table(spark, data_dir, "user_log"), cycles)
+    log, polls = read_tables(spark, data_dir, "user_log", "polls")
+    return fates.row_fates(log, schedule_of(polls))
 
 
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:

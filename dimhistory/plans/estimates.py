@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimhistory.analysis import estimates
 from dimhistory.operators.bloom import BloomFilter
 from dimhistory.plans.common import log_dimension_and_mark, new_store
+from dimhistory.sources.key_filter import read_filter, write_filter
 from dimhistory.sources.tables import read_table
 
 
@@ -28,8 +29,6 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.002) ->
 def approx_known_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending users, told into certainly new and possibly known by a stored Bloom filter."""
     log, dimension, mark = log_dimension_and_mark(spark, data_dir)
-    built, store = BloomFilter.build(dimension, "user_id"), new_store(spark, "known-users")
-    with store.transaction():
-        store.set_properties(block_count=built.block_count)
-        known = BloomFilter(store.replace("blocks", built.blocks), built.block_count)
-    return estimates.screen_pending_users(log, mark, known)
+    store = new_store(spark, "known-users")
+    write_filter(store, BloomFilter.build(dimension, ["user_id"]))
+    return estimates.screen_pending_users(log, mark, read_filter(store))

@@ -12,6 +12,7 @@ from dimhistory.sources.tables import read_table, read_tables
 from dimhistory.spec import FLOOR
 from dimhistory.users import DIMENSION_SCHEMA, IMAGE, TRACKED, USERS
 from dimhistory.versioning import merge, staging
+from dimhistory.versioning.schedule import arrived_by
 from dimhistory.workspace import materialize
 
 
@@ -115,7 +116,7 @@ def scd2_run_batch(
 ) -> DataFrame:
     """The dimension after one cycle over what had arrived by ``interim`` and one over the rest."""
     log, dimension = read_tables(spark, data_dir, "user_log", "user_dim")
-    for visible in (staging.arrived_by(log, interim), log):
+    for visible in (arrived_by(log, interim), log):
         dimension = merge.run_batch(visible, dimension, USERS)
     return dimension
 

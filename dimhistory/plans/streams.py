@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dimhistory.functions.times import instant
 from dimhistory.jobs.ingest import user_log
-from dimhistory.jobs.loader import create_if_absent, schedule_of
+from dimhistory.jobs.loader import create_if_absent
 from dimhistory.plans.common import CLOCK, copy_of_dimension, copy_of_log, new_dimension, new_store
 from dimhistory.sources.change_log import ChangeLog
 from dimhistory.sources.tables import read_table, read_tables
@@ -18,6 +18,7 @@ from dimhistory.streaming.ingest import start_ingest
 from dimhistory.streaming.loader import follow, start_loader
 from dimhistory.streaming.replay import halves, replay
 from dimhistory.users import LOG_SCHEMA, USERS
+from dimhistory.versioning.schedule import schedule_of
 from dimhistory.workspace import new_folder
 
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimhistory.operators.constraints import enforce, null_counts, raise_if_broken
-from dimhistory.operators.keyed import lookup
-from dimhistory.operators.sizing import estimated_bytes, is_small
+from dimhistory.operators.keyed import lookup_few
+from dimhistory.operators.sizing import is_small_part
 from dimhistory.sources.keyed_table import KeyedTable
 from dimhistory.sources.store import Store
 from dimhistory.spec import FLOOR, VERSION_COLUMNS, DimensionSpec
-from dimhistory.versioning.merge import CLOSE, NEW
+from dimhistory.versioning.merge import CLOSE, NEW, versions_at_stake
+from dimhistory.workspace import materialize
 
 _TABLE = "versions"
 
@@ -50,7 +51,7 @@ class LoadTarget(Protocol):
     def state(self) -> DimensionState: ...
 
     def versions_of(self, staged: DataFrame) -> DataFrame:
-        """At least the versions of the staged keys."""
+        """What a cycle must compare the staged rows with."""
 
     def apply(self, changes: DataFrame) -> Inserted:
         """Store the closes and inserts of a change set together or not at all."""
@@ -84,19 +85,17 @@ class Dimension:
         return self._versions.read()
 
     def versions_of(self, staged: DataFrame) -> DataFrame:
-        """At least the versions of the staged keys.
+        """What a cycle must compare the staged rows with.
 
-        They are picked out only if the batch is a small part of a large dimension. Otherwise that
-        would just be one more join.
+        For a small batch that is picked out in one scan, without shuffling the dimension. For a
+        batch of a similar size it would just be one more join, and the whole dimension serves.
         """
-        keys = staged.select(*self.spec.key)
-
-        def narrow(versions: DataFrame) -> DataFrame:
-            if is_small(versions) or estimated_bytes(staged) * 4 > estimated_bytes(versions):
-                return versions
-            return lookup(versions, keys, self.spec.key, "left_semi")
-
-        return self._versions.read(narrow)
+        key, everything = self.spec.key, self.read()
+        keys = staged.select(*key)
+        if not is_small_part(keys, everything):
+            return everything
+        touched = self._versions.read(lambda rows: lookup_few(rows, keys, key, "left_semi"))
+        return materialize(versions_at_stake(touched, self.spec, self.state().mark))
 
     def adopt(self, path: str, schema: str) -> "Dimension":
         """Start from an existing Parquet dimension, which is checked but not copied or changed."""

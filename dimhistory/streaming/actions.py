@@ -8,7 +8,7 @@ from dimhistory.analysis.facts import total_amount
 from dimhistory.functions.logic import filled
 from dimhistory.functions.times import seconds, slot_of
 from dimhistory.operators.asof import as_of_join
-from dimhistory.operators.keyed import lookup
+from dimhistory.operators.keyed import lookup_few
 from dimhistory.operators.sizing import materialize_if_large
 from dimhistory.sources.keyed_table import KeyedTable
 from dimhistory.sources.store import Store
@@ -54,7 +54,7 @@ def start_version_totals(
     def add(delivery: DataFrame) -> None:
         fresh = materialize(delivery, store.spark)
         users = fresh.select("user_id").distinct()
-        changes = lookup(store.read(_TAKEOVERS), users, USERS.key, "left_semi")
+        changes = lookup_few(store.read(_TAKEOVERS), users, USERS.key, "left_semi")
         parts = _add_up(
             attach_versions(fresh, changes, USERS.key, "occurred_at").select(
                 F.struct(F.col("version.id").alias("version_id")).alias("version"),
@@ -66,7 +66,7 @@ def start_version_totals(
         )
         if totals.exists():
             added = materialize(parts)
-            held = totals.read(lambda rows: rows.join(added, "version", "left_semi"))
+            held = totals.read(lambda rows: lookup_few(rows, added, totals.key, "left_semi"))
             parts = _add_up(added.union(held))
         totals.upsert(parts)
 
@@ -105,7 +105,7 @@ def start_flagging(
         """The rows in the slots of the others, or one step from those."""
         slots = F.explode(F.array("slot", F.col("slot") + step)).alias("slot")
         wanted = others.select("user_id", slots).distinct()
-        return lookup(rows, wanted, ["user_id", "slot"], "left_semi")
+        return lookup_few(rows, wanted, ["user_id", "slot"], "left_semi")
 
     def match(delivery: DataFrame) -> None:
         delivered = store.read_segments([store.append(_SEEN_EVENTS, delivery)], delivery.schema)

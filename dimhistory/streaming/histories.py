@@ -13,7 +13,7 @@ from dimhistory.functions.logic import differs_from
 from dimhistory.functions.times import end_or_forever, seconds
 from dimhistory.operators.folds import MaxBefore
 from dimhistory.operators.intervals import label_islands
-from dimhistory.operators.keyed import latest_per_key, lookup
+from dimhistory.operators.keyed import latest_per_key, lookup, lookup_few
 from dimhistory.operators.sizing import materialize_if_large
 from dimhistory.operators.timeline import annotate
 from dimhistory.sources.keyed_table import KeyedTable, Narrow
@@ -49,7 +49,7 @@ def read_bursts(store: Store) -> DataFrame:
 
 def _within(per_key: DataFrame, key: tuple[str, ...], condition: Column) -> Narrow:
     """Keeps the rows of the keys in ``per_key`` that meet a condition on the columns of both."""
-    return lambda rows: lookup(rows, per_key, key, "inner").where(condition).select(*rows.columns)
+    return lambda rows: lookup_few(rows, per_key, key).where(condition).select(*rows.columns)
 
 
 def start_change_feed(
@@ -71,7 +71,7 @@ def start_change_feed(
         rows = delivery.withColumn("delivered", F.lit(True))
         if newest.exists():
             keys = delivery.select(*spec.key).distinct()
-            held = newest.read(lambda stored: stored.join(keys, list(spec.key), "left_semi"))
+            held = newest.read(lambda stored: lookup_few(stored, keys, spec.key, "left_semi"))
             leaders = held.withColumn("delivered", F.lit(False))
             rows = materialize_if_large(rows.unionByName(leaders))
         ranked = annotate(rows, spec.key, ["delivered", arrival, "id"], old=MaxBefore(rank))

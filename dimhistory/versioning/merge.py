@@ -5,12 +5,14 @@ each with an ``action``. Stores apply a change set without rewriting the other v
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimhistory.functions.logic import any_of, differs_from, is_true
+from dimhistory.functions.times import instant
 from dimhistory.operators.keyed import latest_per_key, lookup
 from dimhistory.operators.numbering import number_rows
 from dimhistory.spec import DimensionSpec
@@ -52,6 +54,18 @@ def close_versions(versions: DataFrame, at: Column) -> DataFrame:
     return versions.withColumns({"actual_to": at, "is_actual": F.lit(False)})
 
 
+def versions_at_stake(versions: DataFrame, spec: DimensionSpec, mark: datetime) -> DataFrame:
+    """A stand-in for ``versions`` that gives the same result in a cycle above ``mark``.
+
+    Only versions that are current or end above the mark can meet a staged row. The others just
+    show that their key is known, so they are merged into one row with nothing but the key. However
+    long a key's history is, it shrinks to that before any shuffle.
+    """
+    at_stake = F.col("is_actual") | (F.col("actual_to") > instant(mark))
+    others = [name for name in versions.columns if name not in spec.key]
+    return versions.withColumns({name: F.when(at_stake, F.col(name)) for name in others}).distinct()
+
+
 def _with_staged(
     dimension: DataFrame, staged: DataFrame, spec: DimensionSpec, also: Sequence[str] = ()
 ) -> DataFrame:

@@ -29,11 +29,6 @@ def incremental_filter(log: DataFrame, mark: datetime, spec: DimensionSpec) -> D
     return log.where(F.col(spec.sequence) > instant(mark))
 
 
-def arrived_by(log: DataFrame, moment: datetime, arrival: str = "arrived_at") -> DataFrame:
-    """The log as a reader saw it at a past moment."""
-    return log.where(F.col(arrival) <= instant(moment))
-
-
 def is_usable(spec: DimensionSpec, above: datetime = FLOOR) -> Column:
     """True for rows that have a place on some key's timeline: a whole key and a real stamp."""
     return filled(*spec.key, spec.sequence) & (F.col(spec.sequence) > instant(above))

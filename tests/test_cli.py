@@ -81,6 +81,12 @@ def test_upkeep_commands_bring_a_history_back_to_where_it_was(spark, run, log, d
     assert log.read().count() == 1
 
 
+def test_a_mistyped_log_does_not_empty_the_dimension(run, dimension):
+    with pytest.raises(SystemExit, match="no log"):
+        run(f"rebuild {STORES}")
+    assert not dimension.exists()
+
+
 def test_a_schedule_of_polls_is_run(run, dimension, awkward_tables):
     run(
         "load-files --source {data}/user_log.parquet --dimension {here}/dimension "

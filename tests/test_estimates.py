@@ -8,6 +8,7 @@ from dimhistory.operators.bloom import BloomFilter
 from dimhistory.plans import estimates
 from dimhistory.plans.common import new_store
 from dimhistory.plans.common_sql import FLOOR, mark
+from dimhistory.sources import key_filter
 from dimhistory.sources.tables import read_table
 from tests.support import run_sql
 
@@ -85,5 +86,5 @@ def test_the_screen_passes_every_known_user_and_few_others(spark, data_dir):
 def test_the_stored_filter_takes_under_four_bytes_per_user(spark, data_dir):
     users = read_table(spark, data_dir, "user_dim").select("user_id")
     store = new_store(spark, "filter")
-    store.replace("blocks", BloomFilter.build(users, "user_id").blocks)
-    assert store.size("blocks") <= 4 * users.dropna().distinct().count() + 4096
+    key_filter.write_filter(store, BloomFilter.build(users, ["user_id"]))
+    assert store.size(key_filter.TABLE) <= 4 * users.dropna().distinct().count() + 4096

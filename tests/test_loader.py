@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from dimhistory import USERS, ConstraintError, Dimension, DimensionSpec, Poll, run_cycle, run_polls
 from dimhistory.analysis.audits import integrity_audit
-from dimhistory.jobs.loader import cycle_reports, schedule_of
+from dimhistory.analysis.fates import replay_marks
+from dimhistory.jobs.loader import cycle_reports
 from dimhistory.sources.tables import read_tables
 from dimhistory.users import DIMENSION_SCHEMA
-from dimhistory.versioning.merge import run_batch
+from dimhistory.versioning.merge import plan_merge, run_batch, versions_at_stake
+from dimhistory.versioning.schedule import schedule_of
+from dimhistory.versioning.staging import high_water_mark, stage_batch
 from tests.scenarios import SCENARIOS
 from tests.support import bag, dimension_of, frame, image, log_of, minute, outline, version
 
@@ -61,6 +64,7 @@ def test_five_polls_of_four_users(spark, dimension):
         (minute(11), "skip", 0, 0, 0, 0, 7),
     ]
     assert astuple(reports[0])[1:] == ("full", 3, 3, 0, 0, 3)
+    assert replay_marks(log_of(spark, rows), polls) == [report.mark for report in reports]
     recorded = cycle_reports(dimension).drop("poll_id", "polled_at")
     assert bag(recorded) == bag([astuple(report) for report in reports])
     assert outline(dimension.read()) == [
@@ -95,6 +99,15 @@ def test_hand_edited_versions_are_merged_by_the_same_rules(spark):
     ]
 
 
+def test_the_versions_at_stake_stand_in_for_a_hand_edited_dimension(spark, awkward_tables):
+    log, versions = read_tables(spark, awkward_tables, "user_log", "user_dim")
+    mark = high_water_mark(versions, USERS)
+    staged, at_stake = stage_batch(log, mark, USERS), versions_at_stake(versions, USERS, mark)
+    assert at_stake.count() < versions.count()
+    expected = bag(plan_merge(versions, staged, USERS, last_id=0))
+    assert bag(plan_merge(at_stake, staged, USERS, last_id=0)) == expected
+
+
 def test_a_loaded_history_is_sound_stable_and_final(spark, awkward_tables, dimension):
     log, polls = read_tables(spark, awkward_tables, "user_log", "polls")
     schedule = schedule_of(polls)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from dimhistory.operators.bloom import BloomFilter
 from dimhistory.operators.components import connected_components
 from dimhistory.operators.constraints import ConstraintError, enforce
-from dimhistory.operators.keyed import latest_per_key, lookup
+from dimhistory.operators.keyed import latest_per_key, lookup, lookup_few
 from dimhistory.operators.numbering import number_rows
 from dimhistory.operators.sampling import sample_rows
 from tests.support import bag, final_plan, frame, session_with
@@ -34,6 +34,14 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark):
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.sum(F.expr("top - id"))))
 
 
+def test_looking_up_few_keys_thins_the_table_before_its_shuffle(sliced_spark):
+    session = session_with(sliced_spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    found = lookup_few(session.range(100_000), session.range(-50, 100_000, 50), ["id"])
+    assert bag(found) == bag([(no,) for no in range(0, 100_000, 50)])
+    plan = final_plan(found)
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin [block")
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_numbers_are_gap_free_and_follow_the_order(either_spark, partitions):
     uncombined = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -78,7 +86,7 @@ def test_enforce_names_each_broken_rule(spark):
 def test_bloom_filter_misses_nothing_and_rarely_errs(spark):
     keys = spark.range(60_000).select(F.col("id").cast("string").alias("key"), "id")
     added = F.col("id") < 30_000
-    probed = BloomFilter.build(keys.where(added), "key").probe(keys, "key", "maybe")
+    probed = BloomFilter.build(keys.where(added), ["key"]).probe(keys, "maybe")
     hits = dict(probed.groupBy(added).agg(F.count_if("maybe")).collect())
     assert hits[True] == 30_000
     assert hits[False] < 0.005 * 30_000

@@ -11,7 +11,7 @@ from dimhistory.users import USERS
 from dimhistory.versioning import history, merge
 from dimhistory.versioning.staging import stage_batch, usable_rows
 from dimhistory.workspace import materialize
-from tests.support import final_plan, session_with
+from tests.support import bag, final_plan, session_with
 
 
 @pytest.mark.parametrize(
@@ -46,11 +46,17 @@ def test_the_steps_of_a_history_share_one_shuffle_and_one_sort(either_spark, awk
     assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (1, 1)
 
 
-def test_a_small_batch_never_shuffles_a_large_dimension(sliced_spark, small_tables):
-    session = session_with(sliced_spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"})
-    dimension = copy_of_dimension(session, small_tables)
-    last_rows = read_table(session, small_tables, "user_log").where("ts_db > '2026-06-28 22:00:00'")
-    staged = materialize(stage_batch(last_rows, dimension.state().mark, USERS))
-    plan = final_plan(merge.close_changed(dimension.versions_of(staged), staged, USERS))
-    assert "LeftSemi" in plan
-    assert "Exchange hashpartitioning" not in plan
+def test_a_small_batch_meets_only_a_few_rows_even_of_a_long_history(sliced_spark, small_tables):
+    dimension = copy_of_dimension(sliced_spark, small_tables)
+    versions, state = dimension.read(), dimension.state()
+    last_day = read_table(sliced_spark, small_tables, "user_log").where("ts_db > '2026-06-28'")
+    staged = materialize(stage_batch(last_day, state.mark, USERS))
+    at_stake = dimension.versions_of(staged)
+
+    def longest_history(rows):
+        histories = rows.join(staged, "user_id", "left_semi").groupBy("user_id").count()
+        return max(row["count"] for row in histories.collect())
+
+    assert longest_history(at_stake) < 10 and longest_history(versions) > 100
+    expected = bag(merge.plan_merge(versions, staged, USERS, state.last_id))
+    assert bag(merge.plan_merge(at_stake, staged, USERS, state.last_id)) == expected
