@@ -30,15 +30,16 @@ def total_amount() -> Column:
 def key_actions(actions: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each action once, with the version that was valid when it happened and a ``status``."""
     changes = takeovers(dimension, USERS.key, ["id", *USERS.tracked])
-    keyed = attach_versions(actions.distinct(), changes, USERS.key, "occurred_at")
-    known = dimension.select("user_id", F.lit(True).alias("known")).distinct()
+    # An empty takeover at the beginning of time marks each known user, which saves a second join.
+    marked = changes.unionByName(dimension.select("user_id").distinct(), allowMissingColumns=True)
+    keyed = attach_versions(actions.distinct(), marked, USERS.key, "occurred_at")
     status = (
         F.when(~filled("user_id", "occurred_at"), "unusable")
-        .when(F.isnull("known"), "unknown_user")
+        .when(~F.col("key_seen"), "unknown_user")
         .when(F.isnull("version"), "uncovered")
         .otherwise("matched")
     )
-    return lookup(keyed, known, USERS.key).select(
+    return keyed.select(
         *actions.columns,
         F.col("version.id").alias("version_id"),
         *(f"version.{name}" for name in USERS.tracked),

@@ -20,13 +20,15 @@ from dimhistory.jobs import backfill, ingest, loader, maintenance
 from dimhistory.session import build_session
 from dimhistory.sources.change_log import ChangeLog
 from dimhistory.sources.csv_files import export_csv
-from dimhistory.sources.database import Database, DatabaseDimension, DatabaseLog
+from dimhistory.sources.database import Database
+from dimhistory.sources.database_tables import DatabaseDimension, DatabaseLog
 from dimhistory.sources.dimension import Dimension
 from dimhistory.sources.store import Store
 from dimhistory.spec import DimensionSpec
 from dimhistory.streaming.deliveries import read_landing
 from dimhistory.streaming.ingest import start_ingest
 from dimhistory.streaming.loader import POLL_SECONDS, follow, start_loader
+from dimhistory.versioning.schedule import schedule_of
 
 PASSWORD_VARIABLE = "DIMHISTORY_DB_PASSWORD"
 
@@ -71,6 +73,11 @@ def _existing_log(spark: SparkSession, given: Namespace) -> ChangeLog:
     return log
 
 
+def _database_log(spark: SparkSession, given: Namespace) -> DatabaseLog:
+    database = Database(spark, given.url, given.user, os.environ.get(PASSWORD_VARIABLE))
+    return DatabaseLog(database, given.log_table, users.USERS, users.BARE_LOG_SCHEMA)
+
+
 def _dimension(spark: SparkSession, given: Namespace) -> Dimension:
     return Dimension(spark, given.dimension, users.USERS)
 
@@ -138,8 +145,10 @@ def apply_edits(spark: SparkSession, given: Namespace) -> None:
 
 
 def generate(spark: SparkSession, given: Namespace) -> None:
-    """Append invented users to a log, and a tenth as many updates of its rows."""
-    log = _log(spark, given)
+    """Append invented users, and a tenth as many updates, to a --log or to a database at --url."""
+    if bool(given.log) == bool(given.url):
+        raise SystemExit("give either --log or --url")
+    log = _log(spark, given) if given.log else _database_log(spark, given)
     ingest.add_invented_users(log, given.users, given.seed, given.clock)
     # A seed of its own for each call, or the same rows would be updated every time.
     seed = given.seed + log.last_id
@@ -163,7 +172,7 @@ def load_files(spark: SparkSession, given: Namespace) -> None:
     if not given.polls:
         loader.run_cycle(log, dimension)
         return
-    schedule = loader.schedule_of(_read(spark, given.polls, users.POLLS_SCHEMA))
+    schedule = schedule_of(_read(spark, given.polls, users.POLLS_SCHEMA))
     with _stop_requests() as stop:
         loader.run_polls(log, dimension, schedule, should_stop=stop.is_set)
 
@@ -183,9 +192,10 @@ def load_live(spark: SparkSession, given: Namespace) -> None:
 
 def load_database(spark: SparkSession, given: Namespace) -> None:
     """Run a cycle on the log and dimension tables of a database."""
-    database = Database(spark, given.url, given.user, os.environ.get(PASSWORD_VARIABLE))
-    log = DatabaseLog(database, given.log_table, users.USERS, users.BARE_LOG_SCHEMA)
-    target = DatabaseDimension(database, given.dimension_table, users.USERS, users.DIMENSION_SCHEMA)
+    log = _database_log(spark, given)
+    target = DatabaseDimension(
+        log.database, given.dimension_table, users.USERS, users.DIMENSION_SCHEMA
+    )
     with _stop_requests() as stop:
         loader.load_database(log, target)
         while given.every and not stop.wait(given.every):
@@ -260,7 +270,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[list[str], list
     ingest_json: (["source", "log"], ["clock"]),
     ingest_stream: (["source", "log"], ["every"]),
     apply_edits: (["source", "log"], []),
-    generate: (["log"], ["users", "seed", "clock"]),
+    generate: ([], ["log", "url", "user", "log_table", "users", "seed", "clock"]),
     load: (["log", "dimension"], []),
     load_files: (["source", "dimension"], ["polls", "sequence", *_ROLES]),
     load_stream: (["source", "dimension"], ["every"]),

@@ -23,7 +23,7 @@ from dimhistory.workspace import materialize, scratch_scope
 
 def compact_log(log: ChangeLog, mark: datetime) -> DataFrame:
     """Archive the rows that no load needs any more. Returns the others, marked if ``pending``."""
-    with scratch_scope(log.store.spark), log.store.transaction():
+    with scratch_scope(log.spark), log.store.transaction():
         rows = log.read()
         last_loaded = materialize(retention.last_loaded_ids(rows, mark, log.spec))
         kept, archived = retention.split_log(rows, last_loaded, mark, log.spec)

@@ -33,7 +33,7 @@ class BloomFilter:
         keys = frame.select(*key).where(filled(*key))
         sketch = F.hll_sketch_agg(F.xxhash64(*key))
         block_count = keys.agg(F.hll_sketch_estimate(sketch)).first()[0] // KEYS_PER_BLOCK + 1
-        blocks = keys.groupBy(_block(key, block_count).alias("block")).agg(
+        blocks = keys.groupBy(_block(key, block_count).alias("_block")).agg(
             *(F.bit_or(bits).alias(word) for word, bits in _bits(key).items())
         )
         return cls(tuple(key), blocks, block_count)
@@ -45,11 +45,11 @@ class BloomFilter:
     def probe(self, frame: DataFrame, name: str) -> DataFrame:
         """Add the boolean column ``name``, which is false only for keys that were never added."""
         blocks = F.broadcast(self.blocks) if self.can_be_broadcast else self.blocks
-        probes = frame.withColumn("block", _block(self.key, self.block_count))
+        probes = frame.withColumn("_block", _block(self.key, self.block_count))
         present = all_of(
             F.col(word).bitwiseAND(bits) == bits for word, bits in _bits(self.key).items()
         )
-        return probes.join(blocks, "block", "left").select(
+        return probes.join(blocks, "_block", "left").select(
             *frame.columns, is_true(present).alias(name)
         )
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from dimhistory.operators import keyed
 from dimhistory.plans.common import log_dimension_and_mark, new_dimension, new_store
-from dimhistory.sources.database import DatabaseDimension, embedded_database
+from dimhistory.sources.database import embedded_database
+from dimhistory.sources.database_tables import DatabaseDimension
 from dimhistory.sources.tables import read_table, read_tables
 from dimhistory.spec import FLOOR
 from dimhistory.users import DIMENSION_SCHEMA, IMAGE, TRACKED, USERS
@@ -132,5 +133,5 @@ def jdbc_source_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension as read back after it was written to a table of an embedded database."""
     with embedded_database(spark) as database:
         table = DatabaseDimension(database, "user_dim", USERS, DIMENSION_SCHEMA)
-        table.append_numbered(read_table(spark, data_dir, "user_dim"))
+        table.insert(read_table(spark, data_dir, "user_dim"))
         return materialize(table.read())

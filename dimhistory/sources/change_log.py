@@ -12,6 +12,7 @@ from dimhistory.operators.numbering import number_rows
 from dimhistory.sources.store import Segment, Store
 from dimhistory.spec import DimensionSpec
 from dimhistory.versioning.staging import incremental_filter
+from dimhistory.workspace import scratch_scope
 
 _TABLE = "log"
 
@@ -24,6 +25,7 @@ class ChangeLog:
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: DimensionSpec, schema: str):
+        self.spark = spark
         self.store = Store(spark, root)
         self.spec = spec
         self.schema = StructType.fromDDL(schema)
@@ -60,25 +62,29 @@ class ChangeLog:
 
         Returns the rows as stored, including any columns that are not part of the log.
         """
-        with self.store.transaction():
-            return self.append_numbered(number_rows(rows, "id", order, self.last_id + 1))
+        with scratch_scope(self.spark), self.store.transaction():
+            return self._write(number_rows(rows, "id", order, self.last_id + 1))
 
     def append_numbered(self, rows: DataFrame) -> DataFrame:
         """Like ``append``, for rows whose ids are already unique and above ``last_id``."""
-        checks = null_counts(self.spec.required)
         with self.store.transaction():
-            if not self.exists():
-                self.store.create(_TABLE, self.schema)
-            segment = self.store.append(_TABLE, rows, **self._figures(), **checks)
-            raise_if_broken({rule: segment.figures[rule] for rule in checks})
-            self._count_on_from(segment.figures["last_id"])
-        return self.store.read_segments([segment], rows.schema)
+            return self._write(rows, id_used=F.count_if(F.col("id") <= self.last_id))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Keep only the given rows of the log, and return them as stored."""
         with self.store.transaction():
             self.store.create(_TABLE, self.schema)
-            return self.append_numbered(rows)
+            return self._write(rows)
+
+    def _write(self, rows: DataFrame, **checks: Column) -> DataFrame:
+        """Add a segment within a transaction, which fails if any rows break a rule."""
+        checks |= null_counts(self.spec.required)
+        if not self.exists():
+            self.store.create(_TABLE, self.schema)
+        segment = self.store.extend(_TABLE, rows, **self._figures(), **checks)
+        raise_if_broken({rule: segment.figures[rule] for rule in checks})
+        self._count_on_from(segment.figures["last_id"])
+        return self.store.read_segments([segment], rows.schema)
 
     def _figures(self) -> dict[str, Column]:
         return {"last_id": F.max("id"), "newest": F.max(self.spec.sequence).cast("string")}

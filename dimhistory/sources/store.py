@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 
 from dimhistory.files import Folder
 
+# A table that grows by small writes merges this many segments of one tier into one of the next.
+SEGMENTS_PER_TIER = 16
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -28,6 +31,7 @@ class Segment:
     path: str
     partition_by: str | None = None
     adopted: bool = False
+    tier: int = 0
     figures: dict[str, Any] = field(default_factory=dict)
 
 
@@ -183,6 +187,19 @@ class Store:
             self._add(name, segment)
             return segment
 
+    def extend(self, name: str, frame: DataFrame, **figures: Column) -> Segment:
+        """``append`` for a table that is appended to for ever, keeping its segments few."""
+        with self.transaction():
+            while len(run := self.segments(name)[-SEGMENTS_PER_TIER:]) == SEGMENTS_PER_TIER:
+                if any(part.adopted or part.tier != run[-1].tier for part in run):
+                    break
+                entries = self._draft["tables"][name]["segments"]
+                del entries[-SEGMENTS_PER_TIER:]
+                merged = self.read_segments(run, self.schema(name)).hint("rebalance")
+                self.append(name, merged, **figures)
+                entries[-1]["tier"] = run[-1].tier + 1
+            return self.append(name, frame, **figures)
+
     def replace(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make a frame the whole content of a table, and return the table."""
         with self.transaction():

@@ -35,8 +35,10 @@ class DimensionSpec:
             raise ValueError("a dimension needs at least one key column and one tracked column")
         if len(set(self.payload)) != len(self.payload):
             raise ValueError(f"a column may have only one role: {self.payload}")
-        if reserved := set(self.payload) & set(VERSION_COLUMNS):
-            raise ValueError(f"these names are reserved for version columns: {sorted(reserved)}")
+        if reserved := set(self.payload) & {*VERSION_COLUMNS, "action"}:
+            raise ValueError(f"the loader uses these column names itself: {sorted(reserved)}")
+        if odd := [name for name in self.payload if not name.isidentifier() or name[0] == "_"]:
+            raise ValueError(f"column names must be plain words that start with a letter: {odd}")
         if unknown := set(self.required) - set(self.payload):
             raise ValueError(f"required columns must have a role: {sorted(unknown)}")
 

@@ -108,7 +108,7 @@ def start_flagging(
         return lookup_few(rows, wanted, ["user_id", "slot"], "left_semi")
 
     def match(delivery: DataFrame) -> None:
-        delivered = store.read_segments([store.append(_SEEN_EVENTS, delivery)], delivery.schema)
+        delivered = store.read_segments([store.extend(_SEEN_EVENTS, delivery)], delivery.schema)
         seen = store.read(_SEEN_EVENTS)
         seen_actions = seen.where(filled("action_id")).select(*actions.columns, "slot")
         seen_rewrites = seen.where(filled("log_id")).select(*rewrites.columns, "slot")

@@ -60,7 +60,7 @@ def start_dropping_retries(
 ) -> StreamingQuery:
     """Keep ``CLEAN_LOG``: the log's payload without the repeats that retried inserts leave."""
     fresh = first_occurrences(log.select(*spec.payload_in(log.columns)))
-    return deliveries.start(fresh, store, lambda rows: store.append(CLEAN_LOG, rows), every)
+    return deliveries.start(fresh, store, lambda rows: store.extend(CLEAN_LOG, rows), every)
 
 
 def start_window_totals(log: DataFrame, store: Store, every: int | None = None) -> StreamingQuery:

@@ -68,25 +68,25 @@ def start_change_feed(
     rank = F.struct(*spec.order, *spec.tracked)
 
     def emit(delivery: DataFrame) -> None:
-        rows = delivery.withColumn("delivered", F.lit(True))
+        rows = delivery.withColumn("_delivered", F.lit(True))
         if newest.exists():
             keys = delivery.select(*spec.key).distinct()
             held = newest.read(lambda stored: lookup_few(stored, keys, spec.key, "left_semi"))
-            leaders = held.withColumn("delivered", F.lit(False))
+            leaders = held.withColumn("_delivered", F.lit(False))
             rows = materialize_if_large(rows.unionByName(leaders))
-        ranked = annotate(rows, spec.key, ["delivered", arrival, "id"], old=MaxBefore(rank))
-        is_first = F.isnull("old")
-        is_event = is_first | ((rank > F.col("old")) & differs_from("old", spec.tracked))
-        events = ranked.where(F.col("delivered") & is_event).select(
+        ranked = annotate(rows, spec.key, ["_delivered", arrival, "id"], _old=MaxBefore(rank))
+        is_first = F.isnull("_old")
+        is_event = is_first | ((rank > F.col("_old")) & differs_from("_old", spec.tracked))
+        events = ranked.where(F.col("_delivered") & is_event).select(
             F.col("id").alias("log_id"),
             *spec.key,
             spec.sequence,
             F.when(is_first, "insert").otherwise("update").alias("change"),
             *spec.tracked,
-            *(F.col(f"old.{name}").alias(f"old_{name}") for name in spec.tracked),
+            *(F.col(f"_old.{name}").alias(f"old_{name}") for name in spec.tracked),
         )
-        store.append(CHANGE_FEED, events)
-        newest.upsert(latest_per_key(rows.drop("delivered"), spec.key, spec.order))
+        store.extend(CHANGE_FEED, events)
+        newest.upsert(latest_per_key(rows.drop("_delivered"), spec.key, spec.order))
 
     needed = dict.fromkeys(("id", *spec.key, *spec.order, *spec.tracked, arrival))
     return deliveries.start(usable_rows(log, spec).select(*needed), store, emit, every)
@@ -105,8 +105,8 @@ def start_lossless_history(
     def rewrite(delivery: DataFrame) -> None:
         points, outdated = delivery, None
         if history.exists():
-            since = F.col("since")
-            earliest = materialize(delivery.groupBy(*spec.key).agg(F.min(stamp).alias("since")))
+            since = F.col("_since")
+            earliest = materialize(delivery.groupBy(*spec.key).agg(F.min(stamp).alias("_since")))
             reached = _within(earliest, spec.key, end_or_forever("actual_to") >= since)
             outdated = materialize(history.read(reached))
             later_rows = _within(earliest, spec.key, stamp >= since)(store.read(_SEEN_ROWS))
@@ -115,7 +115,7 @@ def start_lossless_history(
             opening_rows = outdated.select(*delivery.columns)
             points = materialize(delivery.union(later_rows).union(opening_rows))
         history.upsert(log_versions(points, spec), removed=outdated, may_exist=False)
-        store.append(_SEEN_ROWS, delivery)
+        store.extend(_SEEN_ROWS, delivery)
 
     needed = dict.fromkeys(("id", *spec.payload_in(log.columns), *spec.tie_break))
     return deliveries.start(usable_rows(log, spec).select(*needed), store, rewrite, every)
@@ -134,8 +134,8 @@ def start_bursts(log: DataFrame, store: Store, every: int | None = None) -> Stre
     def fuse(delivery: DataFrame) -> None:
         pieces, outdated, outdated_runs = delivery, None, None
         if shares.exists():
-            earliest = delivery.groupBy("user_id").agg(F.min("first_ts").alias("since"))
-            reached = _within(earliest, USERS.key, reach > F.col("since"))
+            earliest = delivery.groupBy("user_id").agg(F.min("first_ts").alias("_since"))
+            reached = _within(earliest, USERS.key, reach > F.col("_since"))
             outdated = materialize(shares.read(reached))
             outdated_runs = outdated.select(*runs.key).distinct()
             pieces = delivery.unionByName(outdated)

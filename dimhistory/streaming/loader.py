@@ -54,7 +54,7 @@ def follow(
                 load_pending(log, dimension)
 
     # Unlike a folder, a pattern need not exist, so the loader can start before the first append.
-    commits = log.store.spark.readStream.text(f"{log.store.commits_path}/*.json")
+    commits = log.spark.readStream.text(f"{log.store.commits_path}/*.json")
     writer = commits.writeStream.foreachBatch(on_commits).option(
         "checkpointLocation", f"{dimension.store.folder.root}/timer"
     )

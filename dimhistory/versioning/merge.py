@@ -46,6 +46,8 @@ def open_versions(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 def dimension_schema(log: DataFrame, spec: DimensionSpec) -> StructType:
     """The columns of the dimension that a log is loaded into."""
+    if dict(log.dtypes).get(spec.sequence) != "timestamp_ntz":
+        raise TypeError(f"the log needs {spec.sequence} as a timestamp_ntz column")
     images = log.select(F.lit(None).cast("bigint").alias("id"), *spec.payload_in(log.columns))
     return open_versions(images, spec).schema
 

@@ -87,10 +87,14 @@ def takeovers(dimension: DataFrame, key: Sequence[str], columns: Sequence[str])
 
 
 def attach_versions(facts: DataFrame, changes: DataFrame, key: Sequence[str], at: str) -> DataFrame:
-    """Add ``version``: the winner at each fact's instant ``at``, given the ``takeovers``."""
+    """Add ``version``: the winner at each fact's instant ``at``, given the ``takeovers``.
+
+    ``key_seen`` is added too, and tells whether the key had any takeover by then.
+    """
     facts, changes = materialize_if_large(facts), materialize_if_large(changes)
     joined = as_of_join(facts, changes, key, at, "since", "precedence", "_takeover")
-    return joined.select(*facts.columns, "_takeover.version")
+    key_seen = F.isnotnull("_takeover").alias("key_seen")
+    return joined.select(*facts.columns, "_takeover.version", key_seen)
 
 
 def fuse_versions(dimension: DataFrame, group: Sequence[str]) -> DataFrame:

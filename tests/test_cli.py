@@ -10,6 +10,7 @@ from dimhistory.jobs.ingest import user_log
 from dimhistory.plans import loads_sql, reports_sql
 from dimhistory.plans.loads import EVENT_STATES
 from dimhistory.sources.csv_files import read_csv
+from dimhistory.sources.database import embedded_database
 from dimhistory.sources.tables import table_path
 from dimhistory.users import DIMENSION_SCHEMA
 from tests.support import assert_matches_sql, bag, image, log_of, outline
@@ -45,6 +46,16 @@ def test_generated_traffic_is_loaded_and_exported(spark, run, log, dimension, tm
     assert bag(read_csv(spark, f"{tmp_path}/csv", DIMENSION_SCHEMA)) == bag(dimension.read())
 
 
+def test_both_jobs_run_against_a_database(spark, run):
+    with embedded_database(spark) as database:
+        for _ in range(2):
+            run(f"generate --url {database.url} --users 100")
+            run(f"load-database --url {database.url}")
+        assert database.number('SELECT COUNT(*) FROM "user_log"') == 220
+        assert database.number('SELECT COUNT(*) FROM "user_dim" WHERE "is_actual"') == 200
+        assert database.number('SELECT COUNT("actual_to") FROM "user_dim"') > 0
+
+
 def test_adopted_tables_are_ingested_into_and_loaded(run, dimension, awkward_tables):
     run("adopt-log --source {data}/user_log.parquet --log {here}/log")
     run("adopt-dimension --source {data}/user_dim.parquet --dimension {here}/dimension")

@@ -144,6 +144,12 @@ def test_a_null_name_is_refused_before_anything_is_written(spark, dimension, tmp
     assert not any(tmp_path.iterdir())
 
 
+def test_a_sequence_with_a_time_zone_is_refused(spark, dimension):
+    log = log_of(spark, [image(1, "A", 1)]).withColumn("ts_db", F.col("ts_db").cast("timestamp"))
+    with pytest.raises(TypeError, match="timestamp_ntz"):
+        run_cycle(log, dimension)
+
+
 def test_repeated_version_ids_are_refused(spark, dimension):
     with pytest.raises(ConstraintError, match="key_repeated"):
         dimension.replace(dimension_of(spark, [version(1, "A", 1), version(2, "A", 1, id=1)]))
@@ -197,7 +203,15 @@ def test_tasks_that_die_while_writing_leave_ids_and_counts_exact(either_spark, t
 
 @pytest.mark.parametrize(
     "roles",
-    [{"key": ()}, {"tracked": ()}, {"carried": ("k",)}, {"key": ("id",)}, {"required": ("x",)}],
+    [
+        {"key": ()},
+        {"tracked": ()},
+        {"carried": ("k",)},
+        {"key": ("id",)},
+        {"tracked": ("action",)},
+        {"tracked": ("a.b",)},
+        {"required": ("x",)},
+    ],
 )
 def test_contradictory_roles_are_refused(roles):
     with pytest.raises(ValueError):

@@ -39,7 +39,7 @@ def test_looking_up_few_keys_thins_the_table_before_its_shuffle(sliced_spark):
     found = lookup_few(session.range(100_000), session.range(-50, 100_000, 50), ["id"])
     assert bag(found) == bag([(no,) for no in range(0, 100_000, 50)])
     plan = final_plan(found)
-    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin [block")
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin [_block")
 
 
 @pytest.mark.parametrize("partitions", [1, 7])

@@ -97,6 +97,18 @@ def test_a_log_numbers_on_and_reads_only_segments_above_the_mark(spark, tmp_path
     assert log.read_above(minute(2)).inputFiles() == recent.inputFiles()
 
 
+def test_many_small_appends_are_merged_into_few_segments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dimhistory.sources.store.SEGMENTS_PER_TIER", 2)
+    log = user_log(spark, str(tmp_path))
+    for number in range(1, 8):
+        log.append_numbered(log_of(spark, [image(1, "A", number)], first_id=number))
+    assert [part.tier for part in log.store.segments("log")] == [2, 1, 0]
+    assert sorted(row.id for row in log.read_above(minute(2)).collect()) == [3, 4, 5, 6, 7]
+    with pytest.raises(ConstraintError, match="id_used"):
+        log.append_numbered(log_of(spark, [image(1, "A", 9)], first_id=7))
+    assert log.read().count() == 7
+
+
 def test_one_null_email_refuses_a_whole_append(spark, tmp_path):
     log = user_log(spark, str(tmp_path))
     rows = log_of(spark, [image(1, "A", 1), image(2, "A", 1, email=None)]).drop("id")
