@@ -1,5 +1,6 @@
 """Joining user actions to the versions of their users. Actions with one id are copies."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from dimhistory.functions.times import end_or_forever, instant, just_before
 from dimhistory.operators.asof import as_of_join
 from dimhistory.operators.folds import Position
 from dimhistory.operators.intervals import explode_range
-from dimhistory.operators.keyed import lookup
+from dimhistory.operators.keyed import lookup, lookup_few
 from dimhistory.operators.sizing import materialize_if_large
 from dimhistory.operators.timeline import Timeline
 from dimhistory.users import USERS
@@ -67,18 +68,22 @@ def actions_to_restate(
     actions: DataFrame, log: DataFrame, dimension: DataFrame, mark: datetime
 ) -> DataFrame:
     """The actions that happened under a version which only the next cycle will bring."""
-    staged = stage_batch(log.where(filled("user_id")), mark, USERS)
+    spec = replace(USERS, carried=())
+    staged = stage_batch(log.where(filled("user_id")), mark, spec)
     coming = materialize(
-        merge.detect_changes(dimension, staged, USERS)
+        merge.detect_changes(dimension, staged, spec)
         .where(F.col("status").isin("new", "changed"))
         .select("user_id", F.col("ts_db").alias("new_from"), F.col("email").alias("new_email"))
     )
     affected = (
-        lookup(actions.select("action_id", "user_id", "occurred_at"), coming, USERS.key, "inner")
+        lookup_few(actions.select("action_id", "user_id", "occurred_at"), coming, USERS.key)
         .where(F.col("occurred_at") >= F.col("new_from"))
         .distinct()
     )
-    versions = lookup(dimension, coming, USERS.key, "left_semi")
+    intervals = dimension.select("id", "user_id", "email", "actual_from", "actual_to")
+    # Affected actions lie above the mark, so versions that ended by then can't cover them.
+    lasting = intervals.where(end_or_forever("actual_to") > instant(mark))
+    versions = materialize_if_large(lookup_few(lasting, coming, USERS.key, "left_semi"))
     changes = takeovers(versions, USERS.key, ["id", "email"])
     return attach_versions(affected, changes, USERS.key, "occurred_at").select(
         "action_id",

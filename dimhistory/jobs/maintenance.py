@@ -98,7 +98,10 @@ def erase(
         _rewrite(store, [ARCHIVE, ROLLED_BACK, QUARANTINE], with_blanks)
         _rewrite(store, [STAGED], without_erased)
         receipts = retention.erasure_receipts(requests, key, before)
-        return store.read_segments([store.append(ERASURE_RECEIPTS, receipts)], receipts.schema)
+        if store.has(ERASURE_RECEIPTS):
+            receipts = receipts.join(store.read(ERASURE_RECEIPTS), "request_id", "left_anti")
+        store.append(ERASURE_RECEIPTS, receipts)
+    return store.read(ERASURE_RECEIPTS)
 
 
 def _rewrite(store: Store, tables: list[str], change: Callable[[DataFrame], DataFrame]) -> None:

@@ -46,6 +46,15 @@ def is_small_part(part: DataFrame, whole: DataFrame) -> bool:
     return not is_small(whole) and estimated_bytes(part) * _SMALL_PART <= estimated_bytes(whole)
 
 
+def without_idle_partitions(frame: DataFrame) -> DataFrame:
+    """A shuffled frame with at most one partition per two megabytes that it can hold.
+
+    Adaptive execution sees to that by itself, but by default not for a frame that is cached.
+    """
+    needed = estimated_bytes(frame) // 2**21 + 1
+    return frame.coalesce(needed) if needed < shuffle_partitions(frame.sparkSession) else frame
+
+
 def materialize_if_large(frame: DataFrame) -> DataFrame:
     """Store a derived frame that is about to be read several times, unless it is small."""
     return frame if is_small(frame) else materialize(frame)

@@ -1,5 +1,6 @@
 """The settings and working copies that the ready-made queries share."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from dimhistory.sources.tables import read_tables, table_path
 from dimhistory.spec import DimensionSpec
 from dimhistory.users import DIMENSION_SCHEMA, USERS
 from dimhistory.versioning.staging import high_water_mark
-from dimhistory.workspace import new_folder
+from dimhistory.workspace import new_folder, scratch_scope
 
 # A fixed clock and seed make the results repeatable.
 CLOCK = datetime(2026, 6, 30)
@@ -23,6 +24,12 @@ def new_store(spark: SparkSession, label: str) -> Store:
     return Store(spark, new_folder(spark, label))
 
 
+def stored(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Commit what ``build`` returns to a new store, and remove the working tables behind it."""
+    with scratch_scope(spark):
+        return new_store(spark, name).replace(name, build())
+
+
 def new_log(spark: SparkSession) -> ChangeLog:
     return user_log(spark, new_folder(spark, "log"))
 

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dimhistory.analysis import facts
-from dimhistory.plans.common import copy_of_dimension, log_dimension_and_mark, new_store
+from dimhistory.plans.common import copy_of_dimension, log_dimension_and_mark, stored
 from dimhistory.sources.side_tables import PLACEHOLDERS
 from dimhistory.sources.tables import read_table, read_tables
 
 
 def action_version_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored fact table in which each action has the id and values of its user's version."""
-    keyed = facts.key_actions(*read_tables(spark, data_dir, "user_actions", "user_dim"))
-    return new_store(spark, "facts").replace("keyed_actions", keyed)
+    actions, dimension = read_tables(spark, data_dir, "user_actions", "user_dim")
+    return stored(spark, "keyed_actions", lambda: facts.key_actions(actions, dimension))
 
 
 def actions_by_domain_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:

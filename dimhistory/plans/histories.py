@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dimhistory.jobs import backfill, maintenance
-from dimhistory.plans.common import copy_of_dimension, new_dimension, new_store
+from dimhistory.plans.common import copy_of_dimension, new_dimension, new_store, stored
 from dimhistory.sources.keyed_table import KeyedTable
 from dimhistory.sources.tables import read_table, read_tables
 from dimhistory.users import IMAGE, USERS
@@ -65,8 +65,8 @@ def current_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_retrack_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrower history that tracking only the email would have given."""
     versions = read_table(spark, data_dir, "user_dim").dropna(subset="user_id")
-    periods = validity.fuse_versions(versions, ["user_id", "email"])
-    return new_store(spark, "emails").replace("email_history", periods)
+    group = ["user_id", "email"]
+    return stored(spark, "email_history", lambda: validity.fuse_versions(versions, group))
 
 
 def bitemporal_history(spark: SparkSession, data_dir: str) -> DataFrame:

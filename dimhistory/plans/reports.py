@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.analysis import changes, churn
-from dimhistory.plans.common import new_store
+from dimhistory.plans.common import stored
 from dimhistory.sources.tables import read_table
 from dimhistory.users import USERS
 from dimhistory.versioning.validity import versions_at
@@ -19,11 +19,11 @@ def users_as_of(
     spark: SparkSession, data_dir: str, moments: Sequence[datetime] = REPORTING_DATES
 ) -> DataFrame:
     """Every user as they were at each of the moments."""
-    versions = versions_at(read_table(spark, data_dir, "user_dim"), USERS.key, moments)
-    version_id = F.col("id").alias("version_id")
-    return versions.select(
-        "as_of", "user_id", version_id, "first_name", "last_name", "birthday", "email"
-    )
+    values = ("first_name", "last_name", "birthday", "email")
+    dimension = read_table(spark, data_dir, "user_dim")
+    versions = dimension.select("id", "user_id", *values, "actual_from", "actual_to")
+    winners = versions_at(versions, USERS.key, moments)
+    return winners.select("as_of", "user_id", F.col("id").alias("version_id"), *values)
 
 
 def dimension_diff(
@@ -38,8 +38,8 @@ def dimension_diff(
 
 def current_with_previous_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of the current users, with each tracked field's previous value beside it."""
-    users = changes.current_with_previous(read_table(spark, data_dir, "user_dim"))
-    return new_store(spark, "previous").replace("current_with_previous", users)
+    dimension = read_table(spark, data_dir, "user_dim")
+    return stored(spark, "current_with_previous", lambda: changes.current_with_previous(dimension))
 
 
 def field_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

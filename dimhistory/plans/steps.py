@@ -1,17 +1,19 @@
 """The steps of a cycle one at a time, for seeing what the next cycle will do and why."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.operators import keyed
-from dimhistory.plans.common import log_dimension_and_mark, new_dimension, new_store
+from dimhistory.plans.common import log_dimension_and_mark, new_dimension, new_store, stored
 from dimhistory.sources.database import embedded_database
 from dimhistory.sources.database_tables import DatabaseDimension
+from dimhistory.sources.side_tables import STAGED
 from dimhistory.sources.tables import read_table, read_tables
 from dimhistory.spec import FLOOR
-from dimhistory.users import DIMENSION_SCHEMA, IMAGE, TRACKED, USERS
+from dimhistory.users import DIMENSION_SCHEMA, IMAGE, USERS
 from dimhistory.versioning import merge, staging
 from dimhistory.versioning.schedule import arrived_by
 from dimhistory.workspace import materialize
@@ -46,9 +48,9 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored staging table of the next cycle, also published as the view ``staged_users``."""
     _, staged = _dimension_and_staged(spark, data_dir)
-    stored = new_store(spark, "staging").replace("staged", staged)
-    stored.createOrReplaceTempView("staged_users")
-    return stored
+    table = new_store(spark, "staging").replace(STAGED, staged)
+    table.createOrReplaceTempView("staged_users")
+    return table
 
 
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +65,10 @@ def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each staged user, whether they are new, changed or unchanged, and in which fields."""
-    verdicts = merge.detect_changes(*_dimension_and_staged(spark, data_dir), USERS, ["birthday"])
-    flags = [f"{name}_differs" for name in (*TRACKED, "birthday")]
+    log, dimension, mark = log_dimension_and_mark(spark, data_dir)
+    spec = replace(USERS, carried=("birthday",))
+    verdicts = merge.detect_changes(dimension, staging.stage_batch(log, mark, spec), spec)
+    flags = [f"{name}_differs" for name in (*spec.tracked, *spec.carried)]
     return verdicts.select("user_id", "ts_db", "status", *flags)
 
 
@@ -97,8 +101,8 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_changeset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored closes and inserts of the next cycle. The dimension is left as it is."""
-    changes = merge.plan_cycle(*read_tables(spark, data_dir, "user_log", "user_dim"), USERS)
-    return new_store(spark, "changes").replace("change_set", changes)
+    log, dimension = read_tables(spark, data_dir, "user_log", "user_dim")
+    return stored(spark, "change_set", lambda: merge.plan_cycle(log, dimension, USERS))
 
 
 def scd2_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +128,9 @@ def scd2_run_batch(
 
 def write_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension as read back after it was checked and stored in one commit."""
-    stored = new_dimension(spark)
-    stored.replace(read_table(spark, data_dir, "user_dim"))
-    return stored.read()
+    dimension = new_dimension(spark)
+    dimension.replace(read_table(spark, data_dir, "user_dim"))
+    return dimension.read()
 
 
 def jdbc_source_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,20 +116,18 @@ def new_keys(dimension: DataFrame, staged: DataFrame, spec: DimensionSpec) -> Da
     return open_versions(first.drop("action"), spec)
 
 
-def detect_changes(
-    dimension: DataFrame, staged: DataFrame, spec: DimensionSpec, watched: Sequence[str] = ()
-) -> DataFrame:
+def detect_changes(dimension: DataFrame, staged: DataFrame, spec: DimensionSpec) -> DataFrame:
     """A dry run: each staged row with its ``status`` and a ``<column>_differs`` flag per column.
 
-    The status is ``new``, ``no_current``, ``changed`` or ``unchanged``. ``watched`` names carried
-    columns that get a flag too, though they don't make a row changed.
+    The status is ``new``, ``no_current``, ``changed`` or ``unchanged``. Carried columns get a flag
+    too, though they don't make a row changed.
     """
     flags = {
         f"{name}_differs": is_true("is_actual") & differs_from("_staged", [name])
-        for name in (*spec.tracked, *watched)
+        for name in (*spec.tracked, *spec.carried)
     }
     known = (
-        _with_staged(dimension, staged, spec, watched)
+        _with_staged(dimension, staged, spec, also=spec.carried)
         .groupBy(*spec.key)
         .agg(
             F.bool_or(is_true("is_actual")).alias("_has_current"),

@@ -42,6 +42,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path for working data, which lasts as long as the enclosing ``scratch_scope``."""
+    scope = _scope.get()
+    return f"{scope.root}/{uuid.uuid4().hex}" if scope else new_folder(spark, "step")
+
+
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute a frame once and return it as a table, cutting its lineage.
 
@@ -49,8 +55,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     whose own session has adaptive execution turned off.
     """
     spark = spark or frame.sparkSession
-    scope = _scope.get()
-    path = f"{scope.root}/{uuid.uuid4().hex}" if scope else new_folder(spark, "step")
+    path = scratch_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -152,6 +152,7 @@ def test_erasure_reaches_side_tables_and_gives_receipts(spark, awkward_tables, l
     assert receipts[0] == receipts[1] != (0, 0)
     assert (receipts[2], receipts[3], receipts[4]) == (tuple(held), (0, 0), (0, 0))
     assert dimension.state() == state
+    assert bag(maintenance.erase(requests, log, dimension, ERASED_VALUES)) == bag(written)
 
     run_cycle(log.read(), dimension)
     assert log.read().union(log.store.read(side_tables.ARCHIVE)).where(theirs).isEmpty()
