@@ -81,7 +81,7 @@ def _with_front(rows: DataFrame, group: str) -> DataFrame:
 def loss_by_poll_interval(log: DataFrame, intervals: Sequence[int]) -> DataFrame:
     """For each interval in seconds, the rows that polls would stage and the versions they lose.
 
-    All intervals are judged in the same pass over each user's rows.
+    All intervals are measured in the same pass over each user's rows.
     """
     rows = usable_rows(log, USERS).withColumn("at", epoch_micros("ts_db"))
     timeline = Timeline(rows, USERS.key, ["at", "id"])

@@ -17,6 +17,7 @@ def instant(moment: datetime) -> Column:
 
 
 def seconds(count: int) -> Column:
+    """An interval literal."""
     return F.expr(f"INTERVAL '{count:d}' SECOND")
 
 
@@ -35,10 +36,12 @@ def end_of_time() -> Column:
 
 
 def end_or_forever(end: Column | str) -> Column:
+    """An end with null replaced by ``end_of_time``."""
     return F.coalesce(end, end_of_time())
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in microseconds."""
     return F.call_function("div", column(end) - column(start), _microsecond())
 
 

@@ -1,4 +1,4 @@
-"""Learning from manual verdicts whether two accounts are the same person.
+"""Learning from manual labels whether two accounts are the same person.
 
 An account is the set of *clues* in all images that it ever had, and a pair is described by the
 kinds of clue that both share. Sharing is an equi-join, so no image of one account is ever compared
@@ -94,9 +94,9 @@ def pair_features(pairs: DataFrame, images: DataFrame) -> DataFrame:
 def score_pairs(
     pairs: DataFrame, images: DataFrame, test_from: datetime, store: Store
 ) -> DataFrame:
-    """Learn from the verdicts before ``test_from``, store the model and score every pair with it.
+    """Learn from the labels before ``test_from``, store the model and score every pair with it.
 
-    Later verdicts serve only to report the model's quality.
+    Later labels serve only to report the model's quality.
     """
     split = (
         F.when(~filled("same_person", "reviewed_at"), "unlabelled")

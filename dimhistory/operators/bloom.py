@@ -23,6 +23,8 @@ _WORDS = ("word_0", "word_1", "word_2", "word_3")
 
 @dataclass(frozen=True)
 class BloomFilter:
+    """The blocks that hold any bit, out of ``block_count``, for the columns ``key``."""
+
     key: tuple[str, ...]
     blocks: DataFrame
     block_count: int

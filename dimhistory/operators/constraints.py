@@ -20,6 +20,7 @@ def null_counts(required: Sequence[str]) -> dict[str, Column]:
 
 
 def raise_if_broken(violations: dict[str, int]) -> None:
+    """Raise ``ConstraintError`` if any rule has violations."""
     if broken := {rule: count for rule, count in violations.items() if count}:
         raise ConstraintError(broken)
 

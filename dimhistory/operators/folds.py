@@ -35,6 +35,8 @@ def _before(rows: WindowSpec) -> WindowSpec:
 
 
 class Fold(ABC):
+    """A function of ``value`` over the ordered rows of a key, with one answer per row."""
+
     def __init__(self, value: Column | str):
         self.value = column(value)
 

@@ -15,6 +15,7 @@ _SMALL_PART = 8
 
 
 def slice_rows(spark: SparkSession) -> int:
+    """The least number of rows in a slice of a hot key."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
@@ -24,6 +25,7 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """How many ways a shuffle is split, counting at least one for each core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
 

@@ -51,5 +51,6 @@ def copy_of_dimension(spark: SparkSession, data_dir: str) -> Dimension:
 def log_dimension_and_mark(
     spark: SparkSession, data_dir: str
 ) -> tuple[DataFrame, DataFrame, datetime]:
+    """``user_log``, ``user_dim`` and the mark of the latter."""
     log, dimension = read_tables(spark, data_dir, "user_log", "user_dim")
     return log, dimension, high_water_mark(dimension, USERS)

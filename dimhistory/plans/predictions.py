@@ -1,4 +1,4 @@
-"""Scores and forecasts from learned models. They are judged on held-out rows."""
+"""Scores and forecasts from learned models. They are rated on held-out rows."""
 
 from datetime import datetime, timedelta
 

@@ -67,9 +67,9 @@ def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each staged user, whether they are new, changed or unchanged, and in which fields."""
     log, dimension, mark = log_dimension_and_mark(spark, data_dir)
     spec = replace(USERS, carried=("birthday",))
-    verdicts = merge.detect_changes(dimension, staging.stage_batch(log, mark, spec), spec)
+    compared = merge.detect_changes(dimension, staging.stage_batch(log, mark, spec), spec)
     flags = [f"{name}_differs" for name in (*spec.tracked, *spec.carried)]
-    return verdicts.select("user_id", "ts_db", "status", *flags)
+    return compared.select("user_id", "ts_db", "status", *flags)
 
 
 def open_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables in ``SCHEMAS``. No file is opened to infer its columns."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

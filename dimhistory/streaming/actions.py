@@ -31,10 +31,12 @@ def _totals(store: Store) -> KeyedTable:
 
 
 def read_version_totals(store: Store) -> DataFrame:
+    """One row per ``version_id`` with actions, as of the last delivery."""
     return _totals(store).read().select("version.*", "*").drop("version")
 
 
 def flagged_actions(store: Store) -> KeyedTable:
+    """The flagged actions, each with the last rewrite of its account before it."""
     return KeyedTable(store, "flagged_actions", ["action_id"])
 
 

@@ -21,10 +21,12 @@ CLEAN_LOG = "clean_log"
 
 
 def newest_images(store: Store, spec: DimensionSpec) -> KeyedTable:
+    """The table that ``start_newest_images`` keeps."""
     return KeyedTable(store, "newest_images", spec.key)
 
 
 def window_totals(store: Store) -> KeyedTable:
+    """The table that ``start_window_totals`` keeps."""
     return KeyedTable(store, "window_totals", ["window_start"])
 
 

@@ -44,6 +44,7 @@ def _runs(store: Store) -> KeyedTable:
 
 
 def read_bursts(store: Store) -> DataFrame:
+    """The runs with enough rows to be a burst, including those that may still grow."""
     return _runs(store).read().where(F.col("log_rows") >= BURST_MIN_ROWS)
 
 

@@ -14,6 +14,7 @@ from dimhistory.versioning.staging import usable_rows
 
 
 def loaded_after(moment: datetime, spec: DimensionSpec) -> Column:
+    """True for the versions that a rollback to ``moment`` removes."""
     return is_true(F.col(spec.sequence) > instant(moment))
 
 

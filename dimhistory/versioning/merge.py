@@ -53,6 +53,7 @@ def dimension_schema(log: DataFrame, spec: DimensionSpec) -> StructType:
 
 
 def close_versions(versions: DataFrame, at: Column) -> DataFrame:
+    """End versions at an instant. Nothing else about them changes."""
     return versions.withColumns({"actual_to": at, "is_actual": F.lit(False)})
 
 
@@ -184,6 +185,7 @@ def number_inserts(versions: DataFrame, spec: DimensionSpec, last_id: int) -> Da
 
 
 def change_set(closes: DataFrame, inserts: DataFrame) -> DataFrame:
+    """Put closed versions together with inserts that already have their action and id."""
     # Closes are strewn over the whole dimension, and would be stored as one tiny file per task.
     return inserts.unionByName(closes.withColumn("action", F.lit(CLOSE)).hint("rebalance"))
 

@@ -35,6 +35,7 @@ def is_usable(spec: DimensionSpec, above: datetime = FLOOR) -> Column:
 
 
 def usable_rows(log: DataFrame, spec: DimensionSpec, above: datetime = FLOOR) -> DataFrame:
+    """The rows for which ``is_usable`` holds."""
     return log.where(is_usable(spec, above))
 
 

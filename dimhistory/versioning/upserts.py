@@ -11,7 +11,7 @@ from dimhistory.versioning.staging import stage_batch
 def plan_upserts(log: DataFrame, target: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The log images that are newer than their key's row in ``target``, with their ``outcome``.
 
-    The outcome is ``inserted`` or ``updated``. Freshness is judged per key rather than against one
+    The outcome is ``inserted`` or ``updated``. Freshness counts per key rather than against one
     mark, so a late row of a quiet key is not lost.
     """
     key = list(spec.key)

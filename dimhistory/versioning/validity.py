@@ -31,6 +31,7 @@ def has_duration() -> Column:
 
 
 def covers(moment: Column) -> Column:
+    """True for versions that are valid at a moment."""
     return (F.col("actual_from") <= moment) & (moment < end_or_forever("actual_to"))
 
 

@@ -78,9 +78,9 @@ def test_the_screen_passes_every_known_user_and_few_others(spark, data_dir):
     )
     found = sorted(estimates.approx_known_key_screen(spark, data_dir).collect())
     assert [row[:2] for row in found] == [row[:2] for row in pending]
-    verdicts = [(known, row.maybe_known) for row, (*_, known) in zip(found, pending)]
-    assert (True, False) not in verdicts
-    assert verdicts.count((False, True)) <= 0.02 * verdicts.count((False, False)) + 5
+    answers = [(known, row.maybe_known) for row, (*_, known) in zip(found, pending)]
+    assert (True, False) not in answers
+    assert answers.count((False, True)) <= 0.02 * answers.count((False, False)) + 5
 
 
 def test_the_stored_filter_takes_under_four_bytes_per_user(spark, data_dir):

@@ -33,7 +33,7 @@ def store(spark):
     return new_store(spark, "model")
 
 
-def test_duplicate_scores_separate_held_out_verdicts(spark, large_tables, store):
+def test_duplicate_scores_separate_held_out_labels(spark, large_tables, store):
     pairs = read_table(spark, large_tables, "match_labels")
     scored = duplicates.score_pairs(pairs, all_images(spark, large_tables), TEST_FROM, store)
     area = area_by_all_pairs(scored.where("split = 'test'").join(pairs, "pair_id"), "same_person")
@@ -41,7 +41,7 @@ def test_duplicate_scores_separate_held_out_verdicts(spark, large_tables, store)
     assert store.properties["quality"]["area_under_roc"] == pytest.approx(area, abs=0.001)
 
 
-def test_duplicate_scores_ignore_sides_and_held_out_verdicts(spark, awkward_tables, store):
+def test_duplicate_scores_ignore_sides_and_held_out_labels(spark, awkward_tables, store):
     scores = bag(predictions.learn_duplicate_accounts(spark, awkward_tables))
     pairs = read_table(spark, awkward_tables, "match_labels")
     held_out = F.col("reviewed_at") >= instant(TEST_FROM)
@@ -58,7 +58,7 @@ def test_duplicate_scores_ignore_sides_and_held_out_verdicts(spark, awkward_tabl
     assert all(0 < score < 1 for _, _, score in scores)
 
 
-def test_with_one_kind_of_verdict_every_pair_scores_a_half(spark, awkward_tables, store):
+def test_with_one_kind_of_label_every_pair_scores_a_half(spark, awkward_tables, store):
     pairs = read_table(spark, awkward_tables, "match_labels").withColumn("same_person", F.lit(True))
     scored = duplicates.score_pairs(pairs, all_images(spark, awkward_tables), TEST_FROM, store)
     assert {row.score for row in scored.collect()} == {0.5}
