@@ -12,8 +12,8 @@ from dimhistory.plans.loads import EVENT_STATES
 from dimhistory.sources.csv_files import read_csv
 from dimhistory.sources.database import embedded_database
 from dimhistory.sources.tables import table_path
-from dimhistory.users import DIMENSION_SCHEMA
-from tests.support import assert_matches_sql, bag, image, log_of, outline
+from dimhistory.users import DIMENSION_SCHEMA, INBOX_SCHEMA
+from tests.support import assert_matches_sql, bag, frame, image, log_of, outline
 
 
 @pytest.fixture
@@ -122,6 +122,14 @@ def test_a_query_is_written_to_a_folder(spark, run, awkward_tables, tmp_path):
     assert_matches_sql(written, awkward_tables, reports_sql.USERS_AS_OF)
 
 
+def test_landed_batches_are_appended_once(spark, run, log, tmp_path):
+    record = image(1, "A", 0) | {"record_no": 1, "batch_id": 1}
+    frame(spark, [record], INBOX_SCHEMA).write.parquet(f"{tmp_path}/landing")
+    for _ in range(2):
+        run("ingest-stream --source {here}/landing --log {here}/log")
+    assert log.read().count() == 1
+
+
 def test_landed_files_are_loaded_once(spark, run, dimension, tmp_path):
     log_of(spark, [image(None, "A", 1)]).write.parquet(f"{tmp_path}/landing")
     for _ in range(2):

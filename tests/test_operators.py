@@ -83,7 +83,9 @@ def test_enforce_names_each_broken_rule(spark):
     assert refusal.value.violations == {"name_null": 1, "key_null": 1, "key_repeated": 2}
 
 
-def test_bloom_filter_misses_nothing_and_rarely_errs(spark):
+@pytest.mark.parametrize("broadcast_blocks", [0, 10_000])
+def test_bloom_filter_misses_nothing_and_rarely_errs(spark, monkeypatch, broadcast_blocks):
+    monkeypatch.setattr("dimhistory.operators.bloom.MAX_BROADCAST_BLOCKS", broadcast_blocks)
     keys = spark.range(60_000).select(F.col("id").cast("string").alias("key"), "id")
     added = F.col("id") < 30_000
     probed = BloomFilter.build(keys.where(added), ["key"]).probe(keys, "maybe")

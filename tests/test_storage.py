@@ -71,8 +71,11 @@ def test_rows_of_another_type_are_refused(spark, store):
         store.append("table", frame(spark, [("3",)], "id string"))
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 1000])
-def test_upserts_and_removals_survive_compaction(spark, store, monkeypatch, rewrite_share):
+@pytest.mark.parametrize("rewrite_share, broadcast_bytes", [(0, 2**20), (1000, 2**20), (1000, 0)])
+def test_upserts_and_removals_survive_compaction(
+    spark, store, monkeypatch, rewrite_share, broadcast_bytes
+):
+    monkeypatch.setattr(keyed_table, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(keyed_table, "MAX_UPSERT_SEGMENTS", 3)
     monkeypatch.setattr(keyed_table, "REWRITE_SHARE", rewrite_share)
     table, expected, made = KeyedTable(store, "table", ["key"]), {}, random.Random(5)

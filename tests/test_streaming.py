@@ -2,12 +2,14 @@
 
 import time
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from dimhistory.jobs.ingest import user_log
+from dimhistory.operators.bloom import BloomFilter
 from dimhistory.plans import loads_sql, streams, streams_sql
 from dimhistory.plans.common import new_dimension, new_log, new_store
 from dimhistory.plans.ingestion_sql import INGEST_USER_BATCHES
@@ -108,6 +110,18 @@ def test_scattered_deliveries_and_crashes_do_no_harm(log, store, awkward_tables,
     assert_matches_sql(read(store), awkward_tables, sql)
 
 
+@pytest.mark.parametrize("job", ["lossless history", "bursts"])
+def test_a_small_delivery_thins_large_stored_state(sliced_spark, small_tables, monkeypatch, job):
+    build = Mock(wraps=BloomFilter.build)
+    monkeypatch.setattr(BloomFilter, "build", build)
+    start, read, sql = LOG_JOBS[job]
+    log, store = read_table(sliced_spark, small_tables, "user_log"), new_store(sliced_spark, "late")
+    held_back = F.col("id") % 200 == 0
+    replay(lambda stream: start(stream, store), [log.where(~held_back), log.where(held_back)])
+    assert build.called
+    assert_matches_sql(read(store), small_tables, sql)
+
+
 def test_the_change_feed_can_be_cut_anywhere(log, store, awkward_tables, monkeypatch):
     turn = F.struct("arrived_at", "id")
     early, late = (F.expr(f"(TIMESTAMP_NTZ '{MOMENTS[at]}', 600L)") for at in (20, 45))
