@@ -9,11 +9,14 @@ def count_not_above(
 ) -> DataFrame:
     """Add ``name``: how many of at most ``most`` ascending ``points`` are at or below ``value``.
 
-    The search is unrolled into one projection per step, so that it stays in generated code.
+    The search is one fold over the bits of the answer. Unrolled into a projection per bit, it would
+    triple in size with each one wherever the optimizer traces a join key back through it.
     """
-    frame = frame.withColumn(name, F.lit(0))
-    for bit in reversed(range(most.bit_length())):
-        further = F.col(name) + 2**bit
-        passed = F.get(points, further - 1) <= value
-        frame = frame.withColumn(name, F.when(passed, further).otherwise(F.col(name)))
-    return frame
+
+    def step(found: Column, stride: Column) -> Column:
+        passed = F.get(points, found + stride - 1) <= value
+        return F.when(passed, found + stride).otherwise(found)
+
+    strides = F.lit([2**bit for bit in reversed(range(most.bit_length()))]).cast("array<int>")
+    search = F.aggregate(strides, F.lit(0), step)
+    return frame.withColumn(name, F.when(points.isNull(), 0).otherwise(search))
