@@ -44,21 +44,24 @@ def train_language_model(
     rows the model knows no language. Raises ``ValueError`` beyond ``MAX_LANGUAGES``.
     """
     usable = labelled.where(F.isnotnull("lang") & _has_letter("text"))
-    sizes = dict(usable.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
+    draw = F.xxhash64("doc_id", "text")
+    share = draw / 2.0**64
+    found = usable.groupBy("lang").agg(F.count("*"), F.min(share)).take(MAX_LANGUAGES + 1)
+    if len(found) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    if not sizes:
+    if not found:
         return LanguageModel((), None)
 
-    # A row's turn is roughly its rank in a random order of its language.
-    draw = F.xxhash64("doc_id", "text")
-    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
-    turn = (draw / 2.0**64 + 0.5) * size
+    # A row's turn is roughly its rank, from 0, in a random order of its language.
+    names, *figures = (F.lit(list(values)) for values in zip(*found))
+    size, least = (F.map_from_arrays(names, values)[F.col("lang")] for values in figures)
+    turn = (share - least) * size
     places = F.greatest(F.octet_length("text") - WINDOW_BYTES + 1, F.lit(1))
     window = F.substring(text_bytes(), F.pmod(draw, places).cast("int") + 1, WINDOW_BYTES)
     sample = (
         usable.select(turn.alias("turn"), "lang", window.alias("window"))
-        .where(F.col("turn") <= sample_size / len(sizes))
+        .where(F.col("turn") <= sample_size / len(found))
+        .distinct()
         .orderBy("turn", "lang")
         .take(sample_size)
     )

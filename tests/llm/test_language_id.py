@@ -2,7 +2,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from dimhistory.llm.byte_network import ByteNetwork, windows_of
 from dimhistory.llm.language_id import identify_languages, keep_identified, train_language_model
@@ -22,7 +21,8 @@ def text_in(lang: str, length: int, seed: int = 0) -> str:
 def labelled_rows() -> list[tuple]:
     langs = ["aa"] * 300 + ["bb"] * 30 + ["cc"] * 5
     rows = [(no, text_in(lang, 30, no), lang) for no, lang in enumerate(langs)]
-    return [*rows, rows[0], (None, "kat", "aa"), (900, None, "dd"), (901, "12", "dd"), (902, "x", None)]
+    unusable = [(900, None, "dd"), (901, "12", "dd"), (902, "x", None)]
+    return [*rows, rows[0], (None, "kat", "aa"), *unusable]
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,8 @@ def model(spark):
 
 
 def test_the_gradients_are_those_of_the_loss():
-    windows, labels = windows_of([b"one text", b"another, longer one", "é".encode()])[0], np.arange(3)
+    windows, _ = windows_of([b"one text", b"another, longer one", "é".encode()])
+    labels = np.arange(3)
     network = ByteNetwork.train(windows, labels, filters=3, steps=1)
 
     def loss():
@@ -67,6 +68,11 @@ def test_training_does_not_depend_on_the_order_of_rows(spark, model):
     assert np.array_equal(again.network.weights, model.network.weights)
 
 
+def test_a_language_whose_rows_all_repeat_is_still_learned(spark):
+    rows = [(1, "kat", "aa"), (2, "tak", "bb")] * 1000
+    assert train_language_model(frame(spark, rows, SCHEMA), 10, steps=1).languages == ("aa", "bb")
+
+
 def test_filtering_drops_mixed_and_letterless_texts_and_changes_no_row(spark, model):
     mixed = " ".join(text_in(lang, 300) for lang in ("aa", "bb"))
     docs = documents(spark, [(1, text_in("aa", 9)), (2, mixed), (3, "1 2"), (4, None)])
@@ -74,7 +80,7 @@ def test_filtering_drops_mixed_and_letterless_texts_and_changes_no_row(spark, mo
 
 
 def test_without_labels_nothing_is_identified_and_nothing_with_a_letter_is_dropped(spark, model):
-    docs = documents(spark, [(1, "words"), (2, "12")]).withColumn("lang", F.lit(None).cast("string"))
+    docs = frame(spark, [(1, "words", None), (2, "12", None)], SCHEMA)
     ignorant = train_language_model(docs)
     assert {row.lang_pred for row in identify_languages(docs, ignorant).collect()} == {"und"}
     assert [row.doc_id for row in keep_identified(docs, ignorant, 0.5).collect()] == [1]
