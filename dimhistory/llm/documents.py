@@ -1,7 +1,5 @@
 """Expressions for texts, and a way to work beside a table's own columns without touching them."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +22,6 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(whole_text(text), F.lit(f"[^{WHITE_SPACE}]+"), 0)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, even if it is used inside an array lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """A small struct that tells documents apart even if ids repeat. It joins where ids are null."""
     return F.struct(

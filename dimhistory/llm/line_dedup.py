@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.files import Folder
+from dimhistory.functions.logic import let
 from dimhistory.llm.batches import map_batches
-from dimhistory.llm.documents import let, row_key, text_bytes, unwrap, whole_text, wrap
+from dimhistory.llm.documents import row_key, text_bytes, unwrap, whole_text, wrap
 from dimhistory.llm.salting import salted_join
 from dimhistory.operators.sizing import shuffle_partitions
 from dimhistory.workspace import scratch_path

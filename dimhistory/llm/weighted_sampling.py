@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.llm.documents import let, whole_text, words
+from dimhistory.functions.logic import let
+from dimhistory.llm.documents import whole_text, words
 
 # The winning rank of a sample is exponential with the total weight as its rate. It exceeds this
 # many times its mean less than once in a million million samples.

@@ -11,8 +11,9 @@ SYLLABLES = "ka to mi re lo an es ün çe ña th er 1 ' . É".split()
 
 AWKWARD_TEXTS = [
     *(None, "", " ", "\n\n", "a", " lead", "trail  ", "tab\tand\r\nbreaks \n\n x", "it's we'll 'r"),
-    *("no\u00a0break\u00a0 here", "wide\u3000 \u2003 gaps\u0085 ", "\x1c\x1f  odd\x0b\x0cspace\x00"),
-    *("e\u0301 \u0301 é", "ΟΔΟΣ İstanbul ǅ", "😀 日本語 テキスト ½ ٣", "a <|endoftext|> b"),
+    *("no\u00a0break\u00a0 here", "wide\u3000 \u2003 gaps\u0085 "),
+    *("e\u0301 \u0301 é", "ΟΔΟΣ İstanbul ǅ", "😀 日本語 テキスト ½ ٣"),
+    *("a <|endoftext|> b", "\x1c\x1f  odd\x0b\x0cspace\x00"),
 ]
 
 # Names that the operators use for their working columns and results.

@@ -69,7 +69,8 @@ def test_stitched_boundaries_are_those_of_one_scan(pattern, text, step, overlap)
 
 def test_decoding_gives_raw_bytes_and_refuses_unknown_ids(spark, vocabulary, ranks):
     lists = frame(spark, [([ranks[b"\xc3"]],), (None,), ([],)], "ids array<int>").coalesce(1)
-    assert [row[0] for row in lists.select(vocabulary.decode("ids")).collect()] == [b"\xc3", None, b""]
+    decoded = lists.select(vocabulary.decode("ids")).collect()
+    assert [row[0] for row in decoded] == [b"\xc3", None, b""]
     with pytest.raises(PythonException):
         frame(spark, [([99_999],)], "ids array<int>").select(vocabulary.decode("ids")).collect()
 

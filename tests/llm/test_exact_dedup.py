@@ -41,7 +41,8 @@ def test_dropping_keeps_one_whole_row_per_text_without_python(spark):
 
 
 def test_rows_that_share_id_and_text_are_ranked_the_same_in_any_order(spark):
-    rows, schema = [(1, "same", {"no": no}) for no in range(9)], "doc_id long, text string, tags map<string, int>"
+    rows = [(1, "same", {"no": no}) for no in range(9)]
+    schema = "doc_id long, text string, tags map<string, int>"
     (one,), (other,) = (
         drop_exact_duplicates(frame(spark, each, schema)).collect() for each in (rows, rows[::-1])
     )
@@ -52,8 +53,9 @@ def test_a_hot_key_is_spread_over_the_partitions(spark):
     plain = session_with(
         spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     )
-    rows = plain.range(4000).withColumn("key", F.col("id") - F.col("id"))
-    joined = salted_join(rows, frame(plain, [(0, 7)], "key long, answer int"), ["key"], "id", "left")
+    rows = plain.range(4000).withColumn("key", F.shiftright("id", 20))
+    answers = frame(plain, [(0, 7)], "key long, answer int")
+    joined = salted_join(rows, answers, ["key"], "id", "left")
     sizes = dict(joined.where("answer = 7").groupBy(F.spark_partition_id()).count().collect())
     assert sum(sizes.values()) == 4000 and max(sizes.values()) < 2000
 

@@ -59,7 +59,9 @@ def test_every_id_lies_in_exactly_one_piece_of_a_gapless_sequence(spark, encoder
         for piece in pieces
         for token in enumerate(np.frombuffer(piece.ids, ID_TYPE).tolist(), piece.start)
     ) == Counter(
-        (doc_id, len(own), *token) for (doc_id, _), own in zip(rows, ids) for token in enumerate(own)
+        (doc_id, len(own), *token)
+        for (doc_id, _), own in zip(rows, ids)
+        for token in enumerate(own)
     )
     filled = defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.offset):

@@ -79,6 +79,7 @@ def test_copies_share_a_fingerprint_and_a_component(spark, small_tables, texts):
 
 def test_held_out_languages_are_recognised(spark, large_tables):
     predicted = queries.predicted_languages(spark, large_tables)
-    rows = predicted.join(queries.read_documents(spark, large_tables).drop("text"), "doc_id").collect()
+    labels = queries.read_documents(spark, large_tables).select("doc_id", "lang")
+    rows = predicted.join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) > 0.98

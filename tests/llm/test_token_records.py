@@ -50,8 +50,8 @@ def test_records_come_back_in_order_of_id_with_their_global_start(spark, stored)
 
 def test_the_files_can_be_walked_without_the_index(stored):
     files = list((stored / "records").iterdir())
-    assert len(files) > 1
-    assert sum(len(list(unframe_records(file.read_bytes()))) for file in files) == len(awkward_rows())
+    payloads = [payload for file in files for payload in unframe_records(file.read_bytes())]
+    assert len(files) > 1 and len(payloads) == len(awkward_rows())
 
 
 def test_a_seed_gives_a_repeatable_shuffle_of_the_same_records(spark, stored):

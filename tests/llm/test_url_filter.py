@@ -20,7 +20,8 @@ def entries_of(spark, rows):
 
 
 def captures_of(spark, rows):
-    dated = frame(spark, [(url, minute(at)) for url, at in rows], "url string, fetched_at timestamp_ntz")
+    schema = "url string, fetched_at timestamp_ntz"
+    dated = frame(spark, [(url, minute(at)) for url, at in rows], schema)
     clashing = "row salt labels host path entry action".split()
     return dated.withColumns({name: F.lit(name) for name in clashing})
 
@@ -39,7 +40,7 @@ def deciding_entry(url, fetched_at, entries):
         if covers and rank[0] <= fetched_at:
             key = (len(host), len(path), pattern)
             latest[key] = max(rank, latest.get(key, rank))
-    active = [key for key, (_, strictness, end) in latest.items() if strictness and fetched_at < end]
+    active = [key for key, (_, listed, end) in latest.items() if listed and fetched_at < end]
     return (max(active)[2], ACTIONS[latest[max(active)][1]]) if active else (None, None)
 
 
@@ -77,8 +78,8 @@ def test_entries_become_intervals(spark):
 
 
 def test_only_the_host_and_path_of_an_address_count(spark):
-    hits = ["HTTP://User:x@WWW.Bad.Example.:8080/a#b", " bad.example ", "//bad.example?x=/y", "http://[::1]:80/"]
-    hits.append("http://" + "a." * 20_000 + "bad.example" + "/b" * 20_000)
+    hits = ["HTTP://User:x@WWW.Bad.Example.:8080/a#b", " bad.example ", "//bad.example?x=/y"]
+    hits += ["http://[::1]:80/", "http://" + "a." * 20_000 + "bad.example" + "/b" * 20_000]
     misses = ["http://bad.example@good.example/", "http://good.example/bad.example", "", "::", None]
     entries = entries_of(spark, [("bad.example", "block", 1, None), ("[::1]", "block", 1, None)])
     judged = judge_captures(captures_of(spark, [(url, 1) for url in hits + misses]), entries)
