@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dimhistory import users
 from dimhistory.intake.synthetic import updates_for
-from dimhistory.jobs import backfill, ingest, loader, maintenance
+from dimhistory.jobs import backfill, database_ingest, ingest, loader, maintenance
 from dimhistory.session import build_session
 from dimhistory.sources.change_log import ChangeLog
 from dimhistory.sources.csv_files import export_csv
@@ -46,6 +46,7 @@ _OPTIONS = {
     "moment": {"type": datetime.fromisoformat, "help": "a time such as 2026-05-11T00:00"},
     "every": {"type": int, "help": "run every so many seconds until stopped"},
     "users": {"type": int, "default": 1000, "help": "how many users to invent"},
+    "cycles": {"type": int, "help": "how many batches of users, each followed by its updates"},
     "seed": {"type": int, "default": 42},
     "url": {"help": "the JDBC address of the database"},
     "user": {"help": f"the database user, whose password is read from {PASSWORD_VARIABLE}"},
@@ -75,7 +76,8 @@ def _existing_log(spark: SparkSession, given: Namespace) -> ChangeLog:
 
 def _database_log(spark: SparkSession, given: Namespace) -> DatabaseLog:
     database = Database(spark, given.url, given.user, os.environ.get(PASSWORD_VARIABLE))
-    return DatabaseLog(database, given.log_table, users.USERS, users.BARE_LOG_SCHEMA)
+    spec = users.USERS
+    return DatabaseLog(database, given.log_table, spec, users.BARE_LOG_SCHEMA, uuids=spec.key)
 
 
 def _dimension(spark: SparkSession, given: Namespace) -> Dimension:
@@ -138,6 +140,12 @@ def ingest_stream(spark: SparkSession, given: Namespace) -> None:
     _run_stream(start_ingest(records, _log(spark, given), every=given.every))
 
 
+def ingest_database(spark: SparkSession, given: Namespace) -> None:
+    """Append batches of person records to a log in a database; refused ones go to a --store."""
+    records, reports = _read(spark, given.source, users.INBOX_SCHEMA), Store(spark, given.store)
+    database_ingest.ingest_batches(records, _database_log(spark, given), reports, given.clock)
+
+
 def apply_edits(spark: SparkSession, given: Namespace) -> None:
     """Append the images that edit requests ask for to a log."""
     edits = _read(spark, given.source, users.EDITS_SCHEMA)
@@ -155,6 +163,12 @@ def generate(spark: SparkSession, given: Namespace) -> None:
     ingest.add_invented_updates(log, updates_for(given.users), seed, given.clock)
 
 
+def traffic(spark: SparkSession, given: Namespace) -> None:
+    """Append many cycles of invented users and of updates that build on each other, in one job."""
+    clock = given.clock or datetime.now()
+    ingest.add_traffic(_log(spark, given), given.users, given.cycles, given.seed, clock)
+
+
 def load(spark: SparkSession, given: Namespace) -> None:
     """Run one cycle over a stored log."""
     loader.load_pending(_existing_log(spark, given), _dimension(spark, given))
@@ -194,7 +208,7 @@ def load_database(spark: SparkSession, given: Namespace) -> None:
     """Run a cycle on the log and dimension tables of a database."""
     log = _database_log(spark, given)
     target = DatabaseDimension(
-        log.database, given.dimension_table, users.USERS, users.DIMENSION_SCHEMA
+        log.database, given.dimension_table, log.spec, users.DIMENSION_SCHEMA, log.uuids
     )
     with _stop_requests() as stop:
         loader.load_database(log, target)
@@ -269,8 +283,10 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[list[str], list
     ingest_records: (["source", "log"], ["dimension", "clock"]),
     ingest_json: (["source", "log"], ["clock"]),
     ingest_stream: (["source", "log"], ["every"]),
+    ingest_database: (["source", "url", "store"], ["user", "log_table", "clock"]),
     apply_edits: (["source", "log"], []),
     generate: ([], ["log", "url", "user", "log_table", "users", "seed", "clock"]),
+    traffic: (["log", "cycles"], ["users", "seed", "clock"]),
     load: (["log", "dimension"], []),
     load_files: (["source", "dimension"], ["polls", "sequence", *_ROLES]),
     load_stream: (["source", "dimension"], ["every"]),

@@ -25,7 +25,7 @@ class Draws:
         """64 uniform bits. Distinct ``bigint`` ids never draw the same ones."""
         return F.xxhash64(F.lit(f"{self.seed}:{label}"), self.row_id)
 
-    def below(self, label: str, bound: int) -> Column:
+    def below(self, label: str, bound: Column | int) -> Column:
         """A whole number from 0 to ``bound - 1``."""
         return F.pmod(self.bits(label), F.lit(bound))
 

@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.logic import column
 
-# A hyphenated UUID in either case. Unlike $, \z does not let a final line break pass.
-UUID_PATTERN = r"\A[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
+# A hyphenated UUID in either case.
+UUID_PATTERN = "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 
 
 def is_uuid(text: Column | str) -> Column:
-    return column(text).rlike(UUID_PATTERN)
+    # Unlike $, \z does not let a final line break pass.
+    return column(text).rlike(rf"\A{UUID_PATTERN}\z")
+
+
+def first_uuid(text: Column | str) -> Column:
+    """The first UUID anywhere in a text, in lower case, or null."""
+    return F.lower(F.regexp_substr(text, F.lit(UUID_PATTERN)))
 
 
 def folded(text: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """Arithmetic on ``timestamp_ntz`` that no session time zone can shift."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -25,6 +26,10 @@ def _microsecond() -> Column:
     return F.expr("INTERVAL 1 MICROSECOND")
 
 
+def microseconds(count: Column) -> Column:
+    return _microsecond() * count
+
+
 def just_before(moment: Column | str) -> Column:
     """The last instant before a moment."""
     return column(moment) - _microsecond()
@@ -69,6 +74,11 @@ def day_of(moment: Column | str) -> Column:
     return column(moment).cast("date")
 
 
+def is_among_days(day: Column | str, days: Iterable[str]) -> Column:
+    """Whether a date is one of the ISO dates. As one literal, a long list is quick to plan."""
+    return F.array_contains(F.split(F.lit(" ".join(days)), " "), column(day).cast("string"))
+
+
 def week_of(moment: Column | str) -> Column:
     """The Monday that starts the week."""
     return F.trunc(day_of(moment), "week")

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimhistory.functions.json_text import may_hold_number_or_nesting, with_values_as_text
 from dimhistory.functions.logic import any_of
 from dimhistory.intake.records import has_bad_id, lacks_required_field
 
@@ -12,7 +13,7 @@ TEXT_MEMBERS = ("id", "first_name", "last_name", "email")
 TIME_MEMBERS = ("birthday", "created_at", "updated_at")
 
 # Members are read as text, so that a bad time is told apart from a broken line.
-RECORD_SCHEMA = ", ".join(f"{name}: string" for name in (*TEXT_MEMBERS, *TIME_MEMBERS))
+RECORD_SCHEMA = ", ".join(f"{name} string" for name in (*TEXT_MEMBERS, *TIME_MEMBERS))
 
 # The one way to write a time, as in 2025-09-28T05:36:10. There is no year 0.
 TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
@@ -28,7 +29,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add a ``status`` and the record's fields to each line of the column ``body``.
 
     The status is the first of ``malformed``, ``missing_field``, ``bad_id`` and ``bad_time`` that
-    applies, or else ``ok``.
+    applies, or else ``ok``. A member that is neither a string nor null counts as its source text.
     """
     members = _with_single_object(lines).select("*", "_record.*")
     times = {name: _to_time(F.col(name)) for name in TIME_MEMBERS}
@@ -53,12 +54,20 @@ def _with_single_object(lines: DataFrame) -> DataFrame:
     schema = f"{guard} array<struct<{RECORD_SCHEMA}>>, broken string"
     items = F.col(f"_parsed.{guard}")
     whole = F.isnull("_parsed.broken") & (F.get(items, 1)["id"] == guard)
-    # A generator keeps filters on the fields from each parsing the line anew.
-    parsed = F.explode(F.array(F.from_json(wrapped, schema, _STRICT_JSON)))
-    return lines.withColumn("_parsed", parsed).select(
-        *lines.columns, F.when(whole, F.get(items, 0)).alias("_record")
+    body = F.col("body")
+    as_written = F.from_json(with_values_as_text(body), RECORD_SCHEMA)
+    record = F.when(may_hold_number_or_nesting(body), as_written).otherwise(F.get(items, 0))
+    return (
+        lines.withColumn("_parsed", _once(F.from_json(wrapped, schema, _STRICT_JSON)))
+        .withColumn("_record", _once(F.when(whole, record)))
+        .drop("_parsed")
     )
 
 
+def _once(value: Column) -> Column:
+    """A generator of the one value, which keeps filters on its fields from computing it anew."""
+    return F.explode(F.array(value))
+
+
 def _to_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))

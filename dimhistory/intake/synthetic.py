@@ -31,7 +31,7 @@ _LAST_NAME_ENDINGS = ("son", "berg", "ton", "ley", "ski", "man", "dez", "wood")
 _ROWS_PER_TASK = 2_000_000
 
 
-def _invented_values(draws: Draws) -> dict[str, Column]:
+def invented_values(draws: Draws) -> dict[str, Column]:
     """An independent value for each tracked field."""
 
     def stem(label: str) -> Column:
@@ -49,22 +49,36 @@ def _invented_values(draws: Draws) -> dict[str, Column]:
     }
 
 
-def generate_users(
-    spark: SparkSession, count: int, seed: int, now: Column, first_row: int = 1
-) -> DataFrame:
-    """``count`` stamped first images. Each depends only on the seed and its ``row_no``."""
-    tasks = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
-    draws = Draws(seed, "row_no")
+def invented_image(draws: Draws) -> dict[str, Column]:
+    """The columns of a new user's first image."""
     signed_up = draws.moment("sign-up", *SIGN_UPS)
-    values = {
+    return {
         "user_id": draws.uuid("user"),
-        **_invented_values(draws),
+        **invented_values(draws),
         "birthday": day_of(draws.moment("birthday", *BIRTHDAYS)),
         "created_at": signed_up,
         "updated_at": signed_up,
     }
+
+
+def fields_to_redraw(draws: Draws) -> dict[str, Column]:
+    """Whether an update redraws each tracked field. One, two and three are equally likely."""
+    how_many, singled_out = draws.below("fields", 3) + 1, draws.below("field", 3)
+    # Among three fields, a set of one or of two is settled by the one field that is in or out.
+    return {
+        name: (how_many == 3) | ((how_many == 1) == (singled_out == place))
+        for place, name in enumerate(TRACKED)
+    }
+
+
+def generate_users(
+    spark: SparkSession, count: int, seed: int, now: Column, first_row: int = 1
+) -> DataFrame:
+    """``count`` stamped first images. Each depends only on the seed and its ``row_no``."""
+    tasks = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
     rows = spark.range(first_row, first_row + count, numPartitions=tasks).toDF("row_no")
-    return stamp_ingest_time(rows.withColumns(values).select("row_no", *IMAGE), now)
+    images = rows.withColumns(invented_image(Draws(seed, "row_no")))
+    return stamp_ingest_time(images.select("row_no", *IMAGE), now)
 
 
 def updates_for(rows: int) -> int:
@@ -80,15 +94,10 @@ def derive_updates(log: DataFrame, count: int, seed: int, now: Column) -> DataFr
     """
     # The seed moves on, or the update of a generated row would redraw the values it already has.
     draws = Draws(seed + 1, "id")
-    how_many, singled_out = draws.below("fields", 3) + 1, draws.below("field", 3)
-    # Among three fields, a set of one or of two is settled by the one field that is in or out.
-    redrawn = {
-        name: (how_many == 3) | ((how_many == 1) == (singled_out == place))
-        for place, name in enumerate(TRACKED)
-    }
+    redrawn = fields_to_redraw(draws)
     values = {
         name: F.when(redrawn[name], invented).otherwise(F.col(name))
-        for name, invented in _invented_values(draws).items()
+        for name, invented in invented_values(draws).items()
     }
     names = F.concat_ws(",", *(F.when(chosen, name) for name, chosen in redrawn.items()))
     updates = sample_rows(log, count, seed).withColumns(values)

@@ -1,6 +1,14 @@
 """The expected results of the queries in ``ingestion``, as SQL for DuckDB."""
 
-from dimhistory.plans.common_sql import BAD_ID, CLOCK, CONFORMED, INGESTED, MISSING_FIELD
+from dimhistory.plans.common_sql import (
+    BAD_ID,
+    CLOCK,
+    CONFORMED,
+    INGESTED,
+    MISSING_FIELD,
+    PAYLOAD,
+    UUID,
+)
 
 CONFORM_SCHEMA = f"SELECT record_no, {CONFORMED} FROM user_inbox"
 
@@ -32,3 +40,14 @@ SELECT e.edit_id,
        e.edited_at AS updated_at, e.edited_at AS ts_db, e.edited_at AS arrived_at
 FROM user_edits e JOIN user_log l ON l.id = e.log_id
 """
+
+# The table assigns the new ids, so only those of the old rows are stated.
+DATABASE_LOG_ROWS = f"""
+WITH kept AS (
+    SELECT * REPLACE (lower(user_id) AS user_id) FROM user_log
+    WHERE user_id IS NULL OR regexp_full_match(user_id, {UUID})
+)
+SELECT id, {PAYLOAD} FROM kept
+UNION ALL SELECT NULL, {PAYLOAD} FROM {INGESTED}
+UNION ALL SELECT NULL, {PAYLOAD} FROM ({APPEND_USER_UPDATES.replace("JOIN user_log", "JOIN kept")})
+"""

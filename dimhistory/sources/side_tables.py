@@ -5,6 +5,8 @@ REFUSED_BATCHES = "refused_batches"
 REFUSED_RECORDS = "refused_records"
 QUARANTINED_LINES = "quarantined_lines"
 UNMATCHED_EDITS = "unmatched_edits"
+BAD_KEYS = "bad_keys"
+TRAFFIC_CYCLES = "traffic_cycles"
 
 # In the store of a dimension.
 STAGED = "staged"

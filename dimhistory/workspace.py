@@ -10,8 +10,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from dimhistory.files import ScratchFolder
 
@@ -60,6 +61,13 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def measure(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` a frame, and take the aggregates in ``figures`` during that write."""
+    observation = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return materialize(frame.observe(observation, *named)), observation.get
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove on exit the tables that ``materialize`` writes inside the block.
