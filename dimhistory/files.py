@@ -28,10 +28,6 @@ class Folder:
         entries = self._system.listStatus(self._path(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self) -> int:
-        """The bytes in all files below the folder."""
-        return self._system.getContentSummary(self._to_path(self.root)).getLength()
-
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:

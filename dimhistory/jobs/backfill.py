@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimhistory.functions.times import instant
+from dimhistory.jobs.loader import create_if_absent
 from dimhistory.sources.dimension import Dimension
 from dimhistory.sources.keyed_table import KeyedTable
 from dimhistory.sources.store import Store
@@ -15,7 +17,7 @@ from dimhistory.versioning import history
 from dimhistory.versioning.extracts import plan_extract_merge
 from dimhistory.versioning.staging import high_water_mark, is_usable
 from dimhistory.versioning.upserts import plan_upserts
-from dimhistory.workspace import scratch_scope
+from dimhistory.workspace import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +45,8 @@ def catch_up(log: DataFrame, dimension: Dimension) -> int:
     Returns the number of versions added.
     """
     with scratch_scope(log.sparkSession), dimension.store.transaction():
-        versions, state = dimension.read(), dimension.state()
+        create_if_absent(dimension, log)
+        versions, state = dimension.read_current(), dimension.state()
         changes = history.plan_catch_up(log, versions, dimension.spec, state.mark, state.last_id)
         return dimension.apply(changes).total
 
@@ -57,7 +60,8 @@ def merge_extract(
     """
     spec = dimension.spec
     with scratch_scope(extract.sparkSession), dimension.store.transaction():
-        versions, last_id = dimension.read(), dimension.state().last_id
+        create_if_absent(dimension, extract.withColumn(spec.sequence, instant(taken_at)))
+        versions, last_id = dimension.read_current(), dimension.state().last_id
         changes = plan_extract_merge(extract, versions, spec, taken_at, preference, last_id)
         return dimension.apply(changes).total
 
@@ -81,5 +85,6 @@ def splice_late_rows(
 def upsert_newest(log: DataFrame, target: KeyedTable, spec: DimensionSpec) -> DataFrame:
     """Upsert each key's newest image in one commit. Returns the written rows with their outcome."""
     with target.store.transaction():
-        upserts = plan_upserts(log, target.read(), spec)
-        return target.store.read_segments([target.upsert(upserts)], upserts.schema)
+        upserts = materialize(plan_upserts(log, target.read(), spec))
+        target.upsert(upserts.drop("outcome"))
+    return upserts

@@ -12,11 +12,13 @@ from dimhistory.sources.side_tables import (
     ARCHIVE,
     ERASURE_RECEIPTS,
     QUARANTINE,
+    QUARANTINED_LINES,
     REFUSED_RECORDS,
     ROLLED_BACK,
     STAGED,
 )
 from dimhistory.sources.store import Store
+from dimhistory.streaming import deliveries
 from dimhistory.versioning import corrections, retention
 from dimhistory.workspace import materialize, scratch_scope
 
@@ -32,13 +34,18 @@ def compact_log(log: ChangeLog, mark: datetime) -> DataFrame:
 
 
 def roll_back(dimension: Dimension, moment: datetime) -> DataFrame:
-    """Take a dimension and its mark back to ``moment``. Returns it, marked where ``reopened``."""
+    """Take a dimension and its mark back to ``moment``. Returns it, marked where ``reopened``.
+
+    Polls and deliveries that count as done would never bring the removed versions back. So the same
+    commit forgets them, and a streaming loader reads its folder from the start when it is resumed.
+    """
     store, spec = dimension.store, dimension.spec
     with store.transaction():
         versions = dimension.read()
         store.append(ROLLED_BACK, versions.where(corrections.loaded_after(moment, spec)))
-        # Polls that count as finished would never bring the removed versions back.
         store.set_properties(last_poll=None)
+        store.drop(STAGED)
+        deliveries.start_over(store)
         return dimension.replace(corrections.roll_back(versions, moment, spec))
 
 
@@ -90,7 +97,7 @@ def erase(
     before = {"log_rows": log.read(), "dimension_rows": dimension.read()}
     with log.store.transaction():
         log.replace(without_erased(log.read()))
-        _rewrite(log.store, [ARCHIVE, REFUSED_RECORDS], without_erased)
+        _rewrite(log.store, [ARCHIVE, REFUSED_RECORDS, QUARANTINED_LINES], without_erased)
 
     store = dimension.store
     with store.transaction():

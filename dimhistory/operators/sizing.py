@@ -12,6 +12,7 @@ SLICES_WORTH_CUTTING = 2
 
 _STORED_ROW_BYTES = 64
 _SMALL_PART = 8
+_SLICES_PER_BUCKET = 10
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -48,13 +49,9 @@ def is_small_part(part: DataFrame, whole: DataFrame) -> bool:
     return not is_small(whole) and estimated_bytes(part) * _SMALL_PART <= estimated_bytes(whole)
 
 
-def without_idle_partitions(frame: DataFrame) -> DataFrame:
-    """A shuffled frame with at most one partition per two megabytes that it can hold.
-
-    Adaptive execution sees to that by itself, but by default not for a frame that is cached.
-    """
-    needed = estimated_bytes(frame) // 2**21 + 1
-    return frame.coalesce(needed) if needed < shuffle_partitions(frame.sparkSession) else frame
+def bucket_bytes(spark: SparkSession) -> int:
+    """The intended size of one bucket of a stored table: 32 MB by default."""
+    return _SLICES_PER_BUCKET * slice_rows(spark) * _STORED_ROW_BYTES
 
 
 def materialize_if_large(frame: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The settings and working copies that the ready-made queries share."""
 
+import uuid
 from collections.abc import Callable
 from datetime import datetime
 
@@ -13,7 +14,7 @@ from dimhistory.sources.tables import read_tables, table_path
 from dimhistory.spec import DimensionSpec
 from dimhistory.users import DIMENSION_SCHEMA, USERS
 from dimhistory.versioning.staging import high_water_mark
-from dimhistory.workspace import new_folder, scratch_scope
+from dimhistory.workspace import new_folder, scratch_scope, shared_folder
 
 # A fixed clock and seed make the results repeatable.
 CLOCK = datetime(2026, 6, 30)
@@ -24,6 +25,12 @@ def new_store(spark: SparkSession, label: str) -> Store:
     return Store(spark, new_folder(spark, label))
 
 
+def staging_store(spark: SparkSession, data_dir: str) -> Store:
+    """The one store in which this application stages the log of a folder of tables."""
+    name = uuid.uuid5(uuid.NAMESPACE_URL, f"{spark.sparkContext.applicationId} {data_dir}")
+    return Store(spark, f"{shared_folder(spark)}/staging-{name.hex}")
+
+
 def stored(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Commit what ``build`` returns to a new store, and remove the working tables behind it."""
     with scratch_scope(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.operators import keyed
-from dimhistory.plans.common import log_dimension_and_mark, new_dimension, new_store, stored
+from dimhistory.plans.common import log_dimension_and_mark, new_dimension, staging_store, stored
 from dimhistory.sources.database import embedded_database
 from dimhistory.sources.database_tables import DatabaseDimension
 from dimhistory.sources.side_tables import STAGED
@@ -46,9 +46,12 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored staging table of the next cycle, also published as the view ``staged_users``."""
+    """The staging table of the next cycle, stored in place of the earlier one.
+
+    It is also published as the view ``staged_users``.
+    """
     _, staged = _dimension_and_staged(spark, data_dir)
-    table = new_store(spark, "staging").replace(STAGED, staged)
+    table = staging_store(spark, data_dir).replace(STAGED, staged)
     table.createOrReplaceTempView("staged_users")
     return table
 

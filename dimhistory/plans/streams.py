@@ -1,6 +1,7 @@
 """The streaming jobs run over stored tables, stopped after each delivery and resumed."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from dimhistory.sources.change_log import ChangeLog
 from dimhistory.sources.tables import read_table, read_tables
 from dimhistory.streaming import actions, aggregates, histories
 from dimhistory.streaming.ingest import start_ingest
-from dimhistory.streaming.loader import follow, start_loader
+from dimhistory.streaming.loader import POLL_SECONDS, await_poll, follow, start_loader
 from dimhistory.streaming.replay import halves, replay
 from dimhistory.users import LOG_SCHEMA, USERS
 from dimhistory.versioning.schedule import schedule_of
@@ -51,15 +52,25 @@ def scd2_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension.read()
 
 
-def scd2_live_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_live_run(spark: SparkSession, data_dir: str, every: int = POLL_SECONDS) -> DataFrame:
     """A copy of the dimension after the loader ran on its timer beside a job appending the inbox.
 
-    The loader is stopped when the inbox is empty, and loads what is pending before it ends.
+    The inbox comes in two deliveries, and each waits for a poll that has seen all rows before it.
+    The loader is then stopped, and loads what is pending before it ends.
     """
     log, dimension = copy_of_log(spark, data_dir), copy_of_dimension(spark, data_dir)
-    deliveries = _inbox_deliveries(spark, data_dir)
-    with follow(user_log(spark, log.store.folder.root), dimension):
-        replay(lambda inbox: start_ingest(inbox, log, clock=lambda: CLOCK), deliveries)
+    last_append = datetime.now(UTC)
+
+    def append(inbox: DataFrame) -> StreamingQuery:
+        nonlocal last_append
+        await_poll(loader, since=last_append)
+        appending = start_ingest(inbox, log, clock=lambda: CLOCK)
+        appending.awaitTermination()
+        last_append = datetime.now(UTC)
+        return appending
+
+    with follow(user_log(spark, log.store.folder.root), dimension, every) as loader:
+        replay(append, _inbox_deliveries(spark, data_dir))
     return dimension.read()
 
 
@@ -119,7 +130,7 @@ def stream_action_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda stream: actions.start_version_totals(stream, dimension, store),
         _action_deliveries(spark, data_dir),
     )
-    return actions.read_version_totals(store)
+    return actions.version_totals(store).read()
 
 
 def stream_actions_after_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.functions.times import day_of, instant
+from dimhistory.functions.times import day_of, instant, is_among_days
 from dimhistory.sources.store import Store
 from dimhistory.spec import DimensionSpec
 from dimhistory.versioning.staging import incremental_filter
@@ -20,15 +20,32 @@ class DailyLog:
         self.store = Store(spark, root)
         self.spec = spec
 
-    def write(self, log: DataFrame) -> None:
-        """Replace the content by ``log``. Unstamped rows get a folder whose day is null."""
-        self.store.replace(_TABLE, log.withColumn("day", day_of(self.spec.sequence)), "day")
+    def write(self, log: DataFrame, arrival: str | None = None) -> None:
+        """Replace the content by ``log``. Unstamped rows get a folder whose day is null.
+
+        Given the column of ``arrival``, each day's earliest arrival is recorded too.
+        """
+        with self.store.transaction():
+            stored = self.store.replace(
+                _TABLE, log.withColumn("day", day_of(self.spec.sequence)), "day"
+            )
+            first_arrivals = None
+            if arrival:
+                days = stored.dropna(subset=["day", arrival]).groupBy("day").agg(F.min(arrival))
+                first_arrivals = {day.isoformat(): at.isoformat() for day, at in days.collect()}
+            self.store.set_properties(first_arrivals=first_arrivals)
 
     def read(self) -> DataFrame:
         """Every row, with its ``day``."""
         return self.store.read(_TABLE)
 
-    def read_above(self, mark: datetime) -> DataFrame:
-        """The rows above a mark, without opening the folders of earlier days."""
+    def read_above(self, mark: datetime, seen_at: datetime | None = None) -> DataFrame:
+        """The rows above a mark, without opening the folders of earlier days.
+
+        Days of which nothing is known to have arrived by ``seen_at`` are left out as well.
+        """
         recent = self.read().where(F.col("day") >= day_of(instant(mark)))
+        if seen_at and (arrivals := self.store.properties.get("first_arrivals")):
+            begun = [day for day, at in arrivals.items() if datetime.fromisoformat(at) <= seen_at]
+            recent = recent.where(is_among_days("day", begun))
         return incremental_filter(recent, mark, self.spec).drop("day")

@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimhistory.operators.constraints import enforce, null_counts, raise_if_broken
-from dimhistory.operators.keyed import lookup_few
-from dimhistory.operators.sizing import is_small_part
 from dimhistory.sources.keyed_table import KeyedTable
 from dimhistory.sources.store import Store
 from dimhistory.spec import FLOOR, VERSION_COLUMNS, DimensionSpec
-from dimhistory.versioning.merge import CLOSE, NEW, versions_at_stake
-from dimhistory.workspace import materialize
+from dimhistory.versioning.merge import CLOSE, NEW, blank_settled, is_at_stake, versions_at_stake
+from dimhistory.workspace import measure, scratch_scope
 
-_TABLE = "versions"
+_HISTORY = "versions"
+_AT_STAKE = "at_stake"
 
 
 @dataclass(frozen=True)
@@ -60,20 +59,24 @@ class LoadTarget(Protocol):
 class Dimension:
     """A dimension in a store at ``root``.
 
-    A load writes only its change set, and the mark travels in the same commit. Neither the cost of
-    a write nor that of finding the mark grows with the dimension.
+    Settled versions lie in a table that is only appended to, and that no cycle opens. Those that a
+    load can still change lie in key buckets, with one bare row for each key that has a history. A
+    cycle reads and rewrites just the buckets of its keys, and a read is a plain union. A dimension
+    that was adopted or written whole stays one table until its next change sorts it out.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: DimensionSpec):
         self.store = Store(spark, root)
         self.spec = spec
-        self._versions = KeyedTable(self.store, _TABLE, ["id"])
+        self._at_stake = KeyedTable(self.store, _AT_STAKE, [*spec.key, "id"], bucket_by=spec.key)
 
     def exists(self) -> bool:
-        return self._versions.exists()
+        return self.store.has(_HISTORY)
 
     def create(self, schema: StructType) -> None:
-        self.store.create(_TABLE, schema)
+        with self.store.transaction():
+            self.store.create(_HISTORY, schema)
+            self.store.drop(_AT_STAKE)
 
     def state(self) -> DimensionState:
         known = self.store.properties
@@ -82,27 +85,28 @@ class Dimension:
 
     def read(self) -> DataFrame:
         """Every version, as of the last finished commit."""
-        return self._versions.read()
+        with self.store.transaction():
+            history = self.store.read(_HISTORY)
+            if not self._at_stake.exists():
+                return history
+            return history.union(self._at_stake.read().where(F.isnotnull("id")))
 
-    def versions_of(self, staged: DataFrame) -> DataFrame:
-        """What a cycle must compare the staged rows with.
+    def read_current(self) -> DataFrame:
+        """The current versions whose key holds no null."""
+        with self.store.transaction():
+            versions = self.store.read(_AT_STAKE if self._at_stake.exists() else _HISTORY)
+            return versions.where("is_actual").dropna(subset=self.spec.key)
 
-        For a small batch that is picked out in one scan, without shuffling the dimension. For a
-        batch of a similar size it would just be one more join, and the whole dimension serves.
-        """
-        key, everything = self.spec.key, self.read()
-        keys = staged.select(*key)
-        if not is_small_part(keys, everything):
-            return everything
-        touched = self._versions.read(lambda rows: lookup_few(rows, keys, key, "left_semi"))
-        return materialize(versions_at_stake(touched, self.spec, self.state().mark))
+    def versions_of(self, staged: DataFrame) -> DataFrame:
+        """What a cycle must compare the staged rows with."""
+        return self._at_stake.read_near(staged) if self._at_stake.exists() else self.read()
 
     def adopt(self, path: str, schema: str) -> "Dimension":
         """Start from an existing Parquet dimension, which is checked but not copied or changed."""
         with self.store.transaction():
             if self.exists():
                 raise FileExistsError(f"there already is a dimension in {self.store.folder.root}")
-            self.store.adopt(_TABLE, path, StructType.fromDDL(schema))
+            self.store.adopt(_HISTORY, path, StructType.fromDDL(schema))
             self._check_and_measure()
         return self
 
@@ -113,33 +117,47 @@ class Dimension:
         """
         own = [name for name in versions.columns if name in (*self.spec.payload, *VERSION_COLUMNS)]
         with self.store.transaction():
-            self._versions.clear(versions.select(*own).schema)
-            segment = self._versions.upsert(versions)
+            self.create(versions.select(*own).schema)
+            segment = self.store.append(_HISTORY, versions)
             self._check_and_measure()
         return self.store.read_segments([segment], versions.schema)
 
     def apply(self, changes: DataFrame) -> Inserted:
         """Store the closes and inserts of a change set together or not at all."""
         checks = null_counts(self.spec.required)
-        with self.store.transaction():
-            known = self.store.properties
-            figures = self._versions.upsert(
-                changes,
-                may_exist=F.col("action") == CLOSE,
-                newest=F.max(self.spec.sequence).cast("string"),
-                **insert_counts(),
-                **checks,
-            ).figures
+        wanted = {"changes": F.count("*"), "newest": F.max(self.spec.sequence).cast("string")}
+        wanted |= insert_counts() | checks
+        with scratch_scope(self.store.spark), self.store.transaction():
+            before = self.state()
+            if before.rows:
+                changes, figures = measure(changes, **wanted)
+            else:
+                figures = self.store.append(_HISTORY, changes, **wanted).figures
             raise_if_broken({rule: figures[rule] for rule in checks})
-            state, inserted = self.state(), Inserted(figures["total"], figures["new"])
-            stamps = filter(None, (known.get("newest"), figures["newest"]))
+            inserted = Inserted(figures["total"], figures["new"])
+            stamps = filter(None, (self.store.properties.get("newest"), figures["newest"]))
             self.store.set_properties(
                 newest=max(stamps, key=datetime.fromisoformat, default=None),
-                last_id=state.last_id + inserted.total,
-                rows=state.rows + inserted.total,
+                last_id=before.last_id + inserted.total,
+                rows=before.rows + inserted.total,
             )
+            if before.rows and figures["changes"]:
+                self._merge(changes)
         return inserted
 
+    def _merge(self, changes: DataFrame) -> None:
+        """Put stored changes into their buckets, and those that are settled into the history."""
+        spec, mark = self.spec, self.state().mark
+        changed = changes.select(*self.store.schema(_HISTORY).names)
+        arriving = changed
+        if not self._at_stake.exists():
+            unsorted = self.store.read(_HISTORY)
+            self._at_stake.upsert(versions_at_stake(unsorted, spec, mark))
+            self.store.create(_HISTORY, unsorted.schema)
+            arriving = changed.union(unsorted)
+        self._at_stake.upsert(blank_settled(changed, spec, mark), removed=changed)
+        self.store.extend(_HISTORY, arriving.where(~is_at_stake(spec, mark)))
+
     def _check_and_measure(self) -> None:
         sequence = self.spec.sequence
         totals = enforce(self.read(), self.spec.required, F.col("id"), greatest=["id", sequence])

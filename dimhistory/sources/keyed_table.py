@@ -1,115 +1,90 @@
-"""A stored table with a unique key, whose upserts cost what they change.
+"""A stored table with a unique key, kept in hash buckets so that an upsert rewrites only some."""
 
-Parquet files can't be updated, and rewriting a large table for a few rows is wasteful. Upserts are
-therefore appended to a side table with their commit number, and a read hides the rows that a later
-upsert replaced. Now and then the side table is folded back.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from dimhistory.functions.logic import all_of
+from dimhistory.operators.sizing import bucket_bytes, estimated_bytes
 from dimhistory.sources.store import Segment, Store
 
-# The side table is compacted when it has this many segments. It is folded into the main table if
-# it has reached this share of its size, and otherwise only merged into one segment.
-MAX_UPSERT_SEGMENTS = 16
-REWRITE_SHARE = 0.2
-
-# The keys that upserts hide are measured as they are written, and broadcast up to this size.
-BROADCAST_BYTES = 32 * 2**20
-_ENTRY_BYTES = 32
+# Buckets grow rather than multiply beyond this number, which keeps a manifest under a megabyte.
+MAX_BUCKETS = 4096
 
-Narrow = Callable[[DataFrame], DataFrame]
+# Buckets that have grown to this multiple of their intended size are dealt anew.
+_OVERGROWN = 4
 
 
 class KeyedTable:
-    """The table ``name`` of a store, with a ``key`` that holds no null."""
+    """The table ``name`` of a store. In ``key``, null equals null.
 
-    def __init__(self, store: Store, name: str, key: Sequence[str]):
+    Rows are bucketed by ``bucket_by``, by default the key, whose values must follow from the key.
+    """
+
+    def __init__(self, store: Store, name: str, key: Sequence[str], bucket_by: Sequence[str] = ()):
         self.store = store
         self.name = name
         self.key = tuple(key)
-        self._upserts = f"{name}_upserts"
+        self.bucket_by = tuple(bucket_by or key)
+        self._bucket_count = f"{name}_buckets"
 
     def exists(self) -> bool:
         return self.store.has(self.name)
 
-    def read(self, narrow: Narrow = lambda rows: rows) -> DataFrame:
-        """The table, or only the rows that ``narrow`` keeps.
+    def read(self) -> DataFrame:
+        return self.store.read(self.name)
 
-        Narrowing here comes before replaced rows are sorted out, so the rest is never shuffled.
-        """
-        with self.store.transaction():
-            main = self.store.read(self.name)
-            if not self.store.segments(self._upserts):
-                return narrow(main)
-            upserts = self.store.read(self._upserts)
-            added = upserts.where("_adds").drop("_adds", "_hides")
-            rows = narrow(main.withColumn("_commit", F.lit(0)).union(added))
-            return self._not_hidden(rows, upserts).drop("_commit")
-
-    def clear(self, schema: StructType) -> None:
-        """Make the table empty, with the given columns."""
-        with self.store.transaction():
-            self.store.create(self.name, schema)
-            self._clear_upserts()
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        removed: DataFrame | None = None,
-        may_exist: Column | bool = True,
-        **figures: Column,
-    ) -> Segment:
-        """Remove the keys in ``removed``, then insert or replace ``rows``; once per transaction.
-
-        Reads get cheaper if ``may_exist`` is false for the rows whose keys are known to be free.
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The buckets into which the given rows would fall. No other bucket is opened."""
+        return self._read(self._segments_near(rows))
+
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Remove the keys in ``removed``, then insert or replace ``rows``.
+
+        Both frames are read several times, so they should be stored tables.
         """
         with self.store.transaction():
-            if not self.store.segments(self.name):
-                return self.store.append(self.name, rows, **figures)
-            if not self.store.has(self._upserts):
-                self._clear_upserts()
-            if len(self.store.segments(self._upserts)) >= MAX_UPSERT_SEGMENTS:
-                self._compact()
-            changes = self._tagged(rows, adds=True, hides=may_exist)
+            everything = self.store.segments(self.name)
+            if not everything:
+                self.store.append(self.name, rows)
+                return
+            located = dict.fromkeys((*self.key, *self.bucket_by))
+            touched = rows.select(*located)
             if removed is not None:
-                tombstones = self._tagged(removed.select(*self.key), adds=False, hides=True)
-                changes = changes.unionByName(tombstones, allowMissingColumns=True)
-            return self._append_upserts(changes, **figures)
-
-    def _append_upserts(self, changes: DataFrame, **figures: Column) -> Segment:
-        entry = F.octet_length(F.struct(*self.key).cast("string")) + _ENTRY_BYTES
-        hidden_bytes = F.coalesce(F.sum(F.when(F.col("_hides"), entry)), F.lit(0))
-        return self.store.append(self._upserts, changes, hidden_bytes=hidden_bytes, **figures)
-
-    def _clear_upserts(self) -> None:
-        tags = StructType.fromDDL("_commit bigint, _adds boolean, _hides boolean")
-        self.store.create(self._upserts, StructType([*self.store.schema(self.name), *tags]))
-
-    def _tagged(self, rows: DataFrame, adds: bool, hides: Column | bool) -> DataFrame:
-        commit = F.lit(self.store.version + 1).cast("bigint")
-        return rows.withColumns({"_commit": commit, "_adds": F.lit(adds), "_hides": F.lit(hides)})
-
-    def _not_hidden(self, rows: DataFrame, upserts: DataFrame) -> DataFrame:
-        names = (*self.key, "_commit")
-        later = upserts.where("_hides").select(*names).toDF(*(f"later_{name}" for name in names))
-        segments = self.store.segments(self._upserts)
-        if sum(part.figures["hidden_bytes"] for part in segments) <= BROADCAST_BYTES:
-            later = F.broadcast(later)
-        same_key = all_of(F.col(name) == F.col(f"later_{name}") for name in self.key)
-        return rows.join(later, same_key & F.expr("_commit < later__commit"), "left_anti")
-
-    def _compact(self) -> None:
-        if self.store.size(self._upserts) >= REWRITE_SHARE * self.store.size(self.name):
-            self.store.replace(self.name, self.read())
-            self._clear_upserts()
-        else:
-            upserts = self.store.read(self._upserts)
-            merged = self._not_hidden(upserts, upserts)
-            self._clear_upserts()
-            self._append_upserts(merged)
+                touched = touched.union(removed.select(*located))
+            outdated = self._segments_near(touched)
+            held = self._read(outdated)
+            if outdated != everything and self._is_overgrown(held, len(outdated)):
+                outdated, held = everything, self.read()
+            if outdated == everything:
+                self._choose_buckets(estimated_bytes(held) + estimated_bytes(rows))
+
+            key = F.struct(*self.key)
+            kept = held.join(touched.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+            merged = kept.union(rows.select(*held.columns))
+            self.store.replace_buckets(self.name, outdated, merged, self._bucket())
+
+    def _read(self, segments: list[Segment]) -> DataFrame:
+        return self.store.read_segments(segments, self.store.schema(self.name))
+
+    def _buckets(self) -> int:
+        return self.store.properties[self._bucket_count]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self._buckets()))
+
+    def _choose_buckets(self, size: int) -> None:
+        buckets = min(MAX_BUCKETS, size // bucket_bytes(self.store.spark) + 1)
+        self.store.set_properties(**{self._bucket_count: buckets})
+
+    def _is_overgrown(self, held: DataFrame, buckets: int) -> bool:
+        allowed = _OVERGROWN * buckets * bucket_bytes(self.store.spark)
+        return self._buckets() < MAX_BUCKETS and estimated_bytes(held) > allowed > 0
+
+    def _segments_near(self, rows: DataFrame) -> list[Segment]:
+        """The table's first write is a single segment, which the first upsert deals out."""
+        segments = self.store.segments(self.name)
+        if len(segments) <= 1:
+            return segments
+        wanted = set(rows.agg(F.collect_set(self._bucket())).first()[0])
+        return [segment for segment in segments if segment.bucket in wanted]

@@ -23,6 +23,8 @@ from dimhistory.files import Folder
 # A table that grows by small writes merges this many segments of one tier into one of the next.
 SEGMENTS_PER_TIER = 16
 
+_BUCKET = "_bucket"
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -32,6 +34,7 @@ class Segment:
     partition_by: str | None = None
     adopted: bool = False
     tier: int = 0
+    bucket: int | None = None
     figures: dict[str, Any] = field(default_factory=dict)
 
 
@@ -45,11 +48,6 @@ class Store:
         self._newest_text = json.dumps({"tables": {}, "properties": {}})
         self._draft: dict[str, Any] | None = None
 
-    @property
-    def commits_path(self) -> str:
-        """The folder in which one small file appears per commit."""
-        return f"{self.folder.root}/commits"
-
     @property
     def version(self) -> int:
         """The number of commits; inside a transaction, of those before it."""
@@ -75,10 +73,6 @@ class Store:
     def location(self, segment: Segment) -> str:
         return segment.path if segment.adopted else f"{self.folder.root}/{segment.path}"
 
-    def size(self, name: str) -> int:
-        """The bytes in a table's files."""
-        return sum(Folder(self.spark, self.location(part)).size() for part in self.segments(name))
-
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later commits don't change the returned frame."""
         with self.transaction():
@@ -97,7 +91,7 @@ class Store:
         """One row for each commit that has a note, with the fields named in ``schema``."""
         if not self.version:
             return self.read_segments([], StructType.fromDDL(schema))
-        manifests = self.spark.read.schema(f"note struct<{schema}>").json(self.commits_path)
+        manifests = self.spark.read.json(f"{self.folder.root}/commits", f"note struct<{schema}>")
         return manifests.where(F.isnotnull("note")).select("note.*")
 
     def unlisted_folders(self) -> list[str]:
@@ -108,12 +102,18 @@ class Store:
         """
         with self.transaction():
             listed = {part.path for name in self._draft["tables"] for part in self.segments(name)}
-            return [
-                f"{self.folder.root}/data/{table}/{segment}"
+            in_buckets = {path.rpartition(f"/{_BUCKET}=")[0] for path in listed}
+            written = [
+                f"data/{table}/{segment}"
                 for table in self.folder.children("data")
                 for segment in self.folder.children(f"data/{table}")
-                if f"data/{table}/{segment}" not in listed
-                and int(segment.split("-")[0]) <= self.version
+                if int(segment.split("-")[0]) <= self.version
+            ]
+            return [
+                f"{self.folder.root}/{folder}"
+                for path in written
+                for folder in (self._bucket_folders(path) if path in in_buckets else [path])
+                if folder not in listed
             ]
 
     @contextmanager
@@ -153,6 +153,11 @@ class Store:
             layout = schema.toNullable().jsonValue()
             self._draft["tables"][name] = {"schema": layout, "segments": []}
 
+    def drop(self, name: str) -> None:
+        """Take a table out of the store, if it is there."""
+        with self.transaction():
+            self._draft["tables"].pop(name, None)
+
     def adopt(self, name: str, path: str, schema: StructType, **figures: Any) -> None:
         """Start a table from existing Parquet data without copying it.
 
@@ -187,7 +192,9 @@ class Store:
             self._add(name, segment)
             return segment
 
-    def extend(self, name: str, frame: DataFrame, **figures: Column) -> Segment:
+    def extend(
+        self, name: str, frame: DataFrame, partition_by: str | None = None, **figures: Column
+    ) -> Segment:
         """``append`` for a table that is appended to for ever, keeping its segments few."""
         with self.transaction():
             while len(run := self.segments(name)[-SEGMENTS_PER_TIER:]) == SEGMENTS_PER_TIER:
@@ -196,9 +203,9 @@ class Store:
                 entries = self._draft["tables"][name]["segments"]
                 del entries[-SEGMENTS_PER_TIER:]
                 merged = self.read_segments(run, self.schema(name)).hint("rebalance")
-                self.append(name, merged, **figures)
+                self.append(name, merged, partition_by, **figures)
                 entries[-1]["tier"] = run[-1].tier + 1
-            return self.append(name, frame, **figures)
+            return self.append(name, frame, partition_by, **figures)
 
     def replace(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make a frame the whole content of a table, and return the table."""
@@ -207,6 +214,20 @@ class Store:
             self.append(name, frame, partition_by)
             return self.read(name)
 
+    def replace_buckets(
+        self, name: str, outdated: list[Segment], frame: DataFrame, bucket: Column
+    ) -> None:
+        """Put a frame in place of some segments, as one segment per ``bucket`` number."""
+        with self.transaction():
+            written = self.append(name, frame.withColumn(_BUCKET, bucket), _BUCKET)
+            gone, table = {part.path for part in (*outdated, written)}, self._draft["tables"][name]
+            table["segments"] = [entry for entry in table["segments"] if entry["path"] not in gone]
+            for folder in self._bucket_folders(written.path):
+                self._add(name, Segment(folder, bucket=int(folder.rpartition("=")[2])))
+
+    def _bucket_folders(self, path: str) -> list[str]:
+        return [f"{path}/{name}" for name in self.folder.children(path) if name.startswith(_BUCKET)]
+
     def _add(self, name: str, segment: Segment) -> None:
         self._draft["tables"][name]["segments"].append(asdict(segment))
 

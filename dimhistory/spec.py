@@ -7,7 +7,8 @@ from datetime import datetime
 FLOOR = datetime(1900, 1, 1)
 
 # The columns that a dimension adds to the payload of its log.
-VERSION_COLUMNS = ("id", "actual_from", "actual_to", "is_actual")
+VALIDITY = ("actual_from", "actual_to", "is_actual")
+VERSION_COLUMNS = ("id", *VALIDITY)
 
 
 @dataclass(frozen=True)

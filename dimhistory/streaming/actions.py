@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dimhistory.analysis.facts import total_amount
 from dimhistory.functions.logic import filled
-from dimhistory.functions.times import seconds, slot_of
+from dimhistory.functions.times import day_of, is_among_days, seconds, slot_of
 from dimhistory.operators.asof import as_of_join
 from dimhistory.operators.keyed import lookup_few
 from dimhistory.operators.sizing import materialize_if_large
@@ -25,14 +25,9 @@ _TAKEOVERS = "takeovers"
 _SEEN_EVENTS = "seen_events"
 
 
-def _totals(store: Store) -> KeyedTable:
-    """Keyed by a struct around the version id, which is a value even where the id is null."""
-    return KeyedTable(store, "version_totals", ["version"])
-
-
-def read_version_totals(store: Store) -> DataFrame:
+def version_totals(store: Store) -> KeyedTable:
     """One row per ``version_id`` with actions, as of the last delivery."""
-    return _totals(store).read().select("version.*", "*").drop("version")
+    return KeyedTable(store, "version_totals", ["version_id"])
 
 
 def flagged_actions(store: Store) -> KeyedTable:
@@ -43,12 +38,12 @@ def flagged_actions(store: Store) -> KeyedTable:
 def start_version_totals(
     actions: DataFrame, dimension: DataFrame, store: Store, every: int | None = None
 ) -> StreamingQuery:
-    """Keep the table behind ``read_version_totals``: actions and money under each user version.
+    """Keep ``version_totals``: actions and money under each user version.
 
     Each action counts once, and those without a version under a null id. The dimension is read at
     the first start and stored, so that all totals refer to the same versions after a restart.
     """
-    totals = _totals(store)
+    totals = version_totals(store)
     if not store.has(_TAKEOVERS):
         with scratch_scope(store.spark):
             store.replace(_TAKEOVERS, takeovers(dimension, USERS.key, ["id"]))
@@ -59,7 +54,7 @@ def start_version_totals(
         changes = lookup_few(store.read(_TAKEOVERS), users, USERS.key, "left_semi")
         parts = _add_up(
             attach_versions(fresh, changes, USERS.key, "occurred_at").select(
-                F.struct(F.col("version.id").alias("version_id")).alias("version"),
+                F.col("version.id").alias("version_id"),
                 F.lit(1).alias("actions"),
                 "amount_cents",
                 F.col("occurred_at").alias("first_at"),
@@ -67,21 +62,23 @@ def start_version_totals(
             )
         )
         if totals.exists():
-            added = materialize(parts)
-            held = totals.read(lambda rows: lookup_few(rows, added, totals.key, "left_semi"))
-            parts = _add_up(added.union(held))
+            touched = parts.select(F.col("version_id").alias("touched"))
+            held = totals.read_near(parts)
+            is_touched = F.col("version_id").eqNullSafe(F.col("touched"))
+            parts = _add_up(parts.union(held.join(touched, is_touched, "left_semi")))
         totals.upsert(parts)
 
     return deliveries.start(first_occurrences(actions.drop("kind")), store, add, every)
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("version").agg(
+    totals = parts.groupBy("version_id").agg(
         F.sum("actions").alias("actions"),
         total_amount(),
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
     )
+    return materialize(totals)
 
 
 def start_flagging(
@@ -92,6 +89,7 @@ def start_flagging(
     A stream-stream join would pair every action of a busy account with every rewrite near it, only
     to keep the last. Instead both streams are stored in slots of time as long as the alert window.
     A delivery repeats an as-of join for the slots that it touches, so either side may come first.
+    The slots lie in one folder per day, and only the days around the delivered slots are opened.
     """
     is_sensitive = F.col("kind").isin(*SENSITIVE_ACTIONS)
     rewrites = log.select(F.col("id").alias("log_id"), "user_id", "ts_db", "email")
@@ -110,16 +108,19 @@ def start_flagging(
         return lookup_few(rows, wanted, ["user_id", "slot"], "left_semi")
 
     def match(delivery: DataFrame) -> None:
-        delivered = store.read_segments([store.extend(_SEEN_EVENTS, delivery)], delivery.schema)
-        seen = store.read(_SEEN_EVENTS)
+        dated = delivery.withColumn("day", day_of(moment))
+        delivered = store.read_segments([store.extend(_SEEN_EVENTS, dated, "day")], dated.schema)
+        # A delivered slot reaches the actions of the next, and those the rewrites of the previous.
+        around = F.array(*(day_of(moment + seconds(step * ALERT_SECONDS)) for step in (-2, 2)))
+        days = delivered.select(F.explode(around.cast("array<string>"))).distinct().collect()
+        seen = store.read(_SEEN_EVENTS).where(is_among_days("day", (day for (day,) in days)))
         seen_actions = seen.where(filled("action_id")).select(*actions.columns, "slot")
         seen_rewrites = seen.where(filled("log_id")).select(*rewrites.columns, "slot")
         affected = materialize(near(seen_actions, delivered, 1).distinct())
         causes = materialize_if_large(near(seen_rewrites, affected, -1))
         joined = as_of_join(affected, causes, USERS.key, "occurred_at", "ts_db", "log_id", "last")
         in_time = F.col("occurred_at") <= F.col("last.ts_db") + seconds(ALERT_SECONDS)
-        flagged_actions(store).upsert(
-            joined.where(in_time).select(*actions.columns, "last.*").drop("slot")
-        )
+        flagged = joined.where(in_time).select(*actions.columns, "last.*").drop("slot")
+        flagged_actions(store).upsert(materialize(flagged))
 
     return deliveries.start(events, store, match, every)

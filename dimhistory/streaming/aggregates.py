@@ -1,7 +1,7 @@
 """Tables that follow from streaming aggregates.
 
-Spark keeps their state, combines each delivery before the shuffle and emits only the groups that
-it touched. Those are upserted, so a delivery costs what it holds and not what is stored.
+Each delivery is combined before the shuffle, and only the groups that it touches are upserted. What
+they held before comes from the stored table itself, or from Spark's state store on disk.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimhistory.functions.times import seconds
+from dimhistory.operators.keyed import lookup
 from dimhistory.sources.keyed_table import KeyedTable
 from dimhistory.sources.store import Store
 from dimhistory.spec import FLOOR, DimensionSpec
@@ -16,6 +17,7 @@ from dimhistory.streaming import deliveries
 from dimhistory.streaming.loader import POLL_SECONDS
 from dimhistory.users import USERS
 from dimhistory.versioning.staging import incremental_filter, usable_rows
+from dimhistory.workspace import materialize
 
 CLEAN_LOG = "clean_log"
 
@@ -46,15 +48,25 @@ def start_newest_images(
     log: DataFrame, store: Store, spec: DimensionSpec, every: int | None = None
 ) -> StreamingQuery:
     """Keep ``newest_images``: each key's newest row and the ``rows_seen``, in any arrival order."""
-    values = [name for name in spec.payload_in(log.columns) if name not in spec.key]
-    newest = F.max_by(F.struct(*values, F.col("id").alias("log_id")), F.struct(*spec.order))
-    images = (
-        usable_rows(log, spec)
-        .groupBy(*spec.key)
-        .agg(newest.alias("newest"), F.count("*").alias("rows_seen"))
-        .select(*spec.key, "newest.*", "rows_seen")
-    )
-    return deliveries.start(images, store, newest_images(store, spec).upsert, every)
+    table = newest_images(store, spec)
+    needed = dict.fromkeys((*spec.payload_in(log.columns), *spec.tie_break, "id"))
+    rows = usable_rows(log, spec).select(*needed).withColumnRenamed("id", "log_id")
+    values = F.struct(*(name for name in rows.columns if name not in spec.key))
+    order = F.struct(*("log_id" if name == "id" else name for name in spec.order))
+
+    def reduced(images: DataFrame) -> DataFrame:
+        newest, seen = F.max_by(values, order), F.sum("rows_seen")
+        per_key = images.groupBy(*spec.key).agg(newest.alias("newest"), seen.alias("rows_seen"))
+        return materialize(per_key.select(*spec.key, "newest.*", "rows_seen"))
+
+    def merge(delivery: DataFrame) -> None:
+        images = reduced(delivery.withColumn("rows_seen", F.lit(1)))
+        if table.exists():
+            held = lookup(table.read_near(images), images, spec.key, "left_semi")
+            images = reduced(images.union(held))
+        table.upsert(images)
+
+    return deliveries.start(rows, store, merge, every)
 
 
 def start_dropping_retries(
@@ -83,4 +95,7 @@ def start_window_totals(log: DataFrame, store: Store, every: int | None = None)
         .agg(*(total.alias(name) for name, total in totals.items()))
         .selectExpr("window.start AS window_start", "window.end AS window_end", *totals)
     )
-    return deliveries.start(windows, store, window_totals(store).upsert, every)
+    table = window_totals(store)
+    return deliveries.start(
+        windows, store, lambda touched: table.upsert(materialize(touched, store.spark)), every
+    )

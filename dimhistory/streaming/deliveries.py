@@ -1,6 +1,8 @@
 """Reading a landing folder as a stream, and committing each delivery of it exactly once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +13,12 @@ from dimhistory.workspace import scratch_scope
 
 Handler = Callable[[DataFrame], None]
 
+# No row is too late for these streams, so their state never expires and must live on disk.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_starting = threading.Lock()
+
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The Parquet files that land in a folder. Those found at one trigger are one delivery."""
@@ -41,9 +49,40 @@ def commit_once(store: Store, handle: Handler, delivery: DataFrame, number: int)
 
 def start(stream: DataFrame, store: Store, handle: Handler, every: int | None) -> StreamingQuery:
     """Run ``handle`` on each delivery. The checkpoint lives in the store, so they stay a pair."""
+    checkpoint = _checkpoint(store)
+
+    def handle_if_current(delivery: DataFrame) -> None:
+        if _checkpoint(store) != checkpoint:
+            raise RuntimeError("the store was taken back while this stream ran; start it again")
+        handle(delivery)
+
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.folder.root}/checkpoint")
-        .foreachBatch(lambda delivery, number: commit_once(store, handle, delivery, number))
+        .option("checkpointLocation", f"{store.folder.root}/{checkpoint}")
+        .foreachBatch(lambda rows, number: commit_once(store, handle_if_current, rows, number))
     )
-    return on_timer(writer, every).start()
+    with _state_on_disk(stream.sparkSession):
+        return on_timer(writer, every).start()
+
+
+def start_over(store: Store) -> None:
+    """Forget all deliveries, so that the next stream gets a new checkpoint and reads them again."""
+    store.set_properties(checkpoint=f"checkpoint-{store.version + 1}", delivery=-1)
+
+
+def _checkpoint(store: Store) -> str:
+    return store.properties.get("checkpoint", "checkpoint")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let streams that start in the block use RocksDB, unless the session names a state store."""
+    with _starting:
+        if spark.conf.get(STATE_STORE_SETTING, None):
+            yield
+            return
+        spark.conf.set(STATE_STORE_SETTING, ROCKS_DB)
+        try:
+            yield
+        finally:
+            spark.conf.unset(STATE_STORE_SETTING)

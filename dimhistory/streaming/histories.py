@@ -10,20 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimhistory.functions.logic import differs_from
-from dimhistory.functions.times import end_or_forever, seconds
+from dimhistory.functions.times import day_of, end_or_forever, seconds
 from dimhistory.operators.folds import MaxBefore
 from dimhistory.operators.intervals import label_islands
 from dimhistory.operators.keyed import latest_per_key, lookup, lookup_few
 from dimhistory.operators.sizing import materialize_if_large
 from dimhistory.operators.timeline import annotate
-from dimhistory.sources.keyed_table import KeyedTable, Narrow
+from dimhistory.sources.keyed_table import KeyedTable
 from dimhistory.sources.store import Store
 from dimhistory.spec import DimensionSpec
 from dimhistory.streaming import deliveries
 from dimhistory.users import USERS
 from dimhistory.versioning.history import log_versions
 from dimhistory.versioning.staging import usable_rows
-from dimhistory.workspace import materialize
+from dimhistory.workspace import materialize, measure
 
 CHANGE_FEED = "change_feed"
 
@@ -34,13 +34,13 @@ BURST_MIN_ROWS = 3
 _SEEN_ROWS = "seen_rows"
 
 
-def lossless_history(store: Store) -> KeyedTable:
+def lossless_history(store: Store, spec: DimensionSpec = USERS) -> KeyedTable:
     """The versions, each with the ``id`` of the log row that opens it."""
-    return KeyedTable(store, "history", ["id"])
+    return KeyedTable(store, "history", ["id"], bucket_by=spec.key)
 
 
 def _runs(store: Store) -> KeyedTable:
-    return KeyedTable(store, "runs", ["user_id", "first_ts"])
+    return KeyedTable(store, "runs", ["user_id", "first_ts"], bucket_by=USERS.key)
 
 
 def read_bursts(store: Store) -> DataFrame:
@@ -48,9 +48,11 @@ def read_bursts(store: Store) -> DataFrame:
     return _runs(store).read().where(F.col("log_rows") >= BURST_MIN_ROWS)
 
 
-def _within(per_key: DataFrame, key: tuple[str, ...], condition: Column) -> Narrow:
-    """Keeps the rows of the keys in ``per_key`` that meet a condition on the columns of both."""
-    return lambda rows: lookup_few(rows, per_key, key).where(condition).select(*rows.columns)
+def _within(
+    rows: DataFrame, per_key: DataFrame, key: tuple[str, ...], condition: Column
+) -> DataFrame:
+    """The rows of the keys in ``per_key`` that meet a condition on the columns of both."""
+    return lookup_few(rows, per_key, key).where(condition).select(*rows.columns)
 
 
 def start_change_feed(
@@ -72,7 +74,7 @@ def start_change_feed(
         rows = delivery.withColumn("_delivered", F.lit(True))
         if newest.exists():
             keys = delivery.select(*spec.key).distinct()
-            held = newest.read(lambda stored: lookup_few(stored, keys, spec.key, "left_semi"))
+            held = lookup(newest.read_near(delivery), keys, spec.key, "left_semi")
             leaders = held.withColumn("_delivered", F.lit(False))
             rows = materialize_if_large(rows.unionByName(leaders))
         ranked = annotate(rows, spec.key, ["_delivered", arrival, "id"], _old=MaxBefore(rank))
@@ -87,7 +89,7 @@ def start_change_feed(
             *(F.col(f"_old.{name}").alias(f"old_{name}") for name in spec.tracked),
         )
         store.extend(CHANGE_FEED, events)
-        newest.upsert(latest_per_key(rows.drop("_delivered"), spec.key, spec.order))
+        newest.upsert(materialize(latest_per_key(rows.drop("_delivered"), spec.key, spec.order)))
 
     needed = dict.fromkeys(("id", *spec.key, *spec.order, *spec.tracked, arrival))
     return deliveries.start(usable_rows(log, spec).select(*needed), store, emit, every)
@@ -99,24 +101,30 @@ def start_lossless_history(
     """Keep ``lossless_history``, rewriting earlier versions when late rows arrive.
 
     Rows that changed nothing are stored too, since a late row before them can make them count.
-    Each key is worked out again from its earliest delivered stamp on.
+    Each key is worked out again from its earliest delivered stamp on. The stored rows lie in one
+    folder per day, and days before the delivery's earliest stamp are not opened.
     """
-    history, stamp = lossless_history(store), F.col(spec.sequence)
+    history, stamp = lossless_history(store, spec), F.col(spec.sequence)
 
     def rewrite(delivery: DataFrame) -> None:
         points, outdated = delivery, None
         if history.exists():
             since = F.col("_since")
-            earliest = materialize(delivery.groupBy(*spec.key).agg(F.min(stamp).alias("_since")))
-            reached = _within(earliest, spec.key, end_or_forever("actual_to") >= since)
-            outdated = materialize(history.read(reached))
-            later_rows = _within(earliest, spec.key, stamp >= since)(store.read(_SEEN_ROWS))
+            earliest, overall = measure(
+                delivery.groupBy(*spec.key).agg(F.min(stamp).alias("_since")),
+                day=day_of(F.min(since)).cast("string"),
+            )
+            reached = end_or_forever("actual_to") >= since
+            held = history.read_near(earliest)
+            outdated = materialize(_within(held, earliest, spec.key, reached))
+            recent = store.read(_SEEN_ROWS).where(F.col("_day") >= day_of(F.lit(overall["day"])))
+            later_rows = _within(recent.drop("_day"), earliest, spec.key, stamp >= since)
             # The outdated versions bring in the values that held just before. Their rows that are
             # among the later ones as well tie with themselves, and count once.
             opening_rows = outdated.select(*delivery.columns)
             points = materialize(delivery.union(later_rows).union(opening_rows))
-        history.upsert(log_versions(points, spec), removed=outdated, may_exist=False)
-        store.extend(_SEEN_ROWS, delivery)
+        history.upsert(materialize(log_versions(points, spec)), removed=outdated)
+        store.extend(_SEEN_ROWS, delivery.withColumn("_day", day_of(stamp)), partition_by="_day")
 
     needed = dict.fromkeys(("id", *spec.payload_in(log.columns), *spec.tie_break))
     return deliveries.start(usable_rows(log, spec).select(*needed), store, rewrite, every)
@@ -128,28 +136,29 @@ def start_bursts(log: DataFrame, store: Store, every: int | None = None) -> Stre
     Every run of close rows is stored, however short, with one *share* per email in it. A new row
     is a run of its own, and runs that come near each other are fused by adding up their shares.
     """
-    runs, shares = _runs(store), KeyedTable(store, "shares", ["user_id", "first_ts", "email"])
+    runs = _runs(store)
+    shares = KeyedTable(store, "shares", [*runs.key, "email"], runs.bucket_by)
     reach = F.col("last_ts") + seconds(BURST_GAP_SECONDS)
     extent = (F.max("last_ts").alias("last_ts"), F.sum("log_rows").alias("log_rows"))
 
     def fuse(delivery: DataFrame) -> None:
-        pieces, outdated, outdated_runs = delivery, None, None
+        pieces, outdated = delivery, None
         if shares.exists():
             earliest = delivery.groupBy("user_id").agg(F.min("first_ts").alias("_since"))
-            reached = _within(earliest, USERS.key, reach > F.col("_since"))
-            outdated = materialize(shares.read(reached))
-            outdated_runs = outdated.select(*runs.key).distinct()
+            held = shares.read_near(delivery)
+            outdated = materialize(_within(held, earliest, USERS.key, reach > F.col("_since")))
             pieces = delivery.unionByName(outdated)
         fused = materialize(
             label_islands(pieces, USERS.key, "first_ts", reach, ["id"], touching=False)
             .groupBy("user_id", F.col("island").alias("first_ts"), "email")
             .agg(F.min("id").alias("id"), *extent)
         )
-        totals = fused.groupBy(*runs.key).agg(*extent, F.count("email").alias("emails"))
-        runs.upsert(totals, removed=outdated_runs, may_exist=False)
+        emails = F.count("email").alias("emails")
+        totals = materialize(fused.groupBy(*runs.key).agg(*extent, emails))
+        runs.upsert(totals, removed=outdated)
         # Every share spans its whole run, so that a new row reaches all shares of it or none.
         spanning = lookup(fused.drop("last_ts"), totals.select(*runs.key, "last_ts"), runs.key)
-        shares.upsert(spanning, removed=outdated, may_exist=False)
+        shares.upsert(materialize(spanning), removed=outdated)
 
     rows = usable_rows(log, USERS).select(
         "id",

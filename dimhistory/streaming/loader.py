@@ -3,16 +3,19 @@
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dimhistory.files import ScratchFolder
 from dimhistory.jobs.loader import create_if_absent, load_pending, load_staged, record
 from dimhistory.sources.change_log import ChangeLog
 from dimhistory.sources.dimension import Dimension
 from dimhistory.sources.side_tables import STAGED
 from dimhistory.streaming import deliveries
 from dimhistory.versioning.staging import newest_above
+from dimhistory.workspace import shared_folder
 
 # The pause between cycles, in seconds.
 POLL_SECONDS = 40
@@ -43,21 +46,19 @@ def follow(
 ) -> Iterator[StreamingQuery]:
     """Run cycles on a timer while another job appends to a stored log, until the block ends.
 
-    The stream watches the log's commits, so a tick without an append costs one folder listing.
-    Leaving the block lets a running cycle finish, then loads whatever is still pending.
+    Every tick polls and leaves a report, whether or not the log has grown. The dimension holds all
+    progress. Leaving the block lets a running cycle finish, then loads whatever is still pending.
     """
     turn, stopping = threading.Lock(), threading.Event()
 
-    def on_commits(_commits: DataFrame, _number: int) -> None:
+    def poll(_tick: DataFrame, _number: int) -> None:
         with turn:
             if not stopping.is_set():
                 load_pending(log, dimension)
 
-    # Unlike a folder, a pattern need not exist, so the loader can start before the first append.
-    commits = log.spark.readStream.text(f"{log.store.commits_path}/*.json")
-    writer = commits.writeStream.foreachBatch(on_commits).option(
-        "checkpointLocation", f"{dimension.store.folder.root}/timer"
-    )
+    ticks = log.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    checkpoint = ScratchFolder(log.spark, shared_folder(log.spark))
+    writer = ticks.writeStream.foreachBatch(poll).option("checkpointLocation", checkpoint.root)
     query = deliveries.on_timer(writer, every).start()
     try:
         yield query
@@ -66,6 +67,14 @@ def follow(
             stopping.set()
         failure = query.exception()
         query.stop()
+        checkpoint.remove()
     if failure:
         raise failure
     load_pending(log, dimension)
+
+
+def await_poll(loader: StreamingQuery, since: datetime) -> None:
+    """Wait until ``follow`` has finished a poll that began after a zoned time, or has ended."""
+    while not (poll := loader.lastProgress) or datetime.fromisoformat(poll.timestamp) < since:
+        if loader.awaitTermination(0.2):
+            return

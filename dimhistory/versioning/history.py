@@ -16,13 +16,11 @@ from dimhistory.operators.folds import Following, MaxBefore
 from dimhistory.operators.keyed import lookup
 from dimhistory.operators.numbering import number_rows
 from dimhistory.operators.timeline import Timeline
-from dimhistory.spec import DimensionSpec
+from dimhistory.spec import VALIDITY, DimensionSpec
 from dimhistory.versioning import merge
 from dimhistory.versioning.staging import usable_rows
 from dimhistory.workspace import materialize
 
-VALIDITY = ("actual_from", "actual_to", "is_actual")
-
 
 def chain_versions(
     points: DataFrame,

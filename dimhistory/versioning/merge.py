@@ -1,7 +1,7 @@
 """Comparing a staged batch with the dimension.
 
 A load is expressed as a *change set*: the rows that it closes or inserts, as they are afterwards,
-each with an ``action``. Stores apply a change set without rewriting the other versions.
+each with an ``action``. Stores apply a change set without rewriting the closed history.
 """
 
 from collections.abc import Sequence
@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimhistory.functions.logic import any_of, differs_from, is_true
+from dimhistory.functions.logic import any_of, differs_from, filled, is_true
 from dimhistory.functions.times import instant
 from dimhistory.operators.keyed import latest_per_key, lookup
 from dimhistory.operators.numbering import number_rows
-from dimhistory.spec import DimensionSpec
+from dimhistory.operators.sizing import is_small
+from dimhistory.spec import VALIDITY, DimensionSpec
 from dimhistory.versioning.staging import mark_of, stage_batch
-from dimhistory.workspace import materialize
+from dimhistory.workspace import materialize, measure
 
 # A cycle tells successors from the versions of new keys. Other loads just insert.
 CLOSE, SUCCESSOR, NEW, INSERT = "close", "successor", "new", "insert"
@@ -57,16 +58,24 @@ def close_versions(versions: DataFrame, at: Column) -> DataFrame:
     return versions.withColumns({"actual_to": at, "is_actual": F.lit(False)})
 
 
+def is_at_stake(spec: DimensionSpec, mark: datetime) -> Column:
+    """True for versions that a row above ``mark`` can close or succeed. The others are settled."""
+    return filled(*spec.key) & is_true(F.col("is_actual") | (F.col("actual_to") > instant(mark)))
+
+
+def blank_settled(versions: DataFrame, spec: DimensionSpec, mark: datetime) -> DataFrame:
+    """Leave only the key of each settled version, since all it shows is that the key is known."""
+    whole = F.when(is_at_stake(spec, mark), F.struct("*")).alias("_whole")
+    columns = (name if name in spec.key else f"_whole.{name}" for name in versions.columns)
+    return versions.select(*spec.key, whole).select(*columns)
+
+
 def versions_at_stake(versions: DataFrame, spec: DimensionSpec, mark: datetime) -> DataFrame:
     """A stand-in for ``versions`` that gives the same result in a cycle above ``mark``.
 
-    Only versions that are current or end above the mark can meet a staged row. The others just
-    show that their key is known, so they are merged into one row with nothing but the key. However
-    long a key's history is, it shrinks to that before any shuffle.
+    However long a key's settled history is, it shrinks to one row before any shuffle.
     """
-    at_stake = F.col("is_actual") | (F.col("actual_to") > instant(mark))
-    others = [name for name in versions.columns if name not in spec.key]
-    return versions.withColumns({name: F.when(at_stake, F.col(name)) for name in others}).distinct()
+    return blank_settled(versions, spec, mark).distinct()
 
 
 def _with_staged(
@@ -81,6 +90,15 @@ def _outdated(spec: DimensionSpec) -> Column:
     return F.col("is_actual") & differs_from("_staged", spec.tracked)
 
 
+def _ends_at_staged(spec: DimensionSpec) -> Column:
+    return is_true(_outdated(spec) | (F.col("actual_to") == F.col(f"_staged.{spec.sequence}")))
+
+
+def _insert_action() -> Column:
+    """What becomes of a staged row, given whether it ``_succeeds``, which is null for a new key."""
+    return F.when(F.isnull("_succeeds"), NEW).when(F.col("_succeeds"), SUCCESSOR)
+
+
 def close_changed(dimension: DataFrame, staged: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The current versions that differ from their staged row, closed at that row's sequence."""
     outdated = _with_staged(dimension, staged, spec).where(_outdated(spec))
@@ -94,15 +112,13 @@ def classify(dimension: DataFrame, staged: DataFrame, spec: DimensionSpec) -> Da
     ends at its sequence once the changed ones are closed. So a key with only closed versions is
     not reopened, unless one of them happens to end at that very instant.
     """
-    ends_here = _outdated(spec) | (F.col("actual_to") == F.col(f"_staged.{spec.sequence}"))
     known = (
         _with_staged(dimension, staged, spec)
         .groupBy(*spec.key)
-        .agg(F.bool_or(is_true(ends_here)).alias("_succeeds"))
+        .agg(F.bool_or(_ends_at_staged(spec)).alias("_succeeds"))
     )
-    action = F.when(F.isnull("_succeeds"), NEW).when(F.col("_succeeds"), SUCCESSOR)
-    classified = staged.join(known, list(spec.key), "left")
-    return classified.select(action.alias("action"), *staged.columns).where(F.isnotnull("action"))
+    classified = staged.join(known, list(spec.key), "left").withColumn("action", _insert_action())
+    return classified.select("action", *staged.columns).dropna(subset="action")
 
 
 def changed_versions(dimension: DataFrame, staged: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -147,15 +163,19 @@ def detect_changes(dimension: DataFrame, staged: DataFrame, spec: DimensionSpec)
 
 
 def assign_surrogate_keys(
-    inserts: DataFrame, spec: DimensionSpec, last_id: int, at_most: int | None = None
+    changes: DataFrame, spec: DimensionSpec, last_id: int, at_most: int | None = None
 ) -> DataFrame:
     """Number new versions without gaps after ``last_id``, the same way in every rerun.
 
-    Successors come before new keys; within each, keys ascend with nulls last.
+    Successors come before new keys; within each, keys ascend with nulls last. Closes among the rows
+    keep the ids that they have.
     """
-    order = [F.col("action") == NEW, *map(F.asc_nulls_last, spec.key), "actual_from"]
-    numbered = number_rows(inserts, "id", order, last_id + 1, at_most)
-    return numbered.select("action", *(name for name in numbered.columns if name != "action"))
+    if "id" not in changes.columns:
+        changes = changes.withColumn("id", F.lit(None).cast("bigint"))
+    order = ["id", F.col("action") == NEW, *map(F.asc_nulls_last, spec.key), "actual_from"]
+    numbered = number_rows(changes, "_number", order, last_id + 1, at_most)
+    others = (name for name in changes.columns if name not in ("action", "id"))
+    return numbered.select("action", F.coalesce("id", "_number").alias("id"), *others)
 
 
 def plan_full_load(
@@ -173,10 +193,38 @@ def plan_merge(
     last_id: int,
     staged_rows: int | None = None,
 ) -> DataFrame:
-    """The change set of an incremental load. It reads ``staged`` three times."""
-    inserts = open_versions(classify(dimension, staged, spec), spec)
-    closes = close_changed(dimension, staged, spec)
-    return change_set(closes, assign_surrogate_keys(inserts, spec, last_id, staged_rows))
+    """The change set of an incremental load: ``close_changed`` and ``classify`` from one join.
+
+    Each version that meets a staged row tells that row whether it is succeeded, and gives its own
+    close if it is outdated. An aggregate then brings the staged rows together with what they were
+    told. ``staged`` is read twice.
+    """
+    values = [name for name in spec.payload_in(staged.columns) if name not in spec.key]
+    end, no_id = F.col(f"_staged.{spec.sequence}"), F.lit(None).cast("bigint")
+    closed = F.struct(*values, "actual_from", end.alias("actual_to"), F.expr("false AS is_actual"))
+    addressees = F.when(_outdated(spec), F.array(no_id, "id")).otherwise(F.array(no_id))
+    findings = _with_staged(dimension, staged, spec).withColumn("id", F.explode(addressees))
+    told = findings.select(
+        *spec.key,
+        "id",
+        _ends_at_staged(spec).alias("_succeeds"),
+        F.when(F.isnotnull("id"), closed).alias("_version"),
+    )
+    opened = open_versions(staged, spec).select(
+        *spec.key, no_id, F.lit(None), F.struct(*values, *VALIDITY)
+    )
+    action = F.when(F.isnotnull("id"), CLOSE).otherwise(_insert_action())
+    changes = (
+        told.union(opened)
+        .groupBy(*spec.key, "id")
+        .agg(F.bool_or("_succeeds").alias("_succeeds"), F.first("_version", True).alias("_version"))
+        .select(action.alias("action"), "id", *spec.key, "_version.*")
+        .select("action", "id", *spec.payload_in(staged.columns), *VALIDITY)
+        .dropna(subset="action")
+    )
+    # After hand edits, one staged row can close any number of versions.
+    at_most = staged_rows if is_small(dimension) else None
+    return assign_surrogate_keys(changes, spec, last_id, at_most)
 
 
 def number_inserts(versions: DataFrame, spec: DimensionSpec, last_id: int) -> DataFrame:
@@ -222,5 +270,5 @@ def _plan_once(
     dimension: DataFrame, staged: DataFrame, spec: DimensionSpec, last_id: int
 ) -> DataFrame:
     """``plan_merge`` with the staged rows computed only once."""
-    staged = materialize(staged)
-    return plan_merge(dimension, staged, spec, last_id, staged.count())
+    staged, figures = measure(staged, rows=F.count("*"))
+    return plan_merge(dimension, staged, spec, last_id, figures["rows"])

@@ -1,5 +1,7 @@
+import re
 from dataclasses import astuple
 from datetime import date
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -17,7 +19,18 @@ from dimhistory.versioning.merge import plan_merge, run_batch, versions_at_stake
 from dimhistory.versioning.schedule import schedule_of
 from dimhistory.versioning.staging import high_water_mark, stage_batch
 from tests.scenarios import SCENARIOS
-from tests.support import bag, dimension_of, frame, image, log_of, minute, outline, version
+from tests.support import (
+    bag,
+    dimension_of,
+    final_plan,
+    frame,
+    image,
+    log_of,
+    minute,
+    outline,
+    unreadable,
+    version,
+)
 
 
 @pytest.fixture
@@ -129,13 +142,37 @@ def test_an_empty_log_creates_the_dimension_but_writes_no_data(spark, dimension,
     assert not (tmp_path / "data").exists()
 
 
-def test_a_cycle_writes_only_its_changes(spark, dimension, tmp_path):
-    rows = [image(number, "A", 1) for number in range(50)]
-    run_cycle(log_of(spark, rows), dimension)
+def test_a_small_cycle_opens_one_bucket_and_no_history(sliced_spark, tmp_path):
+    dimension = Dimension(sliced_spark, str(tmp_path), USERS)
+    for at, name in enumerate("ABC", 1):
+        run_cycle(log_of(sliced_spark, [image(no, name, at) for no in range(300)]), dimension)
     earlier = set(tmp_path.rglob("*.parquet"))
-    run_cycle(log_of(spark, [*rows, image(7, "B", 2)]), dimension)
+    with unreadable(tmp_path.glob("data/versions/*/*.parquet")):
+        run_cycle(log_of(sliced_spark, [image(7, "D", 4)]), dimension)
     written = set(tmp_path.rglob("*.parquet")) - earlier
-    assert spark.read.parquet(*map(str, written)).count() == 2
+    assert len({file.parent for file in written}) == 2 < len(dimension.store.segments("at_stake"))
+    assert sliced_spark.read.parquet(*map(str, written)).count() < 100
+    assert dimension.read().count() == 901
+    assert not re.search("Exchange|Join", final_plan(dimension.read()))
+
+
+def test_a_poll_opens_only_the_days_that_can_hold_its_rows(sliced_spark, tmp_path, monkeypatch):
+    day, days_opened = 1440, []
+    rows = [image(no, str(at), at * day + no) for at in range(6) for no in range(20)]
+    polls = [Poll(minute(at * day + 100), at) for at in (1, 3, 5)]
+
+    def run_on_three_days(log, dimension, poll):
+        files = [Path(name.removeprefix("file://")) for name in log.inputFiles()]
+        needed = {f"day={minute((poll.poll_id - back) * day).date()}" for back in range(3)}
+        days_opened.append(len({file.parent for file in files if file.parent.name in needed}))
+        with unreadable(file for file in files if file.parent.name not in needed):
+            return run_cycle(log, dimension, poll)
+
+    monkeypatch.setattr("dimhistory.jobs.loader.run_cycle", run_on_three_days)
+    dimension = Dimension(sliced_spark, str(tmp_path), USERS)
+    run_polls(log_of(sliced_spark, rows), dimension, polls)
+    assert days_opened == [2, 3, 3]
+    assert bag(dimension.read().select("first_name")) == bag([("1",), ("3",), ("5",)] * 20)
 
 
 def test_a_null_name_is_refused_before_anything_is_written(spark, dimension, tmp_path):

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from dimhistory import run_cycle
 from dimhistory.plans import audits, facts, histories, identities, reports, steps
-from dimhistory.plans.common import copy_of_dimension
+from dimhistory.plans.common import copy_of_dimension, log_dimension_and_mark
 from dimhistory.sources.tables import read_table
 from dimhistory.users import USERS
 from dimhistory.versioning import history, merge
@@ -46,11 +47,19 @@ def test_the_steps_of_a_history_share_one_shuffle_and_one_sort(either_spark, awk
     assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (1, 1)
 
 
+def test_closes_and_inserts_come_from_one_join(spark, small_tables):
+    log, dimension, mark = log_dimension_and_mark(spark, small_tables)
+    staged = materialize(stage_batch(log, mark, USERS))
+    plan = final_plan(merge.plan_merge(dimension, staged, USERS, 0, staged.count()))
+    assert plan.count("Join") == 1
+
+
 def test_a_small_batch_meets_only_a_few_rows_even_of_a_long_history(sliced_spark, small_tables):
     dimension = copy_of_dimension(sliced_spark, small_tables)
+    log = read_table(sliced_spark, small_tables, "user_log")
+    run_cycle(log.where("ts_db <= '2026-06-28'"), dimension)
     versions, state = dimension.read(), dimension.state()
-    last_day = read_table(sliced_spark, small_tables, "user_log").where("ts_db > '2026-06-28'")
-    staged = materialize(stage_batch(last_day, state.mark, USERS))
+    staged = materialize(stage_batch(log, state.mark, USERS))
     at_stake = dimension.versions_of(staged)
 
     def longest_history(rows):

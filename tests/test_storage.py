@@ -8,7 +8,7 @@ import pytest
 
 from dimhistory import USERS, ConstraintError, workspace
 from dimhistory.jobs.ingest import user_log
-from dimhistory.sources import csv_files, keyed_table
+from dimhistory.sources import csv_files
 from dimhistory.sources.daily_log import DailyLog
 from dimhistory.sources.keyed_table import KeyedTable
 from dimhistory.sources.store import Store
@@ -71,23 +71,29 @@ def test_rows_of_another_type_are_refused(spark, store):
         store.append("table", frame(spark, [("3",)], "id string"))
 
 
-@pytest.mark.parametrize("rewrite_share, broadcast_bytes", [(0, 2**20), (1000, 2**20), (1000, 0)])
-def test_upserts_and_removals_survive_compaction(
-    spark, store, monkeypatch, rewrite_share, broadcast_bytes
-):
-    monkeypatch.setattr(keyed_table, "BROADCAST_BYTES", broadcast_bytes)
-    monkeypatch.setattr(keyed_table, "MAX_UPSERT_SEGMENTS", 3)
-    monkeypatch.setattr(keyed_table, "REWRITE_SHARE", rewrite_share)
+def test_upserts_and_removals_equal_those_of_a_dictionary(either_spark, tmp_path):
+    store = Store(either_spark, str(tmp_path))
     table, expected, made = KeyedTable(store, "table", ["key"]), {}, random.Random(5)
-    for turn in range(9):
-        removed, written = made.sample(range(12), 3), dict.fromkeys(made.sample(range(12), 4), turn)
-        table.upsert(
-            frame(spark, list(written.items()), "key int, turn int"),
-            removed=frame(spark, [(key,) for key in removed], "key int"),
-        )
+    keys = [None, *range(3000)]
+    for turn, size in enumerate([5, 3, len(keys), 3, 0, 3]):
+        removed = [None, *made.sample(keys, 3)]
+        written = dict.fromkeys(made.sample(keys, size), turn)
+        rows = frame(either_spark, list(written.items()), "key int, turn int")
+        table.upsert(rows, removed=frame(either_spark, [(key,) for key in removed], "key int"))
         expected = {key: value for key, value in expected.items() if key not in removed} | written
     assert bag(table.read()) == bag(list(expected.items()))
-    assert len(store.segments("table_upserts")) <= 3
+
+
+def test_an_upsert_replaces_only_its_buckets_and_offers_those_for_purging(sliced_spark, tmp_path):
+    store = Store(sliced_spark, str(tmp_path))
+    table = KeyedTable(store, "table", ["id"])
+    for size in (10_000, 1):
+        table.upsert(sliced_spark.range(size))
+    before, unlisted = store.segments("table"), store.unlisted_folders()
+    table.upsert(sliced_spark.range(1))
+    (replaced,) = (segment for segment in before if segment not in store.segments("table"))
+    assert len(before) > 4 and table.read().count() == 10_000
+    assert store.unlisted_folders() == [*unlisted, store.location(replaced)]
 
 
 def test_a_log_numbers_on_and_reads_only_segments_above_the_mark(spark, tmp_path):

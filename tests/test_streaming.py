@@ -1,27 +1,38 @@
 """Streaming jobs give the batch answer however their input is cut, stopped and repeated."""
 
-import time
-from datetime import datetime
+from contextlib import nullcontext
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from dimhistory.jobs.ingest import user_log
+from dimhistory import Dimension
+from dimhistory.jobs import maintenance
+from dimhistory.jobs.ingest import ingest_and_load, user_log
+from dimhistory.jobs.loader import cycle_reports, load_pending
 from dimhistory.operators.bloom import BloomFilter
-from dimhistory.plans import loads_sql, streams, streams_sql
-from dimhistory.plans.common import new_dimension, new_log, new_store
+from dimhistory.plans import streams, streams_sql
+from dimhistory.plans.common import (
+    CLOCK,
+    copy_of_dimension,
+    copy_of_log,
+    new_dimension,
+    new_log,
+    new_store,
+)
 from dimhistory.plans.ingestion_sql import INGEST_USER_BATCHES
 from dimhistory.sources.tables import read_table
 from dimhistory.streaming import actions, aggregates, deliveries, histories
 from dimhistory.streaming.ingest import start_ingest
-from dimhistory.streaming.loader import follow, start_loader
-from dimhistory.streaming.replay import replay
-from dimhistory.users import IMAGE, INBOX_SCHEMA, TRACKED, USERS
-from tests.awkward_tables import MOMENTS
+from dimhistory.streaming.loader import await_poll, follow, start_loader
+from dimhistory.streaming.replay import halves, replay
+from dimhistory.users import ACTIONS_SCHEMA, IMAGE, INBOX_SCHEMA, LOG_SCHEMA, USERS
+from tests.awkward_tables import MOMENTS, user
 from tests.scenarios import SCENARIOS
-from tests.support import assert_matches_sql, bag, frame, image, log_of, outline, run_sql
+from tests.support import assert_matches_sql, bag, frame, image, log_of, minute, outline, unreadable
 
 PARTS = 3
 
@@ -135,7 +146,7 @@ def test_the_change_feed_can_be_cut_anywhere(log, store, awkward_tables, monkeyp
 def test_an_action_counts_once_whenever_its_copy_comes(spark, action_parts, store, awkward_tables):
     dimension = read_table(spark, awkward_tables, "user_dim")
     replay(lambda stream: actions.start_version_totals(stream, dimension, store), action_parts)
-    totals = actions.read_version_totals(store)
+    totals = actions.version_totals(store).read()
     assert_matches_sql(totals, awkward_tables, streams_sql.STREAM_ACTION_ENRICHMENT)
 
 
@@ -171,28 +182,92 @@ def test_stamps_rise_even_if_the_clock_is_set_back(spark, monkeypatch):
     assert first.ts_db < second.ts_db
 
 
-def test_the_live_loader_follows_appends_and_drains_on_stop(spark):
+def test_a_rollback_makes_the_streaming_loader_read_everything_again(spark, tmp_path):
+    dimension, landing = new_dimension(spark), str(tmp_path / "landing")
+
+    def deliver(number, every=None):
+        log_of(spark, [image(number, "A", number)], number).write.mode("append").parquet(landing)
+        return start_loader(deliveries.read_landing(spark, landing, LOG_SCHEMA), dimension, every)
+
+    deliver(1).awaitTermination()
+    deliver(2).awaitTermination()
+    running = deliver(3, every=1)
+    running.processAllAvailable()
+    maintenance.roll_back(dimension, minute(1))
+    log_of(spark, [image(4, "A", 4)], 4).write.mode("append").parquet(landing)
+    with pytest.raises(StreamingQueryException, match="start it again"):
+        running.awaitTermination(120)
+
+    deliver(5).awaitTermination()
+    assert outline(dimension.read()) == [(number, "A", number, None) for number in range(1, 6)]
+
+
+def test_state_is_kept_in_rocksdb_or_in_the_stored_table_alone(spark, log):
+    def state_metrics(job):
+        store, started = new_store(spark, "state"), []
+
+        def start(stream):
+            started.append(LOG_JOBS[job][0](stream, store))
+            return started[-1]
+
+        replay(start, [log])
+        return [list(state.customMetrics) for state in started[0].lastProgress.stateOperators]
+
+    assert state_metrics("newest images") == []
+    (metrics,) = state_metrics("clean log")
+    assert any(name.startswith("rocksdb") for name in metrics)
+    assert spark.conf.get(deliveries.STATE_STORE_SETTING, None) is None
+
+
+def test_a_recent_delivery_opens_no_old_days_and_a_late_one_still_counts(spark):
+    history, flags, day = new_store(spark, "history"), new_store(spark, "flags"), 1440
+    rows = [[image(1, "A", 1), image(1, "A", 9)], [image(1, "C", 5 * day)], [image(1, "B", 5)]]
+    acts = [[(1, user(1), "payment", 1, minute(6))], [], []]
+
+    def start_both(log, action_stream):
+        old_days = [
+            file
+            for store in (history, flags)
+            for file in Path(store.folder.root).glob("data/seen_*/*/*day=2025-06-01/*.parquet")
+        ]
+        with unreadable(old_days) if history.properties.get("delivery") == 0 else nullcontext():
+            histories.start_lossless_history(log, history, USERS).awaitTermination()
+            flagging = actions.start_flagging(action_stream, log, flags)
+            flagging.awaitTermination()
+        return flagging
+
+    logs = [log_of(spark, part, first_id=10 * turn) for turn, part in enumerate(rows)]
+    replay(start_both, logs, [frame(spark, part, ACTIONS_SCHEMA) for part in acts])
+    versions = histories.lossless_history(history).read().orderBy("actual_from").collect()
+    assert [row.first_name for row in versions] == ["A", "B", "A", "C"]
+    assert actions.flagged_actions(flags).read().first().ts_db == minute(5)
+
+
+def test_the_live_loader_polls_on_every_tick_and_drains_on_stop(spark):
     log, dimension = new_log(spark), new_dimension(spark)
 
     def append(name, at):
         log.append(log_of(spark, [image(1, name, at)]).drop("id"), ["ts_db"])
 
-    with follow(user_log(spark, log.store.folder.root), dimension, every=1) as query:
-        for turn, name in enumerate("AB"):
-            append(name, turn + 1)
-            deadline = time.monotonic() + 120
-            while sum("addBatch" in tick.durationMs for tick in query.recentProgress) <= turn:
-                assert not query.awaitTermination(1) and time.monotonic() < deadline
-        append("C", 3)
-    assert not query.isActive
-    assert outline(dimension.read()) == [(1, "A", 1, 2), (1, "B", 2, 3), (1, "C", 3, None)]
-
-
-def test_a_live_run_ends_with_the_users_that_one_late_cycle_gives(spark, small_tables):
-    stored_earlier = "SELECT user_id FROM user_dim WHERE user_id IS NOT NULL"
-    newcomers = f"is_actual AND user_id NOT IN ({stored_earlier})"
-    columns = ("user_id", *TRACKED)
-    sql = f"SELECT {', '.join(columns)} FROM ({loads_sql.INGEST_TO_DIMENSION}) WHERE {newcomers}"
-    expected = bag(run_sql(small_tables, sql)[1])
-    current = streams.scd2_live_run(spark, small_tables).where("is_actual").select(*columns)
-    assert expected and expected <= bag(current)
+    append("A", 1)
+    with follow(user_log(spark, log.store.folder.root), dimension, every=1) as loader:
+        for _ in range(3):
+            await_poll(loader, datetime.now(UTC))
+        append("B", 2)
+    assert not loader.isActive
+    assert outline(dimension.read()) == [(1, "A", 1, 2), (1, "B", 2, None)]
+    assert cycle_reports(dimension).where("mode = 'skip'").count() >= 2
+
+    # Rows that a rollback has left pending are loaded though nothing is appended.
+    maintenance.roll_back(dimension, minute(1))
+    with follow(log, dimension, every=1) as loader:
+        await_poll(loader, datetime.now(UTC))
+        assert Dimension(spark, dimension.store.folder.root, USERS).state().rows == 2
+
+
+def test_a_live_run_equals_one_cycle_before_and_after_each_delivery(spark, small_tables):
+    log, expected = copy_of_log(spark, small_tables), copy_of_dimension(spark, small_tables)
+    load_pending(log, expected)
+    for turn, part in enumerate(halves(read_table(spark, small_tables, "user_inbox"), "batch_id")):
+        ingest_and_load(part, log, expected, CLOCK + timedelta(microseconds=turn))
+    assert bag(streams.scd2_live_run(spark, small_tables, every=1)) == bag(expected.read())

@@ -1,22 +1,32 @@
 """What the backfill and maintenance jobs set aside, and that running them again does no harm."""
 
+import json
 from datetime import date
 
 import pytest
 
 from dimhistory import USERS, Dimension, Poll, run_cycle, run_polls
 from dimhistory.analysis.audits import integrity_audit
-from dimhistory.jobs import backfill, maintenance
-from dimhistory.plans.common import copy_of_dimension, copy_of_log, new_dimension, new_store
+from dimhistory.jobs import backfill, ingest, maintenance
+from dimhistory.plans import facts, identities, steps
+from dimhistory.plans.common import (
+    copy_of_dimension,
+    copy_of_log,
+    new_dimension,
+    new_log,
+    new_store,
+    staging_store,
+)
 from dimhistory.plans.histories import DUMP_PREFERENCE, DUMPED_AT
 from dimhistory.sources import side_tables
 from dimhistory.sources.keyed_table import KeyedTable
+from dimhistory.sources.store import Store
 from dimhistory.sources.tables import read_table, read_tables
-from dimhistory.users import ERASED_VALUES
+from dimhistory.users import ERASED_VALUES, ERASURES_SCHEMA, IMAGE, INBOX_SCHEMA, LINES_SCHEMA
 from dimhistory.versioning.merge import plan_cycle
 from dimhistory.versioning.staging import high_water_mark, stage_batch
 from tests.awkward_tables import MOMENTS, user
-from tests.support import bag, dimension_of, image, log_of, minute, outline, version
+from tests.support import bag, dimension_of, frame, image, log_of, minute, outline, version
 
 
 @pytest.fixture
@@ -55,6 +65,36 @@ def test_a_second_run_changes_nothing(spark, awkward_tables, dimension, job):
     assert dimension.state().mark == high_water_mark(dimension.read(), USERS)
 
 
+@pytest.mark.parametrize("job", ["catch up", "merge a dump"])
+def test_a_load_creates_a_dimension_that_is_absent(spark, job):
+    dimension, log = new_dimension(spark), log_of(spark, [image(1, "A", 1)])
+    assert JOBS[job](dimension, log, log.select(*IMAGE)) == 1
+    assert dimension.read().dtypes == dimension_of(spark, []).dtypes
+
+
+def test_staging_again_replaces_the_stored_table(spark, tmp_path):
+    dimension_of(spark, []).write.parquet(f"{tmp_path}/user_dim.parquet")
+    for name in "AB":
+        log = log_of(spark, [image(1, name, 1)])
+        log.write.parquet(f"{tmp_path}/user_log.parquet", "overwrite")
+        steps.stage_batch(spark, str(tmp_path))
+    store = staging_store(spark, str(tmp_path))
+    assert [row.first_name for row in store.read(side_tables.STAGED).collect()] == ["B"]
+    assert len(store.unlisted_folders()) == 1
+
+
+def test_placeholders_and_the_person_map_can_be_read_back(spark, small_tables):
+    def store_behind(result):
+        return Store(spark, result.inputFiles()[0].rpartition("/data/")[0])
+
+    missing = facts.infer_missing_users(spark, small_tables)
+    assert bag(store_behind(missing).read(side_tables.PLACEHOLDERS)) == bag(missing) != bag([])
+
+    history = identities.golden_user_history(spark, small_tables)
+    persons = dict(store_behind(history).read("persons").collect())
+    assert set(persons.values()) == {row.person_id for row in history.collect()} < set(persons)
+
+
 def test_a_rebuild_is_sound_and_counts_unusable_rows(spark):
     rows = [image(1, "A", 1), image(1, "B", 2), image(None, "A", 1), image(2, "A", None)]
     dimension = new_dimension(spark)
@@ -71,7 +111,7 @@ def test_splicing_sets_aside_the_versions_it_leaves_out(spark, log, dimension):
 
 def test_upserting_the_same_log_again_writes_nothing(spark, log):
     target = KeyedTable(new_store(spark, "current"), "current", USERS.key)
-    target.clear(log.read().select(*USERS.payload).schema)
+    target.store.create(target.name, log.read().select(*USERS.payload).schema)
     assert backfill.upsert_newest(log.read(), target, USERS).count() == target.read().count() > 0
     assert backfill.upsert_newest(log.read(), target, USERS).isEmpty()
 
@@ -159,3 +199,21 @@ def test_erasure_reaches_side_tables_and_gives_receipts(spark, awkward_tables, l
     versions = dimension.read().union(dimension.store.read(side_tables.ROLLED_BACK))
     remaining = versions.where(theirs).select(*ERASED_VALUES).distinct()
     assert [row.asDict() for row in remaining.collect()] == [ERASED_VALUES]
+
+
+def test_erasure_reaches_lines_and_records_that_were_turned_away(spark):
+    # The people and the damage to their records are made up for the test.
+    def line(number, **members):
+        return json.dumps({"id": user(number).upper(), "first_name": f"Name {number}"} | members)
+
+    log, dimension = new_log(spark), new_dimension(spark)
+    bodies = [line(1), line(1)[:-3], line(1, last_name="Lee", email="a@example.com"), line(2)]
+    ingest.ingest_lines(frame(spark, list(enumerate(bodies)), LINES_SCHEMA), log)
+    record = {"record_no": 1, "batch_id": 1, "id": f" {user(1)}", "first_name": "Name 1"}
+    ingest.ingest_and_load(frame(spark, [record], INBOX_SCHEMA), log, dimension)
+
+    requests = frame(spark, [(1, user(1), minute(0))], ERASURES_SCHEMA)
+    maintenance.erase(requests, log, dimension, ERASED_VALUES)
+    quarantined = log.store.read(side_tables.QUARANTINED_LINES)
+    assert [row.body for row in quarantined.collect()] == [line(2)]
+    assert log.store.read(side_tables.REFUSED_RECORDS).isEmpty() and log.read().isEmpty()
