@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dimhistory.functions.logic import filled
 from dimhistory.functions.times import MICROS_PER_SECOND, day_of, micros_between, week_of
 from dimhistory.operators.folds import Position
+from dimhistory.operators.keyed import lookup
 from dimhistory.operators.timeline import annotate
 from dimhistory.users import TRACKED
 from dimhistory.versioning.validity import has_duration
@@ -54,9 +55,8 @@ def lifetime_stats(dimension: DataFrame) -> DataFrame:
 
     closed = versions.where(filled("lifetime"))
     ranked = annotate(closed, ["week"], ["lifetime", "id"], position=Position())
-    # One row per calendar week is broadcast.
     quantiles = (
-        ranked.join(F.broadcast(weeks), "week")
+        lookup(ranked, weeks, ["week"], "inner")
         .groupBy("week")
         .agg(at_tenths(5).alias("median_seconds"), at_tenths(9).alias("p90_seconds"))
     )

@@ -14,6 +14,7 @@ from dimhistory.functions.times import (
     time_left,
 )
 from dimhistory.operators.folds import Following, LastBefore, MaxBefore
+from dimhistory.operators.keyed import lookup
 from dimhistory.operators.timeline import Timeline, annotate
 from dimhistory.spec import FLOOR
 from dimhistory.users import TRACKED, USERS
@@ -40,8 +41,7 @@ def late_rows_by_day(log: DataFrame) -> DataFrame:
     )
     behind = micros_between("ts_db", F.greatest("front", "front_at_midnight"))
     overall = (
-        _with_front(rows, "day")
-        .join(F.broadcast(day_fronts), "day")
+        lookup(_with_front(rows, "day"), day_fronts, ["day"], "inner")
         .groupBy("day")
         .agg(
             F.count("*").alias("log_rows"),

@@ -2,9 +2,9 @@
 
 This is the all-nearest-smaller-values problem (Berkman, Schieber and Vishkin, 1993). It answers
 "which interval shows again when this one ends" and "which rows were next to this one when it
-arrived" in linear work, where a self-join would compare all pairs of a key. No window function
-expresses it, so each slice is swept once in an Arrow task. A row whose neighbour lies in another
-slice is sent to that slice and answered there by a running maximum.
+arrived" without the self-join that would compare all pairs of a key. No window function expresses
+it, so each slice is searched with array operations in an Arrow task. A row whose neighbour lies in
+another slice is sent to that slice and answered there by a running maximum.
 """
 
 from collections.abc import Callable, Iterator
@@ -71,19 +71,35 @@ def _lowest_levels(rows: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
 def _sweeper(lows: dict[int, tuple[np.ndarray, np.ndarray]]) -> Callable[[Batches], Batches]:
     """The task function. It is self-contained, so workers need not have this package."""
 
-    def nearest(levels: list, limits: list, groups: list, step: int) -> np.ndarray:
+    def nearest_before(levels: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """The index of the last earlier level within each row's limit, or -1.
+
+        Usually that is the adjacent row. The other rows skip ever larger aligned blocks whose
+        lowest level is too high, and then ever smaller ones.
+        """
+        found = np.arange(len(levels)) - 1
+        searching = np.flatnonzero(levels[:-1] > limits[1:]) + 1
+        edges, limits, lowest = searching.copy(), limits[searching], [levels]
+        while len(lowest[-1]) > 1:
+            lowest.append(np.minimum(lowest[-1][:-1:2], lowest[-1][1::2]))
+
+        def skip(power: int, aligned: np.ndarray) -> None:
+            rows = np.flatnonzero(aligned & (edges > 0))
+            edges[rows[lowest[power][(edges[rows] >> power) - 1] > limits[rows]]] -= 1 << power
+
+        for power in range(len(lowest)):
+            skip(power, (edges & -edges) == 1 << power)
+        for power in reversed(range(len(lowest))):
+            skip(power, (edges & -edges) > 1 << power)
+        found[searching] = edges - 1
+        return found
+
+    def nearest(table: pa.Table, groups: np.ndarray, step: int) -> np.ndarray:
         """The index of each row's neighbour in its own group, or -1."""
-        found = [-1] * len(levels)
-        visible, group = [], None
-        for row in range(len(levels))[::-step]:
-            if groups[row] != group:
-                visible, group = [], groups[row]
-            while visible and levels[visible[-1]] > limits[row]:
-                visible.pop()
-            if visible:
-                found[row] = visible[-1]
-            visible.append(row)
-        return np.array(found, dtype=np.int64)
+        walk = np.arange(len(table))[::-step]
+        places = nearest_before(*(table[name].to_numpy()[walk] for name in ("_level", "_limit")))
+        found = np.where(places < 0, -1, walk[places])[walk]
+        return np.where(groups[found] == groups, found, -1)
 
     def nearest_slices(table: pa.Table, starts: np.ndarray, step: int) -> np.ndarray:
         """For each row of a hot key, the nearest other slice that is low enough, or -1."""
@@ -103,10 +119,8 @@ def _sweeper(lows: dict[int, tuple[np.ndarray, np.ndarray]]) -> Callable[[Batche
     def answer(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
         is_start = table["_place"].to_numpy() == 1
-        groups = np.cumsum(is_start).tolist()
-        levels, limits = (table[name].to_numpy().tolist() for name in ("_level", "_limit"))
         for side, step in _SIDES.items():
-            rows = nearest(levels, limits, groups, step)
+            rows = nearest(table, np.cumsum(is_start), step)
             slices = nearest_slices(table, np.flatnonzero(is_start), step)
             table = table.append_column(side, table["_value"].take(pa.array(rows, mask=rows < 0)))
             elsewhere = pa.array(slices, mask=(rows >= 0) | (slices < 0))

@@ -11,10 +11,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.logic import filled, is_true
+from dimhistory.functions.logic import filled
 from dimhistory.functions.times import end_of_time, end_or_forever, epoch_micros, instant
 from dimhistory.operators.asof import as_of_join
-from dimhistory.operators.folds import Following, MaxBefore
 from dimhistory.operators.intervals import label_islands
 from dimhistory.operators.keyed import latest_per_key
 from dimhistory.operators.neighbours import nearest_lower
@@ -48,7 +47,7 @@ def takeovers(dimension: DataFrame, key: Sequence[str], columns: Sequence[str])
     From ``since`` on the winner is ``version``, a struct of ``columns``, or null if nothing covers
     the key. Of the rows of one instant the greatest ``precedence`` counts. Every version wins when
     it starts. When it ends, the latest earlier version that outlives it shows again, unless a
-    later one has taken over by then. Only overlapping versions need that search.
+    later one has taken over by then.
     """
     versions = dimension.where(filled(*key) & has_duration()).select(
         *key,
@@ -56,35 +55,26 @@ def takeovers(dimension: DataFrame, key: Sequence[str], columns: Sequence[str])
         end_or_forever("actual_to").alias("_end"),
         F.struct(*columns).alias("version"),
     )
-    timeline = Timeline(versions, key, VERSION_ORDER)
-    placed = timeline.annotate(
-        timeline.sliced(versions), _reach=MaxBefore("_end"), _next_start=Following("actual_from")
-    )
-    start, end, next_start = F.col("actual_from"), F.col("_end"), F.col("_next_start")
-    overlaps = is_true(start < F.col("_reach")) | is_true(next_start < end)
-
-    def handovers(rows: DataFrame, relieved_at: Column, heir: Column) -> DataFrame:
-        def takeover(since: Column, precedence: Column, version: Column) -> Column:
-            return F.struct(
-                since.alias("since"), precedence.alias("precedence"), version.alias("version")
-            )
-
-        opening = takeover(start, F.col("id"), F.col("version"))
-        closing = takeover(end, F.lit(None), heir)
-        ends_as_winner = end < F.coalesce(relieved_at, end_of_time())
-        both = F.when(ends_as_winner, F.array(opening, closing)).otherwise(F.array(opening))
-        return rows.select(*key, F.inline(both))
-
-    tangled = nearest_lower(
-        timeline,
-        placed.where(overlaps),
-        level=-epoch_micros(end),
+    outlived = nearest_lower(
+        Timeline(versions, key, VERSION_ORDER),
+        versions,
+        level=-epoch_micros("_end"),
         value=F.struct("actual_from", "version"),
         strictly=True,
     )
-    return handovers(placed.where(~overlaps), next_start, F.lit(None)).unionByName(
-        handovers(tangled, F.col("lower_after.actual_from"), F.col("lower_before.version"))
-    )
+
+    def takeover(since: str, precedence: Column, version: str) -> Column:
+        return F.struct(
+            F.col(since).alias("since"),
+            precedence.alias("precedence"),
+            F.col(version).alias("version"),
+        )
+
+    opening = takeover("actual_from", F.col("id"), "version")
+    closing = takeover("_end", F.lit(None), "lower_before.version")
+    ends_as_winner = F.col("_end") < end_or_forever("lower_after.actual_from")
+    both = F.when(ends_as_winner, F.array(opening, closing)).otherwise(F.array(opening))
+    return outlived.select(*key, F.inline(both))
 
 
 def attach_versions(facts: DataFrame, changes: DataFrame, key: Sequence[str], at: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Ordered operators against brute force, with and without a hot key cut into slices."""
 
 import random
+import time
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,8 +21,10 @@ from dimhistory.operators.folds import (
 from dimhistory.operators.intervals import explode_range, label_islands
 from dimhistory.operators.neighbours import nearest_lower
 from dimhistory.operators.search import count_not_above
+from dimhistory.operators.slices import MAX_SLICES, find_cuts
 from dimhistory.operators.timeline import Timeline, annotate
-from tests.support import bag, final_plan, frame, session_with
+from dimhistory.plans import facts, facts_sql, histories, histories_sql
+from tests.support import assert_matches_sql, bag, final_plan, frame, session_with
 
 SCHEMA = "key string, at bigint, value bigint"
 
@@ -85,6 +89,7 @@ def test_without_hot_keys_a_timeline_is_one_plain_window(sliced_spark):
 LEVELS = {
     "ties": lambda made, at: made.randrange(12),
     "rising with dips": lambda made, at: at if made.random() < 0.95 else made.randrange(at + 1),
+    "a mountain": lambda made, at: -abs(at - 300),
     "falling after a low start": lambda made, at: -at if at > 9 else -999,
 }
 
@@ -144,3 +149,38 @@ def test_binary_search_stays_cheap_to_plan_at_full_depth(spark):
     counted = count_not_above(probes, "found", F.col("points"), F.col("probe"), 250_000)
     found = sorted(row.found for row in counted.select("found").collect())
     assert found == [0, 1, 1, 2, 166_667, 250_000, 250_000]
+
+
+@pytest.fixture
+def deepest_search(monkeypatch):
+    """Plans slices as for a key with the most cut points there can be, and bounds the time."""
+
+    def find_many_cuts(*given):
+        cuts = find_cuts(*given)
+        planned.append(cuts)
+        return cuts and replace(cuts, most_per_key=MAX_SLICES)
+
+    monkeypatch.setattr("dimhistory.operators.timeline.find_cuts", find_many_cuts)
+    planned, started = [], time.monotonic()
+    yield
+    assert any(planned) and time.monotonic() - started < 60
+
+
+def test_annotating_stays_cheap_to_plan_at_full_depth(sliced_spark, deepest_search):
+    rows = skewed_rows(lambda made, _: made.randrange(99))
+    result = annotate(frame(sliced_spark, rows, SCHEMA), ["key"], ["at"], place=Position())
+    assert bag(result) == bag([(*row, len(before) + 1) for row, before, _ in around(rows)])
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (histories.scd2_full_history, histories_sql.SCD2_FULL_HISTORY),
+        (facts.action_version_lookup, facts_sql.ACTION_VERSION_LOOKUP),
+    ],
+    ids=["chained versions", "takeovers"],
+)
+def test_histories_stay_cheap_to_plan_at_full_depth(
+    sliced_spark, awkward_tables, deepest_search, query, sql
+):
+    assert_matches_sql(query(sliced_spark, awkward_tables), awkward_tables, sql)
