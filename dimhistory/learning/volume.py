@@ -1,65 +1,128 @@
-"""Forecasting hourly arrivals by Poisson regression on trend, weekday and hour of the day."""
+"""Forecasting a week of hourly arrivals as a weekly level times a profile of the week's hours.
 
+Spark counts the arrivals of every earlier hour and folds them into a few sums per hour of the week.
+The model is fitted on those, which are about a thousand numbers however long the log is.
+"""
+
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.times import day_of, instant, seconds, slot_of
+from dimhistory.functions.times import instant, seconds, slot_of
 from dimhistory.workspace import materialize
 
-HOURS_PER_WEEK = 168
+DAYS, DAY_HOURS = 7, 24
+HOURS_PER_WEEK = DAYS * DAY_HOURS
 
-# An hour's weight in the fit halves for every three weeks of age. After ten such steps it is
-# negligible, so one stray ancient row does not call for a century of empty hours.
-HALF_LIFE_HOURS = 3 * HOURS_PER_WEEK
-MEMORY_HOURS = 10 * HALF_LIFE_HOURS
+# A week's weight in the profile halves for every three weeks of age.
+FADE = 2 ** (-1 / 3)
 
-# A trend fitted to a short history can run away, so no forecast exceeds the busiest past hour by
-# more than this factor.
-_GROWTH_LIMIT = 2.0
+# The power to which the growth of the last weeks is taken to go on.
+DAMPING = 0.8
 
+# Growth is read from three weeks, and the trial of the model holds out one more.
+_RECENT_WEEKS = 4
 
-def forecast_arrivals(log: DataFrame, cutoff: datetime, hours: int = HOURS_PER_WEEK) -> DataFrame:
-    """For each of the hours from ``cutoff``, a forecast from earlier rows and the actual count."""
-    hour_no = F.col("hour_no")
+
+@dataclass(frozen=True)
+class _History:
+    """The ``hours`` from the first arrival to a cutoff.
+
+    ``recent`` holds the counts of the last weeks, newest first, and ``earlier`` the faded sum of
+    all weeks before those. Both have one column per hour of the week.
+    """
+
+    hours: int
+    recent: np.ndarray
+    earlier: np.ndarray
+
+    def a_week_ago(self) -> "_History":
+        return _History(self.hours - HOURS_PER_WEEK, self.recent[1:], self.earlier)
+
+
+def forecast_arrivals(log: DataFrame, cutoff: datetime) -> DataFrame:
+    """For each hour of the week from ``cutoff``, the actual count and a forecast from earlier rows.
+
+    The model is first tried on the last week before the cutoff. Unless it spreads that week's
+    arrivals over the hours better than the week before did, or as well while the volume has a
+    trend, the forecast repeats the last week instead.
+    """
     slot = slot_of("arrived_at", 3600, origin=cutoff).alias("hour_no")
     counts = materialize(log.groupBy(slot).agg(F.count("*").alias("actual_rows")))
-    remembered = hour_no.between(-MEMORY_HOURS, -1)
-    first, peak = counts.where(remembered).agg(F.min(hour_no), F.max("actual_rows")).first()
-
-    calendar = (
-        log.sparkSession.range(first or 0, hours, numPartitions=1)
-        .toDF("hour_no")
-        .join(counts, "hour_no", "left")
-        .fillna({"actual_rows": 0})
-        .withColumn("hour_start", instant(cutoff) + seconds(3600) * hour_no)
+    history = _history(counts)
+    forecast = _forecast(history) if _model_passes_trial(history) else history.recent[0]
+    coming = log.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(F.lit(forecast.round(3).tolist())).alias("hour_no", "forecast_rows")
+    )
+    return coming.join(counts, "hour_no", "left").select(
+        (instant(cutoff) + seconds(3600) * F.col("hour_no")).alias("hour_start"),
+        F.coalesce("actual_rows", F.lit(0)).alias("actual_rows"),
+        "forecast_rows",
     )
-    if peak is None:
-        coming = calendar.withColumn("forecast_rows", F.lit(0.0))
-    else:
-        forecast = F.least(F.round("prediction", 3), F.lit(_GROWTH_LIMIT * peak))
-        coming = _fit_and_predict(calendar).withColumn("forecast_rows", forecast)
-    return coming.select("hour_start", "actual_rows", "forecast_rows")
 
 
-def _fit_and_predict(calendar: DataFrame) -> DataFrame:
-    """Learn from the hours with negative numbers, and return the others with a ``prediction``."""
+def _history(counts: DataFrame) -> _History:
     hour_no = F.col("hour_no")
-    features = F.concat(
-        F.array(hour_no / HOURS_PER_WEEK),
-        _one_hot(F.hour("hour_start"), 24),
-        _one_hot(F.weekday(day_of("hour_start")), 7),
-    )
-    weight = F.pow(F.lit(2.0), hour_no / HALF_LIFE_HOURS)
-    hours = calendar.withColumns({"features": array_to_vector(features), "weight": weight})
-    regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="actual_rows", weightCol="weight", regParam=0.001, tol=1e-4
+    age = F.floor((-1 - hour_no) / HOURS_PER_WEEK)
+    group = F.least(age, F.lit(_RECENT_WEEKS))
+    sums = (
+        counts.where(hour_no < 0)
+        .groupBy(group, F.pmod(hour_no, F.lit(HOURS_PER_WEEK)))
+        .agg(F.sum(F.col("actual_rows") * F.pow(FADE, age - group)), F.max(-hour_no))
     )
-    return regression.fit(hours.where(hour_no < 0)).transform(hours.where(hour_no >= 0))
+    weeks, hours = np.zeros((_RECENT_WEEKS + 1, HOURS_PER_WEEK)), 0
+    for week, hour, total, hours_ago in sums.collect():
+        weeks[week, hour], hours = total, max(hours, hours_ago)
+    return _History(hours, weeks[:-1], weeks[-1])
+
+
+def _model_passes_trial(history: _History) -> bool:
+    if history.hours <= HOURS_PER_WEEK:
+        return True
+    last, before_last = history.recent[:2]
+
+    def error(guess: np.ndarray) -> float:
+        return np.abs(guess * last.sum() / (guess.sum() or 1) - last).mean().round(3)
+
+    gain = error(before_last) - error(_forecast(history.a_week_ago()))
+    return gain > 0 or (gain == 0 and _growth(*history.recent[:3].sum(axis=1)) != 1)
+
+
+def _forecast(history: _History) -> np.ndarray:
+    ages = np.arange(len(history.recent))
+    # The first week may be incomplete, so some hours of the week have come round once more.
+    times_seen = (history.hours + np.arange(HOURS_PER_WEEK)) // HOURS_PER_WEEK
+    faded = FADE**ages @ history.recent + FADE ** len(ages) * history.earlier
+    means = np.ma.divide(faded, (1 - FADE**times_seen) / (1 - FADE))
+    profile = _without_noise(means.filled(means.mean()))
+
+    expected = (ages[:, None] < times_seen) @ profile
+    levels = np.ma.divide(history.recent.sum(axis=1), expected).filled(0)
+    return profile * levels[0] * _growth(*levels[:3]) ** DAMPING
+
+
+def _without_noise(means: np.ndarray) -> np.ndarray:
+    """Each hour's mean, drawn towards the product of a factor for its day and one for its time.
+
+    Hours that stand out from that product by more than the usual scatter, such as that of a weekly
+    bulk load, keep their own value. Square roots give all counts about the same scatter.
+    """
+    roots = np.sqrt(means).reshape(DAYS, DAY_HOURS)
+    by_time = np.median(roots, axis=0)
+    by_day = np.ma.median(np.ma.divide(roots, by_time), axis=1).filled(0)
+    off = roots - np.outer(by_day, by_time)
+    # For normal scatter, the median deviation is two thirds of the standard one.
+    own = np.where(np.abs(off) > 3 * 1.5 * np.median(np.abs(off)), off, 0)
+    usual = (roots - own) ** 2
+    product = np.outer(usual.sum(axis=1), usual.sum(axis=0)) / (usual.sum() or 1)
+    return np.where(own, roots**2, product).ravel()
 
 
-def _one_hot(value: Column, size: int) -> Column:
-    return F.array_insert(F.array_repeat(F.lit(0.0), size - 1), value + 1, 1.0)
+def _growth(last: float, second: float, third: float) -> float:
+    """The weekly growth that the last two steps agree on, so that one jump is not a trend."""
+    if not (second and third):
+        return 1.0
+    return float(np.median([1.0, last / second, second / third]))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.times import instant
 from dimhistory.learning import anomalies, duplicates, volatility, volume
+from dimhistory.learning.classifier import measure_quality
 from dimhistory.plans import predictions
 from dimhistory.plans.common import new_store
 from dimhistory.plans.identities import all_images
@@ -100,7 +101,56 @@ def test_a_thin_history_still_gives_a_finite_forecast(spark, hours_ago):
     rows = [image(1, "A", 1, arrived_at=FORECAST_FROM - timedelta(hours=n)) for n in hours_ago]
     hours = volume.forecast_arrivals(log_of(spark, rows), FORECAST_FROM).collect()
     assert len(hours) == 168
-    assert all(0 <= row.forecast_rows <= 2 * len(rows) for row in hours)
+    assert all(0 <= row.forecast_rows < float("inf") for row in hours)
+
+
+def daily_wave(hour):
+    return 60 + 40 * np.sin(hour / 24 * 2 * np.pi)
+
+
+# Made-up rates by week and hour of the week, with the number of weeks before the forecast one.
+TRAFFIC = {
+    "weekly bulk load": (6, lambda week, hour: daily_wave(hour) + 4000 * (hour == 50)),
+    "fast growth": (3, lambda week, hour: 10 * 3**week + 0 * hour),
+    "one jump": (6, lambda week, hour: daily_wave(hour) * (1 + 3 * (week >= 5))),
+    "quiet weekends": (40, lambda week, hour: np.where(hour < 120, 2 * daily_wave(hour), 5)),
+}
+
+
+@pytest.mark.parametrize("noisy", [False, True])
+@pytest.mark.parametrize("traffic", TRAFFIC)
+def test_the_forecast_is_no_worse_than_repeating_last_week(spark, traffic, noisy):
+    weeks, rate = TRAFFIC[traffic]
+    rates = np.array([rate(week, np.arange(168)) for week in range(weeks + 1)])
+    counts = np.random.default_rng(1).poisson(rates) if noisy else rates.round().astype(int)
+    hourly = [
+        (FORECAST_FROM + timedelta(hours=no), int(rows))
+        for no, rows in enumerate(counts.flat, -168 * weeks)
+    ]
+    log = frame(spark, hourly, "arrived_at timestamp_ntz, size int").selectExpr(
+        "arrived_at", "explode(array_repeat(0, size))"
+    )
+    _, actual, forecast = zip(*sorted(volume.forecast_arrivals(log, FORECAST_FROM).collect()))
+    assert list(actual) == counts[-1].tolist()
+    assert np.abs(forecast - counts[-1]).sum() <= np.abs(counts[-2] - counts[-1]).sum()
+    assert traffic != "fast growth" or np.mean(forecast) > 2 * 90
+
+
+def test_old_weeks_still_shape_the_forecast(spark):
+    def forecast(hours_ago):
+        rows = [(FORECAST_FROM - timedelta(hours=hours),) for hours in hours_ago]
+        log = frame(spark, rows, "arrived_at timestamp_ntz")
+        return [row[2] for row in sorted(volume.forecast_arrivals(log, FORECAST_FROM).collect())]
+
+    steady = np.random.default_rng(1).integers(1, 168 * 40, 30_000).tolist()
+    assert forecast(steady + [168 * 32] * 50_000)[0] > 2 * forecast(steady)[0]
+
+
+def test_reviewers_confirm_the_changes_that_rank_high(spark, large_tables):
+    reviews = spark.read.parquet(f"{large_tables}/change_reviews.parquet").dropna(subset="verdict")
+    ranked = predictions.learn_suspicious_changes(spark, large_tables).join(reviews, "log_id")
+    rated = ranked.select(F.col("score") / 100, F.col("verdict") != "benign").toDF("score", "bad")
+    assert measure_quality(rated, "bad").area_under_roc > 0.7
 
 
 def test_a_takeover_and_a_faulty_writer_outrank_ordinary_changes(either_spark, store):
