@@ -54,7 +54,8 @@ def spanning_links(
         lookup(cells, materialize(sizes.where("blocks > 1")), ["cell"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .groupBy(F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other")))
-        .agg(F.collect_list(F.struct("fingerprint", "point")).alias("members"))
+        # Sorted, so that a task that is run again gives the same forest and not parts of another.
+        .agg(F.sort_array(F.collect_list(F.struct("fingerprint", "point"))).alias("members"))
         .where(F.size("members") > 1)
         .select("members")
     )
