@@ -9,16 +9,13 @@ repeats among its own documents, so a passage that a third of the corpus shares
 only once per batch.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.llm.batches import map_batches, rows_of
+from dimhistory.llm.batches import cut_bytes, flat_bytes, map_batches
 from dimhistory.llm.documents import WHITE_SPACE, ids_and_bytes, text_bytes, unwrap, wrap
 
 BUCKET_BYTES = 8 * 2**20
@@ -60,12 +57,12 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 def window_hashes(words: list[bytes], window: int) -> np.ndarray:
     """Two rows of hashes with one column for each run of ``window`` words."""
     if len(words) < window:
-        return np.empty((len(_BASES), 0), np.uint64)
+        return np.empty((len(_BASES), 0), np.int64)
     symbols = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     terms = symbols * _powers(_BASES, len(words))
     prefixes = np.cumulative_sum(terms, axis=1, include_initial=True)
     shifted = prefixes[:, window:] - prefixes[:, :-window]
-    return shifted * _powers(_INVERSES, shifted.shape[1])
+    return (shifted * _powers(_INVERSES, shifted.shape[1])).view(np.int64)
 
 
 def _powers(bases: tuple[int, ...], count: int) -> np.ndarray:
@@ -75,7 +72,7 @@ def _powers(bases: tuple[int, ...], count: int) -> np.ndarray:
 def _without_repeats(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     @F.arrow_udf(_CUT_SCHEMA)
     def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
-        cuts = (_cut(text.as_py(), mark.as_py(), window) for text, mark in zip(texts, marks))
+        cuts = (_cut(text.as_py(), mark.values, window) for text, mark in zip(texts, marks))
         return pa.array(cuts, _CUT, size=len(texts))
 
     repeats = _repeated_windows(ids_and_bytes(docs).dropna(), window, bucket_bytes)
@@ -92,83 +89,80 @@ def _without_repeats(docs: DataFrame, window: int, bucket_bytes: int) -> DataFra
 
 
 def _repeated_windows(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
-    """For each ``doc_id``, the packed ``hashes`` of its windows that a smaller id has too."""
+    """For each ``doc_id``, the ``hashes`` of its windows that a smaller id has too."""
     buckets = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // bucket_bytes + 1
 
     def deal(batch: pa.RecordBatch):
         batch = batch.sort_by("doc_id")
-        hashed = [window_hashes(text.split(), window) for _, text in rows_of(batch)]
+        hashed = [window_hashes(text.split(), window) for text in batch["text"].to_pylist()]
         doc_ids = batch["doc_id"].to_numpy().repeat([each.shape[1] for each in hashed])
         hashes, routes = np.concatenate(hashed, axis=1)
         earliest, later = _earliest_and_later(hashes, doc_ids)
         # A settled repeat only passes through, in a bucket that its document picks.
-        routes[later] = doc_ids[later].view(np.uint64) * np.uint64(_BASES[0])
-        bucket_of = (routes >> np.uint64(24)) % np.uint64(buckets)
-        rows = [
-            (bucket, settled, hashes[members].tobytes(), _pack_ids(doc_ids[members]))
-            for settled, chosen in ((False, earliest), (True, later))
-            for bucket, members in _grouped(bucket_of[chosen], np.flatnonzero(chosen))
-        ]
-        return list(zip(*rows)) or [[]] * 4
+        routes[later] = doc_ids[later] * np.uint64(_BASES[0]).view(np.int64)
+        rows = ((routes >> 24) % buckets * 2 + later).astype(np.min_scalar_type(2 * buckets))
+        sent = np.flatnonzero(earliest | later)
+        sent = sent[np.argsort(rows[sent], kind="stable")]
+        bounds = _run_bounds(rows[sent])
+        bucket, settled = np.divmod(rows[sent[bounds[:-1]]].astype(np.int64), 2)
+        packed = (hashes[sent], _to_steps(doc_ids[sent], bounds))
+        return bucket, settled == 1, *(cut_bytes(values, 8 * bounds) for values in packed)
 
     def settle(bucket: pa.Table) -> pa.Table:
-        parts = [_unpack_ids(packed) for packed in bucket["doc_ids"].to_pylist()]
-        doc_ids = np.concatenate(parts)
-        hashes = np.frombuffer(b"".join(bucket["hashes"].to_pylist()), np.uint64)
-        repeated = np.repeat(bucket["settled"].to_pylist(), list(map(len, parts)))
+        (hashes, offsets), (steps, _) = (
+            flat_bytes(bucket[name].combine_chunks()) for name in ("hashes", "id_steps")
+        )
+        hashes, bounds = hashes.view(np.int64), offsets // 8
+        doc_ids = _from_steps(steps.view(np.int64), bounds)
+        repeated = bucket["settled"].to_numpy().repeat(np.diff(bounds))
         repeated |= _earliest_and_later(hashes, doc_ids)[1]
-        found = dict(_grouped(doc_ids[repeated], hashes[repeated]))
-        packed = pa.array([each.tobytes() for each in found.values()], pa.binary())
-        return pa.table({"doc_id": pa.array(list(found), pa.int64()), "hashes": packed})
+        return pa.table({"doc_id": doc_ids[repeated], "hash": hashes[repeated]})
 
     return (
-        map_batches(texts, deal, "bucket long, settled boolean, hashes binary, doc_ids binary")
+        map_batches(texts, deal, "bucket long, settled boolean, hashes binary, id_steps binary")
         .groupBy("bucket")
-        .applyInArrow(settle, "doc_id long, hashes binary")
+        .applyInArrow(settle, "doc_id long, hash long")
         .groupBy("doc_id")
-        .agg(F.listagg("hashes").alias("hashes"))
+        .agg(F.collect_list("hash").alias("hashes"))
     )
 
 
 def _earliest_and_later(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two masks: one window of each hash in its smallest document, and all in larger documents."""
+    order = np.argsort(hashes)
+    bounds, ids = _run_bounds(hashes[order]), doc_ids[order]
+    is_later = ids > np.minimum.reduceat(ids, bounds[:-1]).repeat(np.diff(bounds))
     earliest, later = np.zeros((2, len(hashes)), bool)
-    if len(hashes):
-        order = np.argsort(hashes)
-        ordered, ordered_ids = hashes[order], doc_ids[order]
-        starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-        counts = np.diff(starts, append=len(order))
-        is_later = ordered_ids > np.minimum.reduceat(ordered_ids, starts).repeat(counts)
-        later[order[is_later]] = True
-        earliest[np.maximum.reduceat(np.where(is_later, -1, order), starts)] = True
+    earliest[np.maximum.reduceat(np.where(is_later, -1, order), bounds[:-1])] = True
+    later[order[is_later]] = True
     return earliest, later
 
 
-def _grouped(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each key with its values in ascending order."""
-    order = np.argsort(keys)
-    keys, values = keys[order], values[order]
-    starts = np.flatnonzero(np.r_[len(keys) > 0, keys[1:] != keys[:-1]]).tolist()
-    for start, stop in pairwise([*starts, len(keys)]):
-        yield int(keys[start]), np.sort(values[start:stop])
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one stops."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
 
 
-def _pack_ids(doc_ids: np.ndarray) -> bytes:
-    """Differences, laid out byte plane by byte plane, which the shuffle compresses well."""
-    return np.diff(doc_ids, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _to_steps(doc_ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The first id of each row and then the differences, which the shuffle compresses well."""
+    steps = np.diff(doc_ids, prepend=0)
+    steps[bounds[:-1]] = doc_ids[bounds[:-1]]
+    return steps
 
 
-def _unpack_ids(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.int64).cumsum()
+def _from_steps(steps: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    sums = np.cumulative_sum(steps, include_initial=True)
+    return sums[1:] - sums[bounds[:-1]].repeat(np.diff(bounds))
 
 
-def _cut(text: bytes, marks: bytes | None, window: int) -> tuple[int, list, bytes | None]:
+def _cut(text: bytes, marks: pa.Array | None, window: int) -> tuple[int, list, bytes | None]:
     """The number of words, the intervals that marked windows cover, and the rest, if any goes."""
     words = text.split()
-    if not marks:
+    if marks is None:
         return len(words), [], None
-    hashes = window_hashes(words, window)[0]
-    marked = np.sort(np.frombuffer(marks, np.uint64))
+    hashes, marked = window_hashes(words, window)[0], np.sort(marks.to_numpy())
     repeated = np.flatnonzero(marked.take(marked.searchsorted(hashes), mode="clip") == hashes)
     if not len(repeated):
         return len(words), [], None
