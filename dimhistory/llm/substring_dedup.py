@@ -93,7 +93,6 @@ def _repeated_windows(texts: DataFrame, window: int, bucket_bytes: int) -> DataF
     buckets = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // bucket_bytes + 1
 
     def deal(batch: pa.RecordBatch):
-        batch = batch.sort_by("doc_id")
         hashed = [window_hashes(text.split(), window) for text in batch["text"].to_pylist()]
         doc_ids = batch["doc_id"].to_numpy().repeat([each.shape[1] for each in hashed])
         hashes, routes = np.concatenate(hashed, axis=1)
@@ -118,8 +117,10 @@ def _repeated_windows(texts: DataFrame, window: int, bucket_bytes: int) -> DataF
         repeated |= _earliest_and_later(hashes, doc_ids)[1]
         return pa.table({"doc_id": doc_ids[repeated], "hash": hashes[repeated]})
 
+    # Where a window is sent depends on its batch, so a task that is run again needs the same ones.
+    ordered = texts.sortWithinPartitions("doc_id", "text")
     return (
-        map_batches(texts, deal, "bucket long, settled boolean, hashes binary, id_steps binary")
+        map_batches(ordered, deal, "bucket long, settled boolean, hashes binary, id_steps binary")
         .groupBy("bucket")
         .applyInArrow(settle, "doc_id long, hash long")
         .groupBy("doc_id")
