@@ -4,7 +4,9 @@ Intermediate results are written there as Parquet. They outlive lost executors,
 only the columns they need, and Spark knows their true size when it chooses a join.
 """
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -33,7 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="dimhistory-"))
+        own_folder = tempfile.mkdtemp(prefix="dimhistory-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 

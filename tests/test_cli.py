@@ -56,6 +56,19 @@ def test_both_jobs_run_against_a_database(spark, run):
         assert database.number('SELECT COUNT("actual_to") FROM "user_dim"') > 0
 
 
+def test_records_are_ingested_into_a_database(spark, run, log):
+    source = "--source {data}/user_inbox.parquet"
+    run(f"ingest-records {source} --log {{here}}/log")
+    with embedded_database(spark) as database:
+        run(f"ingest-database {source} --url {database.url} --store {{here}}/reports")
+        assert database.number('SELECT COUNT(*) FROM "user_log"') == log.read().count() > 0
+
+
+def test_many_cycles_of_traffic_are_one_commit(run, log):
+    run("traffic --log {here}/log --users 30 --cycles 4")
+    assert (log.read().count(), log.store.version) == (132, 1)
+
+
 def test_adopted_tables_are_ingested_into_and_loaded(run, dimension, awkward_tables):
     run("adopt-log --source {data}/user_log.parquet --log {here}/log")
     run("adopt-dimension --source {data}/user_dim.parquet --dimension {here}/dimension")
