@@ -19,8 +19,8 @@ from dimhistory.llm.simhash import drop_near_duplicates
 from dimhistory.llm.substring_dedup import drop_repeated_passages
 from dimhistory.workspace import materialize
 
-# Low enough to keep a document that quotes a second language at equal length.
-MIN_LANGUAGE_SCORE = 0.4
+# A document stays if one language accounts for at least half of it.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
