@@ -3,6 +3,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from dimhistory.llm.token_records import (
@@ -84,6 +85,19 @@ def test_a_failed_attempts_file_is_ignored_but_a_cut_file_fails_the_read(spark,
         read_token_records(spark, path).collect()
 
 
+def test_tasks_that_die_while_writing_leave_every_record_once(spark, stored, tmp_path):
+    class FlakyEncoder(DocumentEncoder):
+        def encode(self, texts):
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost executor, made up for the test")
+            return super().encode(texts)
+
+    encoder = FlakyEncoder(spark, vocabulary_path(VOCABULARY), end_id=2)
+    write_token_records(documents(spark, awkward_rows()), encoder, str(tmp_path))
+    retried, undisturbed = (read_token_records(spark, str(path)) for path in (tmp_path, stored))
+    assert retried.collect() == undisturbed.collect()
+
+
 def test_an_empty_table_is_written_and_never_overwritten(spark, tmp_path):
     assert read_token_records(spark, write(spark, [], tmp_path)).isEmpty()
     with pytest.raises(FileExistsError):
