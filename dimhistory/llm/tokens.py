@@ -7,6 +7,8 @@ data loader maps into a tensor, and which Spark moves without looking at each id
 import os
 from collections.abc import Iterator
 from itertools import pairwise
+from operator import itemgetter
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,11 @@ MEMO_WORDS = 600_000
 MEMO_WORD_BYTES = 32
 
 _WORDS_PER_CALL = 256
-_IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
-_PROBE_WORDS = ("It's", " 1", " 23", " é.", "\n\nA", "  b?", "\r\n\t'd", " ́x", "\n z", "  ")
+_IS_SPACE, _IS_LETTER, _IS_SIGN = (
+    np.isin(np.arange(256), list(characters.encode()))
+    for characters in (WHITE_SPACE, ascii_letters, punctuation.replace("'", ""))
+)
+_PROBE = "It's 1 23 é.\n\nA  b?\r\n\t'd ́x\n U.S. e-mail http://a.com snake_case  "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -35,18 +40,19 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 class DocumentEncoder:
     """Encodes texts inside tasks, exactly as the tokenizer would, and appends ``end_id`` to each.
 
-    Strings of special tokens in a text are ordinary text. Most tokenizers never join a word to
-    the white space after it. Their texts are cut there, and a worker remembers the ids of the words
-    it has met. A tokenizer that fails a probe of this is given whole texts instead.
+    Strings of special tokens in a text are ordinary text. Many tokenizers never join a word to
+    the white space or punctuation after it. Their texts are cut there, and a worker remembers the
+    ids of the words it has met. A tokenizer that fails a probe of this gets whole texts instead.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_path: str, end_id: int):
         tokenizer = Tokenizer.from_file(tokenizer_path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = True
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
         self._end = np.array(end_id, ID_TYPE).tobytes()
-        self._by_word = _keeps_words_apart(tokenizer)
+        self.by_word = _keeps_words_apart(tokenizer)
         # A worker keeps a broadcast value from task to task, and with it the remembered words.
         self._shared = spark.sparkContext.broadcast((tokenizer, {}))
 
@@ -54,7 +60,7 @@ class DocumentEncoder:
         """The ids of each non-null UTF-8 value."""
         tokenizer, memo = self._shared.value
         tokenizer.encode_special_tokens = True
-        if self._by_word:
+        if self.by_word:
             encoded = _encode_by_word(tokenizer, memo, texts)
         else:
             decoded = (text.decode(errors="replace") for text in texts.to_pylist())
@@ -63,8 +69,11 @@ class DocumentEncoder:
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    text = "".join(_PROBE_WORDS)
-    one_by_one = b"".join(_encode_whole(tokenizer, word) for word in _PROBE_WORDS)
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    text = " ".join([*added, _PROBE])
+    data, text_bounds = flat_bytes(pa.array([text]))
+    words = cut_bytes(data, _word_bounds(data, text_bounds)).to_pylist()
+    one_by_one = b"".join(_encode_whole(tokenizer, word.decode()) for word in words)
     (in_bulk,) = _encode_by_word(tokenizer, {}, pa.array([text]))
     return one_by_one == in_bulk == _encode_whole(tokenizer, text)
 
@@ -93,13 +102,14 @@ def _encode_by_word(tokenizer: Tokenizer, memo: dict, texts: pa.Array) -> list[b
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Offsets that cut texts into words, each with the white space that leads up to it."""
+    """Offsets that cut texts after each word, and between a letter and a sign."""
     is_space = _IS_SPACE[data]
     ends = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
     # White space beyond ASCII starts with 0xC2 if it has two bytes, and 0xE1 to 0xE3 if three.
     two_back, three_back = (data.take(ends - back, mode="clip") for back in (2, 3))
     may_be_space = (two_back == 0xC2) | ((three_back >= 0xE1) & (three_back <= 0xE3))
     is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[1:-1] = _IS_LETTER[data[:-1]] & _IS_SIGN[data[1:]]
     is_bound[ends[~may_be_space]] = is_bound[text_bounds] = True
     return np.flatnonzero(is_bound)
 
@@ -117,6 +127,6 @@ def _encode_words(tokenizer: Tokenizer, words: dict[int, str]) -> Iterator[tuple
         group = [words[place] for place in places]
         encoding = tokenizer.encode("".join(group), add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        token_starts = [start for start, _ in encoding.offsets]
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
         bounds = np.searchsorted(token_starts, np.cumsum([0, *map(len, group)])) * ID_TYPE.itemsize
         yield from zip(places, (ids[start:stop] for start, stop in pairwise(bounds.tolist())))

@@ -9,7 +9,7 @@ from dimhistory.llm import batches
 from dimhistory.llm.tokens import ID_TYPE, DocumentEncoder, vocabulary_path
 from tests.llm.corpus import AWKWARD_TEXTS, prose
 
-TRICKY_CHARACTERS = " \n\t\r\x0b\x1c\x85\u00a0\u1680\u180e\u2003\u3000aAs'1.é\u0301\u0344İ日😀"
+TRICKY_CHARACTERS = " \n\t\r\x0b\x1c\x85\u00a0\u1680\u180e\u2003\u3000aAs'1.=\u0338é\u0301\u0344İ日😀"
 
 
 def plain_ids(path: str, texts: list[str | None], end_id: int) -> list[list[int]]:
@@ -28,6 +28,7 @@ def test_encoding_by_word_equals_encoding_whole_texts(spark, name):
     path = vocabulary_path(name)
     encoder, tokenizer = DocumentEncoder(spark, path, 7), Tokenizer.from_file(path)
     texts = [*AWKWARD_TEXTS, prose(1, 5000)]
+    assert encoder.by_word
     assert encoded_ids(encoder, texts) == encoded_ids(encoder, texts) == plain_ids(path, texts, 7)
 
     @settings(max_examples=400, deadline=None, database=None)
