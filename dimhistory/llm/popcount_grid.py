@@ -10,7 +10,6 @@ d differ in at most d groups, so they share a cell of the grid that leaves those
 """
 
 from itertools import combinations, count
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +26,8 @@ BLOCK_POINTS = 512
 _LOW_BITS = 0x5555555555555555
 # How often two random segments have the same bit count.
 _SAME_COUNT = 3 / 8
-# How many comparisons in a cell cost as much as shuffling one more row.
-_COMPARISONS_PER_ROW = 50
+# The most unrelated points that a point should meet in its cell, on average.
+_STRANGERS = 32
 
 
 def spanning_links(
@@ -77,17 +76,18 @@ def embed(fingerprint: Column) -> Column:
 def grid_masks(points: int, max_distance: int) -> list[int]:
     """The axes of each grid as a signed 64-bit mask.
 
-    Any number of groups finds all pairs. More groups mean more grids with emptier cells, so the
-    cheapest number grows with the number of points.
+    Any number of groups finds all pairs. More groups mean more grids with emptier cells, and the
+    fewest are taken that keep chance meetings bounded. At distance 4 that is 15 grids for a million
+    points, 70 for 200 million and about a thousand for 100 billion.
     """
     if not 0 <= max_distance < SEGMENTS:
         raise ValueError(f"max_distance must be from 0 to {SEGMENTS - 1}")
 
-    def cost(groups: int) -> float:
-        axes = SEGMENTS * (groups - max_distance) / groups
-        return comb(groups, max_distance) * (_COMPARISONS_PER_ROW + points / 2 * _SAME_COUNT**axes)
+    def strangers(groups: int) -> float:
+        return points * _SAME_COUNT ** (SEGMENTS * (groups - max_distance) / groups)
 
-    groups = min(range(max_distance + 1, SEGMENTS + 1), key=cost)
+    choices = range(max_distance + 1, SEGMENTS)
+    groups = next((groups for groups in choices if strangers(groups) <= _STRANGERS), SEGMENTS)
     axes = [sum(3 << 2 * axis for axis in range(no, SEGMENTS, groups)) for no in range(groups)]
     masks = [sum(chosen) for chosen in combinations(axes, groups - max_distance)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
