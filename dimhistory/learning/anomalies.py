@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.logic import differs_from, filled
+from dimhistory.functions.logic import all_of, any_of, differs_from, filled
 from dimhistory.functions.text import email_domain, folded, identifies_someone
 from dimhistory.functions.times import seconds
 from dimhistory.operators.folds import FirstAfter, LastBefore
@@ -26,9 +26,13 @@ from dimhistory.workspace import materialize
 # An action this close to a change counts as part of the same episode.
 EPISODE_SECONDS = 3600
 
-SIGNALS = ("fields", "new_email", "pause", "delay", "time_of_day", "action_before", "action_after")
+# Ordinary users vary so much in the fields, the pause and the action before a change that those
+# are only shown to the reviewer, and not scored.
+SIGNALS = ("manner", "new_email", "stamps", "time_of_day", "action_after")
 
-_COMPARED = (*TRACKED, "birthday", "created_at")
+_FIXED = ("birthday", "created_at")
+_COMPARED = (*TRACKED, *_FIXED)
+_TYPO_EDITS = 2
 _DURATIONS = {"negative": 0, "seconds": 60, "minutes": 3600, "hours": 86_400, "days": 365 * 86_400}
 
 Surprisals = dict[str, dict[str, float]]
@@ -63,11 +67,24 @@ def describe_changes(log: DataFrame, actions: DataFrame) -> DataFrame:
     """The ``SIGNALS`` of each log row that differs from the row of its user before it."""
     stamp = F.col("ts_db")
     fields = (F.when(differs_from("before", [name]), name) for name in _COMPARED)
+    changed = {name: differs_from("before", [name]) for name in TRACKED}
+    cosmetic = (changed[name] & (folded(name) == folded(f"before.{name}")) for name in TRACKED)
+    manner = (
+        F.when(any_of(cosmetic), "cosmetic")
+        .when(any_of(changed.values()) & differs_from("before", _FIXED), "fixed_field_too")
+        .when(all_of(changed.values()), "new_identity")
+        .otherwise("plain")
+    )
+    slip = F.levenshtein(email_domain("email"), email_domain("before.email"), _TYPO_EDITS)
     new_email = (
-        F.when(~differs_from("before", ["email"]), "none")
-        .when(~identifies_someone(folded("email")), "unusable")
-        .when(email_domain("email") == email_domain("before.email"), "same_domain")
-        .otherwise("other_domain")
+        F.when(changed["email"] & ~identifies_someone(folded("email")), "unusable")
+        .when(slip > 0, "lookalike_domain")
+        .otherwise("plain")
+    )
+    stamps = (
+        F.when(F.col("arrived_at") < stamp, "clock_ahead")
+        .when(F.isnull("updated_at"), "incomplete")
+        .otherwise("plain")
     )
 
     def kind_if_near(action: str) -> Column:
@@ -83,6 +100,8 @@ def describe_changes(log: DataFrame, actions: DataFrame) -> DataFrame:
         new_email.alias("new_email"),
         _duration_class(stamp - F.col("before.ts_db")).alias("pause"),
         _duration_class(F.col("arrived_at") - stamp).alias("delay"),
+        manner.alias("manner"),
+        stamps.alias("stamps"),
         F.when(F.hour("ts_db") < 6, "night").otherwise("day").alias("time_of_day"),
         kind_if_near("action_before"),
         kind_if_near("action_after"),
