@@ -4,12 +4,25 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 4 * 2**20
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 7 * 2**20
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have the session send rows to Python in small portions, unless it has a limit of its own.
+
+    Spark's default lets texts pile up to 64 MB, of which each task holds several copies outside
+    the heap. No result depends on the setting.
+    """
+    if not spark.conf.get(_TRANSFER_SETTING, None):
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
 
 def bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches of at most ``BATCH_BYTES``, or of one larger row."""
@@ -27,6 +40,7 @@ def map_partitions(
     schema: str,
 ) -> DataFrame:
     """Hand ``work`` the bounded batches of each partition. It yields lists of result columns."""
+    limit_transfers(frame.sparkSession)
     layout = StructType.fromDDL(schema)
     arrow_layout = to_arrow_schema(layout)
 

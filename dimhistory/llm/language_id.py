@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.llm.batches import bounded
+from dimhistory.llm.batches import bounded, limit_transfers
 from dimhistory.llm.byte_network import PADDING, WINDOW_BYTES, ByteNetwork, windows_of
 from dimhistory.llm.documents import text_bytes, unwrap, whole_text, wrap
 
@@ -103,6 +103,7 @@ def _predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
         batches = bounded([pa.record_batch({"text": texts})])
         return pa.concat_arrays([model.predict(batch["text"].to_pylist()) for batch in batches])
 
+    limit_transfers(docs.sparkSession)
     prediction = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if model.languages:
         # Otherwise the optimizer may copy the call into a filter and run the network twice.

@@ -21,7 +21,7 @@ from dimhistory.llm.documents import WHITE_SPACE
 ID_TYPE = np.dtype("<u4")
 
 # What a worker remembers at most: this many words of up to this many bytes.
-MEMO_WORDS = 600_000
+MEMO_WORDS = 340_000
 MEMO_WORD_BYTES = 32
 
 _WORDS_PER_CALL = 256
