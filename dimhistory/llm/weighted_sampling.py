@@ -92,22 +92,28 @@ def _ranked(draws: DataFrame) -> DataFrame:
     """Add the ``step`` that a term's weight reaches in a sample, and its ``log_rank`` there.
 
     Each term and sample has fixed draws r and c from Gamma(2, 1), which is minus the logarithm of
-    a product of two uniform draws, and a uniform offset. Logarithms are the main cost. The rank is
-    at least c / (weight * exp(r)), and a lower bound of that which needs none rules out most terms.
+    a product of two uniform draws, and a uniform offset. Most terms are ruled out by two lower
+    bounds of their rank, first one that needs no logarithm and then a tight one that needs only r.
     """
     first = F.xxhash64(F.col("term").bitwiseXOR(F.col("sample")))
     bits = draws.withColumn("first", first).withColumn("second", F.xxhash64("first"))
     exp_minus_r = _uniform("first", 0, 32) * _uniform("first", 32, 32)
     exp_minus_c = _uniform("second", 0, 23) * _uniform("second", 23, 23)
-    may_win = (1 - exp_minus_c) * exp_minus_r * F.col("total") < _RANK_BOUND * F.col("weight")
+    r, offset, weight = F.col("r"), F.col("offset"), F.col("weight")
+    step = F.when(weight > 1, F.floor(F.ln(weight) / r + offset)).otherwise(0)
+    log_scale = -r * (F.col("step") - offset + 1)
+
+    def may_win(least_scale: Column) -> Column:
+        """The rank is c times a scale, and c is at least 1 - exp(-c). One term always stays in."""
+        least_rank = (1 - exp_minus_c) * least_scale
+        return (least_rank * F.col("total") < _RANK_BOUND) | (F.col("place") == 0)
 
-    r, offset = F.col("r"), F.col("offset")
-    step = F.when(F.col("weight") > 1, F.floor(F.ln("weight") / r + offset)).otherwise(0)
     return (
-        bits.where(may_win | (F.col("place") == 0))
+        bits.where(may_win(exp_minus_r / weight))
         .withColumns({"r": -F.ln(exp_minus_r), "offset": _uniform("second", 46, 18)})
         .withColumn("step", step)
-        .withColumn("log_rank", F.ln(-F.ln(exp_minus_c)) - r * (F.col("step") - offset + 1))
+        .where(may_win(F.exp(log_scale)))
+        .withColumn("log_rank", F.ln(-F.ln(exp_minus_c)) + log_scale)
     )
 
 
