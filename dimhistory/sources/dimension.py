@@ -2,13 +2,15 @@
 
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimhistory.operators.constraints import enforce, null_counts, raise_if_broken
+from dimhistory.operators.keyed import latest_per_key
+from dimhistory.operators.sizing import bucket_bytes, estimated_bytes
 from dimhistory.sources.keyed_table import KeyedTable
 from dimhistory.sources.store import Store
 from dimhistory.spec import FLOOR, VERSION_COLUMNS, DimensionSpec
@@ -62,7 +64,8 @@ class Dimension:
     Settled versions lie in a table that is only appended to, and that no cycle opens. Those that a
     load can still change lie in key buckets, with one bare row for each key that has a history. A
     cycle reads and rewrites just the buckets of its keys, and a read is a plain union. A dimension
-    that was adopted or written whole stays one table until its next change sorts it out.
+    that was adopted or written whole stays one table until its next change sorts it out, and one
+    that is no larger than a bucket is simply rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: DimensionSpec):
@@ -125,14 +128,14 @@ class Dimension:
     def apply(self, changes: DataFrame) -> Inserted:
         """Store the closes and inserts of a change set together or not at all."""
         checks = null_counts(self.spec.required)
-        wanted = {"changes": F.count("*"), "newest": F.max(self.spec.sequence).cast("string")}
-        wanted |= insert_counts() | checks
+        wanted = {"newest": F.max(self.spec.sequence).cast("string"), **insert_counts(), **checks}
         with scratch_scope(self.store.spark), self.store.transaction():
             before = self.state()
-            if before.rows:
-                changes, figures = measure(changes, **wanted)
+            in_buckets = before.rows and self._needs_buckets()
+            if in_buckets:
+                changes, figures = measure(changes, changes=F.count("*"), **wanted)
             else:
-                figures = self.store.append(_HISTORY, changes, **wanted).figures
+                figures = self._rewrite(changes, wanted)
             raise_if_broken({rule: figures[rule] for rule in checks})
             inserted = Inserted(figures["total"], figures["new"])
             stamps = filter(None, (self.store.properties.get("newest"), figures["newest"]))
@@ -141,10 +144,22 @@ class Dimension:
                 last_id=before.last_id + inserted.total,
                 rows=before.rows + inserted.total,
             )
-            if before.rows and figures["changes"]:
+            if in_buckets and figures["changes"]:
                 self._merge(changes)
         return inserted
 
+    def _needs_buckets(self) -> bool:
+        one_bucket = bucket_bytes(self.store.spark)
+        return self._at_stake.exists() or estimated_bytes(self.read()) > one_bucket
+
+    def _rewrite(self, changes: DataFrame, wanted: dict[str, Column]) -> dict[str, Any]:
+        """Write a small dimension anew with its changes in one job, and measure that write."""
+        if self.state().rows:
+            both = changes.unionByName(self.read(), allowMissingColumns=True)
+            changes = latest_per_key(both, ["id"], ["action"])
+        self.create(self.store.schema(_HISTORY))
+        return self.store.append(_HISTORY, changes, **wanted).figures
+
     def _merge(self, changes: DataFrame) -> None:
         """Put stored changes into their buckets, and those that are settled into the history."""
         spec, mark = self.spec, self.state().mark
