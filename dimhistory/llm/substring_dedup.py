@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dimhistory.llm.batches import cut_bytes, flat_bytes, map_batches
 from dimhistory.llm.documents import WHITE_SPACE, ids_and_bytes, text_bytes, unwrap, wrap
+from dimhistory.llm.id_lists import pack_ids, unpack_ids
 
 BUCKET_BYTES = 8 * 2**20
 
@@ -104,23 +105,20 @@ def _repeated_windows(texts: DataFrame, window: int, bucket_bytes: int) -> DataF
         sent = sent[np.argsort(rows[sent], kind="stable")]
         bounds = _run_bounds(rows[sent])
         bucket, settled = np.divmod(rows[sent[bounds[:-1]]].astype(np.int64), 2)
-        packed = (hashes[sent], _to_steps(doc_ids[sent], bounds))
-        return bucket, settled == 1, *(cut_bytes(values, 8 * bounds) for values in packed)
+        packed = cut_bytes(hashes[sent], 8 * bounds), pack_ids(doc_ids[sent], bounds)
+        return bucket, settled == 1, *packed
 
     def settle(bucket: pa.Table) -> pa.Table:
-        (hashes, offsets), (steps, _) = (
-            flat_bytes(bucket[name].combine_chunks()) for name in ("hashes", "id_steps")
-        )
-        hashes, bounds = hashes.view(np.int64), offsets // 8
-        doc_ids = _from_steps(steps.view(np.int64), bounds)
-        repeated = bucket["settled"].to_numpy().repeat(np.diff(bounds))
+        hashes, offsets = flat_bytes(bucket["hashes"].combine_chunks())
+        hashes, doc_ids = hashes.view(np.int64), unpack_ids(bucket["doc_ids"].combine_chunks())
+        repeated = bucket["settled"].to_numpy().repeat(np.diff(offsets) // 8)
         repeated |= _earliest_and_later(hashes, doc_ids)[1]
         return pa.table({"doc_id": doc_ids[repeated], "hash": hashes[repeated]})
 
     # Where a window is sent depends on its batch, so a task that is run again needs the same ones.
     ordered = texts.sortWithinPartitions("doc_id", "text")
     return (
-        map_batches(ordered, deal, "bucket long, settled boolean, hashes binary, id_steps binary")
+        map_batches(ordered, deal, "bucket long, settled boolean, hashes binary, doc_ids binary")
         .groupBy("bucket")
         .applyInArrow(settle, "doc_id long, hash long")
         .groupBy("doc_id")
@@ -146,18 +144,6 @@ def _run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
-def _to_steps(doc_ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The first id of each row and then the differences, which the shuffle compresses well."""
-    steps = np.diff(doc_ids, prepend=0)
-    steps[bounds[:-1]] = doc_ids[bounds[:-1]]
-    return steps
-
-
-def _from_steps(steps: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    sums = np.cumulative_sum(steps, include_initial=True)
-    return sums[1:] - sums[bounds[:-1]].repeat(np.diff(bounds))
-
-
 def _cut(text: bytes, marks: pa.Array | None, window: int) -> tuple[int, list, bytes | None]:
     """The number of words, the intervals that marked windows cover, and the rest, if any goes."""
     words = text.split()
