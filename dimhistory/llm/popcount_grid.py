@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.llm.batches import map_batches
+from dimhistory.operators.components import connected_components
 from dimhistory.operators.keyed import lookup
 from dimhistory.workspace import materialize
 
@@ -35,9 +36,11 @@ def spanning_links(
 ) -> DataFrame:
     """Pairs that connect exactly those distinct ``fingerprint`` values that close pairs connect.
 
-    Every pair within ``max_distance`` bits is found, but a task gives out only a spanning forest of
-    those it finds. A cell of more than ``block_points`` is dealt into blocks, and each pair of
-    blocks is compared on its own, so no task gets more than about twice that many at once.
+    A task gives out only a spanning forest of the pairs within ``max_distance`` bits. A cell of
+    more than ``block_points`` is dealt into blocks, which are first searched each on its own. That
+    connects nearly all of a crowd of near copies in linear time. Only the points that it leaves
+    outside their cell's largest component then meet the other blocks, so no link is lost and no
+    task gets more than about two blocks at once.
     """
     masks = ", ".join(f"{mask}L" for mask in grid_masks(nodes.count(), max_distance))
     cells = nodes.select(
@@ -47,20 +50,49 @@ def spanning_links(
     ).withColumn("cell", F.xxhash64("axes", F.col("point").bitwiseAND(F.col("axes"))))
 
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / block_points).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), blocks)
-    tiles = (
-        lookup(cells, materialize(sizes.where("blocks > 1")), ["cell"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .groupBy(F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other")))
-        # Sorted, so that a task that is run again gives the same forest and not parts of another.
-        .agg(F.sort_array(F.collect_list(F.struct("fingerprint", "point"))).alias("members"))
-        .where(F.size("members") > 1)
-        .select("members")
+    crowded = materialize(sizes.where("blocks > 1"))
+    blocks = lookup(cells, crowded, ["cell"]).withColumns(
+        {"label": F.col("fingerprint"), "tile": _block(F.coalesce("blocks", F.lit(1)))}
+    )
+    links = _links_within_tiles(blocks, max_distance)
+    if crowded.isEmpty():
+        return links
+
+    roots = connected_components(links).toDF("fingerprint", "root")
+    crowds = lookup(lookup(cells, crowded, ["cell"], "left_semi"), roots, ["fingerprint"]).select(
+        "cell", "fingerprint", "point", F.coalesce("root", "fingerprint").alias("label")
+    )
+    tiles = tiles_of_strays(materialize(crowds), block_points)
+    return _links_within_tiles(tiles, max_distance).union(roots)
+
+
+def tiles_of_strays(crowds: DataFrame, block_points: int) -> DataFrame:
+    """Copy points into tiles, so that any two of a ``cell`` meet unless they share a ``label``.
+
+    A ``tile`` is a pair of blocks. The strays, whose label is not the commonest of their cell, fill
+    the first blocks. The other blocks are never paired with each other.
+    """
+    most = F.max("count")
+    shares = (
+        crowds.groupBy("cell", "label")
+        .count()
+        .groupBy("cell")
+        .agg(
+            F.max_by("label", F.struct("count", "label")).alias("main_label"),
+            F.ceil(most / block_points).alias("main_blocks"),
+            F.ceil((F.sum("count") - most) / block_points).alias("stray_blocks"),
+        )
+    )
+    main_blocks, stray_blocks = F.col("main_blocks"), F.col("stray_blocks")
+    is_stray = F.col("label") != F.col("main_label")
+    own = F.when(is_stray, _block(stray_blocks)).otherwise(stray_blocks + _block(main_blocks))
+    partners = F.when(is_stray, stray_blocks + main_blocks).otherwise(stray_blocks)
+    return (
+        lookup(crowds, materialize(shares.where(stray_blocks > 0)), ["cell"], "inner")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("tile", F.struct(F.least(own, "other"), F.greatest(own, "other")))
+        .select(*crowds.columns, "tile")
     )
-    return map_batches(
-        tiles, lambda batch: _forest(batch["members"], max_distance), "one long, other long"
-    ).distinct()
 
 
 def embed(fingerprint: Column) -> Column:
@@ -93,9 +125,30 @@ def grid_masks(points: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _block(blocks: Column) -> Column:
+    """Each cell deals its points differently, so the blocks of one grid join those of another."""
+    return F.pmod(F.xxhash64("cell", "fingerprint"), blocks)
+
+
+def _links_within_tiles(points: DataFrame, max_distance: int) -> DataFrame:
+    """Pairs of ``label`` values that close pairs within a ``tile`` of a ``cell`` connect."""
+    member = F.struct("label", "fingerprint", "point")
+    tiles = (
+        points.groupBy(F.xxhash64("cell", "tile"))
+        # Sorted, so that a task that is run again gives the same forest and not parts of another.
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .where(F.size("members") > 1)
+        .select("members")
+    )
+    return map_batches(
+        tiles, lambda batch: _forest(batch["members"], max_distance), "one long, other long"
+    ).distinct()
+
+
 def _forest(tiles: pa.ListArray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Link each member of a tile to the first member that close pairs connect it with."""
-    fingerprints, points = (part.to_numpy().view(np.uint64) for part in tiles.flatten().flatten())
+    """Link each member's label to that of the first member that close pairs connect it with."""
+    fields = tiles.flatten().flatten()
+    labels, fingerprints, points = (field.to_numpy().view(np.uint64) for field in fields)
     sizes = tiles.value_lengths().to_numpy()
     places, roots = np.arange(len(points)), np.arange(len(points))
     members_after = np.cumsum(sizes).repeat(sizes) - places - 1
@@ -106,8 +159,8 @@ def _forest(tiles: pa.ListArray, max_distance: int) -> tuple[np.ndarray, np.ndar
         near = places[np.bitwise_count(points[places] ^ points[places + gap]) <= max_distance]
         near = near[np.bitwise_count(fingerprints[near] ^ fingerprints[near + gap]) <= max_distance]
         roots = _united(roots, near, near + gap)
-    linked = np.flatnonzero(roots != np.arange(len(roots)))
-    return fingerprints[linked].view(np.int64), fingerprints[roots[linked]].view(np.int64)
+    linked = np.flatnonzero(labels[roots] != labels)
+    return labels[linked].view(np.int64), labels[roots[linked]].view(np.int64)
 
 
 def _united(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:

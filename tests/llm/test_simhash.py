@@ -1,11 +1,17 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 import xxhash
 
-from dimhistory.llm.popcount_grid import SEGMENTS, embed, grid_masks, spanning_links
+from dimhistory.llm.popcount_grid import (
+    SEGMENTS,
+    embed,
+    grid_masks,
+    spanning_links,
+    tiles_of_strays,
+)
 from dimhistory.llm.simhash import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import awkward_rows, documents, prose
 from tests.support import bag, frame
@@ -78,6 +84,18 @@ def test_the_grid_join_loses_no_link_even_in_crowded_cells(spark, most, block_po
     assert classes(values, links) == close_classes(values, most)
 
 
+def test_strays_meet_the_whole_crowd_but_the_crowd_is_not_paired_with_itself(spark):
+    strays, crowd = range(10), range(10, 2000)
+    rows = [(1, no, no) for no in strays] + [(cell, no, 10) for cell in (1, 2) for no in crowd]
+    crowds = frame(spark, rows, "cell long, fingerprint long, label long")
+    tiles = defaultdict(set)
+    for row in tiles_of_strays(crowds, block_points=50).collect():
+        tiles[row.cell, row.tile].add(row.fingerprint)
+    assert all(cell == 1 and set(strays) <= members for (cell, _), members in tiles.items())
+    assert sorted(no for members in tiles.values() for no in members if no in crowd) == list(crowd)
+    assert max(map(len, tiles.values())) <= 100
+
+
 def test_a_point_holds_the_bit_count_of_each_segment(spark):
     values = [signed(random.Random(seed).getrandbits(64)) for seed in range(20)]
     table = frame(spark, [(value,) for value in values], "value long")
