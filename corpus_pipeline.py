@@ -4,6 +4,9 @@
 
 Each stage gets all that the stage before it kept, as a Parquet table in the shared folder, so a
 lost executor never sends the work further back than the start of one stage.
+
+Every stage turns an empty table into an empty one and reads texts of any length whole. All but the
+last hand on extra columns untouched, whatever their names.
 """
 
 import argparse
@@ -12,34 +15,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory import build_session
+from dimhistory.files import ScratchFolder
 from dimhistory.llm import queries
 from dimhistory.llm.exact_dedup import drop_exact_duplicates
 from dimhistory.llm.language_id import keep_identified
 from dimhistory.llm.simhash import drop_near_duplicates
 from dimhistory.llm.substring_dedup import drop_repeated_passages
-from dimhistory.workspace import materialize
+from dimhistory.workspace import scratch_scope, shared_folder
 
 # A document stays if one language accounts for at least half of it.
 MIN_LANGUAGE_SCORE = 0.5
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those in which no learned language prevails."""
+    """Drop documents without a letter, and those in which no learned language prevails.
+
+    Null and empty texts go. A row whose ``lang`` is null is not learned from, but is judged like
+    any other, and so are repeated rows and those with a null id.
+    """
     return keep_identified(docs, queries.learn_languages(docs), MIN_LANGUAGE_SCORE)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep exactly one row of each text, that with the largest id.
+
+    A null text equals the empty one, and a null id loses against any other.
+    """
     return drop_exact_duplicates(docs, queries.COPY_TO_KEEP)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of close SimHash fingerprints."""
+    """Keep exactly one row of each group of close SimHash fingerprints, that with the smallest id.
+
+    Null and blank texts are in one group, and a null id loses against any other.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document has, and drop documents that had nothing else."""
+    """Cut out passages that an earlier document has, and drop documents that had nothing else.
+
+    Null and short texts stay as they are, and so do rows with a null id. Rows that share an id take
+    nothing from each other. ``n_chars`` is counted anew, and is null for a null text.
+    """
     cleaned = drop_repeated_passages(docs, queries.PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -47,7 +65,10 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the token ids into sequences, with one row per piece of a document."""
+    """Pack the token ids into sequences, with one row per piece of a document.
+
+    Every row is packed, also if it repeats or its id is null. A null or empty text is one end id.
+    """
     return queries.training_pieces(docs)
 
 
@@ -61,10 +82,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in the folder ``sf_dir``."""
-    docs = queries.read_documents(spark, sf_dir)
+    """Apply all stages to the table ``documents`` in the folder ``sf_dir``.
+
+    Once a stage's result is stored, its working tables and the result before it are removed. So the
+    shared folder holds at most two copies of the corpus, and in the end only the packed pieces.
+    """
+    docs, previous = queries.read_documents(spark, sf_dir), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        folder = ScratchFolder(spark, shared_folder(spark))
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder.root)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(folder.root), folder
     return docs
 
 
