@@ -1,10 +1,13 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dimhistory.sources.tables import table_path
-from dimhistory.workspace import materialize
+from dimhistory.workspace import materialize, shared_folder
 from tests.llm.corpus import awkward_rows, documents, prose
+from tests.support import bag
 
 
 def labelled(spark, rows):
@@ -44,3 +47,31 @@ def test_odd_tables_go_through_all_stages(spark, tmp_path, rows):
     assert bool(pieces) == bool(rows)
     whole = sum(piece.doc_tokens for piece in pieces if piece.start == 0)
     assert sum(piece.length for piece in pieces) == whole
+
+
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path):
+    source = table_path(str(tmp_path), "documents")
+    labelled(spark, [(no, prose(no, 30)) for no in range(5)]).write.parquet(source)
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(set(shared.iterdir()) - before) == 1
+    assert pieces.count() == spark.read.parquet(source).count() == 5
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [3, 3, None]),
+        ("exact_dedup", [2, 3]),
+        ("near_dedup", [1, 3]),
+        ("substring_dedup", [1, 2, 3, 3, None]),
+        ("packing", [1, 2, 3, 3, None]),
+    ],
+)
+def test_each_stage_on_its_own_settles_nulls_and_repeated_rows(spark, name, expected):
+    text = prose(1, 40)
+    docs = labelled(spark, [(1, None), (2, ""), (3, text), (3, text), (None, text)])
+    result = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, "unused"))
+    assert sorted((row.doc_id for row in result.collect()), key=str) == expected
+    assert name == "packing" or bag(result) <= bag(docs)
