@@ -63,11 +63,14 @@ def pack_documents(
     id, and an empty table gives no pieces.
     """
     shards = docs.count() // shard_documents + 1
-    encoded = map_batches(
-        ids_and_bytes(docs),
-        lambda batch: [batch["doc_id"], encoder.encode(batch["text"])],
-        "doc_id long, ids binary",
-    )
+    # Ids cross the shuffle in as few bytes as the vocabulary needs.
+    narrow = np.min_scalar_type(encoder.largest_id).newbyteorder("<")
+
+    def encode(batch):
+        wide = encoder.encode(batch["text"])
+        return batch["doc_id"], [_converted(ids, ID_TYPE, narrow) for ids in wide]
+
+    encoded = map_batches(ids_and_bytes(docs), encode, "doc_id long, ids binary")
     partitions = min(shards, shuffle_partitions(docs.sparkSession))
     dealt = (
         encoded.withColumn("turn", F.xxhash64("doc_id", "ids"))
@@ -79,7 +82,7 @@ def pack_documents(
 
     def placements(rows):
         for shard, members in groupby(rows, itemgetter(0)):
-            documents = (_whole_document(doc_id, ids) for _, doc_id, ids in members)
+            documents = (_whole_document(doc_id, ids, narrow) for _, doc_id, ids in members)
             for number, sequence in enumerate(fill_sequences(documents, capacity, max_slack)):
                 offset = 0
                 for piece in sequence:
@@ -181,6 +184,10 @@ class _Pool:
         return self._pieces[length].pop()
 
 
-def _whole_document(doc_id: int | None, ids: bytes) -> Piece:
-    tokens = len(ids) // ID_TYPE.itemsize
-    return Piece(doc_id, 0, tokens, tokens, ids)
+def _whole_document(doc_id: int | None, ids: bytes, id_type: np.dtype) -> Piece:
+    tokens = len(ids) // id_type.itemsize
+    return Piece(doc_id, 0, tokens, tokens, _converted(ids, id_type, ID_TYPE))
+
+
+def _converted(ids: bytes, source: np.dtype, target: np.dtype) -> bytes:
+    return np.frombuffer(ids, source).astype(target).tobytes()

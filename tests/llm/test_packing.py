@@ -88,3 +88,10 @@ def test_assembled_sequences_are_padded_and_locate_their_documents(spark, encode
 
 def test_an_empty_table_has_no_pieces(spark, encoder):
     assert pack_documents(documents(spark, []), encoder).isEmpty()
+
+
+@pytest.mark.parametrize("end_id", [2**16 - 1, 2**16])
+def test_ids_on_either_side_of_sixteen_bits_survive_the_shuffle(spark, end_id):
+    encoder = DocumentEncoder(spark, vocabulary_path(VOCABULARY), end_id)
+    (piece,) = pack_documents(documents(spark, [(1, "two words")]), encoder).collect()
+    assert piece.length == 3 and piece.ids[8:] == end_id.to_bytes(4, "little")
