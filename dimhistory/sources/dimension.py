@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from dimhistory.operators.constraints import enforce, null_counts, raise_if_broken
 from dimhistory.operators.keyed import latest_per_key
-from dimhistory.operators.sizing import bucket_bytes, estimated_bytes
+from dimhistory.operators.sizing import bucket_bytes
 from dimhistory.sources.keyed_table import KeyedTable
 from dimhistory.sources.store import Store
 from dimhistory.spec import FLOOR, VERSION_COLUMNS, DimensionSpec
@@ -150,7 +150,7 @@ class Dimension:
 
     def _needs_buckets(self) -> bool:
         one_bucket = bucket_bytes(self.store.spark)
-        return self._at_stake.exists() or estimated_bytes(self.read()) > one_bucket
+        return self._at_stake.exists() or self.store.size(_HISTORY) > one_bucket
 
     def _rewrite(self, changes: DataFrame, wanted: dict[str, Column]) -> dict[str, Any]:
         """Write a small dimension anew with its changes in one job, and measure that write."""

@@ -85,6 +85,8 @@ class Store:
     def read_segments(self, segments: list[Segment], schema: StructType) -> DataFrame:
         if not segments:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+        if not any(part.partition_by for part in segments):
+            return self.spark.read.schema(schema).parquet(*map(self.location, segments))
         # Spark finds partition folders below one root at a time.
         groups = [[self.location(part)] for part in segments if part.partition_by]
         groups.append([self.location(part) for part in segments if not part.partition_by])
