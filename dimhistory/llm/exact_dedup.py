@@ -28,25 +28,7 @@ def mark_exact_duplicates(
     smallest or largest ``doc_id``. A null id loses against any other, and rows with the same id are
     ranked by a hash of their other columns. An empty table gives no rows.
     """
-    results = {name: F.col(name) for name in ("keep_id", "group_size", "kept")}
-    return unwrap(_marked(docs, keep, hasher), **results)
-
-
-def drop_exact_duplicates(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
-    """The rows that ``mark_exact_duplicates`` keeps, with their own columns."""
-    return unwrap(_marked(docs, keep, content_hash).where("kept"))
-
-
-def _marked(docs: DataFrame, keep: Keep, hasher: Callable[[Column], Column]) -> DataFrame:
-    content = text_bytes("row.text")
-    rows = wrap(docs).withColumns(
-        {
-            "doc_id": F.col("row.doc_id"),
-            "content": content,
-            "hash": hasher(content),
-            "tie": tie_break(),
-        }
-    )
+    rows = _keyed(docs, hasher)
     # The bytes are part of the key, so they are compared wherever hashes agree. Copies are combined
     # before the shuffle, and a group of any size sends one text per task.
     best = {"smallest": F.min, "largest": F.max}[keep]
@@ -61,10 +43,38 @@ def _marked(docs: DataFrame, keep: Keep, hasher: Callable[[Column], Column]) ->
     joined = salted_join(rows, groups.where("group_size > 1"), key, "doc_id", "left")
     keep_id = F.coalesce("keep_id", "doc_id")
     first_with_id = F.row_number().over(Window.partitionBy(*key, "salt", "doc_id").orderBy("tie"))
-    return joined.withColumns(
+    return unwrap(
+        joined.withColumn("kept", F.col("doc_id").eqNullSafe(keep_id) & (first_with_id == 1)),
+        keep_id=keep_id,
+        group_size=F.coalesce("group_size", F.lit(1)),
+        kept=F.col("kept"),
+    )
+
+
+def drop_exact_duplicates(
+    docs: DataFrame, keep: Keep = "smallest", hasher: Callable[[Column], Column] = content_hash
+) -> DataFrame:
+    """The rows that ``mark_exact_duplicates`` keeps, with their own columns.
+
+    Nothing has to be told to the rows that go, so this is one scan and one aggregate. A group of
+    any size sends one row per task, even if all its rows have the same id.
+    """
+    by_id = {"smallest": F.col, "largest": F.bitwise_not}[keep]("doc_id")
+    rank = F.struct(F.isnull("doc_id"), by_id, "tie")
+    # The text crosses the shuffle once, in the key. The row only remembers whether it was null.
+    has_text = F.isnotnull("row.text")
+    hollow = F.col("row").withField("text", F.when(has_text, ""))
+    kept = _keyed(docs, hasher).groupBy("hash", "content").agg(F.min_by(hollow, rank).alias("row"))
+    return unwrap(kept, text=F.when(has_text, F.col("content").cast("string")))
+
+
+def _keyed(docs: DataFrame, hasher: Callable[[Column], Column]) -> DataFrame:
+    content = text_bytes("row.text")
+    return wrap(docs).withColumns(
         {
-            "keep_id": keep_id,
-            "group_size": F.coalesce("group_size", F.lit(1)),
-            "kept": F.col("doc_id").eqNullSafe(keep_id) & (first_with_id == 1),
+            "doc_id": F.col("row.doc_id"),
+            "content": content,
+            "hash": hasher(content),
+            "tie": F.xxhash64(tie_break(), F.isnull("row.text")),
         }
     )

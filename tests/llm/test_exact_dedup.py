@@ -40,6 +40,24 @@ def test_dropping_keeps_one_whole_row_per_text_without_python(spark):
     assert "Python" not in final_plan(kept)
 
 
+@pytest.mark.parametrize(
+    ("keep", "hasher"), [("smallest", colliding_hash), ("largest", content_hash)]
+)
+def test_dropping_gives_the_rows_that_marking_keeps(spark, keep, hasher):
+    extremes = [(doc_id, text) for doc_id in (-(2**63), 2**63 - 1) for text in (None, "", "edge")]
+    docs = documents(spark, awkward_rows() + extremes).drop("kept", "keep_id")
+    marked = mark_exact_duplicates(docs, keep, hasher).where("kept")
+    expected = bag(marked.drop("keep_id", "group_size", "kept"))
+    assert bag(drop_exact_duplicates(docs, keep, hasher)) == expected
+
+
+def test_dropping_takes_one_shuffle_and_no_join(spark):
+    plain = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    copies = plain.range(4000).selectExpr("id % 2 AS doc_id", "string(id % 3) AS text")
+    plan = final_plan(drop_exact_duplicates(copies))
+    assert plan.count("Exchange") == 1 and "Join" not in plan and "partial_min_by" in plan
+
+
 def test_rows_that_share_id_and_text_are_ranked_the_same_in_any_order(spark):
     rows = [(1, "same", {"no": no}) for no in range(9)]
     schema = "doc_id long, text string, tags map<string, int>"
