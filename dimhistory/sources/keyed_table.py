@@ -5,15 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimhistory.operators.keyed import without_keys
 from dimhistory.operators.sizing import bucket_bytes, estimated_bytes
 from dimhistory.sources.store import Segment, Store
 
 # Buckets grow rather than multiply beyond this number, which keeps a manifest under a megabyte.
 MAX_BUCKETS = 4096
 
-# Buckets that have grown to this multiple of their intended size are dealt anew.
+# Buckets at this multiple of their intended size are dealt anew, even if only a few have changed.
 _OVERGROWN = 4
 
+# A change can add a file to each of its buckets. At this many, a shuffle merges them again.
+FILES_PER_BUCKET = 8
+
 
 class KeyedTable:
     """The table ``name`` of a store. In ``key``, null equals null.
@@ -44,25 +48,36 @@ class KeyedTable:
         Both frames are read several times, so they should be stored tables.
         """
         with self.store.transaction():
-            everything = self.store.segments(self.name)
-            if not everything:
+            if not self.store.segments(self.name):
                 self.store.append(self.name, rows)
                 return
             located = dict.fromkeys((*self.key, *self.bucket_by))
             touched = rows.select(*located)
             if removed is not None:
                 touched = touched.union(removed.select(*located))
-            outdated = self._segments_near(touched)
-            held = self._read(outdated)
-            if outdated != everything and self._is_overgrown(held, len(outdated)):
-                outdated, held = everything, self.read()
-            if outdated == everything:
-                self._choose_buckets(estimated_bytes(held) + estimated_bytes(rows))
-
-            key = F.struct(*self.key)
-            kept = held.join(touched.select(key.alias("_key")), key == F.col("_key"), "left_anti")
-            merged = kept.union(rows.select(*held.columns))
-            self.store.replace_buckets(self.name, outdated, merged, self._bucket())
+            self._rewrite(self._segments_near(touched), touched, rows)
+
+    def exchange(self, removed: DataFrame, added: DataFrame) -> None:
+        """A cheaper ``upsert``, for rows whose keys are known to be new or among ``removed``."""
+        with self.store.transaction():
+            touched = removed.select(*self.bucket_by).union(added.select(*self.bucket_by))
+            self._rewrite(self._segments_near(touched), removed, added)
+
+    def _rewrite(self, outdated: list[Segment], removed: DataFrame, added: DataFrame) -> None:
+        """Write segments anew. Rows that stay in their bucket are copied without a shuffle."""
+        everything, held = self.store.segments(self.name), self._read(outdated)
+        is_dealt = bool(everything) and everything[0].bucket is not None
+        slack = 1 if outdated == everything else _OVERGROWN
+        deal_anew = not is_dealt or self._is_overgrown(held, slack * len(outdated))
+        if deal_anew:
+            outdated, held = everything, self.read()
+            self._choose_buckets(estimated_bytes(held) + estimated_bytes(added))
+
+        in_place, strewn = without_keys(held, removed, self.key)
+        if deal_anew or len(held.inputFiles()) >= FILES_PER_BUCKET * len(outdated):
+            in_place, strewn = held.limit(0), in_place.union(strewn)
+        strewn = strewn.union(added.select(*held.columns))
+        self.store.replace_buckets(self.name, outdated, in_place, strewn, self._bucket())
 
     def _read(self, segments: list[Segment]) -> DataFrame:
         return self.store.read_segments(segments, self.store.schema(self.name))
@@ -74,11 +89,12 @@ class KeyedTable:
         return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self._buckets()))
 
     def _choose_buckets(self, size: int) -> None:
-        buckets = min(MAX_BUCKETS, size // bucket_bytes(self.store.spark) + 1)
+        """Buckets start half full, so a table has to double before it is shuffled again."""
+        buckets = min(MAX_BUCKETS, 2 * size // bucket_bytes(self.store.spark) + 1)
         self.store.set_properties(**{self._bucket_count: buckets})
 
     def _is_overgrown(self, held: DataFrame, buckets: int) -> bool:
-        allowed = _OVERGROWN * buckets * bucket_bytes(self.store.spark)
+        allowed = buckets * bucket_bytes(self.store.spark)
         return self._buckets() < MAX_BUCKETS and estimated_bytes(held) > allowed > 0
 
     def _segments_near(self, rows: DataFrame) -> list[Segment]:
