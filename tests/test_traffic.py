@@ -8,15 +8,19 @@ from tempfile import TemporaryDirectory
 
 import pytest
 
-from dimhistory import USERS, Dimension, Poll, run_polls
+from dimhistory import USERS, Dimension, DimensionSpec, Poll, run_cycle, run_polls
 from dimhistory.operators.sizing import SLICE_ROWS_SETTING
 from dimhistory.sources.daily_log import DailyLog
 from dimhistory.sources.keyed_table import KeyedTable
 from dimhistory.sources.store import Store
+from dimhistory.sources.tables import read_tables
+from dimhistory.versioning.merge import plan_merge, versions_at_stake
+from dimhistory.versioning.staging import high_water_mark, stage_batch
 from dimhistory.workspace import materialize
 from tests.support import bag, image, log_of, minute, outline, session_with
 
 DAY = 1440
+PRICES = DimensionSpec(key=("shop", "sku"), sequence="at", tracked=("price",))
 
 
 @pytest.fixture(scope="module")
@@ -95,3 +99,29 @@ def test_polls_lay_out_only_the_part_of_the_log_that_is_due(sliced_spark, tmp_pa
     run_polls(log_of(sliced_spark, rows), dimension, polls)
     assert laid_out == [20, 20]
     assert outline(dimension.read()) == [(1, "0", 19, 4 * DAY + 19), (1, "4", 4 * DAY + 19, None)]
+
+
+def prices(spark, numbers, day):
+    at = f"TIMESTAMP_NTZ '2025-06-0{day}' AS at"
+    rows = spark.range(numbers.start, numbers.stop, numbers.step, 2)
+    return rows.selectExpr("id % 7 AS shop", "md5(string(id)) AS sku", f"{day} AS price", at)
+
+
+def test_a_large_batch_on_a_full_load_is_shuffled_few_times(large_spark, tmp_path):
+    dimension = Dimension(large_spark, str(tmp_path), PRICES)
+    run_cycle(prices(large_spark, range(5000), 1), dimension)
+    with traffic(large_spark) as moved:
+        report = run_cycle(prices(large_spark, range(4900, 9900), 2), dimension)
+    # The batch is staged, compared, numbered and bucketed; stored rows are compared and bucketed.
+    assert moved["shuffled"] < (4 + 2) * 5000 + 1000
+    assert (report.new_rows, report.changed_rows) == (4900, 100)
+    states = dimension.read().groupBy("price", "is_actual").count()
+    assert bag(states) == bag([(1, True, 4900), (1, False, 100), (2, True, 5000)])
+
+
+def test_one_shuffle_gives_the_same_changes_on_hand_edited_versions(sliced_spark, awkward_tables):
+    log, versions = read_tables(sliced_spark, awkward_tables, "user_log", "user_dim")
+    mark = high_water_mark(versions, USERS)
+    staged, at_stake = stage_batch(log, mark, USERS), versions_at_stake(versions, USERS, mark)
+    changes = plan_merge(at_stake, staged, USERS, last_id=0, few_per_key=True)
+    assert bag(changes) == bag(plan_merge(versions, staged, USERS, last_id=0))
