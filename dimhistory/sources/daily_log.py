@@ -12,6 +12,9 @@ from dimhistory.versioning.staging import incremental_filter
 
 _TABLE = "log_by_day"
 
+# A task reads up to 128 MB, so with more days than this its files would be under a megabyte.
+DAYS_PER_TASK = 128
+
 
 class DailyLog:
     """Parquet statistics don't let Spark skip by ``timestamp_ntz``, but folders by day do."""
@@ -20,15 +23,18 @@ class DailyLog:
         self.store = Store(spark, root)
         self.spec = spec
 
-    def write(self, log: DataFrame, arrival: str | None = None) -> None:
+    def write(self, log: DataFrame, arrival: str | None = None, compact: bool = True) -> None:
         """Replace the content by ``log``. Unstamped rows get a folder whose day is null.
 
-        Given the column of ``arrival``, each day's earliest arrival is recorded too.
+        Given the column of ``arrival``, each day's earliest arrival is recorded too. A shuffle
+        makes the days ``compact``. A working copy can do without, and is then shuffled only if it
+        would otherwise fall into tiny files.
         """
+        rows = log.withColumn("day", day_of(self.spec.sequence))
         with self.store.transaction():
-            stored = self.store.replace(
-                _TABLE, log.withColumn("day", day_of(self.spec.sequence)), "day"
-            )
+            self.store.create(_TABLE, rows.schema)
+            self.store.append(_TABLE, rows, "day", rebalance=compact or _days_are_strewn(rows))
+            stored = self.read()
             first_arrivals = None
             if arrival:
                 days = stored.dropna(subset=["day", arrival]).groupBy("day").agg(F.min(arrival))
@@ -49,3 +55,9 @@ class DailyLog:
             begun = [day for day, at in arrivals.items() if datetime.fromisoformat(at) <= seen_at]
             recent = recent.where(is_among_days("day", begun))
         return incremental_filter(recent, mark, self.spec).drop("day")
+
+
+def _days_are_strewn(rows: DataFrame) -> bool:
+    files = rows.select(F.spark_partition_id().alias("task"), "day").distinct()
+    file_count, tasks = files.agg(F.count("*"), F.count_distinct("task")).first()
+    return file_count > DAYS_PER_TASK * tasks

@@ -125,3 +125,23 @@ def test_one_shuffle_gives_the_same_changes_on_hand_edited_versions(sliced_spark
     staged, at_stake = stage_batch(log, mark, USERS), versions_at_stake(versions, USERS, mark)
     changes = plan_merge(at_stake, staged, USERS, last_id=0, few_per_key=True)
     assert bag(changes) == bag(plan_merge(versions, staged, USERS, last_id=0))
+
+
+def test_polls_do_not_shuffle_the_log_to_lay_it_out(large_spark, tmp_path):
+    rows = [image(1, str(day), day * DAY + at) for day in range(3) for at in range(1000)]
+    polls = [Poll(minute(day * DAY + 1000), day) for day in range(3)]
+    log = materialize(log_of(large_spark, rows))
+    dimension = Dimension(large_spark, str(tmp_path), USERS)
+    with traffic(large_spark) as moved:
+        run_polls(log, dimension, polls)
+    assert moved["shuffled"] < 500 and moved["written"] >= len(rows)
+    assert [name for _, name, *_ in outline(dimension.read())] == ["0", "1", "2"]
+
+
+def test_a_log_with_many_days_in_each_task_still_gets_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dimhistory.sources.daily_log.DAYS_PER_TASK", 2)
+    log = log_of(spark, [image(no, "A", day * DAY) for day in range(5) for no in range(40)])
+    by_day = DailyLog(spark, str(tmp_path), USERS)
+    by_day.write(materialize(log.repartition(4)), compact=False)
+    assert len(by_day.read().inputFiles()) == 5
+    assert bag(by_day.read().drop("day")) == bag(log)
