@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.operators.bloom import BloomFilter
-from dimhistory.operators.sizing import is_small, is_small_part
+from dimhistory.operators.sizing import estimated_bytes, is_small, is_small_part
 
 
 def latest_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -48,12 +48,26 @@ def lookup_few(
     A Bloom filter of them is far smaller, so it is broadcast to thin the table out first.
     """
     if not is_small(per_key) and is_small_part(per_key, frame):
-        wanted = BloomFilter.build(per_key, key)
-        if wanted.can_be_broadcast:
-            frame = wanted.probe(frame, "_wanted").where("_wanted").drop("_wanted")
+        frame = thin_out(frame, per_key, key)
     return lookup(frame, per_key, key, how)
 
 
+def thin_out(frame: DataFrame, per_key: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop, without shuffling them, most rows that can't match ``per_key``. No match is lost.
+
+    The frame stays whole if it is small or under twice the size of ``per_key``, where that would
+    not pay, or if even a Bloom filter of the keys is too large to broadcast.
+    """
+    if is_small(frame) or estimated_bytes(frame) < 2 * estimated_bytes(per_key):
+        return frame
+    if is_small(per_key):
+        return lookup(frame, F.broadcast(per_key.select(*key)), key, "left_semi")
+    wanted = BloomFilter.build(per_key, key)
+    if not wanted.can_be_broadcast:
+        return frame
+    return wanted.probe(frame, "_wanted").where("_wanted").drop("_wanted")
+
+
 def without_keys(
     frame: DataFrame, removed: DataFrame, key: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimhistory.operators.constraints import enforce, null_counts, raise_if_broken
-from dimhistory.operators.keyed import latest_per_key
+from dimhistory.operators.keyed import latest_per_key, thin_out
 from dimhistory.operators.sizing import bucket_bytes, is_small
 from dimhistory.sources.keyed_table import KeyedTable
 from dimhistory.sources.store import Store
@@ -103,11 +103,12 @@ class Dimension:
     def versions_of(self, staged: DataFrame) -> DataFrame:
         """What a cycle must compare the staged rows with. No key has a long history in it."""
         if self._at_stake.exists():
-            return self._at_stake.read_near(staged)
+            return thin_out(self._at_stake.read_near(staged), staged, self.spec.key)
         versions = self.read()
         if is_small(versions):
             return versions
-        return versions_at_stake(versions, self.spec, self.state().mark)
+        near = thin_out(versions, staged, self.spec.key)
+        return versions_at_stake(near, self.spec, self.state().mark)
 
     def adopt(self, path: str, schema: str) -> "Dimension":
         """Start from an existing Parquet dimension, which is checked but not copied or changed."""

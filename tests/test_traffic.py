@@ -145,3 +145,15 @@ def test_a_log_with_many_days_in_each_task_still_gets_few_files(spark, tmp_path,
     by_day.write(materialize(log.repartition(4)), compact=False)
     assert len(by_day.read().inputFiles()) == 5
     assert bag(by_day.read().drop("day")) == bag(log)
+
+
+def test_a_cycle_does_not_shuffle_the_versions_of_other_keys(large_spark, tmp_path):
+    dimension = Dimension(large_spark, str(tmp_path), PRICES)
+    run_cycle(prices(large_spark, range(20_000), 1), dimension)
+    run_cycle(prices(large_spark, range(1), 2), dimension)
+    with traffic(large_spark) as moved:
+        report = run_cycle(prices(large_spark, range(0, 22_000, 25), 3), dimension)
+    assert moved["shuffled"] < 15_000
+    assert (report.new_rows, report.changed_rows, report.unchanged_rows) == (80, 800, 0)
+    assert dimension.read().count() == report.dimension_rows == 20_881
+    assert dimension.read_current().count() == 20_080
