@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dimhistory.files import ScratchFolder
-from dimhistory.jobs.loader import create_if_absent, load_pending, load_staged, record
+from dimhistory.jobs.loader import (
+    create_if_absent,
+    load_pending,
+    load_staged,
+    record,
+    staged_counts,
+)
 from dimhistory.sources.change_log import ChangeLog
 from dimhistory.sources.dimension import Dimension
 from dimhistory.sources.side_tables import STAGED
@@ -34,8 +40,11 @@ def start_loader(log: DataFrame, dimension: Dimension, every: int | None = None)
         if store.has(STAGED):
             earlier = store.read(STAGED)
             delivery = earlier.unionByName(delivery.select(*earlier.columns))
-        staged = store.replace(STAGED, newest_above(delivery, dimension.state().mark, spec))
-        record(load_staged(staged.select(*spec.payload_in(log.columns)), dimension), dimension)
+        newest = newest_above(delivery, dimension.state().mark, spec)
+        store.create(STAGED, newest.schema)
+        counts = store.append(STAGED, newest, **staged_counts(spec)).figures
+        staged = store.read(STAGED).select(*spec.payload_in(log.columns))
+        record(load_staged(staged, dimension, counts), dimension)
 
     return deliveries.start(log, store, cycle, every)
 

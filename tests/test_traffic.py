@@ -7,6 +7,7 @@ from pathlib import Path
 from tempfile import TemporaryDirectory
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from dimhistory import USERS, Dimension, DimensionSpec, Poll, run_cycle, run_polls
 from dimhistory.operators.sizing import SLICE_ROWS_SETTING
@@ -14,6 +15,8 @@ from dimhistory.sources.daily_log import DailyLog
 from dimhistory.sources.keyed_table import KeyedTable
 from dimhistory.sources.store import Store
 from dimhistory.sources.tables import read_tables
+from dimhistory.streaming.loader import start_loader
+from dimhistory.streaming.replay import replay
 from dimhistory.versioning.merge import plan_merge, versions_at_stake
 from dimhistory.versioning.staging import high_water_mark, stage_batch
 from dimhistory.workspace import materialize
@@ -157,3 +160,17 @@ def test_a_cycle_does_not_shuffle_the_versions_of_other_keys(large_spark, tmp_pa
     assert (report.new_rows, report.changed_rows, report.unchanged_rows) == (80, 800, 0)
     assert dimension.read().count() == report.dimension_rows == 20_881
     assert dimension.read_current().count() == 20_080
+
+
+def test_a_stream_writes_its_staged_rows_once_and_still_checks_them(spark, tmp_path):
+    dimension = Dimension(spark, f"{tmp_path}/good", USERS)
+    log = log_of(spark, [image(no, "A", 1) for no in range(50)])
+    with traffic(spark) as moved:
+        replay(lambda stream: start_loader(stream, dimension), [log])
+    # Each row lands, is staged and becomes a version.
+    assert (moved["written"], dimension.read().count()) == (3 * 50, 50)
+
+    refusing = Dimension(spark, f"{tmp_path}/bad", USERS)
+    with pytest.raises(StreamingQueryException, match="first_name_null"):
+        replay(lambda stream: start_loader(stream, refusing), [log_of(spark, [image(1, None, 1)])])
+    assert refusing.read().count() == 0
