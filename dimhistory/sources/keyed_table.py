Stop storing and searching run totals that no burst needs

Symptom: stream_change_bursts read 16 times as many rows as its log of 990,697 has.
Evidence: Totals were stored, joined and rewritten for 785,056 runs, of which 23,758 were bursts. Each upsert also scanned its new keys three times and the stored table twice, for clashes that can't occur.
Fix: Keep totals only for runs of several rows and store only the bursts; short runs stay in the per-email state. The upserts look for the outdated keys alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 837 -> 570 s, shuffle 5.10 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 9.77 -> 6.44 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2859 -> 1769 s, shuffle 30.87 -> 22.37 GB, spill 0.00 -> 0.00 GB, read 58.61 -> 38.64 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 901 -> 674 s, shuffle 4.76 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 9.03 -> 6.37 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -42,10 +42,13 @@ class KeyedTable:
         """The buckets into which the given rows would fall. No other bucket is opened."""
         return self._read(self._segments_near(rows))
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, removed: DataFrame | None = None, may_clash: bool = True
+    ) -> None:
         """Remove the keys in ``removed``, then insert or replace ``rows``.
 
-        Both frames are read several times, so they should be stored tables.
+        After the table's first write, both frames are read several times, so they should be stored
+        tables. The keys of ``rows`` are looked for only if they ``may_clash`` with keys that stay.
         """
         with self.store.transaction():
             if not self.store.segments(self.name):
@@ -55,7 +58,8 @@ class KeyedTable:
             touched = rows.select(*located)
             if removed is not None:
                 touched = touched.union(removed.select(*located))
-            self._rewrite(self._segments_near(touched), touched, rows)
+            replaced = touched if may_clash or removed is None else removed
+            self._rewrite(self._segments_near(touched), replaced, rows)
 
     def exchange(self, removed: DataFrame, added: DataFrame) -> None:
         """A cheaper ``upsert``, for rows whose keys are known to be new or among ``removed``."""

@@ -43,9 +43,13 @@ def _runs(store: Store) -> KeyedTable:
     return KeyedTable(store, "runs", ["user_id", "first_ts"], bucket_by=USERS.key)
 
 
+def _is_burst() -> Column:
+    return F.col("log_rows") >= BURST_MIN_ROWS
+
+
 def read_bursts(store: Store) -> DataFrame:
     """The runs with enough rows to be a burst, including those that may still grow."""
-    return _runs(store).read().where(F.col("log_rows") >= BURST_MIN_ROWS)
+    return _runs(store).read().where(_is_burst())
 
 
 def _within(
@@ -133,8 +137,9 @@ def start_lossless_history(
 def start_bursts(log: DataFrame, store: Store, every: int | None = None) -> StreamingQuery:
     """Keep the table behind ``read_bursts``: users being rewritten in quick succession.
 
-    Every run of close rows is stored, however short, with one *share* per email in it. A new row
+    Every run of close rows is stored, however short, as one *share* per email in it. A new row
     is a run of its own, and runs that come near each other are fused by adding up their shares.
+    Only bursts have their totals stored as well.
     """
     runs = _runs(store)
     shares = KeyedTable(store, "shares", [*runs.key, "email"], runs.bucket_by)
@@ -154,11 +159,17 @@ def start_bursts(log: DataFrame, store: Store, every: int | None = None) -> Stre
             .agg(F.min("id").alias("id"), *extent)
         )
         emails = F.count("email").alias("emails")
-        totals = materialize(fused.groupBy(*runs.key).agg(*extent, emails))
-        runs.upsert(totals, removed=outdated)
+        # A run of one row is no burst, and its only share spans it already.
+        totals = materialize(fused.groupBy(*runs.key).agg(*extent, emails).where("log_rows > 1"))
+        # The runs that stay end before any fused run of their user starts, so no key can clash.
+        runs.upsert(totals.where(_is_burst()), removed=outdated, may_clash=False)
         # Every share spans its whole run, so that a new row reaches all shares of it or none.
-        spanning = lookup(fused.drop("last_ts"), totals.select(*runs.key, "last_ts"), runs.key)
-        shares.upsert(materialize(spanning), removed=outdated)
+        ends = totals.select(*runs.key, F.col("last_ts").alias("_end"))
+        spanning = lookup(fused, ends, runs.key)
+        spanning = spanning.withColumn("last_ts", F.coalesce("_end", "last_ts")).drop("_end")
+        if shares.exists():
+            spanning = materialize(spanning)
+        shares.upsert(spanning, removed=outdated, may_clash=False)
 
     rows = usable_rows(log, USERS).select(
         "id",
