@@ -55,8 +55,8 @@ def read_bursts(store: Store) -> DataFrame:
 def _within(
     rows: DataFrame, per_key: DataFrame, key: tuple[str, ...], condition: Column
 ) -> DataFrame:
-    """The rows of the keys in ``per_key`` that meet a condition on the columns of both."""
-    return lookup_few(rows, per_key, key).where(condition).select(*rows.columns)
+    """The rows joined to their key's row in ``per_key``, where the two meet a condition."""
+    return lookup_few(rows, per_key, key).where(condition)
 
 
 def start_change_feed(
@@ -110,24 +110,33 @@ def start_lossless_history(
     """
     history, stamp = lossless_history(store, spec), F.col(spec.sequence)
 
+    def within_reach(delivery: DataFrame) -> DataFrame:
+        """The stored rows and the versions from each key's earliest delivered stamp on.
+
+        The version that began before that stamp brings in the values that held just before. The
+        others are ``_outdated``, and the rows that opened them are among the stored rows.
+        """
+        since = F.col("_since")
+        earliest, overall = measure(
+            delivery.groupBy(*spec.key).agg(F.min(stamp).alias("_since")),
+            day=day_of(F.min(since)).cast("string"),
+        )
+        held = history.read_near(earliest)
+        versions = _within(held, earliest, spec.key, end_or_forever("actual_to") >= since)
+        recent = store.read(_SEEN_ROWS).where(F.col("_day") >= day_of(F.lit(overall["day"])))
+        later_rows = _within(recent.drop("_day"), earliest, spec.key, stamp >= since)
+        return versions.select(*delivery.columns, (stamp >= since).alias("_outdated")).union(
+            later_rows.select(*delivery.columns, F.lit(False))
+        )
+
     def rewrite(delivery: DataFrame) -> None:
-        points, outdated = delivery, None
         if history.exists():
-            since = F.col("_since")
-            earliest, overall = measure(
-                delivery.groupBy(*spec.key).agg(F.min(stamp).alias("_since")),
-                day=day_of(F.min(since)).cast("string"),
-            )
-            reached = end_or_forever("actual_to") >= since
-            held = history.read_near(earliest)
-            outdated = materialize(_within(held, earliest, spec.key, reached))
-            recent = store.read(_SEEN_ROWS).where(F.col("_day") >= day_of(F.lit(overall["day"])))
-            later_rows = _within(recent.drop("_day"), earliest, spec.key, stamp >= since)
-            # The outdated versions bring in the values that held just before. Their rows that are
-            # among the later ones as well tie with themselves, and count once.
-            opening_rows = outdated.select(*delivery.columns)
-            points = materialize(delivery.union(later_rows).union(opening_rows))
-        history.upsert(materialize(log_versions(points, spec)), removed=outdated)
+            reached = materialize(within_reach(delivery))
+            points = delivery.union(reached.where("NOT _outdated").drop("_outdated"))
+            versions = materialize(log_versions(points, spec))
+            history.upsert(versions, removed=reached.where("_outdated"))
+        else:
+            history.upsert(log_versions(delivery, spec))
         store.extend(_SEEN_ROWS, delivery.withColumn("_day", day_of(stamp)), partition_by="_day")
 
     needed = dict.fromkeys(("id", *spec.payload_in(log.columns), *spec.tie_break))
@@ -151,7 +160,8 @@ def start_bursts(log: DataFrame, store: Store, every: int | None = None) -> Stre
         if shares.exists():
             earliest = delivery.groupBy("user_id").agg(F.min("first_ts").alias("_since"))
             held = shares.read_near(delivery)
-            outdated = materialize(_within(held, earliest, USERS.key, reach > F.col("_since")))
+            reached = _within(held, earliest, USERS.key, reach > F.col("_since"))
+            outdated = materialize(reached.drop("_since"))
             pieces = delivery.unionByName(outdated)
         fused = materialize(
             label_islands(pieces, USERS.key, "first_ts", reach, ["id"], touching=False)
