@@ -8,13 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dimhistory.functions.logic import is_true
 from dimhistory.operators.constraints import enforce, null_counts, raise_if_broken
 from dimhistory.operators.keyed import latest_per_key, thin_out
 from dimhistory.operators.sizing import bucket_bytes, is_small
 from dimhistory.sources.keyed_table import KeyedTable
 from dimhistory.sources.store import Store
 from dimhistory.spec import FLOOR, VERSION_COLUMNS, DimensionSpec
-from dimhistory.versioning.merge import CLOSE, NEW, blank_settled, is_at_stake, versions_at_stake
+from dimhistory.versioning.merge import (
+    CLOSE,
+    NEW,
+    SUCCESSOR,
+    blank_settled,
+    is_at_stake,
+    versions_at_stake,
+)
 from dimhistory.workspace import measure, scratch_scope
 
 _HISTORY = "versions"
@@ -44,6 +52,12 @@ def insert_counts() -> dict[str, Column]:
     return {"total": F.count_if(action != CLOSE), "new": F.count_if(action == NEW)}
 
 
+def _may_end_keys() -> Column:
+    """The aggregate that tells whether a change set has closed versions without a successor."""
+    closed = F.isnotnull("action") & ~is_true("is_actual")
+    return F.count_if(closed) != F.count_if(F.col("action") == SUCCESSOR)
+
+
 class LoadTarget(Protocol):
     """A dimension as the loader sees it, wherever it is kept."""
 
@@ -62,10 +76,13 @@ class Dimension:
     """A dimension in a store at ``root``.
 
     Settled versions lie in a table that is only appended to, and that no cycle opens. Those that a
-    load can still change lie in key buckets, with one bare row for each key that has a history. A
-    cycle reads and rewrites just the buckets of its keys, and a read is a plain union. A dimension
-    that was adopted or written whole stays one table until its next change sorts it out, and one
-    that is no larger than a bucket is simply rewritten.
+    load can still change lie in key buckets. A cycle reads and rewrites just the buckets of its
+    keys, and a read is a plain union. A dimension that was adopted or written whole stays one table
+    until its next change sorts it out, and one that is no larger than a bucket is simply rewritten.
+
+    A key has *ended* if none of its versions is current. It must not pass for new, so settled
+    versions leave one bare row per key in the buckets. Cycles end no key, and a dimension that only
+    they have written does without those rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: DimensionSpec):
@@ -108,7 +125,7 @@ class Dimension:
         if is_small(versions):
             return versions
         near = thin_out(versions, staged, self.spec.key)
-        return versions_at_stake(near, self.spec, self.state().mark)
+        return versions_at_stake(near, self.spec, self.state().mark, self._may_have_ended_keys())
 
     def adopt(self, path: str, schema: str) -> "Dimension":
         """Start from an existing Parquet dimension, which is checked but not copied or changed."""
@@ -134,7 +151,8 @@ class Dimension:
     def apply(self, changes: DataFrame) -> Inserted:
         """Store the closes and inserts of a change set together or not at all."""
         checks = null_counts(self.spec.required)
-        wanted = {"newest": F.max(self.spec.sequence).cast("string"), **insert_counts(), **checks}
+        newest = F.max(self.spec.sequence).cast("string")
+        wanted = {"newest": newest, "ends_keys": _may_end_keys(), **insert_counts(), **checks}
         with scratch_scope(self.store.spark), self.store.transaction():
             before = self.state()
             in_buckets = before.rows and self._needs_buckets()
@@ -149,11 +167,15 @@ class Dimension:
                 newest=max(stamps, key=datetime.fromisoformat, default=None),
                 last_id=before.last_id + inserted.total,
                 rows=before.rows + inserted.total,
+                ended_keys=self._may_have_ended_keys() or figures["ends_keys"],
             )
             if in_buckets and figures["changes"]:
                 self._merge(changes)
         return inserted
 
+    def _may_have_ended_keys(self) -> bool:
+        return bool(self.state().rows) and self.store.properties.get("ended_keys", True)
+
     def _needs_buckets(self) -> bool:
         one_bucket = bucket_bytes(self.store.spark)
         return self._at_stake.exists() or self.store.size(_HISTORY) > one_bucket
@@ -168,18 +190,22 @@ class Dimension:
 
     def _merge(self, changes: DataFrame) -> None:
         """Put stored changes into their buckets, and those that are settled into the history."""
-        spec, mark = self.spec, self.state().mark
+        spec, mark, ended_keys = self.spec, self.state().mark, self._may_have_ended_keys()
         changed = changes.select(*self.store.schema(_HISTORY).names)
         arriving = changed
         if not self._at_stake.exists():
             unsorted = self.store.read(_HISTORY)
-            self._at_stake.upsert(versions_at_stake(unsorted, spec, mark))
+            self._at_stake.upsert(versions_at_stake(unsorted, spec, mark, ended_keys))
             self.store.create(_HISTORY, unsorted.schema)
             arriving = changed.union(unsorted)
         # Inserts have unused ids, so only closes and bare rows can replace a stored row.
         added, place = blank_settled(changed, spec, mark), self._at_stake.key
-        closes, bare = changes.where(F.col("action") == CLOSE), added.where(F.isnull("id"))
-        self._at_stake.exchange(closes.select(*place).union(bare.select(*place)), added)
+        replaced = changes.where(F.col("action") == CLOSE).select(*place)
+        if ended_keys:
+            replaced = replaced.union(added.where(F.isnull("id")).select(*place))
+        else:
+            added = added.where(F.isnotnull("id"))
+        self._at_stake.exchange(replaced, added)
         self.store.extend(_HISTORY, arriving.where(~is_at_stake(spec, mark)))
 
     def _check_and_measure(self) -> None:
@@ -191,4 +217,5 @@ class Dimension:
             newest=totals[sequence] and totals[sequence].isoformat(),
             last_id=max(used_ids, default=0),
             rows=totals["rows"],
+            ended_keys=True,
         )

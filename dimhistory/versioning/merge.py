@@ -70,13 +70,18 @@ def blank_settled(versions: DataFrame, spec: DimensionSpec, mark: datetime) -> D
     return versions.select(*spec.key, whole).select(*columns)
 
 
-def versions_at_stake(versions: DataFrame, spec: DimensionSpec, mark: datetime) -> DataFrame:
+def versions_at_stake(
+    versions: DataFrame, spec: DimensionSpec, mark: datetime, ended_keys: bool = True
+) -> DataFrame:
     """A stand-in for ``versions`` that gives the same result in a cycle above ``mark``.
 
     However long a key's settled history is, it shrinks to one row before any shuffle. The other
-    versions are not shuffled at all.
+    versions are not shuffled at all. Without ``ended_keys`` every key has a current version to be
+    known by, which saves the second scan for that row.
     """
     at_stake = is_at_stake(spec, mark)
+    if not ended_keys:
+        return versions.where(at_stake)
     known = versions.where(~at_stake).select(*spec.key).distinct()
     return versions.where(at_stake).unionByName(known, allowMissingColumns=True)
 
